@@ -1,0 +1,48 @@
+"""The data set and the scratch space of a report that runs jobs."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+from clickloom.sources.dataset import Dataset
+from clickloom.sources.outputs import Output
+from clickloom.sources.store import Store, Table
+from clickloom.sources.text_files import write_lines
+from clickloom.sources.topics import MessageFolder
+from clickloom.sources.workspace import new_workspace
+from clickloom.streaming.runs import StreamRun
+
+
+class Workbench(Dataset):
+    """A data set to read, with a fresh workspace in the cluster's shared folder for all that a job writes."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.workspace = new_workspace(spark, "report")
+
+    @cached_property
+    def output(self) -> Output:
+        return Output(self.spark, f"{self.workspace}/output")
+
+    @cached_property
+    def sink(self) -> MessageFolder:
+        return MessageFolder(f"{self.workspace}/messages")
+
+    @cached_property
+    def run(self) -> StreamRun:
+        """A stream run that reads from the earliest position and ends once it has caught up."""
+        return StreamRun(self.spark, f"{self.workspace}/progress")
+
+    def store(self, *working_copies: Table) -> Store:
+        """A store in which the given tables start from the data set's. Data is copied only when it is changed."""
+        store = Store(self.spark, f"{self.workspace}/store")
+        with store.transaction() as transaction:
+            for table in working_copies:
+                transaction.adopt(table, self.path(table.name))
+        return store
+
+    def text_files(self, name: str) -> str:
+        """Unpack a table of lines into a folder of text files, the form in which the loading jobs take them."""
+        return write_lines(self.table(name), f"{self.workspace}/{name}")
