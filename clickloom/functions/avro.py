@@ -9,19 +9,20 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.evaluation import evaluated_once
+from clickloom.functions.text import captured
 
 STRING = "string"
 LONG = "long"
 
 _HEADER_BYTES = 5
-_LENGTH_BYTES = 5
-_LONG_BYTES = 10
+
+# A long in hexadecimal: bytes with the top bit set, then one without. A tenth byte has room for just one bit.
+_ENCODED_LONG = r"\A((?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
 
 
 @dataclass(frozen=True)
@@ -60,9 +61,9 @@ def encode_message(schema: RecordSchema) -> Column:
     parts = [F.lit(schema.header)]
     for name, kind in schema.fields:
         if kind == LONG:
-            parts.append(_encode_long(F.col(name), _LONG_BYTES))
+            parts.append(_encode_long(F.col(name)))
         else:
-            parts += [_encode_long(F.octet_length(name).cast("long"), _LENGTH_BYTES), F.col(name).cast("binary")]
+            parts += [_encode_long(F.octet_length(name).cast("long")), F.col(name).cast("binary")]
     return F.concat(*parts)
 
 
@@ -89,36 +90,29 @@ def with_record(messages: DataFrame, name: str, payload: Column, fields: Sequenc
     return rows.select(*messages.columns, evaluated_once(F.when(intact, values)).alias(name))
 
 
-def _encode_long(value: Column, max_bytes: int) -> Column:
+def _encode_long(value: Column) -> Column:
     """Zigzag the value, then emit seven bits per byte, lowest first; the top bit says that more follow."""
-    every_byte = F.lit(bytes(range(256)))
-    rest = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
-    encoded = []
-    for index in range(max_bytes):
-        byte = F.when(rest.between(0, 0x7F), rest).otherwise(rest.bitwiseAND(0x7F) + 0x80)
-        present = (rest != 0).cast("int") if index else F.lit(1)
-        encoded.append(F.substring(every_byte, byte.cast("int") + 1, present))
-        rest = F.shiftrightunsigned(rest, 7)
-    return F.concat(*encoded)
+    zigzag = F.shiftleft(value, 1).bitwiseXOR(F.shiftright(value, 63))
+
+    def byte_at(shift: Column) -> Column:
+        rest = F.call_function("shiftrightunsigned", zigzag, shift)
+        return F.lpad(F.hex(F.when(F.shiftright(rest, 7) == 0, rest).otherwise(rest.bitwiseAND(0x7F) + 0x80)), 2, "0")
+
+    several_bytes = F.transform(F.sequence(F.lit(0), F.length(F.bin(zigzag)) - 1, F.lit(7)), byte_at)
+    return F.unhex(F.when(F.shiftright(zigzag, 7) == 0, F.hex(zigzag)).otherwise(F.array_join(several_bytes, "")))
 
 
 def _read_long(rows: DataFrame, payload: Column) -> DataFrame:
-    """Put the long at ``_cursor`` into ``_number`` and move the cursor past it; null if it exceeds 64 bits."""
-    cursor, width, zigzag = F.col("_cursor"), F.col("_width"), F.col("_zigzag")
-
-    def five_bytes(start: Column) -> Column:
-        return F.conv(F.rpad(F.hex(F.substring(payload, start, 5)), 10, "0"), 16, 10).cast("long")
-
-    ahead = [F.shiftright(half, shift).bitwiseAND(0xFF) for half in ("_near", "_far") for shift in (32, 24, 16, 8, 0)]
-    ends_at = [F.when(byte < 0x80, index + 1) for index, byte in enumerate(ahead[:-1])]
-    bit_groups = [
-        F.when(width > index, F.shiftleft(byte.bitwiseAND(0x7F), 7 * index)).otherwise(0)
-        for index, byte in enumerate(ahead)
-    ]
-    number = F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
-    return (
-        rows.withColumns({"_near": five_bytes(cursor), "_far": five_bytes(cursor + 5)})
-        .withColumn("_width", F.coalesce(*ends_at, F.when(ahead[-1] <= 1, _LONG_BYTES)))
-        .withColumn("_zigzag", reduce(lambda low, high: low.bitwiseOR(high), bit_groups))
-        .withColumns({"_number": number, "_cursor": cursor + width})
-    )
+    """Put the long at ``_cursor`` into ``_number`` and move the cursor past it; both are null if there is none."""
+    cursor, digits = F.col("_cursor"), F.col("_digits")
+
+    def add_byte(higher_bits: Column, at: Column) -> Column:
+        return F.shiftleft(higher_bits, 7).bitwiseOR(F.conv(F.substring(digits, at, 2), 16, 10).cast("long") % 0x80)
+
+    zigzag = F.aggregate(F.sequence(F.length(digits) - 1, F.lit(1), F.lit(-2)), F.lit(0).cast("long"), add_byte, _signed)
+    located = rows.withColumn("_digits", captured(F.hex(F.substring(payload, cursor, 10)), _ENCODED_LONG))
+    return located.withColumns({"_number": zigzag, "_cursor": cursor + F.shiftright(F.length(digits), 1)})
+
+
+def _signed(zigzag: Column) -> Column:
+    return F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))

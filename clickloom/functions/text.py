@@ -20,3 +20,8 @@ def trim_white_space(text: Column) -> Column:
 def lenient_utf8(payload: Column) -> Column:
     """Read bytes as UTF-8, with U+FFFD in place of invalid sequences."""
     return F.make_valid_utf8(payload.cast("string"))
+
+
+def captured(text: Column, pattern: str) -> Column:
+    """The pattern's first group, or null without a match (``regexp_extract`` would give empty text)."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from clickloom.functions.text import trim_white_space
+from clickloom.functions.text import captured, trim_white_space
 
 # A lower-case scheme and an ordinary host name: no repair could change the domain of such a URL.
 _PLAIN_URL = r"\Ahttps?://(?:www\.)?+([\w.-]++)(?![^/?#])"
@@ -33,7 +33,7 @@ def url_domain(url: Column) -> Column:
     """
     single_scheme = F.regexp_replace(url, _SCHEME_RUN, "http://")
     repaired = F.regexp_replace(percent_decode(trim_white_space(single_scheme)), _CONTROL_CHARACTERS, "")
-    return F.coalesce(_captured(url, _PLAIN_URL), _captured(repaired, _WEB_URL))
+    return F.coalesce(captured(url, _PLAIN_URL), captured(repaired, _WEB_URL))
 
 
 def visit_domains(visits: Column) -> Column:
@@ -44,8 +44,3 @@ def visit_domains(visits: Column) -> Column:
 def domain_bag(visits: Column) -> Column:
     """The non-null domains of a history, repeats included; empty for a null history."""
     return F.coalesce(F.array_compact(visit_domains(visits)), F.array().cast("array<string>"))
-
-
-def _captured(text: Column, pattern: str) -> Column:
-    """The pattern's first group, or null without a match (``regexp_extract`` would give empty text)."""
-    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

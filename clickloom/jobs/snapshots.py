@@ -14,11 +14,9 @@ from clickloom.sources.topics import Topic
 PREVIEW_MESSAGES = 20
 
 
-def preview_topic(spark: SparkSession, topic: Topic, messages: int = PREVIEW_MESSAGES) -> DataFrame:
-    """Print a few messages in full, and return everything that the topic holds as text."""
-    texts = message_texts(topic.read(spark))
-    texts.show(messages, truncate=False)
-    return texts
+def preview_topic(spark: SparkSession, topic: Topic, messages: int = PREVIEW_MESSAGES) -> None:
+    """Print a few messages of a topic in full, as text."""
+    message_texts(topic.read(spark)).show(messages, truncate=False)
 
 
 def replay_last_day(topic: Topic, positions: Output) -> DataFrame:

@@ -59,11 +59,12 @@ def stage_merge(
         return replaced.unionByName(limit.flag(stored).where("surplus").drop("surplus")) if limit else replaced
 
     def merged(stored: DataFrame) -> DataFrame:
-        strong = F.col("logged").eqNullSafe(True) if same_log else F.lit(False)
-        rivals = stored.withColumn("strong", strong).unionByName(cells.withColumn("strong", F.lit(True)))
-        per_key = (limit.apply(rivals) if limit else rivals).groupBy(*key)
-        winners = per_key.agg(F.max(F.struct("strong", "url", "logged")).alias("winner"))
-        return _clustered(winners.select(*key, "winner.url", "winner.logged"), table)
+        winners = cells
+        if same_log:
+            rivals = stored.where("logged").join(cells, key, "semi").unionByName(cells)
+            winners = rivals.groupBy(*key, "logged").agg(F.max("url").alias("url"))
+        rows = stored.join(cells, key, "anti").unionByName(winners)
+        return _clustered(limit.apply(rows) if limit else rows, table)
 
     transaction.claim(table)
     transaction.rewrite(table, losing, merged)

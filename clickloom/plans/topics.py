@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.jobs import event_load, snapshots
 from clickloom.operators import quality
 from clickloom.operators.events import clean_clicks
-from clickloom.operators.messages import decode_clicks
+from clickloom.operators.messages import decode_clicks, message_texts
 from clickloom.plans.workbench import Workbench
 from clickloom.schemas import CLICK, ITEM_TOTALS, POSITION, PURCHASE_NOTICE, record
 from clickloom.sources.dataset import Dataset
@@ -67,7 +67,9 @@ def topic_offset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that the purchase topic holds, as text; also prints a preview."""
-    return snapshots.preview_topic(spark, Dataset(spark, data_dir).topic("purchase_topic"))
+    topic = Dataset(spark, data_dir).topic("purchase_topic")
+    snapshots.preview_topic(spark, topic)
+    return message_texts(topic.read(spark))
 
 
 def purchase_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:

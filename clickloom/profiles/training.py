@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.operators.histories import merge_labels
 from clickloom.profiles.features import build_vocabulary, rank_labels, training_examples
 from clickloom.profiles.model import NO_DOMAIN, ProfileModel, Settings
-from clickloom.sources.workspace import materialized
+from clickloom.sources.workspace import checkpointed, materialized
 
 # A penalised fit that runs until the loss no longer falls.
 CONVERGED = Settings(elastic_net=0.5, max_iter=2000, reg_param=0.01, tolerance=1e-9)
@@ -42,7 +42,9 @@ class TrainingSet:
         terms = [domain for _, domain in sorted(build_vocabulary(examples).select("term_index", "domain").collect())]
         vectorizer = CountVectorizerModel.from_vocabulary(terms or [NO_DOMAIN], "domains", "features")
         indexer = StringIndexerModel.from_labels(labels, "gender_age", "label")
-        return cls(vectorizer, labels, indexer.transform(vectorizer.transform(examples)).select("label", "features"))
+        # Without its lineage and per-feature metadata, the vocabulary is not sent along with every iteration.
+        vectors = indexer.transform(vectorizer.transform(examples)).select("label", "features")
+        return cls(vectorizer, labels, checkpointed(vectors.withMetadata("features", {})))
 
     def fit(self, settings: Settings) -> ProfileModel:
         partitions = max(self.vectors.rdd.getNumPartitions(), 1)

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from statistics import fmean
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -68,7 +69,7 @@ def tune(examples: DataFrame, model_path: str, grid: Sequence[Settings] = GRID)
 def _accuracies(training: DataFrame, held_out: DataFrame, grid: Sequence[Settings], parallelism: int) -> list[float]:
     training_set = TrainingSet.of(training)
     with ThreadPoolExecutor(parallelism) as pool:
-        models = list(pool.map(training_set.fit, grid))
+        models = list(pool.map(inheritable_thread_target(training.sparkSession)(training_set.fit), grid))
     scored = training_set.vectorizer.transform(held_out)
     truth = F.array_position(F.lit(training_set.labels), F.col("gender_age")) - 1
     hits = []

@@ -13,7 +13,6 @@ PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICRO
 # These settings only affect speed; results are the same in any session and any time zone.
 SETTINGS = {
     **PRUNABLE_TIMESTAMPS,
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

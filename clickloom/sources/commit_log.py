@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 from clickloom.sources.files import Files
 
+COMMITS = "commits"
+
 
 class CommitLog:
     """Entries are numbered from 1 without gaps, appear atomically and never change."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.folder = f"{root}/commits"
+        self.folder = f"{root}/{COMMITS}"
         self._files = Files(spark)
         self._seen = 0
 

@@ -18,14 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.sources.commit_log import CommitLog
+from clickloom.sources.commit_log import COMMITS, CommitLog
 from clickloom.sources.files import OwnFolders
 from clickloom.sources.literals import literal_rows
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _WRITE_PREFIX = "write=w"
-_FOLDER_OF_FILE = r"([^/]+/write=[^/]+/part=[^/]+)/[^/]+$"
 
 
 class ConcurrentChange(RuntimeError):
@@ -41,7 +40,7 @@ class Table:
     partition: Callable[[], Column] | None = None
 
     def __post_init__(self) -> None:
-        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name) or self.name == "commits":
+        if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name) or self.name == COMMITS:
             raise ValueError(f"not a table name: {self.name!r}")
 
     def named(self, name: str) -> Table:
@@ -88,10 +87,10 @@ class Store:
             transaction.folders[table.name] = []
             transaction.append(table, rows)
 
-    def unreferenced(self, table: Table) -> list[str]:
-        """The table's folders that the latest commit does not list: replaced ones and unfinished writes."""
-        home = f"{self.root}/{table.name}"
-        writes = [f"{home}/{name}" for name in self.files.children(home, _WRITE_PREFIX)]
+    def unreferenced(self) -> list[str]:
+        """The data folders that the latest commit does not list: replaced ones and those of failed jobs."""
+        homes = [f"{self.root}/{name}" for name in self.files.children(self.root) if name != COMMITS]
+        writes = [f"{home}/{name}" for home in homes for name in self.files.children(home, _WRITE_PREFIX)]
         present = {f"{write}/{part}" for write in writes for part in self.files.children(write, "part=")}
         listed = {self.locate(folder) for folders in self.snapshot().folders.values() for folder in folders}
         return sorted(present - listed)
@@ -117,7 +116,7 @@ class Snapshot:
         return self._scan(table, self.folders_of(table)).drop("_origin")
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
-        """The rows in some folders, each with the file or adopted folder that it comes from."""
+        """The rows in some folders, each with the one that it comes from as ``_origin``."""
         spark = self.store.spark
 
         def parquet(paths: Sequence[str], origin: Column) -> DataFrame:
@@ -125,7 +124,7 @@ class Snapshot:
 
         scans = [parquet([folder], F.lit(folder)) for folder in folders if is_adopted(folder)]
         if own := [self.store.locate(folder) for folder in folders if not is_adopted(folder)]:
-            scans.append(parquet(own, F.col("_metadata.file_path")))
+            scans.append(parquet(own, F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)))
         return reduce(lambda left, right: left.union(right), scans) if scans else literal_rows(spark, table.schema)
 
 
@@ -175,7 +174,8 @@ class Transaction(Snapshot):
     def rewrite(self, table: Table, affected: Transform, change: Transform) -> None:
         """Replace the folders that hold any row picked by ``affected`` with ``change`` of all their rows."""
         folders = self.folders_of(table)
-        touched = self._folders_holding(affected(self._scan(table, folders)), folders) if folders else set()
+        origins = affected(self._scan(table, folders)).select("_origin").distinct().collect() if folders else []
+        touched = {folder for (folder,) in origins}
         self.folders[table.name] = [folder for folder in folders if folder not in touched]
         self.append(table, change(self._scan(table, sorted(touched)).drop("_origin")))
 
@@ -208,14 +208,6 @@ class Transaction(Snapshot):
         self.folders[table.name] = self.folders_of(table) + folders
         return self._scan(table, folders).drop("_origin")
 
-    @staticmethod
-    def _folders_holding(rows: DataFrame, folders: Sequence[str]) -> set[str]:
-        """The folders that the rows come from; at most as many as the commit file lists."""
-        origin = F.col("_origin")
-        adopted = origin.isin([folder for folder in folders if is_adopted(folder)])
-        folder = F.when(adopted, origin).otherwise(F.regexp_extract(origin, _FOLDER_OF_FILE, 1))
-        return set(rows.select(origin).distinct().agg(F.collect_set(folder)).first()[0])
-
 
 def _part(table: Table) -> Column:
     return table.partition() if table.partition else F.lit("all")

@@ -35,13 +35,13 @@ def new_workspace(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute a small result once, for several later uses."""
+    """Compute a result once, for several later uses of all its columns."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute a large result once, as a Parquet table from which each later use reads only its own columns."""
+    """Compute a result once, as a Parquet table from which each later use reads only its own columns."""
     path = new_workspace(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -39,13 +39,13 @@ _STATE_ON_DISK = {
 def publish_changed_windows(topic: Topic, sink: Sink, run: StreamRun, width: int = WINDOW_SECONDS) -> StreamingQuery:
     """Send a window's figures again whenever an event reaches it, however late. No window is ever forgotten."""
     windows = kpis.estimated_windows(clean_clicks(run.read(topic)), width)
-    return run.publish(windows.select(*CHANGED_WINDOW.names), sink, "update")
+    return run.publish(f"changed windows of {width} s", windows.select(*CHANGED_WINDOW.names), sink, "update")
 
 
 def publish_window_series(topic: Topic, sink: Sink, run: StreamRun, width: int = WINDOW_SECONDS) -> StreamingQuery:
     """Send the figures of all windows, with the conversion rate, after every delivery."""
     windows = kpis.estimated_windows(clean_clicks(run.read(topic)), width)
-    return run.publish(windows.select(*SERIES_WINDOW.names), sink, "complete")
+    return run.publish(f"all windows of {width} s", windows.select(*SERIES_WINDOW.names), sink, "complete")
 
 
 def publish_final_windows(
@@ -60,7 +60,8 @@ def publish_final_windows(
     watched = clicks.withWatermark("time", f"{lateness} seconds")
     windows = kpis.estimated_figures(watched, F.window("time", f"{width} seconds"))
     bounds = {"start_ts": F.unix_seconds("window.start"), "end_ts": F.unix_seconds("window.end")}
-    return run.publish(windows.withColumns(bounds).select(*FINAL_WINDOW.names), sink, "append")
+    final = windows.withColumns(bounds).select(*FINAL_WINDOW.names)
+    return run.publish(f"final windows of {width} s", final, sink, "append")
 
 
 def maintain_exact_windows(
@@ -88,7 +89,7 @@ def maintain_exact_windows(
         _upsert_windows(transaction, table, checkpointed(gains), width)
 
     with configured(run.spark, _STATE_ON_DISK):
-        return run.commit(members, store, apply, "update")
+        return run.commit(f"exact windows of {width} s", members, store, apply, "update")
 
 
 def publish_totals(raw_events: DataFrame, hourly: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
@@ -104,12 +105,12 @@ def publish_totals(raw_events: DataFrame, hourly: DataFrame, sink: Sink, run: St
         F.hll_sketch_estimate(distinct_sketch(F.col("session_id"))).alias("live_purchases"),
     )
     totals = live.withColumn("purchases", F.col("archived_purchases") + F.col("live_purchases"))
-    return run.publish(totals.withColumn("aov", F.try_divide("revenue", "purchases")), sink, "complete")
+    return run.publish("totals", totals.withColumn("aov", F.try_divide("revenue", "purchases")), sink, "complete")
 
 
 def publish_purchase_totals(topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Send an item's running totals whenever a purchase notice for it arrives."""
-    return run.publish(kpis.purchase_totals(decode_purchases(run.read(topic))), sink, "update")
+    return run.publish("purchase totals", kpis.purchase_totals(decode_purchases(run.read(topic))), sink, "update")
 
 
 def _opening_balance(hourly: DataFrame, kept: Output) -> Row:

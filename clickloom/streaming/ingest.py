@@ -30,7 +30,7 @@ def ingest_clicks(
     def apply(transaction: Transaction, messages: DataFrame, _: int) -> None:
         transaction.append_or_reject(raw, rejects, as_raw_events(messages), F.col("ts").isNotNull())
 
-    return run.commit(run.read(topic), store, apply)
+    return run.commit("click ingest", run.read(topic), store, apply)
 
 
 def ingest_visit_records(
@@ -45,18 +45,19 @@ def ingest_visit_records(
     def apply(transaction: Transaction, decoded: DataFrame, _: int) -> None:
         transaction.append_or_reject(records, rejects, decoded, F.col("schema_id").isNotNull())
 
-    return run.commit(decode_visit_messages(run.read(topic)), store, apply)
+    return run.commit("record ingest", decode_visit_messages(run.read(topic)), store, apply)
 
 
 def ingest_purchases(topic: Topic, table_path: str, run: StreamRun) -> StreamingQuery:
     """Append purchase notices to a table as typed rows."""
-    return run.append(decode_purchases(run.read(topic)), table_path)
+    return run.append("purchase ingest", decode_purchases(run.read(topic)), table_path)
 
 
 def ingest_histories(topic: Topic, table_path: str, run: StreamRun) -> StreamingQuery:
     """Append each browsing history to a table as its ``uid`` and the ``domains`` of its visits."""
     domains = visit_domains(F.col("visits")).alias("domains")
-    return run.append(decode_histories(run.read(topic)).select(*POSITION.names, "uid", domains), table_path)
+    histories = decode_histories(run.read(topic)).select(*POSITION.names, "uid", domains)
+    return run.append("history ingest", histories, table_path)
 
 
 def ingest_visit_log(
@@ -78,4 +79,4 @@ def ingest_visit_log(
         limit = max_versions if delivery % trim_every == 0 else None
         stage_merge(transaction, table, logged_cells(batch, sample), limit, same_log=True)
 
-    return run.commit(lines.select("line"), store, apply)
+    return run.commit("visit log ingest", lines.select("line"), store, apply)

@@ -15,13 +15,15 @@ from clickloom.sources.files import Files
 from clickloom.sources.store import Store, Transaction
 from clickloom.sources.topics import Sink, Starting, Topic
 
+Change = Callable[[Transaction, DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamRun:
     """How one stream runs.
 
-    ``progress`` is the stream's own folder for offsets and state; no two jobs may share one. With an ``interval``
-    such as ``"10 seconds"`` the stream runs until it is stopped. Without one it ends once it has caught up.
+    ``progress`` is the stream's own folder for offsets and state. With an ``interval`` such as
+    ``"10 seconds"`` the stream runs until it is stopped. Without one it ends once it has caught up.
     """
 
     spark: SparkSession
@@ -32,21 +34,23 @@ class StreamRun:
     def read(self, topic: Topic) -> DataFrame:
         return topic.stream(self.spark, self.progress, self.starting)
 
-    def start(self, writer: DataStreamWriter, mode: str = "append") -> StreamingQuery:
+    def start(self, job: str, writer: DataStreamWriter, mode: str = "append") -> StreamingQuery:
+        """Start the stream, unless the progress folder belongs to a job with another description."""
+        files, label = Files(self.spark), f"{self.progress}/job"
+        if not files.create_text(label, job) and files.read_text(label) != job:
+            raise ValueError(f"{self.progress} holds the progress of '{files.read_text(label)}', not of '{job}'")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.outputMode(mode).option("checkpointLocation", self.progress).trigger(**trigger).start()
 
-    def publish(self, rows: DataFrame, sink: Sink, mode: str) -> StreamingQuery:
+    def publish(self, job: str, rows: DataFrame, sink: Sink, mode: str) -> StreamingQuery:
         """Send each row that the output mode lets through as one JSON message."""
-        return self.start(sink.writer(rows.select(json_object(*rows.columns).alias("value"))), mode)
+        return self.start(job, sink.writer(rows.select(json_object(*rows.columns).alias("value"))), mode)
 
-    def append(self, rows: DataFrame, path: str) -> StreamingQuery:
+    def append(self, job: str, rows: DataFrame, path: str) -> StreamingQuery:
         """Append each row to a Parquet table, exactly once."""
-        return self.start(rows.writeStream.format("parquet").option("path", path))
+        return self.start(job, rows.writeStream.format("parquet").option("path", path))
 
-    def commit(
-        self, rows: DataFrame, store: Store, apply: Callable[[Transaction, DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
+    def commit(self, job: str, rows: DataFrame, store: Store, apply: Change, mode: str = "append") -> StreamingQuery:
         """Let ``apply`` change the store for each delivery and its number, exactly once.
 
         Spark sends a delivery again if it stopped before noting it as done. The number is committed together
@@ -64,7 +68,7 @@ class StreamRun:
                     # The stream's own state advances only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
 
-        return self.start(rows.writeStream.foreachBatch(deliver), mode)
+        return self.start(job, rows.writeStream.foreachBatch(deliver), mode)
 
 
 @contextmanager

@@ -34,14 +34,17 @@ def publish_predictions(model_path: str, topic: Topic, sink: Sink, run: StreamRu
     """
     scored = score_messages(run.read(topic), ProfileModel.load(run.spark, model_path))
     key, value = json_object(*POSITION.names), json_object("uid", _gender_age())
-    return run.start(sink.writer(scored.select(key.alias("key"), value.alias("value"))))
+    return run.start("published predictions", sink.writer(scored.select(key.alias("key"), value.alias("value"))))
 
 
 def publish_audience(model_path: str, topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Send a day's breakdown of histories by predicted class whenever one more arrives on that day."""
     model = ProfileModel.load(run.spark, model_path)
     scored = score_messages(run.read(topic), model).withColumn("arrival_day", utc_day(F.unix_seconds("arrived_at")))
-    return run.publish(label_breakdown(scored, "arrival_day", model.labels).toDF(*AUDIENCE.names), sink, "update")
+    # The state has one counter per label; sorted, they keep their places under a retrained model.
+    labels = sorted(model.labels)
+    audience = label_breakdown(scored, "arrival_day", labels).toDF(*AUDIENCE.names)
+    return run.publish(f"audience by {', '.join(labels)}", audience, sink, "update")
 
 
 def store_predictions(
@@ -60,7 +63,7 @@ def store_predictions(
         scored = score_messages(messages, load(edition))
         transaction.append(table, scored.select("*", _gender_age(), F.lit(edition.number).alias("model_version")))
 
-    return run.commit(run.read(topic), store, apply)
+    return run.commit("stored predictions", run.read(topic), store, apply)
 
 
 def _gender_age() -> Column:

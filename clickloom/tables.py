@@ -47,3 +47,11 @@ CONSUMED_RECORDS = Table("consumed_records", record(schemas.POSITION, record(sch
 UNREADABLE_RECORDS = Table("unreadable_records", schemas.MESSAGE)
 
 PREDICTIONS = Table("predictions", record(schemas.POSITION, schemas.PREDICTION, model_version=INT))
+
+
+def by_name(name: str) -> Table:
+    """The table above that has this name."""
+    known = {table.name: table for table in globals().values() if isinstance(table, Table)}
+    if name not in known:
+        raise ValueError(f"there is no table {name}; choose from {', '.join(known)}")
+    return known[name]
