@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.epoch import DAY, floor_to
@@ -46,16 +46,16 @@ def decode_histories(messages: DataFrame) -> DataFrame:
 def last_complete_day(messages: DataFrame) -> DataFrame:
     """Per partition, the ``start_offset`` and exclusive ``end_offset`` of the last UTC day that has fully arrived.
 
-    Like a broker's search by time, each bound is the first offset that arrived at or after a midnight.
-    Partitions that have been silent since before that day are left out.
+    Like a broker's search by time, each bound is the first offset that arrived at or after a midnight, or the
+    partition's end if none did.
     """
     arrival, offset, midnight = F.unix_seconds("arrived_at"), F.col("msg_offset"), F.col("midnight")
+
+    def first_offset_from(time: Column) -> Column:
+        return F.coalesce(F.min(F.when(arrival >= time, offset)), F.max(offset) + 1)
+
     return (
         messages.withColumn("midnight", messages.agg(floor_to(F.max(arrival), DAY)).scalar())
-        .where(arrival >= midnight - DAY)
         .groupBy("msg_partition")
-        .agg(
-            F.min(offset).alias("start_offset"),
-            F.coalesce(F.min(F.when(arrival >= midnight, offset)), F.max(offset) + 1).alias("end_offset"),
-        )
+        .agg(first_offset_from(midnight - DAY).alias("start_offset"), first_offset_from(midnight).alias("end_offset"))
     )
