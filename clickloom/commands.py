@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +12,7 @@ from clickloom.functions.avro import RecordSchema
 from clickloom.jobs import chain, compaction, event_load, nightly, records, referers, serving, snapshots, visit_store
 from clickloom.jobs.scoring import score_store
 from clickloom.jobs.visit_log import quarantine_rejects, write_shards
+from clickloom.operators.hourly import reconcile_hours
 from clickloom.operators.stats import STATS_VIEW
 from clickloom.operators.versions import MAX_VERSIONS
 from clickloom.operators.visit_log import SHARDS, UserSample
@@ -21,6 +21,7 @@ from clickloom.profiles import evaluation, training, tuning
 from clickloom.profiles.model import Settings
 from clickloom.sources.files import Files
 from clickloom.sources.outputs import Output
+from clickloom.sources.parquet import read_parquet, stream_parquet
 from clickloom.sources.store import Store, Table
 from clickloom.sources.text_files import read_json_lines, read_lines, stream_lines
 from clickloom.sources.topics import Sink, Topic
@@ -36,16 +37,17 @@ def report(spark: SparkSession, name: str, data: str, output: Output | None = No
     return output.replace_table(rows) if output else rows
 
 
-def load_events(topic: Topic, store: Store, due: int | None = None, table: Table = tables.LOADED_EVENTS) -> None:
-    """Do the hourly loads of click messages that are due by now, or by the given time."""
-    event_load.load_events(topic.read(store.spark), store, int(time.time()) if due is None else due, table)
-
-
 def rebuild_hourly(store: Store, output: Output, raw: Table = tables.RAW_EVENTS) -> DataFrame:
     """Rebuild the hourly figures from all raw rows still stored."""
     return compaction.rebuild_hourly(store.read(raw), output)
 
 
+def reconcile(store: Store, raw: Table = tables.RAW_EVENTS, hourly: Table = tables.HOURLY) -> DataFrame:
+    """Show the rolled-up hours whose revenue in the hourly table differs from that of their raw rows."""
+    snapshot = store.snapshot()
+    return reconcile_hours(snapshot.read(raw), snapshot.read(hourly)).where("difference != 0").orderBy("ts_start")
+
+
 def stats(
     store: Store, fields: str, view: str = STATS_VIEW, raw: Table = tables.RAW_EVENTS, hourly: Table = tables.HOURLY
 ) -> str:
@@ -56,8 +58,8 @@ def stats(
 
 def stream_totals(raw_path: str, hourly_path: str, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Publish the all-time totals as Parquet files of raw events are added to a folder."""
-    raw_events = run.spark.readStream.schema(schemas.RAW_EVENT).parquet(raw_path, recursiveFileLookup=True)
-    return figures.publish_totals(raw_events, run.spark.read.parquet(hourly_path), sink, run)
+    raw_events = stream_parquet(run.spark, raw_path, schemas.RAW_EVENT)
+    return figures.publish_totals(raw_events, read_parquet(run.spark, hourly_path, schemas.HOURLY_FIGURES), sink, run)
 
 
 def write_referers(store: Store, output: Output, raw: Table = tables.RAW_EVENTS) -> DataFrame:
@@ -169,13 +171,14 @@ COMMANDS: dict[str, Callable] = {
     "kpi-backfill": snapshots.backfill_windows,
     "ingest-purchases": ingest.ingest_purchases,
     "purchase-totals": figures.publish_purchase_totals,
-    "load-events": load_events,
+    "load-events": event_load.load_events,
     "ingest-clicks": ingest.ingest_clicks,
     "compact": compaction.compact,
     "catch-up": nightly.catch_up,
     "recompute-hours": compaction.recompute_hours,
     "rebuild-hourly": rebuild_hourly,
     "soft-delete": compaction.soft_delete,
+    "reconcile": reconcile,
     "purge": compaction.purge,
     "refresh-totals": chain.refresh_totals,
     "stats": stats,

@@ -14,15 +14,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.evaluation import evaluated_once
-from clickloom.functions.text import captured
 
 STRING = "string"
 LONG = "long"
 
 _HEADER_BYTES = 5
+_LONG_BYTES = 10
 
-# A long in hexadecimal: bytes with the top bit set, then one without. A tenth byte has room for just one bit.
-_ENCODED_LONG = r"\A((?:[89A-F].){0,8}[0-7].|(?:[89A-F].){9}0[01])"
+# SQL that reads a long from ``_window``, which has one character per byte. Each byte gives seven bits, lowest
+# first, and the first byte without its top bit is the last. A tenth byte has room for just one bit.
+_BYTES = [f"ascii(substring(_window, {at + 1}, 1))" for at in range(_LONG_BYTES)]
+_IS_LAST = [f"{byte} < 128" for byte in _BYTES[:-1]] + [f"{_BYTES[-1]} < 2"]
+_WIDTH = "CASE " + " ".join(f"WHEN {is_last} THEN {at + 1}" for at, is_last in enumerate(_IS_LAST)) + " END"
+_ZIGZAG = " | ".join(f"if(_width > {at}, shiftleft({byte} & 127L, {7 * at}), 0L)" for at, byte in enumerate(_BYTES))
 
 
 @dataclass(frozen=True)
@@ -103,16 +107,15 @@ def _encode_long(value: Column) -> Column:
 
 
 def _read_long(rows: DataFrame, payload: Column) -> DataFrame:
-    """Put the long at ``_cursor`` into ``_number`` and move the cursor past it; both are null if there is none."""
-    cursor, digits = F.col("_cursor"), F.col("_digits")
-
-    def add_byte(higher_bits: Column, at: Column) -> Column:
-        return F.shiftleft(higher_bits, 7).bitwiseOR(F.conv(F.substring(digits, at, 2), 16, 10).cast("long") % 0x80)
-
-    zigzag = F.aggregate(F.sequence(F.length(digits) - 1, F.lit(1), F.lit(-2)), F.lit(0).cast("long"), add_byte, _signed)
-    located = rows.withColumn("_digits", captured(F.hex(F.substring(payload, cursor, 10)), _ENCODED_LONG))
-    return located.withColumns({"_number": zigzag, "_cursor": cursor + F.shiftright(F.length(digits), 1)})
-
-
-def _signed(zigzag: Column) -> Column:
-    return F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
+    """Put the long at ``_cursor`` into ``_number`` and move the cursor past it, or to null if there is none.
+
+    Bytes beyond the payload read as zero, so a cut-off long leaves the cursor behind the payload's end.
+    """
+    cursor, zigzag = F.col("_cursor"), F.col("_zigzag")
+    number = F.shiftrightunsigned(zigzag, 1).bitwiseXOR(-zigzag.bitwiseAND(1))
+    return (
+        rows.withColumn("_window", F.decode(F.substring(payload, cursor, _LONG_BYTES), "ISO-8859-1"))
+        .withColumn("_width", F.expr(_WIDTH))
+        .withColumn("_zigzag", evaluated_once(F.expr(_ZIGZAG)))
+        .withColumns({"_number": number, "_cursor": cursor + F.col("_width")})
+    )

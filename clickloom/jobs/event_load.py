@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from clickloom.functions.epoch import HOUR, floor_to, instant
 from clickloom.operators.messages import decode_clicks
 from clickloom.schemas import LONG, POSITION, TEXT, record
 from clickloom.sources.store import Snapshot, Store, Table
+from clickloom.sources.topics import Topic
 from clickloom.tables import LOADED_EVENTS, REJECTED_EVENTS
 
 # Loads are due this many seconds past every UTC hour.
@@ -24,19 +27,18 @@ def due_time(arrived_at: Column) -> Column:
 
 
 def load_events(
-    messages: DataFrame, store: Store, due: int, events: Table = LOADED_EVENTS, rejects: Table = REJECTED_EVENTS
+    topic: Topic, store: Store, due: int | None = None, events: Table = LOADED_EVENTS, rejects: Table = REJECTED_EVENTS
 ) -> None:
-    """Do every load that is due by the epoch second ``due`` and has not been done, all in one pass.
+    """Do every hourly load that is due by now, or by the epoch second ``due``, and has not been done, in one pass.
 
     The new messages are dumped as JSON lines. Those that are JSON objects go from there to ``events``, the others
     to ``rejects``. Both writes commit together with the load time, so no message is ever added twice.
     """
-    last_due = due - (due - DUE_PAST_HOUR) % HOUR
+    moment = int(time.time()) if due is None else due
+    last_due = moment - (moment - DUE_PAST_HOUR) % HOUR
     mark, arrival = f"{events.name}.loaded_until", F.col("arrived_at")
     with store.transaction() as transaction:
-        new = messages.where(arrival < instant(last_due))
-        if mark in transaction.marks:
-            new = new.where(arrival >= instant(transaction.marks[mark]))
+        new = topic.read(store.spark, since=transaction.marks.get(mark)).where(arrival < instant(last_due))
         if new.isEmpty():
             return
         dump = store.files.new(f"{store.root}/{events.name}", "_dump-")

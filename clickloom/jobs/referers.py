@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.epoch import hour_start, instant, year_month
 from clickloom.schemas import INSTANT, INT, TEXT, record
-from clickloom.session import PRUNABLE_TIMESTAMPS, configured
 from clickloom.sources.outputs import Output
 
 _COLUMNS = record(ts=INSTANT, referer=TEXT, year_month=INT)
@@ -25,9 +24,7 @@ def write_referers(raw_events: DataFrame, output: Output) -> DataFrame:
         .select("ts", "referer", year_month(F.col("hour")).alias("year_month"))
         .sortWithinPartitions("year_month", "ts")
     )
-    with configured(raw_events.sparkSession, PRUNABLE_TIMESTAMPS):
-        output.replace(rows.write.partitionBy("year_month").parquet)
-    return read_referers(output)
+    return output.replace_table(rows, "year_month")
 
 
 def read_referers(output: Output) -> DataFrame:

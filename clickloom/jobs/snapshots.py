@@ -27,5 +27,5 @@ def replay_last_day(topic: Topic, positions: Output) -> DataFrame:
 
 def backfill_windows(topic: Topic, output: Output, width: int = WINDOW_SECONDS) -> DataFrame:
     """Replace ``output`` by one JSON line per window of the click topic, with exact counts; returns those."""
-    windows = exact_windows(clean_clicks(topic.read(output.spark)), width)
+    windows = exact_windows(clean_clicks(topic.read(output.spark, spread=True)), width)
     return output.replace_json_lines(windows.select(*SERIES_WINDOW.names))

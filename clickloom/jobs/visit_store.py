@@ -22,7 +22,7 @@ def load_visits(
     """Replace the table by the sampled users' newest visits in the log. Invalid lines are skipped."""
     cells = visible_cells(logged_cells(lines, sample), max_versions)
     with store.transaction() as transaction:
-        transaction.overwrite(table, _clustered(cells, table))
+        transaction.overwrite(table, table.clustered(cells))
 
 
 def upsert_visits(
@@ -64,12 +64,7 @@ def stage_merge(
             rivals = stored.where("logged").join(cells, key, "semi").unionByName(cells)
             winners = rivals.groupBy(*key, "logged").agg(F.max("url").alias("url"))
         rows = stored.join(cells, key, "anti").unionByName(winners)
-        return _clustered(limit.apply(rows) if limit else rows, table)
+        return table.clustered(limit.apply(rows) if limit else rows)
 
     transaction.claim(table)
     transaction.rewrite(table, losing, merged)
-
-
-def _clustered(cells: DataFrame, table: Table) -> DataFrame:
-    """Gather the rows of each folder, so that a task does not write a small file into every one of them."""
-    return cells.withColumn("folder", table.partition()).hint("rebalance", "folder")

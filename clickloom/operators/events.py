@@ -28,9 +28,15 @@ def is_live() -> Column:
 
 
 def is_purchase() -> Column:
+    """The event type is that of a purchase, letter for letter. Never null."""
     return F.col("event_type").eqNullSafe(PURCHASE_EVENT)
 
 
+def has_storable_time() -> Column:
+    """A decoded click has a time that the raw table can hold."""
+    return F.col("ts_ms").between(*_STORABLE_MS)
+
+
 def revenue_where(condition: Column) -> Column:
     """Aggregate: the known prices of the rows that meet the condition, 0 without any."""
     return F.coalesce(F.sum(F.when(condition, F.col("item_price"))), F.lit(0))
@@ -51,10 +57,9 @@ def clean_clicks(messages: DataFrame) -> DataFrame:
 
 def as_raw_events(messages: DataFrame) -> DataFrame:
     """Add the raw table's columns to click messages. ``ts`` is null where the message has no usable time."""
-    millis = F.col("ts_ms")
     return decode_clicks(messages).withColumns(
         {
-            "ts": F.timestamp_seconds(F.when(millis.between(*_STORABLE_MS), whole_seconds(millis))),
+            "ts": F.timestamp_seconds(F.when(has_storable_time(), whole_seconds(F.col("ts_ms")))),
             **{flag: F.col(flag).cast("int") for flag in _FLAGS},
             "is_deleted": F.lit(0),
             "loaded_at": F.col("arrived_at"),

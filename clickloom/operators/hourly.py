@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.epoch import HOUR, hour_start, instant
-from clickloom.operators.events import is_clean, is_live
+from clickloom.operators.events import is_clean, is_live, is_purchase, revenue_where
 from clickloom.operators.kpis import exact_figures
 from clickloom.schemas import HOURLY_FIGURES
 from clickloom.sources.workspace import checkpointed
@@ -64,6 +64,23 @@ def dense_visitors(raw_events: DataFrame) -> DataFrame:
     return dense.select("ts_start", (F.col("ts_start") + HOUR).alias("ts_end"), "event_count", "visitors")
 
 
+def reconcile_hours(raw_events: DataFrame, hourly: DataFrame) -> DataFrame:
+    """Per hour with rolled-up raw rows: their revenue, that of the hour's rows in ``hourly``, and the ``difference``.
+
+    Revenue is the one figure that adds up exactly over several roll-ups of an hour, so any difference is a fault.
+    """
+    rolled_up = (
+        raw_events.where(F.col("is_deleted") == 1)
+        .groupBy(hour_start("ts").alias("ts_start"))
+        .agg(F.count("*").alias("deleted_rows"), revenue_where(is_clean() & is_purchase()).alias("raw_revenue"))
+    )
+    archived = hourly.groupBy("ts_start").agg(
+        F.count("*").alias("hourly_rows"), F.sum("revenue").alias("hourly_revenue")
+    )
+    both = rolled_up.join(archived, "ts_start", "left").fillna(0)
+    return both.withColumn("difference", F.col("hourly_revenue") - F.col("raw_revenue"))
+
+
 def mark_deleted(raw_events: DataFrame, condition: Column) -> DataFrame:
     """Set ``is_deleted`` on the rows that meet the condition."""
     return raw_events.withColumn("is_deleted", F.when(condition, 1).otherwise(F.col("is_deleted")))

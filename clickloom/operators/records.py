@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import LongType, StringType, VariantType
 
 from clickloom.functions.avro import LONG, STRING, RecordSchema, has_schema, with_record
 from clickloom.functions.epoch import whole_seconds
 from clickloom.functions.evaluation import evaluated_once
-from clickloom.functions.json_text import with_json_object
+from clickloom.functions.json_text import FLAW, with_json_object
 from clickloom.schemas import record
 
 # The two versions differ only in the time field: milliseconds in the first, seconds in the second.
@@ -24,7 +24,10 @@ VISIT_VERSIONS = (VISIT_V2, VISIT_V1)
 SKIPPED = "skipped"
 FAULTS = ("broken", "missing_field", "wrong_type")
 
-_JSON_TYPES = {STRING: "STRING", LONG: "BIGINT"}
+_TYPES = {STRING: StringType(), LONG: LongType()}
+
+# The text that Spark makes of a JSON list, object, truth value or number.
+_LIKE_NO_STRING = r'\A(?:[\[{"]|(?:true|false|-?\d[\d.eE+-]*+)\z)'
 
 
 def version_name(schema: RecordSchema) -> str:
@@ -38,20 +41,26 @@ def check_lines(lines: DataFrame, schemas: Sequence[RecordSchema] = VISIT_VERSIO
     The outcome is ``skipped`` if the line does not start with a brace, the version name of the first schema it
     conforms to, or else one of ``FAULTS``. Nothing is coerced: a number is no string, and ``"5"`` no long.
     """
-    line, parsed = F.col("line"), F.col("_object")
+    line, parsed, exact = F.col("line"), F.col("_object"), F.col("_exact")
     fields = dict(field for schema in schemas for field in schema.fields)
-    objects = with_json_object(lines, "_object", line, record(**dict.fromkeys(fields, VariantType())))
-    values = [
-        F.when(F.schema_of_variant(parsed[name]) == _JSON_TYPES[kind], parsed[name].try_cast(kind)).alias(name)
-        for name, kind in fields.items()
-    ]
+    texts = [name for name, kind in fields.items() if kind == STRING]
+    objects = with_json_object(lines, "_object", line, record(**{name: _TYPES[kind] for name, kind in fields.items()}))
+
+    # Spark reads any JSON value as text. The few lines in which it may have done so are parsed again, types intact.
+    doubtful = reduce(or_, (parsed[name].rlike(_LIKE_NO_STRING) for name in texts), parsed[FLAW].isNotNull())
+    variants = F.from_json(F.when(doubtful, line), record(**dict.fromkeys(fields, VariantType())))
+    values = {name: parsed[name] for name in fields} | {
+        name: F.when(exact.isNull() | (F.schema_of_variant(exact[name]) == "STRING"), parsed[name]) for name in texts
+    }
+    given = {name: parsed[name].isNotNull() | exact[name].try_cast("string").isNotNull() for name in fields}
+
     outcome = F.when(~line.startswith("{"), SKIPPED).when(parsed.isNull(), "broken")
     for schema in schemas:
-        outcome = outcome.when(_all_present(F.col(name) for name, _ in schema.fields), version_name(schema))
+        outcome = outcome.when(_all(F.col(name).isNotNull() for name, _ in schema.fields), version_name(schema))
     for schema in schemas:
-        outcome = outcome.when(_all_present(_unless_null(parsed[name]) for name, _ in schema.fields), "wrong_type")
-    typed = objects.select("*", F.inline(F.array(F.struct(*values))))
-    return typed.withColumn("outcome", evaluated_once(outcome.otherwise("missing_field"))).drop("_object")
+        outcome = outcome.when(_all(given[name] for name, _ in schema.fields), "wrong_type")
+    typed = objects.withColumn("_exact", evaluated_once(variants)).withColumns(values)
+    return typed.withColumn("outcome", evaluated_once(outcome.otherwise("missing_field"))).drop("_object", "_exact")
 
 
 def conforming_visits(lines: DataFrame) -> DataFrame:
@@ -91,9 +100,5 @@ def class_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def _all_present(values: Iterable[Column]) -> Column:
-    return reduce(and_, (value.isNotNull() for value in values))
-
-
-def _unless_null(json_value: Column) -> Column:
-    return F.when(~F.is_variant_null(json_value), json_value)
+def _all(conditions: Iterable[Column]) -> Column:
+    return reduce(and_, conditions)

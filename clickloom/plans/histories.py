@@ -25,13 +25,13 @@ def url_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_domain_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history as its list of domains, position by position."""
     domains = visit_domains(F.col("visits")).alias("domains")
-    return Dataset(spark, data_dir).table("labelled_visits").select("uid", "gender_age", domains)
+    return Dataset(spark, data_dir).table("labelled_visits", spread=True).select("uid", "gender_age", domains)
 
 
 def visits_explode(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per visit; also writes the visits as the JSON lines that loading and publishing take."""
     bench = Workbench(spark, data_dir)
-    visits = histories.explode_visits(bench.table("labelled_visits"))
+    visits = histories.explode_visits(bench.table("labelled_visits", spread=True))
     bench.output.replace_json_lines(visits.select(*VISIT_RECORD.names))
     return visits
 
@@ -61,7 +61,7 @@ def visit_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_audience_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each domain's audience by gender and age class."""
-    return histories.domain_audience(Dataset(spark, data_dir).table("labelled_visits"))
+    return histories.domain_audience(Dataset(spark, data_dir).table("labelled_visits", spread=True))
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,14 +78,14 @@ def domain_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of the history topic as sparse bags of domains under the training vocabulary."""
     data = Dataset(spark, data_dir)
-    return features.count_vectors(decode_histories(data.table("visit_topic")), _vocabulary(data))
+    return features.count_vectors(decode_histories(data.table("visit_topic", spread=True)), _vocabulary(data))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each day's scoring traffic the vocabulary knows; a falling share calls for retraining."""
     data = Dataset(spark, data_dir)
-    return features.daily_coverage(decode_histories(data.table("visit_topic")), _vocabulary(data))
+    return features.daily_coverage(decode_histories(data.table("visit_topic", spread=True)), _vocabulary(data))
 
 
 def _vocabulary(data: Dataset) -> DataFrame:
-    return features.build_vocabulary(features.training_examples(data.table("labelled_visits")))
+    return features.build_vocabulary(features.training_examples(data.table("labelled_visits", spread=True)))

@@ -1,13 +1,15 @@
 """Reports on the classifier of gender and age.
 
-The reports that train save their model in the application's folder. The reports that apply a model load it
-from there, so they all speak about the same one; they train it first only if that has not happened yet.
+The reports that train always do so, and save their model in the application's folder. The reports that apply a
+model load it from there, so they all speak about the same one; they train it first only if nobody has yet.
 """
 
 from __future__ import annotations
 
 import hashlib
-from dataclasses import replace
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from clickloom.operators.histories import merge_labels
 from clickloom.plans.workbench import Workbench
 from clickloom.profiles import evaluation
 from clickloom.profiles.features import rank_labels, training_examples
-from clickloom.profiles.model import ProfileModel, Settings
+from clickloom.profiles.model import ProfileModel
 from clickloom.profiles.training import CONVERGED, prepare_examples, train
 from clickloom.profiles.tuning import tune
 from clickloom.schemas import AUDIENCE, POSITION, PREDICTION
+from clickloom.session import side_by_side
 from clickloom.sources.dataset import Dataset
 from clickloom.sources.files import Files
 from clickloom.sources.outputs import Output
@@ -31,36 +34,93 @@ from clickloom.streaming.runs import await_arrivals, running
 from clickloom.tables import PREDICTIONS
 
 
+@dataclass(frozen=True)
+class Recipe:
+    """One way of training on a data set: ``fit`` takes the examples of ``tables`` and the path to save to."""
+
+    name: str
+    fit: Callable[[DataFrame, str], object]
+    tables: tuple[str, ...] = ("labelled_visits",)
+
+    def examples(self, data: Dataset) -> DataFrame:
+        return prepare_examples(*[data.table(name, spread=True) for name in self.tables])
+
+    def model_path(self, data: Dataset) -> str:
+        """Where this application keeps the model. Changed training tables get another place."""
+        inputs = " ".join(Files(data.spark).signature(data.path(name)) for name in self.tables)
+        return f"{application_folder(data.spark)}/model-{self.name}-{hashlib.sha256(inputs.encode()).hexdigest()[:32]}"
+
+    def saved(self, data: Dataset) -> str:
+        """The path of the saved model, which is trained first if there is none."""
+        model_path = self.model_path(data)
+        if not Output(data.spark, model_path).exists():
+            self.fit(self.examples(data), model_path)
+        return model_path
+
+    def load(self, data: Dataset) -> ProfileModel:
+        return ProfileModel.load(data.spark, self.saved(data))
+
+
+PLAIN_MODEL = Recipe("plain", train)
+PANEL_MODEL = Recipe("panel", train, ("labelled_visits", "panel_visits"))
+TUNED_MODEL = Recipe("tuned", tune)
+CONVERGED_MODEL = Recipe("converged", partial(train, settings=CONVERGED))
+
+
 def profile_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and save the classifier, and show per class how the saved model does on its training rows."""
-    data = Dataset(spark, data_dir)
-    examples, model_path = prepare_examples(data.table("labelled_visits")), _model_path(data, Settings())
-    train(examples, model_path)
-    report = evaluation.class_report(ProfileModel.load(spark, model_path), examples)
+    """Train and save the classifier, and show per class how the saved model does on its training rows.
+
+    The model is an unpenalised multinomial logistic regression over each history's visits per domain. Histories
+    without a label are left out; those without a domain count, with all features zero.
+    """
+    report = _trained_classes(Dataset(spark, data_dir), PLAIN_MODEL)
     return report.select("gender_age", "label_index", "train_rows", "vocabulary_size", "predicted_rows", "correct_rows")
 
 
 def profile_retrain_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the training set and the panel together, in place of the model last saved for both."""
-    data = Dataset(spark, data_dir)
-    examples = prepare_examples(data.table("labelled_visits"), data.table("panel_visits"))
-    model_path = _model_path(data, "with panel")
-    train(examples, model_path)
-    report = evaluation.class_report(ProfileModel.load(spark, model_path), examples)
+    """Train on the training set and the panel together, in place of the model last saved for both.
+
+    Vocabulary and labels are built anew. One row per class: its training rows, how many of them came from the
+    panel, and how many the new model labels rightly.
+    """
+    report = _trained_classes(Dataset(spark, data_dir), PANEL_MODEL)
     return report.select("gender_age", "train_rows", "panel_rows", "vocabulary_size", "correct_rows")
 
 
 def profile_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated accuracy of twelve candidate settings; the best is trained on all rows and saved."""
+    """The accuracy of twelve candidate settings under three-fold cross-validation.
+
+    The best candidate, marked by ``is_best``, is trained again on all labelled rows and saved.
+    """
     data = Dataset(spark, data_dir)
-    return tune(prepare_examples(data.table("labelled_visits")), _model_path(data, "tuned"))
+    return tune(TUNED_MODEL.examples(data), TUNED_MODEL.model_path(data))
+
+
+def profile_tuned_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accuracy of the grid search's model on the panel, beside the settings that won.
+
+    The winner's cross-validated accuracy is optimistic, since it won by it. The panel had no part in the choice.
+    """
+    data = Dataset(spark, data_dir)
+    model = TUNED_MODEL.load(data)
+    settings = model.settings
+    return evaluation.accuracy_report(model, _panel_examples(data)).select(
+        F.lit(settings.elastic_net).alias("elastic_net"),
+        F.lit(settings.max_iter).alias("max_iter"),
+        F.lit(settings.reg_param).alias("reg_param"),
+        "*",
+    )
 
 
 def profile_converged_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loss that a penalised model reaches when it is trained to convergence, beside the labels' entropy."""
+    """The loss that a penalised model reaches when it is trained to convergence.
+
+    ``start_loss``, the entropy of the labels, is the best that can be had without looking at any domain. The
+    model is saved together with its loss after every iteration.
+    """
     data = Dataset(spark, data_dir)
-    examples = prepare_examples(data.table("labelled_visits"))
-    model = train(examples, _model_path(data, CONVERGED), CONVERGED)
+    examples = CONVERGED_MODEL.examples(data)
+    model = train(examples, CONVERGED_MODEL.model_path(data), CONVERGED)
     fit, share = model.regression.summary, F.col("row_share")
     return rank_labels(examples).agg(
         F.sum("row_count").alias("train_rows"),
@@ -72,34 +132,47 @@ def profile_converged_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_domain_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten domains that speak most for each class, according to the converged model."""
+    """The ten domains that speak most for each class, according to the converged model.
+
+    Weights are those of the standardised features, so that popular and rare domains can be compared.
+    """
     data = Dataset(spark, data_dir)
-    model = ProfileModel.load(spark, _saved_model(data, CONVERGED))
-    return evaluation.strongest_domains(model, training_examples(data.table("labelled_visits")))
+    examples = training_examples(data.table("labelled_visits", spread=True))
+    return evaluation.strongest_domains(CONVERGED_MODEL.load(data), examples)
 
 
 def profile_test_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved classifier's accuracy on the panel, whose users it was not trained on."""
+    """The saved classifier's accuracy on the panel, whose users it was not trained on.
+
+    ``baseline`` is the accuracy of always guessing the commonest training label.
+    """
     data = Dataset(spark, data_dir)
-    return evaluation.accuracy_report(ProfileModel.load(spark, _saved_model(data)), _panel_examples(data))
+    return evaluation.accuracy_report(PLAIN_MODEL.load(data), _panel_examples(data))
 
 
 def profile_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which classes of the panel the saved classifier mistakes for which."""
+    """Which classes of the panel the saved classifier mistakes for which.
+
+    One row per true class and class that the model knows, pairs that never occur included.
+    """
     data = Dataset(spark, data_dir)
-    return evaluation.confusion_matrix(ProfileModel.load(spark, _saved_model(data)), _panel_examples(data))
+    return evaluation.confusion_matrix(PLAIN_MODEL.load(data), _panel_examples(data))
 
 
 def profile_score_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted class of every user of the versioned visit table."""
+    """The most probable class of every user of the versioned visit table, judged by the user's visible cells."""
     bench = Workbench(spark, data_dir)
-    return score_store(bench.table("visit_store"), _saved_model(bench), bench.output)
+    return score_store(bench.table("visit_store"), PLAIN_MODEL.saved(bench), bench.output)
 
 
 def profile_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The prediction that a stream publishes for each message of the history topic."""
+    """The prediction that a stream publishes for each message of the history topic.
+
+    Every message gets one; a broken message is labelled like a history without visits.
+    """
     bench = Workbench(spark, data_dir)
-    scoring.publish_predictions(_saved_model(bench), bench.topic("visit_topic"), bench.sink, bench.run).awaitTermination()
+    topic = bench.topic("visit_topic")
+    scoring.publish_predictions(PLAIN_MODEL.saved(bench), topic, bench.sink, bench.run).awaitTermination()
     messages = bench.sink.read(spark).select(
         F.from_json(F.col("key").cast("string"), POSITION).alias("key"),
         F.from_json(F.col("value").cast("string"), PREDICTION).alias("value"),
@@ -108,44 +181,39 @@ def profile_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_audience_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last published daily breakdown of the scored audience by predicted class."""
+    """The last published breakdown of each day's scored histories by predicted class, empty classes included."""
     bench = Workbench(spark, data_dir)
-    scoring.publish_audience(_saved_model(bench), bench.topic("visit_topic"), bench.sink, bench.run).awaitTermination()
+    topic = bench.topic("visit_topic")
+    scoring.publish_audience(PLAIN_MODEL.saved(bench), topic, bench.sink, bench.run).awaitTermination()
     return bench.sink.last_published(spark, AUDIENCE, "arrival_day", "gender_age")
 
 
 def profile_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's class and ``model_version``, from a stream whose model is replaced while it runs.
 
-    The first half of the topic's time span is scored by the saved classifier. Then that is retrained with the
-    panel added, and the same stream scores the second half with version 2.
+    The first half of the topic's time span is scored by the saved classifier, as version 1. Then the model that
+    was retrained with the panel is saved in its place, and the same stream scores the second half with version 2.
     """
     bench = Workbench(spark, data_dir)
+    first, retrained = side_by_side(spark, lambda recipe: recipe.load(bench), (PLAIN_MODEL, PANEL_MODEL), at_once=2)
     store, model_path = bench.store(), f"{bench.workspace}/model"
-    ProfileModel.load(spark, _saved_model(bench)).save(spark, model_path)
-    replay = ArrivalReplay(bench.table("visit_topic"), f"{bench.workspace}/replay", spans=2)
+    replay = ArrivalReplay(bench.table("visit_topic", spread=True), f"{bench.workspace}/replay", spans=2)
     run = replace(bench.run, interval="100 milliseconds")
+    first.save(spark, model_path)
     with running(scoring.store_predictions(model_path, replay.topic, store, run)) as stream:
         replay.deliver(0)
         await_arrivals(stream)
-        train(prepare_examples(bench.table("labelled_visits"), bench.table("panel_visits")), model_path)
+        retrained.save(spark, model_path)
         replay.deliver(1)
         await_arrivals(stream)
     return store.read(PREDICTIONS)
 
 
-def _model_path(data: Dataset, variant: Settings | str) -> str:
-    """Where this application keeps a variant of the model. A changed training table gets another place."""
-    identity = f"{Files(data.spark).signature(data.path('labelled_visits'))} {variant}"
-    return f"{application_folder(data.spark)}/model-{hashlib.sha256(identity.encode()).hexdigest()[:32]}"
-
-
-def _saved_model(data: Dataset, settings: Settings = Settings()) -> str:
-    model_path = _model_path(data, settings)
-    if not Output(data.spark, model_path).exists():
-        train(prepare_examples(data.table("labelled_visits")), model_path, settings)
-    return model_path
+def _trained_classes(data: Dataset, recipe: Recipe) -> DataFrame:
+    examples = recipe.examples(data)
+    recipe.fit(examples, recipe.model_path(data))
+    return evaluation.class_report(recipe.load(data), examples)
 
 
 def _panel_examples(data: Dataset) -> DataFrame:
-    return training_examples(merge_labels(data.table("panel_visits")))
+    return training_examples(merge_labels(data.table("panel_visits", spread=True)))

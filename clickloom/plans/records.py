@@ -18,7 +18,7 @@ from clickloom.tables import CONSUMED_RECORDS, VISIT_RECORDS
 def visit_records_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The export's lines by the schema version they fit, or by what is wrong with them."""
     bench = Workbench(spark, data_dir)
-    return check_export(bench.table("visit_records"), bench.output)
+    return check_export(bench.table("visit_records", spread=True), bench.output)
 
 
 def visit_records_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def visit_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def visit_records_regroup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The browsing histories gathered from the export's records, each by its length and its two ends."""
     bench = Workbench(spark, data_dir)
-    histories = gather_histories(conforming_visits(bench.table("visit_records")))
+    histories = gather_histories(conforming_visits(bench.table("visit_records", spread=True)))
     return history_spans(bench.output.replace_table(histories))
 
 

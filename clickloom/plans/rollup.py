@@ -57,6 +57,16 @@ def compaction_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(HOURLY_BY_RUN)
 
 
+def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rolled-up hour's revenue in the raw table beside that in the hourly table.
+
+    A positive ``difference`` points to a roll-up that was inserted twice, a negative one to rows that were marked
+    but never counted. Look at it before a purge, which removes the evidence.
+    """
+    data = Dataset(spark, data_dir)
+    return hourly.reconcile_hours(data.table("raw_events"), data.table("hourly_archive"))
+
+
 def raw_events_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after all rows of closed hours have been marked as deleted."""
     store = Workbench(spark, data_dir).store(RAW_EVENTS)
@@ -70,7 +80,6 @@ def raw_events_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, the raw rows that a purge keeps and removes."""
     bench = Workbench(spark, data_dir)
     store = bench.store(RAW_EVENTS)
-    store.consolidate(RAW_EVENTS)
     compaction.purge(store, RAW_EVENTS)
     day = utc_day(F.unix_seconds("ts")).alias("event_day")
     before = bench.table("raw_events").groupBy(day).count()

@@ -84,6 +84,15 @@ _TAKEN_BY_NIGHTLY_RUNS = f"""(
 
 NIGHTLY_HOURS = _dense_hours_by_run(_TAKEN_BY_NIGHTLY_RUNS)
 
+RECONCILED_HOURS = f"""
+    WITH rolled_up AS (
+        SELECT {_HOUR} AS ts_start, count(*) AS deleted_rows,
+            coalesce(sum(item_price) FILTER ({CLEAN} AND {BOUGHT}), 0)::BIGINT AS raw_revenue
+        FROM {EVENTS} WHERE is_deleted = 1 GROUP BY ALL)
+    SELECT ts_start, deleted_rows, raw_revenue, count(revenue) AS hourly_rows,
+        coalesce(sum(revenue), 0) AS hourly_revenue, hourly_revenue - raw_revenue AS difference
+    FROM rolled_up LEFT JOIN hourly_archive USING (ts_start) GROUP BY ts_start, deleted_rows, raw_revenue"""
+
 MARKED_EVENTS = f"""
     SELECT seconds AS ts_s, party_id, page_view_id, event_type, item_price,
         CASE WHEN seconds < {CUTOFF} THEN 1 ELSE is_deleted END AS is_deleted

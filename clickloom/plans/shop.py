@@ -10,7 +10,6 @@ from clickloom.operators import distincts, kpis
 from clickloom.operators.events import clean_events
 from clickloom.plans.workbench import Workbench
 from clickloom.sources.dataset import Dataset
-from clickloom.sources.topics import ArrivalReplay
 from clickloom.streaming import figures
 
 
@@ -74,10 +73,7 @@ def kpi_stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that become final, with an hour allowed for late events, as the topic is replayed in order."""
     bench = Workbench(spark, data_dir)
-    replay = ArrivalReplay(bench.table("shop_topic"), f"{bench.workspace}/replay", spans=2)
-    for span in replay.spans:
-        replay.deliver(span)
-        figures.publish_final_windows(replay.topic, bench.sink, bench.run).awaitTermination()
+    figures.publish_final_windows(bench.topic("shop_topic"), bench.sink, bench.run).awaitTermination()
     return bench.sink.published(spark, schemas.FINAL_WINDOW).drop("delivery")
 
 

@@ -18,25 +18,25 @@ from clickloom.tables import RAW_EVENTS
 
 def click_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every click message as sixteen typed columns; what cannot be read is null."""
-    return decode_clicks(Dataset(spark, data_dir).table("shop_topic")).select(*POSITION.names, *CLICK.names)
+    return decode_clicks(_click_messages(spark, data_dir)).select(*POSITION.names, *CLICK.names)
 
 
 def click_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click field, how often decoding finds a value, and why it does not."""
-    return quality.audit_click_fields(Dataset(spark, data_dir).table("shop_topic"))
+    return quality.audit_click_fields(_click_messages(spark, data_dir))
 
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late click events arrive, to choose how long windows and hours must stay open."""
-    return quality.lateness_profile(clean_clicks(Dataset(spark, data_dir).table("shop_topic")))
+    return quality.lateness_profile(clean_clicks(_click_messages(spark, data_dir)))
 
 
 def event_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each hourly load puts into the event table, catching up on the whole click topic."""
     bench = Workbench(spark, data_dir)
-    messages, store = bench.table("shop_topic"), bench.store()
-    last_due = messages.agg(event_load.due_time(F.max("arrived_at"))).first()[0]
-    event_load.load_events(messages, store, last_due or 0)
+    store = bench.store()
+    last_due = bench.table("shop_topic").agg(event_load.due_time(F.max("arrived_at"))).first()[0]
+    event_load.load_events(bench.topic("shop_topic"), store, last_due or 0)
     return event_load.load_report(store.snapshot())
 
 
@@ -85,3 +85,7 @@ def purchase_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     bench = Workbench(spark, data_dir)
     figures.publish_purchase_totals(bench.topic("purchase_topic"), bench.sink, bench.run).awaitTermination()
     return bench.sink.last_published(spark, ITEM_TOTALS, "item_url")
+
+
+def _click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Dataset(spark, data_dir).table("shop_topic", spread=True)

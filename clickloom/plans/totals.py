@@ -10,7 +10,7 @@ from clickloom.jobs import serving
 from clickloom.jobs.chain import refresh_totals
 from clickloom.jobs.compaction import rolled_up_rows, stage_compaction
 from clickloom.operators import stats
-from clickloom.operators.events import as_raw_events, is_clean, is_purchase, revenue_where
+from clickloom.operators.events import clean_clicks, has_storable_time, is_purchase, revenue_where
 from clickloom.plans.workbench import Workbench
 from clickloom.schemas import DOUBLE, INT, LONG, RUNNING_TOTALS, TEXT, record
 from clickloom.sources.dataset import Dataset
@@ -61,31 +61,31 @@ def topic_to_merged_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def compaction_under_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings of the view while roll-ups and the ingest stream change the same tables.
 
-    The click topic arrives in two parts, each at the worst moment: after a roll-up has written its files and
-    before it commits. The view is read before and after every such commit. ``expected_revenue`` is worked out from
-    the sources alone, as the opening total plus the purchases delivered so far; ``revenue`` must always equal it.
+    The click topic arrives in two parts, each at the worst moment: after a roll-up has begun and before it commits.
+    The view is read before and after every such commit. ``expected_revenue`` is worked out from the sources alone,
+    as the opening total plus the purchases delivered so far; ``revenue`` must always equal it.
     """
     bench = Workbench(spark, data_dir)
     store = bench.store(RAW_EVENTS, HOURLY)
-    replay = ArrivalReplay(bench.table("shop_topic"), f"{bench.workspace}/replay", spans=2)
+    replay = ArrivalReplay(bench.table("shop_topic", spread=True), f"{bench.workspace}/replay", spans=2)
     opening = serving.serve_store(store).first()
-    readings = [(0, "opening", 0, opening.revenue, *opening)]
+    expected = opening.revenue
+    readings = [(0, "opening", 0, expected, *opening)]
 
-    def read_view(phase: str, expected: float) -> None:
+    def read_view(phase: str) -> None:
         totals = spark.table(stats.STATS_VIEW).first()
         readings.append((len(readings), phase, rolled_up_rows(store.snapshot()), expected, *totals))
 
     with running(ingest_clicks(replay.topic, store, replace(bench.run, interval="100 milliseconds"))) as ingest:
         for span in replay.spans:
             with store.transaction() as roll_up:
+                expected += _ingestible_revenue(replay.deliver(span))
                 stage_compaction(roll_up)
-                replay.deliver(span)
                 await_arrivals(ingest)
-                expected = opening.revenue + _sent_revenue(replay.topic.read(spark))
-                read_view("roll-up in flight", expected)
-            read_view("roll-up committed", expected)
+                read_view("roll-up in flight")
+            read_view("roll-up committed")
     return literal_rows(spark, _READING, readings)
 
 
-def _sent_revenue(messages: DataFrame) -> int:
-    return as_raw_events(messages).dropna(subset="ts").agg(revenue_where(is_clean() & is_purchase())).first()[0]
+def _ingestible_revenue(messages: DataFrame) -> int:
+    return clean_clicks(messages).agg(revenue_where(has_storable_time() & is_purchase())).first()[0]

@@ -22,19 +22,19 @@ AS_OF_VERSIONS = 5
 
 def visit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid lines of the visit log, of all users."""
-    return visit_log.parse_visits(Dataset(spark, data_dir).table("visit_log"))
+    return visit_log.parse_visits(Dataset(spark, data_dir).table("visit_log", spread=True))
 
 
 def visit_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of each log file by outcome; the invalid ones are put into quarantine."""
     bench = Workbench(spark, data_dir)
-    return quarantine_rejects(bench.table("visit_log"), bench.output)
+    return quarantine_rejects(bench.table("visit_log", spread=True), bench.output)
 
 
 def visit_log_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of the 256 user samples into which the log is split."""
     bench = Workbench(spark, data_dir)
-    return write_shards(bench.table("visit_log"), bench.output)
+    return write_shards(bench.table("visit_log", spread=True), bench.output)
 
 
 def domain_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def visit_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned table after the log has been merged into a working copy of it."""
     bench = Workbench(spark, data_dir)
     store = bench.store(VISIT_STORE)
-    upsert_visits(bench.table("visit_log"), store)
+    upsert_visits(bench.table("visit_log", spread=True), store)
     return store.read(VISIT_STORE).select(*VISIT_CELL.names)
 
 

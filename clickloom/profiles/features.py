@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.epoch import utc_day
@@ -41,34 +41,20 @@ def rank_labels(histories: DataFrame) -> DataFrame:
     )
 
 
-def count_domains(bags: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """One row per history and ``domain`` with its ``visit_count``; an empty history gives one row of nulls.
-
-    Equal domains are counted as runs in the sorted list, so this needs neither a row id nor a shuffle.
-    """
-    domains, ends = F.col("domains"), F.col("ends")
-    run_ends = F.transform(domains, lambda domain, at: F.when(~domain.eqNullSafe(F.get(domains, at + 1)), at))
-    runs = F.transform(
-        ends,
-        lambda end, run: F.struct(
-            F.get(domains, end).alias("domain"),
-            (end - F.coalesce(F.get(ends, run - 1), F.lit(-1))).cast("long").alias("visit_count"),
-        ),
-    )
-    return (
-        bags.withColumn("domains", evaluated_once(F.sort_array(domains)))
-        .withColumn("ends", evaluated_once(F.array_compact(run_ends)))
-        .select(*keys, F.inline_outer(runs))
-    )
-
-
 def build_vocabulary(examples: DataFrame, size: int = VOCABULARY_SIZE) -> DataFrame:
     """The ``size`` most visited domains, numbered from 0, with their visits and the histories they occur in.
 
     Ties go by code point, so the same data always give the same numbers.
     """
-    counted = count_domains(examples).where(F.col("domain").isNotNull()).groupBy("domain")
-    totals = counted.agg(F.sum("visit_count").alias("visit_count"), F.count("*").alias("history_count"))
+    # A history lists its domains twice, first per visit and then once each, so both counts need no row id.
+    listing = F.posexplode(F.concat("domains", F.array_distinct("domains"))).alias("position", "domain")
+    is_visit = F.col("position") < F.col("visits")
+    totals = (
+        examples.select("domains", F.size("domains").alias("visits"))
+        .select("visits", listing)
+        .groupBy("domain")
+        .agg(F.count_if(is_visit).alias("visit_count"), F.count_if(~is_visit).alias("history_count"))
+    )
     order = (F.desc("visit_count"), F.asc("domain"))
     kept = _contenders(materialized(totals, "domains"), size).orderBy(*order).limit(size)
     term_index = F.row_number().over(Window.orderBy(*order)) - 1
@@ -77,25 +63,61 @@ def build_vocabulary(examples: DataFrame, size: int = VOCABULARY_SIZE) -> DataFr
 
 def count_vectors(histories: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """Decoded messages as sparse vectors: one row per message and known domain, with its ``term_index``."""
-    terms = _with_term_index(count_domains(with_domains(histories), POSITION.names), vocabulary, "inner")
+    terms = _with_term_index(_count_domains(with_domains(histories), POSITION.names), vocabulary, "inner")
     return terms.select(*POSITION.names, "term_index", "visit_count")
 
 
 def daily_coverage(histories: DataFrame, vocabulary: DataFrame) -> DataFrame:
-    """Per arrival day of decoded messages, how much of their traffic the vocabulary knows."""
-    dated = with_domains(histories).withColumn("arrival_day", utc_day(F.unix_seconds("arrived_at")))
-    terms = _with_term_index(count_domains(dated, ["arrival_day", *POSITION.names]), vocabulary, "left")
-    known, message, visits = F.col("term_index").isNotNull(), F.struct(*POSITION.names), F.col("visit_count")
-    days = terms.groupBy("arrival_day").agg(
-        F.count_distinct(message).alias("messages"),
-        F.coalesce(F.sum(visits), F.lit(0)).alias("domain_visits"),
-        F.coalesce(F.sum(F.when(known, visits)), F.lit(0)).alias("known_visits"),
-        F.count_distinct(F.when(~known, F.col("domain"))).alias("unseen_domains"),
-        (F.count_distinct(message) - F.count_distinct(F.when(known, message))).alias("blind_messages"),
+    """Per arrival day of decoded messages, how much of their traffic the vocabulary knows.
+
+    Known visits are gathered by message and the others by domain, so a single shuffle gives both distinct counts.
+    """
+    visits = with_domains(histories).select(
+        utc_day(F.unix_seconds("arrived_at")).alias("arrival_day"),
+        *POSITION.names,
+        F.posexplode_outer("domains").alias("position", "domain"),
+    )
+    known = F.col("term_index").isNotNull()
+    gathered = (
+        _with_term_index(visits, vocabulary, "left")
+        .groupBy(
+            "arrival_day",
+            *[F.when(known, F.col(name)).alias(name) for name in POSITION.names],
+            F.when(~known, F.col("domain")).alias("unseen"),
+        )
+        .agg(F.count("domain").alias("visits"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("messages"))
+    )
+    days = gathered.groupBy("arrival_day").agg(
+        F.sum("messages").alias("messages"),
+        F.sum("visits").alias("domain_visits"),
+        F.sum(F.when(F.col("unseen").isNull(), F.col("visits")).otherwise(0)).alias("known_visits"),
+        F.count("unseen").alias("unseen_domains"),
+        (F.sum("messages") - F.count("msg_offset")).alias("blind_messages"),
     )
     return days.withColumn("coverage", F.try_divide("known_visits", "domain_visits"))
 
 
+def _count_domains(bags: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per history and ``domain`` with its ``visit_count``.
+
+    Equal domains are counted as runs in the sorted list, which needs no shuffle.
+    """
+    domains, ends = F.col("domains"), F.col("ends")
+
+    def run_end(domain: Column, position: Column) -> Column:
+        return F.when(~domain.eqNullSafe(F.get(domains, position + 1)), position)
+
+    def counted(end: Column, run: Column) -> Column:
+        length = end - F.coalesce(F.get(ends, run - 1), F.lit(-1))
+        return F.struct(F.get(domains, end).alias("domain"), length.cast("long").alias("visit_count"))
+
+    return (
+        bags.withColumn("domains", evaluated_once(F.sort_array(domains)))
+        .withColumn("ends", evaluated_once(F.array_compact(F.transform(domains, run_end))))
+        .select(*keys, F.inline(F.transform(ends, counted)))
+    )
+
+
 def _contenders(totals: DataFrame, size: int) -> DataFrame:
     """Drop the long tail of domains that are outranked by ``size`` others, before the final merge in one task.
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickloom.sources.outputs import Edition, Output
 
 # Spark ML needs at least one feature. This term stands in where there is none; no domain can equal it.
-NO_DOMAIN = "/"
+NO_DOMAIN = "?"
 
 
 @dataclass(frozen=True)

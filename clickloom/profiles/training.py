@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.histories import merge_labels
@@ -15,46 +15,59 @@ from clickloom.profiles.features import build_vocabulary, rank_labels, training_
 from clickloom.profiles.model import NO_DOMAIN, ProfileModel, Settings
 from clickloom.sources.workspace import checkpointed, materialized
 
-# A penalised fit that runs until the loss no longer falls.
-CONVERGED = Settings(elastic_net=0.5, max_iter=2000, reg_param=0.01, tolerance=1e-9)
+# A penalised fit that runs until the loss no longer falls in its seventh digit.
+CONVERGED = Settings(elastic_net=0.5, max_iter=2000, reg_param=0.01, tolerance=1e-7)
 
 MAX_CLASSES = 1000
 LOSS_HISTORY = "loss_history"
 
-# A gradient has one number per class and domain, some 20 MB in all; no task should add up more than this many.
+# In every iteration each task sends a gradient with one number per class and domain, up to some 20 MB. A task
+# needs enough rows to outweigh that, and no task should have to add up more than a few gradients.
+_ROWS_PER_TASK = (10_000, 5_000_000)
 _GRADIENTS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Examples as ``label`` and ``features``, under a vocabulary and labels that come from them alone."""
+    """Examples as ``label`` and ``features``, under a vocabulary and labels that come from them alone.
+
+    ``terms`` is the size of the vocabulary and ``tasks`` the number of parts that the vectors are stored in.
+    """
 
     vectorizer: CountVectorizerModel
     labels: list[str]
     vectors: DataFrame
+    terms: int
+    tasks: int
 
     @classmethod
     def of(cls, examples: DataFrame) -> TrainingSet:
+        """Collect the labels and the vocabulary, both of bounded size, and store the examples as vectors."""
+        spark = examples.sparkSession
         classes = rank_labels(examples).orderBy("label_index").take(MAX_CLASSES + 1)
         if not 0 < len(classes) <= MAX_CLASSES:
             raise ValueError(f"training needs labelled rows of between 1 and {MAX_CLASSES} classes")
         labels = [row.gender_age for row in classes]
-        terms = [domain for _, domain in sorted(build_vocabulary(examples).select("term_index", "domain").collect())]
-        vectorizer = CountVectorizerModel.from_vocabulary(terms or [NO_DOMAIN], "domains", "features")
+        terms = build_vocabulary(examples).toArrow().sort_by("term_index")["domain"].to_pylist() or [NO_DOMAIN]
+        tasks = _task_count(sum(row.row_count for row in classes), len(terms), spark.sparkContext.defaultParallelism)
+
+        # Sums of floating-point numbers depend on their order, which should not depend on how the input was read.
+        ordered = examples.coalesce(tasks).sortWithinPartitions(F.xxhash64("gender_age", "domains"))
+        vectorizer = _vectorizer(spark, terms)
         indexer = StringIndexerModel.from_labels(labels, "gender_age", "label")
+        vectors = vectorizer.transform(indexer.transform(ordered)).select("label", "features")
         # Without its lineage and per-feature metadata, the vocabulary is not sent along with every iteration.
-        vectors = indexer.transform(vectorizer.transform(examples)).select("label", "features")
-        return cls(vectorizer, labels, checkpointed(vectors.withMetadata("features", {})))
+        return cls(vectorizer, labels, checkpointed(vectors.withMetadata("features", {})), len(terms), tasks)
 
     def fit(self, settings: Settings) -> ProfileModel:
-        partitions = max(self.vectors.rdd.getNumPartitions(), 1)
+        """A model fitted to these vectors."""
         regression = LogisticRegression(
             family="multinomial",
             elasticNetParam=settings.elastic_net,
             maxIter=settings.max_iter,
             regParam=settings.reg_param,
             tol=settings.tolerance,
-            aggregationDepth=max(2, math.ceil(math.log(partitions, _GRADIENTS_PER_MERGE))),
+            aggregationDepth=max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_MERGE))),
         )
         return ProfileModel.assemble(self.vectorizer, regression.fit(self.vectors), self.labels)
 
@@ -77,3 +90,17 @@ def train(examples: DataFrame, model_path: str, settings: Settings = Settings())
     losses = F.posexplode(F.lit(list(model.regression.summary.objectiveHistory))).alias("iteration", "loss")
     model.save(spark, model_path, **{LOSS_HISTORY: spark.range(0, 1, 1, 1).select(losses)})
     return model
+
+
+def _task_count(rows: int, terms: int, cores: int) -> int:
+    """One task per core where the rows allow it, and more only where a task would otherwise grow too large."""
+    fewest_rows, most_rows = _ROWS_PER_TASK
+    return max(min(cores, rows // max(fewest_rows, terms // 2)), math.ceil(rows / most_rows))
+
+
+def _vectorizer(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
+    """Like ``CountVectorizerModel.from_vocabulary``, which would make a call to the JVM for each term."""
+    jvm = spark.sparkContext._jvm
+    vocabulary = jvm.java.util.regex.Pattern.compile("/").split("/".join(terms), -1)
+    model = CountVectorizerModel(jvm.org.apache.spark.ml.feature.CountVectorizerModel(vocabulary))
+    return model.setInputCol("domains").setOutputCol("features")

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 from statistics import fmean
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.profiles.model import Settings
+from clickloom.profiles.model import ProfileModel, Settings
 from clickloom.profiles.training import TrainingSet, train
 from clickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, record
+from clickloom.session import side_by_side
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.workspace import materialized
 
@@ -21,6 +21,9 @@ from clickloom.sources.workspace import materialized
 GRID = tuple(Settings(*values) for values in product((0.1, 0.5, 0.9), (5, 10), (0.001, 0.01)))
 FOLDS = 3
 
+# An optimiser keeps about 2.5 kB per vocabulary term for ten classes; fits that run at once share some 2 GB.
+_TERMS_IN_MEMORY = 750_000
+
 _CANDIDATE = record(
     elastic_net=DOUBLE, max_iter=INT, reg_param=DOUBLE, labelled_rows=LONG, mean_accuracy=DOUBLE, is_best=BOOLEAN
 )
@@ -34,17 +37,23 @@ def with_folds(examples: DataFrame, folds: int, seed: int) -> DataFrame:
 
 
 def cross_validate(
-    examples: DataFrame, grid: Sequence[Settings] = GRID, folds: int = FOLDS, seed: int = 0, parallelism: int = 6
+    examples: DataFrame, grid: Sequence[Settings] = GRID, folds: int = FOLDS, seed: int = 0
 ) -> dict[Settings, float]:
     """Each candidate's accuracy on held-out rows, averaged over the folds.
 
     ``CrossValidator`` would build the vocabulary and read the held-out rows once per candidate and fold, and
     fail on a label missing from a fold's training rows. Here both happen once per fold, and such rows are wrong.
     """
-    if folds < 2 or examples.limit(folds).count() < folds:
+    if folds < 2 or examples.count() < folds:
         raise ValueError("cross-validation needs at least two folds and a labelled row for each")
-    dealt, fold = with_folds(examples, folds, seed), F.col("fold")
-    scores = [_accuracies(dealt.where(fold != k), dealt.where(fold == k), grid, parallelism) for k in range(folds)]
+    dealt = with_folds(examples, folds, seed)
+
+    def validate(fold: int) -> list[float | None]:
+        training_set = TrainingSet.of(dealt.where(F.col("fold") != fold))
+        models = side_by_side(dealt.sparkSession, training_set.fit, grid, _fits_at_once(training_set, folds))
+        return _accuracies(training_set, models, dealt.where(F.col("fold") == fold))
+
+    scores = side_by_side(dealt.sparkSession, validate, range(folds), folds)
     return {
         settings: fmean(score for score in by_fold if score is not None)
         for settings, by_fold in zip(grid, zip(*scores))
@@ -66,11 +75,15 @@ def tune(examples: DataFrame, model_path: str, grid: Sequence[Settings] = GRID)
     return literal_rows(examples.sparkSession, _CANDIDATE, report)
 
 
-def _accuracies(training: DataFrame, held_out: DataFrame, grid: Sequence[Settings], parallelism: int) -> list[float]:
-    training_set = TrainingSet.of(training)
-    with ThreadPoolExecutor(parallelism) as pool:
-        models = list(pool.map(inheritable_thread_target(training.sparkSession)(training_set.fit), grid))
-    scored = training_set.vectorizer.transform(held_out)
+def _fits_at_once(training_set: TrainingSet, folds: int) -> int:
+    """As many fits of one fold as its share of the cores and of the optimisers' memory allows."""
+    cores = training_set.vectors.sparkSession.sparkContext.defaultParallelism
+    return math.ceil(min(cores / training_set.tasks, _TERMS_IN_MEMORY / training_set.terms) / folds)
+
+
+def _accuracies(training_set: TrainingSet, models: Sequence[ProfileModel], held_out: DataFrame) -> list[float | None]:
+    """The accuracy of each model, from one pass over the held-out rows; ``None`` if there are none."""
+    scored = training_set.vectorizer.transform(held_out).withMetadata("features", {})
     truth = F.array_position(F.lit(training_set.labels), F.col("gender_age")) - 1
     hits = []
     for index, model in enumerate(models):

@@ -1,18 +1,16 @@
-"""The Spark session that the command line and the tests use."""
+"""The Spark session: starting one, changing its settings for a while, and running its jobs side by side."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Parquet keeps no statistics for Spark's default timestamp encoding, so time filters could skip nothing.
-PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-
-# These settings only affect speed; results are the same in any session and any time zone.
+# No result depends on these settings, nor on the session's time zone.
 SETTINGS = {
-    **PRUNABLE_TIMESTAMPS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -39,3 +37,11 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def side_by_side[T, R](spark: SparkSession, work: Callable[[T], R], items: Iterable[T], at_once: int) -> list[R]:
+    """The result of ``work`` for each item, for Spark jobs that are too small to fill the cluster one by one."""
+    with ThreadPoolExecutor(at_once) as pool:
+        # Each item gets its own copy of the caller's job group and other thread properties.
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [future.result() for future in futures]

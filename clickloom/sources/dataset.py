@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
+from clickloom.sources.parquet import read_parquet, stream_parquet
 from clickloom.sources.topics import StoredTopic
 
 TABLES = {
@@ -33,11 +34,12 @@ class Dataset:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(TABLES[name]).parquet(self.path(name))
+    def table(self, name: str, spread: bool = False) -> DataFrame:
+        """A table's rows. ``spread`` is for rows that are costly to parse, see ``read_parquet``."""
+        return read_parquet(self.spark, self.path(name), TABLES[name], spread)
 
     def stream(self, name: str) -> DataFrame:
-        return self.spark.readStream.schema(TABLES[name]).parquet(self.path(name), recursiveFileLookup=True)
+        return stream_parquet(self.spark, self.path(name), TABLES[name])
 
     def topic(self, name: str) -> StoredTopic:
         return StoredTopic(self.path(name))

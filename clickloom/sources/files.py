@@ -34,11 +34,15 @@ class Files:
         system, target = self._locate(path)
         return system.makeQualified(target).toString()
 
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files under a folder."""
+        system, target = self._locate(path)
+        return system.getContentSummary(target).getLength()
+
     def signature(self, path: str) -> str:
         """Text that changes when the file or folder is written anew."""
         system, target = self._locate(path)
-        size = system.getContentSummary(target).getLength()
-        return f"{self.qualified(path)}:{size}:{system.getFileStatus(target).getModificationTime()}"
+        return f"{self.qualified(path)}:{self.size(path)}:{system.getFileStatus(target).getModificationTime()}"
 
     def children(self, folder: str, prefix: str = "") -> list[str]:
         """Sorted names in a folder that start with ``prefix``; none if the folder is missing."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.functions.json_text import json_object
 from clickloom.sources.commit_log import CommitLog
 from clickloom.sources.files import Files, unique_name
+from clickloom.sources.parquet import write_parquet
 
 _EDITION_PREFIX = "edition-"
 
@@ -51,9 +52,10 @@ class Output:
             number += 1
         return Edition(number, f"{self.root}/{name}")
 
-    def replace_table(self, rows: DataFrame) -> DataFrame:
+    def replace_table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace the output by a Parquet table and return that table."""
-        return self.spark.read.schema(rows.schema).parquet(self.replace(rows.write.parquet).path)
+        edition = self.replace(lambda path: write_parquet(rows, path, *partition_by))
+        return self.spark.read.schema(rows.schema).parquet(edition.path)
 
     def replace_json_lines(self, rows: DataFrame) -> DataFrame:
         """Replace the output by one JSON object per row and return those, read back under the rows' schema."""

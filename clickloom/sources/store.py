@@ -8,7 +8,7 @@ change or none of it, even when it spans two tables, and a job that stops early
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence, Set
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -21,9 +21,12 @@ from pyspark.sql.types import StructType
 from clickloom.sources.commit_log import COMMITS, CommitLog
 from clickloom.sources.files import OwnFolders
 from clickloom.sources.literals import literal_rows
+from clickloom.sources.parquet import write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
+SMALL_FOLDER_BYTES = 128 * 2**20
+
 _WRITE_PREFIX = "write=w"
 
 
@@ -44,8 +47,20 @@ class Table:
             raise ValueError(f"not a table name: {self.name!r}")
 
     def named(self, name: str) -> Table:
+        """A table of the same shape under another name."""
         return replace(self, name=name)
 
+    def part(self) -> Column:
+        """The name of the folder that a row belongs in."""
+        return self.partition() if self.partition else F.lit("all")
+
+    def clustered(self, rows: DataFrame) -> DataFrame:
+        """Gather the rows of each folder, so that a task does not write a small file into every one of them.
+
+        Spark splits a large folder over several tasks.
+        """
+        return rows.withColumn("part", self.part()).hint("rebalance", "part")
+
 
 def is_adopted(folder: str) -> bool:
     """Adopted data is listed by its absolute address, the store's own folders relative to its root."""
@@ -80,12 +95,12 @@ class Store:
         with self.transaction() as transaction:
             transaction.adopt(table, path)
 
-    def consolidate(self, table: Table) -> None:
-        """Write a table anew in one go: many small appends become one, and adopted data becomes the store's own."""
+    def consolidate(self, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Merge a table's small folders, such as the appends of a stream. Larger ones are not even read."""
         with self.transaction() as transaction:
-            rows = transaction.read(table)
-            transaction.folders[table.name] = []
-            transaction.append(table, rows)
+            folders = transaction.folders_of(table)
+            small = {folder for folder in folders if self.files.size(self.locate(folder)) < small_bytes}
+            transaction.replace_folders(table, small, table.clustered)
 
     def unreferenced(self) -> list[str]:
         """The data folders that the latest commit does not list: replaced ones and those of failed jobs."""
@@ -151,7 +166,7 @@ class Transaction(Snapshot):
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to a table and return them as written."""
         typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
-        return self._add(table, self._write(table, typed.withColumn("part", _part(table))))
+        return self._add(table, self._write(table, typed.withColumn("part", table.part())))
 
     def append_or_reject(self, table: Table, rejects: Table, rows: DataFrame, accepted: Column) -> None:
         """Add the accepted rows to ``table`` and all others to ``rejects``, in a single pass over ``rows``."""
@@ -160,7 +175,7 @@ class Transaction(Snapshot):
         routed = rows.select(
             *kept,
             *[F.when(accepted, None).otherwise(F.col(name)).alias(name) for name in evidence],
-            F.when(accepted, _part(table)).otherwise("rejected").alias("part"),
+            F.when(accepted, table.part()).otherwise("rejected").alias("part"),
         )
         folders = self._write(table, routed)
         self._add(table, [folder for folder in folders if not folder.endswith("/part=rejected")])
@@ -175,9 +190,12 @@ class Transaction(Snapshot):
         """Replace the folders that hold any row picked by ``affected`` with ``change`` of all their rows."""
         folders = self.folders_of(table)
         origins = affected(self._scan(table, folders)).select("_origin").distinct().collect() if folders else []
-        touched = {folder for (folder,) in origins}
-        self.folders[table.name] = [folder for folder in folders if folder not in touched]
-        self.append(table, change(self._scan(table, sorted(touched)).drop("_origin")))
+        self.replace_folders(table, {folder for (folder,) in origins}, change)
+
+    def replace_folders(self, table: Table, folders: Set[str], change: Transform) -> None:
+        """Replace some of a table's folders with ``change`` of their rows."""
+        self.folders[table.name] = [folder for folder in self.folders_of(table) if folder not in folders]
+        self.append(table, change(self._scan(table, sorted(folders)).drop("_origin")))
 
     def commit(self) -> None:
         """Publish the changes, if any, on top of whatever other jobs have committed meanwhile."""
@@ -200,14 +218,12 @@ class Transaction(Snapshot):
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         path = self.store.files.new(f"{self.store.root}/{table.name}", _WRITE_PREFIX)
-        rows.write.partitionBy("part").parquet(path)
-        relative = path.removeprefix(f"{self.store.root}/")
-        return [f"{relative}/{part}" for part in self.store.files.children(path, "part=")]
+        write_parquet(rows, path, "part")
+        parts = self.store.files.children(path, "part=")
+        if not parts:
+            self.store.files.discard(path)
+        return [f"{path}/{part}".removeprefix(f"{self.store.root}/") for part in parts]
 
     def _add(self, table: Table, folders: list[str]) -> DataFrame:
         self.folders[table.name] = self.folders_of(table) + folders
         return self._scan(table, folders).drop("_origin")
-
-
-def _part(table: Table) -> Column:
-    return table.partition() if table.partition else F.lit("all")

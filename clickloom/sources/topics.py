@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from clickloom.functions.epoch import instant
 from clickloom.operators.joins import Lookup
 from clickloom.schemas import BYTES, LONG, MESSAGE, record
 from clickloom.sources.files import Files, OwnFolders
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.outputs import Output
+from clickloom.sources.parquet import ANY_DEPTH, read_parquet, stream_parquet, write_parquet
 
 Starting = Literal["earliest", "latest"]
 
@@ -29,8 +31,11 @@ KAFKA_SCHEME = "kafka://"
 class Topic(Protocol):
     """Something that messages are read from."""
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Everything from the earliest to the latest position, as one bounded batch."""
+    def read(self, spark: SparkSession, since: int | None = None, spread: bool = False) -> DataFrame:
+        """Everything up to the latest position as one bounded batch, or what arrived ``since`` an epoch second.
+
+        ``spread`` asks for work on every core even if the topic has few parts, which pays off before parsing.
+        """
 
     def read_range(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
         """Per ``msg_partition`` of ``ranges``, the messages from ``start_offset`` to just before ``end_offset``."""
@@ -57,8 +62,13 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._load(spark.read, subscribe=self.name, startingOffsets="earliest", endingOffsets="latest")
+    def read(self, spark: SparkSession, since: int | None = None, spread: bool = False) -> DataFrame:
+        reader = spark.read.option("minPartitions", spark.sparkContext.defaultParallelism) if spread else spark.read
+        if since is None:
+            start = {"startingOffsets": "earliest"}
+        else:
+            start = {"startingTimestamp": str(since * 1000), "startingOffsetsByTimestampStrategy": "latest"}
+        return _arrived_since(self._load(reader, subscribe=self.name, endingOffsets="latest", **start), since)
 
     def read_range(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
         partitions = ranges.collect()
@@ -100,8 +110,8 @@ class StoredTopic:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(MESSAGE).parquet(self.path, recursiveFileLookup=True)
+    def read(self, spark: SparkSession, since: int | None = None, spread: bool = False) -> DataFrame:
+        return _arrived_since(read_parquet(spark, self.path, MESSAGE, spread, **ANY_DEPTH), since)
 
     def read_range(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
         offset = F.col("msg_offset")
@@ -109,7 +119,7 @@ class StoredTopic:
         return located.where((offset >= F.col("start_offset")) & (offset < F.col("end_offset"))).select(*MESSAGE.names)
 
     def stream(self, spark: SparkSession, progress: str, starting: Starting = "earliest") -> DataFrame:
-        messages = spark.readStream.schema(MESSAGE).options(**self.options).parquet(self.path, recursiveFileLookup=True)
+        messages = stream_parquet(spark, self.path, MESSAGE, spread=True, **self.options)
         skipped = Output(spark, f"{progress}/skipped")
         if starting == "latest" and not skipped.exists() and not Files(spark).exists(f"{progress}/metadata"):
             skipped.replace_table(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("skipped")))
@@ -139,7 +149,7 @@ class MessageFolder:
         """Publish one delivery, unless it is there already."""
         files = OwnFolders(rows.sparkSession)
         draft = files.new(self.path, "_draft-")
-        rows.write.parquet(draft)
+        write_parquet(rows, draft)
         if not files.rename_new(draft, f"{self.path}/delivery={delivery}"):
             files.discard(draft)
 
@@ -183,10 +193,12 @@ class ArrivalReplay:
         self._length = (last - self._first) // spans + 1
         Files(messages.sparkSession).create_folder(path)
 
-    def deliver(self, span: int) -> None:
+    def deliver(self, span: int) -> DataFrame:
+        """Send the messages of one span, and return them."""
         start, end = (F.timestamp_micros(F.lit(self._first + self._length * step)) for step in (span, span + 1))
         arrived = self._messages.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
         MessageFolder(self.topic.path).deliver(arrived, span)
+        return arrived
 
 
 def _kafka_topic(address: str, options: Mapping[str, str] | None) -> KafkaTopic | None:
@@ -198,5 +210,9 @@ def _kafka_topic(address: str, options: Mapping[str, str] | None) -> KafkaTopic
     return KafkaTopic(servers, name, options or {})
 
 
+def _arrived_since(messages: DataFrame, since: int | None) -> DataFrame:
+    return messages if since is None else messages.where(F.col("arrived_at") >= instant(since))
+
+
 def _as_bytes(messages: DataFrame) -> DataFrame:
     return messages.select(*[F.col(name).cast("binary") for name in messages.columns])

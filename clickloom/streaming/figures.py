@@ -19,7 +19,7 @@ from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table, Transaction
 from clickloom.sources.topics import Sink, Topic
 from clickloom.sources.workspace import checkpointed
-from clickloom.streaming.runs import StreamRun
+from clickloom.streaming.runs import LARGE_STATE, StreamRun
 from clickloom.tables import WINDOW_FIGURES
 
 # A further role beside ``ROLES``, under which each window keeps its running revenue.
@@ -28,13 +28,6 @@ _REVENUE = len(ROLES)
 # Spark's timestamps end near 9.2e12 seconds either side of the epoch.
 _MAX_SECONDS = 9 * 10**12
 
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def publish_changed_windows(topic: Topic, sink: Sink, run: StreamRun, width: int = WINDOW_SECONDS) -> StreamingQuery:
     """Send a window's figures again whenever an event reaches it, however late. No window is ever forgotten."""
@@ -88,7 +81,7 @@ def maintain_exact_windows(
         gains = touched.groupBy("start_ts").agg(F.sum("revenue").alias("revenue"), *kpis.member_counts(F.col("is_new")))
         _upsert_windows(transaction, table, checkpointed(gains), width)
 
-    with configured(run.spark, _STATE_ON_DISK):
+    with configured(run.spark, LARGE_STATE):
         return run.commit(f"exact windows of {width} s", members, store, apply, "update")
 
 
@@ -110,7 +103,8 @@ def publish_totals(raw_events: DataFrame, hourly: DataFrame, sink: Sink, run: St
 
 def publish_purchase_totals(topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Send an item's running totals whenever a purchase notice for it arrives."""
-    return run.publish("purchase totals", kpis.purchase_totals(decode_purchases(run.read(topic))), sink, "update")
+    totals = kpis.purchase_totals(decode_purchases(run.read(topic)))
+    return run.publish("purchase totals", totals, sink, "update", LARGE_STATE)
 
 
 def _opening_balance(hourly: DataFrame, kept: Output) -> Row:

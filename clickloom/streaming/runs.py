@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -11,12 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickloom.functions.json_text import json_object
+from clickloom.session import configured
 from clickloom.sources.files import Files
 from clickloom.sources.store import Store, Transaction
 from clickloom.sources.topics import Sink, Starting, Topic
 
 Change = Callable[[Transaction, DataFrame, int], None]
 
+# Every part of a stream's state is saved after every delivery, and their number is fixed for good at the first
+# start. One row per window or day needs a few parts, not the thousands that a large cluster shuffles to.
+SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+
+# State that grows with the data is kept on the executors' disks, and only its changes are saved.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -42,9 +55,12 @@ class StreamRun:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         return writer.outputMode(mode).option("checkpointLocation", self.progress).trigger(**trigger).start()
 
-    def publish(self, job: str, rows: DataFrame, sink: Sink, mode: str) -> StreamingQuery:
-        """Send each row that the output mode lets through as one JSON message."""
-        return self.start(job, sink.writer(rows.select(json_object(*rows.columns).alias("value"))), mode)
+    def publish(
+        self, job: str, rows: DataFrame, sink: Sink, mode: str, state: Mapping[str, str] = SMALL_STATE
+    ) -> StreamingQuery:
+        """Send each row of an aggregation that the output mode lets through as one JSON message."""
+        with configured(rows.sparkSession, state):
+            return self.start(job, sink.writer(rows.select(json_object(*rows.columns).alias("value"))), mode)
 
     def append(self, job: str, rows: DataFrame, path: str) -> StreamingQuery:
         """Append each row to a Parquet table, exactly once."""

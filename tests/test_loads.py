@@ -36,7 +36,7 @@ def written_lines(output):
 
 def test_hourly_loads_take_each_message_once(spark, store, feed):
     def load(due):
-        event_load.load_events(feed.topic.read(spark), store, T0 + due)
+        event_load.load_events(feed.topic, store, T0 + due)
         return tuples(event_load.load_report(store.snapshot()), "run_ts", "loaded", "rejected")
 
     assert (load(1800), store.snapshot().version) == ([], 0)

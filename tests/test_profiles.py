@@ -157,7 +157,7 @@ def test_the_saved_model_beats_the_baseline_on_other_users(spark, sample_data):
 
 def test_streams_and_batch_give_the_same_labels(spark, sample_data):
     data = Dataset(spark, sample_data)
-    batch = scoring.score_messages(data.table("visit_topic"), ProfileModel.load(spark, profiles._saved_model(data)))
+    batch = scoring.score_messages(data.table("visit_topic"), profiles.PLAIN_MODEL.load(data))
     streamed = tuples(profiles.profile_score_stream(spark, sample_data))
     assert streamed == tuples(batch, "msg_partition", "msg_offset", "uid", "predicted_label")
     assert len({row[3] for row in streamed}) >= 5

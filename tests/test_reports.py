@@ -44,6 +44,7 @@ STATEMENTS = {
     rollup.hourly_recompute_upsert: rollup_sql.RECOMPUTED_HOURS,
     rollup.hourly_rollup_backfill: rollup_sql.REBUILT_HOURS,
     rollup.compaction_daily_runs: rollup_sql.NIGHTLY_HOURS,
+    rollup.rollup_reconciliation: rollup_sql.RECONCILED_HOURS,
     rollup.raw_events_soft_delete: rollup_sql.MARKED_EVENTS,
     rollup.raw_events_purge: rollup_sql.PURGED_DAYS,
     rollup.referer_month_table: rollup_sql.REFERER_MONTHS,

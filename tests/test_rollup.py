@@ -108,8 +108,8 @@ def test_nightly_runs_resume_after_a_stop(store):
         nightly.catch_up(store, runs_per_pass=1)
     nightly.catch_up(store)
     nightly.catch_up(store)
-    cutoffs = [T0 + 4 * HOUR] * 4 + [T0 + 4 * DAY]
-    assert tuples(store.read(NIGHTLY_RUNS)) == [(T0 + day * DAY, cutoff) for day, cutoff in enumerate(cutoffs, 1)]
+    cutoffs = [T0 - HOUR] + [T0 + 4 * HOUR] * 4 + [T0 + 4 * DAY]
+    assert tuples(store.read(NIGHTLY_RUNS)) == [(T0 + day * DAY, cutoff) for day, cutoff in enumerate(cutoffs)]
     first_night = [(T0 + DAY, hour[0], hour[2]) for hour in HOURS]
     later = [(T0 + 4 * DAY, T0, 9.0), (T0 + 5 * DAY, T0 + 4 * HOUR, 7.0)]
     assert tuples(store.read(HOURLY_BY_RUN), "run_ts", "ts_start", "revenue") == first_night + later
