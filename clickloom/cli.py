@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
@@ -14,9 +15,10 @@ from clickloom.commands import COMMANDS
 from clickloom.operators.visit_log import UserSample
 from clickloom.profiles.model import Settings
 from clickloom.session import build_session
+from clickloom.sources.addresses import open_sink, open_topic
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table
-from clickloom.sources.topics import Sink, Topic, open_sink, open_topic
+from clickloom.sources.topics import Sink, Topic
 from clickloom.streaming.runs import StreamRun
 
 # Parameters of these types are given field by field.
@@ -43,11 +45,13 @@ _HELP_BY_NAME = {
     "progress": "the stream's own folder for offsets and state",
     "schema_path": "an .avsc file",
     "start": "epoch seconds",
+    "state_partitions": "parts of the state, fixed at the first start; by default chosen by the job",
     "width": "window width in seconds",
 }
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser, with one subcommand per job."""
     parser = argparse.ArgumentParser("clickloom", description="Web-shop and web-visit analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
@@ -57,8 +61,11 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command: wait for its stream, or print its result."""
     options = build_parser().parse_args(arguments)
-    result = _call(COMMANDS[options.command], options, build_session())
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("clickloom").setLevel(logging.INFO)
+    result = _call(COMMANDS[options.command], options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
@@ -98,17 +105,20 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             )
 
 
-def _call(function: Callable, options: argparse.Namespace, spark: SparkSession) -> Any:
-    def argument(name: str, kind: Any, default: Any) -> Any:
-        if kind is SparkSession:
-            return spark
-        if kind in _OPTION_GROUPS:
-            return _call(kind, options, spark)
-        value = getattr(options, name)
-        if kind in (Topic, Sink):
-            return (open_topic if kind is Topic else open_sink)(value, dict(getattr(options, f"{name}_option")))
-        if kind in (Store, Output) and value is not None:
-            return kind(spark, value)
-        return default.named(value) if kind is Table else value
+def _call(function: Callable, options: argparse.Namespace) -> Any:
+    arguments = {name: _argument(name, kind, default, options) for name, kind, default in _parameters(function)}
+    return function(**arguments)
+
 
-    return function(**{name: argument(name, kind, default) for name, kind, default in _parameters(function)})
+def _argument(name: str, kind: Any, default: Any, options: argparse.Namespace) -> Any:
+    """The value for one parameter. Spark is started by the first that needs it."""
+    if kind is SparkSession:
+        return build_session()
+    if kind in _OPTION_GROUPS:
+        return _call(kind, options)
+    value = getattr(options, name)
+    if kind in (Topic, Sink):
+        return (open_topic if kind is Topic else open_sink)(value, dict(getattr(options, f"{name}_option")))
+    if kind in (Store, Output) and value is not None:
+        return kind(build_session(), value)
+    return default.named(value) if kind is Table else value

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,22 @@ from clickloom.functions.avro import RecordSchema
 from clickloom.jobs import chain, compaction, event_load, nightly, records, referers, serving, snapshots, visit_store
 from clickloom.jobs.scoring import score_store
 from clickloom.jobs.visit_log import quarantine_rejects, write_shards
+from clickloom.operators.histories import explode_visits, gather_histories
 from clickloom.operators.hourly import reconcile_hours
+from clickloom.operators.records import conforming_visits
 from clickloom.operators.stats import STATS_VIEW
-from clickloom.operators.versions import MAX_VERSIONS
+from clickloom.operators.versions import MAX_VERSIONS, cell_histories
 from clickloom.operators.visit_log import SHARDS, UserSample
 from clickloom.plans.catalog import REPORTS
 from clickloom.profiles import evaluation, training, tuning
-from clickloom.profiles.model import Settings
+from clickloom.profiles.features import training_examples
+from clickloom.profiles.model import ProfileModel, Settings
 from clickloom.sources.files import Files
 from clickloom.sources.outputs import Output
 from clickloom.sources.parquet import read_parquet, stream_parquet
 from clickloom.sources.store import Store, Table
 from clickloom.sources.text_files import read_json_lines, read_lines, stream_lines
-from clickloom.sources.topics import Sink, Topic
+from clickloom.sources.topics import Sink
 from clickloom.streaming import figures, ingest, scoring
 from clickloom.streaming.runs import StreamRun
 
@@ -37,6 +41,11 @@ def report(spark: SparkSession, name: str, data: str, output: Output | None = No
     return output.replace_table(rows) if output else rows
 
 
+def reports() -> list[str]:
+    """List the named reports."""
+    return [f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in sorted(REPORTS.items())]
+
+
 def rebuild_hourly(store: Store, output: Output, raw: Table = tables.RAW_EVENTS) -> DataFrame:
     """Rebuild the hourly figures from all raw rows still stored."""
     return compaction.rebuild_hourly(store.read(raw), output)
@@ -93,6 +102,11 @@ def stream_visits(
     return ingest.ingest_visit_log(stream_lines(store.spark, path), store, run, sample, max_versions)
 
 
+def export_histories(store: Store, output: Output, table: Table = tables.VISIT_STORE) -> None:
+    """Write each user of the versioned visit table as the JSON message that scoring takes."""
+    output.replace_json_lines(cell_histories(store.read(table)))
+
+
 def shard_log(path: str, output: Output, shards: int = SHARDS) -> DataFrame:
     """Split a folder of tab-separated logs into all user samples."""
     return write_shards(read_lines(output.spark, path), output, shards)
@@ -103,6 +117,17 @@ def check_log(path: str, output: Output) -> DataFrame:
     return quarantine_rejects(read_lines(output.spark, path), output)
 
 
+def export_records(path: str, output: Output) -> None:
+    """Turn JSON lines of labelled histories into a JSON-lines export with one visit per line."""
+    histories = read_json_lines(output.spark, path, schemas.LABELLED_HISTORY)
+    output.replace_json_lines(explode_visits(histories).select(*schemas.VISIT_RECORD.names))
+
+
+def regroup_records(path: str, output: Output) -> None:
+    """Gather a JSON-lines export of visits back into the JSON lines of labelled histories that training takes."""
+    output.replace_json_lines(gather_histories(conforming_visits(read_lines(output.spark, path))))
+
+
 def check_records(path: str, output: Output) -> DataFrame:
     """Check a JSON-lines export of visits against both schema versions, and put faulty lines into quarantine."""
     return records.check_export(read_lines(output.spark, path), output)
@@ -125,6 +150,12 @@ def tune(spark: SparkSession, path: str, model_path: str, panel: str | None = No
     return tuning.tune(_examples(spark, path, panel), model_path)
 
 
+def evaluate(spark: SparkSession, path: str, model_path: str) -> DataFrame:
+    """Measure the saved classifier's accuracy on JSON lines of labelled histories."""
+    examples = training_examples(read_json_lines(spark, path, schemas.LABELLED_HISTORY))
+    return evaluation.accuracy_report(ProfileModel.load(spark, model_path), examples)
+
+
 def score_visits(model_path: str, store: Store, output: Output, table: Table = tables.VISIT_STORE) -> DataFrame:
     """Label every user of the versioned visit table."""
     return score_store(store.read(table), model_path, output)
@@ -162,6 +193,7 @@ def _examples(spark: SparkSession, path: str, panel: str | None) -> DataFrame:
 
 COMMANDS: dict[str, Callable] = {
     "report": report,
+    "reports": reports,
     "preview": snapshots.preview_topic,
     "replay-day": snapshots.replay_last_day,
     "kpi-updates": figures.publish_changed_windows,
@@ -188,8 +220,11 @@ COMMANDS: dict[str, Callable] = {
     "load-visits": load_visits,
     "upsert-visits": upsert_visits,
     "stream-visits": stream_visits,
+    "export-histories": export_histories,
     "shard-log": shard_log,
     "check-log": check_log,
+    "export-records": export_records,
+    "regroup-records": regroup_records,
     "check-records": check_records,
     "load-records": records.load_export,
     "publish-records": publish_records,
@@ -197,6 +232,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest-histories": ingest.ingest_histories,
     "train": train,
     "tune": tune,
+    "evaluate": evaluate,
     "score-visits": score_visits,
     "score-stream": scoring.publish_predictions,
     "score-table": scoring.store_predictions,

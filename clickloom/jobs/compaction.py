@@ -7,6 +7,8 @@ folders outside the snapshot, so they stay live until the next run.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from clickloom.sources.outputs import Output
 from clickloom.sources.store import Snapshot, Store, Table, Transaction, is_adopted
 from clickloom.tables import HOURLY, RAW_EVENTS
 
+logger = logging.getLogger(__name__)
+
 
 def compact(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> int | None:
     """Append the figures of the live, clean rows of closed hours and mark those hours' rows. Returns the cut-off.
@@ -33,10 +37,13 @@ def stage_compaction(transaction: Transaction, raw: Table = RAW_EVENTS, hourly:
     events = transaction.read(raw)
     cutoff = find_cutoff(events)
     taken = events.where(is_closed(cutoff) & is_live() & is_clean())
-    if not taken.isEmpty():
-        new_rows = transaction.append(hourly, roll_up(taken))
-        transaction.marks[_rolled_up_mark(hourly)] = rolled_up_rows(transaction, hourly) + new_rows.count()
-        stage_soft_delete(transaction, raw, is_closed(cutoff))
+    if taken.isEmpty():
+        logger.info("Nothing to roll up before the cut-off %s", cutoff)
+        return cutoff
+    new_rows = transaction.append(hourly, roll_up(taken)).count()
+    transaction.marks[_rolled_up_mark(hourly)] = rolled_up_rows(transaction, hourly) + new_rows
+    stage_soft_delete(transaction, raw, is_closed(cutoff))
+    logger.info("Made %d hourly rows before the cut-off %d", new_rows, cutoff)
     return cutoff
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import time
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +15,8 @@ from clickloom.sources.store import Snapshot, Store, Table
 from clickloom.sources.topics import Topic
 from clickloom.tables import LOADED_EVENTS, REJECTED_EVENTS
 
+logger = logging.getLogger(__name__)
+
 # Loads are due this many seconds past every UTC hour.
 DUE_PAST_HOUR = 30 * 60
 
@@ -40,6 +43,7 @@ def load_events(
     with store.transaction() as transaction:
         new = topic.read(store.spark, since=transaction.marks.get(mark)).where(arrival < instant(last_due))
         if new.isEmpty():
+            logger.info("No new messages for the load due at %d", last_due)
             return
         dump = store.files.new(f"{store.root}/{events.name}", "_dump-")
         try:

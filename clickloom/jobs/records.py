@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.avro import RecordSchema, encode_message
-from clickloom.operators.records import FAULTS, SKIPPED, VISIT_VERSIONS, check_lines, version_name
-from clickloom.schemas import TEXT, record
+from clickloom.operators.records import FAULTS, OUTCOMES, check_lines, version_name
+from clickloom.schemas import LONG, TEXT, record
 from clickloom.sources.files import Files
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table
 from clickloom.sources.text_files import read_json_lines
 from clickloom.sources.topics import Sink
-from clickloom.sources.workspace import materialized
+from clickloom.sources.workspace import temporary_table
 from clickloom.tables import VISIT_RECORDS
 
 
@@ -22,11 +22,10 @@ def check_export(lines: DataFrame, quarantine: Output) -> DataFrame:
     """Store the lines that fit neither version of the schema; returns the number of lines of every outcome."""
     outcome = F.col("outcome")
     evidence = F.when(outcome.isin(*FAULTS), F.col("line"))
-    checked = materialized(check_lines(lines).select(outcome, evidence.alias("line")), "checked")
-    quarantine.replace_table(checked.where(outcome.isin(*FAULTS)))
-    names = [SKIPPED, *map(version_name, VISIT_VERSIONS), *FAULTS]
-    outcomes = literal_rows(lines.sparkSession, record(outcome=TEXT), [[name] for name in names])
-    return outcomes.join(checked.groupBy(outcome).agg(F.count("*").alias("line_count")), "outcome", "left").fillna(0)
+    with temporary_table(check_lines(lines).select(outcome, evidence.alias("line")), "checked") as checked:
+        quarantine.replace_table(checked.where(outcome.isin(*FAULTS)))
+        counts = checked.agg(*[F.count_if(outcome == name) for name in OUTCOMES]).first()
+    return literal_rows(lines.sparkSession, record(outcome=TEXT, line_count=LONG), zip(OUTCOMES, counts))
 
 
 def publish_export(lines: DataFrame, schema: RecordSchema, sink: Sink, folder: str) -> None:
@@ -39,10 +38,10 @@ def publish_export(lines: DataFrame, schema: RecordSchema, sink: Sink, folder: s
     _register(Files(spark), schema, f"{folder}/schemas/{schema.schema_id}.avsc")
     value = F.when(outcome == version_name(schema), encode_message(schema))
     evidence = F.when(outcome.isin(*FAULTS), F.col("line"))
-    checked = check_lines(lines, [schema]).select(outcome, value.alias("value"), evidence.alias("line"))
-    checked = materialized(checked, "checked")
-    Output(spark, f"{folder}/rejected").replace_table(checked.where(outcome.isin(*FAULTS)).drop("value"))
-    sink.write(checked.where(outcome == version_name(schema)).select("value"))
+    encoded = check_lines(lines, [schema]).select(outcome, value.alias("value"), evidence.alias("line"))
+    with temporary_table(encoded, "checked") as checked:
+        Output(spark, f"{folder}/rejected").replace_table(checked.where(outcome.isin(*FAULTS)).drop("value"))
+        sink.write(checked.where(outcome == version_name(schema)).select("value"))
 
 
 def load_export(path: str, store: Store, table: Table = VISIT_RECORDS) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.epoch import hour_start, instant, year_month
@@ -28,6 +28,7 @@ def write_referers(raw_events: DataFrame, output: Output) -> DataFrame:
 
 
 def read_referers(output: Output) -> DataFrame:
+    """The series that was last written to ``output``."""
     return output.spark.read.schema(_COLUMNS).parquet(output.current().path)
 
 
@@ -46,5 +47,5 @@ def referer_hits(referers: DataFrame, start: int, end: int) -> DataFrame:
     return hits.groupBy("referer").agg(F.count("*").alias("hits"), *_time_span())
 
 
-def _time_span():
+def _time_span() -> tuple[Column, Column]:
     return F.unix_seconds(F.min("ts")).alias("first_ts"), F.unix_seconds(F.max("ts")).alias("last_ts")

@@ -26,8 +26,8 @@ def quarantine_rejects(lines: DataFrame, quarantine: Output) -> DataFrame:
     The valid lines are counted as each file's size less its rejects, so the log is parsed only once.
     """
     outcome = F.col("outcome")
-    rejects = quarantine.replace_table(classify_lines(lines).where(outcome != VALID).select("log_file", outcome, "line"))
-    rejected = rejects.groupBy("log_file", outcome).count()
+    invalid = classify_lines(lines).where(outcome != VALID).select("log_file", outcome, "line")
+    rejected = quarantine.replace_table(invalid).groupBy("log_file", outcome).count()
     sizes = lines.groupBy("log_file", F.lit(VALID).alias("outcome")).count()
     deductions = rejected.withColumns({"outcome": F.lit(VALID), "count": -F.col("count")})
     ledger = rejected.unionByName(sizes).unionByName(deductions)

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.operators.versions import MAX_VERSIONS, VersionLimit, visible_cells
 from clickloom.operators.visit_log import UserSample, sampled_cells
 from clickloom.sources.store import Store, Table, Transaction
-from clickloom.sources.workspace import materialized
+from clickloom.sources.workspace import temporary_table
 from clickloom.tables import VISIT_STORE
 
 
@@ -20,9 +22,8 @@ def load_visits(
     table: Table = VISIT_STORE,
 ) -> None:
     """Replace the table by the sampled users' newest visits in the log. Invalid lines are skipped."""
-    cells = visible_cells(logged_cells(lines, sample), max_versions)
-    with store.transaction() as transaction:
-        transaction.overwrite(table, table.clustered(cells))
+    with _logged_cells(lines, sample) as cells, store.transaction() as transaction:
+        transaction.overwrite(table, table.clustered(visible_cells(cells, max_versions)))
 
 
 def upsert_visits(
@@ -34,37 +35,48 @@ def upsert_visits(
 ) -> None:
     """Merge a log into the table in one commit: its cells replace equal versions, and the oldest fall out."""
     with store.transaction() as transaction:
-        stage_merge(transaction, table, logged_cells(lines, sample), max_versions)
-
-
-def logged_cells(lines: DataFrame, sample: UserSample) -> DataFrame:
-    """The log's cells for the table, stored so that the far larger log is parsed only once."""
-    return materialized(sampled_cells(lines, sample), "cells").withColumn("logged", F.lit(True))
+        stage_upsert(transaction, table, lines, sample, max_versions)
 
 
-def stage_merge(
-    transaction: Transaction, table: Table, cells: DataFrame, max_versions: int | None, same_log: bool = False
+def stage_upsert(
+    transaction: Transaction,
+    table: Table,
+    lines: DataFrame,
+    sample: UserSample,
+    max_versions: int | None,
+    same_log: bool = False,
 ) -> None:
-    """Add cells to the table, and drop all surplus cells unless ``max_versions`` is ``None``.
+    """Add the cells of log lines to the table, and drop all surplus cells unless ``max_versions`` is ``None``.
 
-    Only folders that lose a cell are rewritten, and they are found from the key columns. With ``same_log`` the
-    cells continue the log that wrote the stored ``logged`` cells: between two such, the greater URL wins.
+    With ``same_log`` the lines continue the log that wrote the stored ``logged`` cells. Between two such cells the
+    greater URL wins, as it would have if they had come together.
     """
+    with _logged_cells(lines, sample) as cells:
+        _merge(transaction, table, cells, max_versions, same_log)
+
+
+def _logged_cells(lines: DataFrame, sample: UserSample) -> AbstractContextManager[DataFrame]:
+    """The log's cells for the table, stored so that the far larger log is parsed only once."""
+    return temporary_table(sampled_cells(lines, sample).withColumn("logged", F.lit(True)), "cells")
+
+
+def _merge(transaction: Transaction, table: Table, cells: DataFrame, max_versions: int | None, same_log: bool) -> None:
+    """Only folders that lose a cell are rewritten, and they are found from the key columns alone."""
     key = ["uid", "ts_ms"]
     first_ms, last_ms = cells.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-    limit = VersionLimit(transaction.read(table).unionByName(cells), max_versions) if max_versions else None
+    limit = VersionLimit(transaction.read(table).unionByName(cells), max_versions)
 
     def losing(stored: DataFrame) -> DataFrame:
         replaced = stored.where(F.col("ts_ms").between(first_ms, last_ms)).join(cells, key, "semi")
-        return replaced.unionByName(limit.flag(stored).where("surplus").drop("surplus")) if limit else replaced
+        return replaced.unionByName(limit.surplus(stored))
 
     def merged(stored: DataFrame) -> DataFrame:
         winners = cells
         if same_log:
             rivals = stored.where("logged").join(cells, key, "semi").unionByName(cells)
             winners = rivals.groupBy(*key, "logged").agg(F.max("url").alias("url"))
-        rows = stored.join(cells, key, "anti").unionByName(winners)
-        return table.clustered(limit.apply(rows) if limit else rows)
+        kept = limit.visible(stored).join(cells, key, "anti")
+        return table.clustered(kept.unionByName(limit.visible(winners)))
 
     transaction.claim(table)
     transaction.rewrite(table, losing, merged)

@@ -58,8 +58,8 @@ def period_totals(summaries: DataFrame) -> DataFrame:
     days = summaries.groupBy(utc_day(F.col("ts_start")).cast("string").alias("period")).agg(*merged)
     months = days.groupBy(F.regexp_replace("period", r"-\d\d$", "").alias("period")).agg(*merged)
     overall = months.agg(F.lit("all").alias("period"), *merged)
-    periods = days.union(months).union(overall)
-    return periods.select("period", "revenue", *[F.hll_sketch_estimate(name).alias(name) for name in _SKETCHES]).fillna(0)
+    estimates = [F.hll_sketch_estimate(name).alias(name) for name in _SKETCHES]
+    return days.union(months).union(overall).select("period", "revenue", *estimates).fillna(0)
 
 
 def _activity_masks(width: int) -> list[Column]:

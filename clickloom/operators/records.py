@@ -23,6 +23,7 @@ VISIT_VERSIONS = (VISIT_V2, VISIT_V1)
 
 SKIPPED = "skipped"
 FAULTS = ("broken", "missing_field", "wrong_type")
+OUTCOMES = (SKIPPED, "version_2", "version_1", *FAULTS)
 
 _TYPES = {STRING: StringType(), LONG: LongType()}
 

@@ -6,48 +6,56 @@ a user to one task, since a robot can own a large part of the table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import Lookup
+from clickloom.session import configured
 
 MAX_VERSIONS = 4096
 
-_RANKING_SPLITS = 512
+_EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 class VersionLimit:
-    """Knows, for each user with too many cells, where the surplus begins.
+    """Knows, for each user with more than ``max_versions`` cells, where the surplus begins. ``None`` is no limit.
 
     It is worked out from the two key columns alone, in which a key may repeat. Users within the limit are
     only counted, and the URLs are never shuffled.
     """
 
-    def __init__(self, cells: DataFrame, max_versions: int = MAX_VERSIONS) -> None:
+    def __init__(self, cells: DataFrame, max_versions: int | None = MAX_VERSIONS) -> None:
+        self._newest_surplus = None
+        if max_versions is None:
+            return
         if max_versions < 1:
             raise ValueError(f"at least one version must be kept, got {max_versions}")
         keys = cells.select("uid", "ts_ms")
         crowded = Lookup(keys.groupBy("uid").count().where(F.col("count") > max_versions), "uid")
-        self._surplus = None
         if crowded.size:
             candidates = crowded.join_to(keys, spread_by=["ts_ms"])
-            self._surplus = Lookup(_nth_newest(candidates, max_versions + 1), "uid")
+            # Spark cuts ranked groups down before the shuffle only for ranks up to this setting.
+            with configured(cells.sparkSession, {_EARLY_CUT_SETTING: str(max_versions + 1)}):
+                self._newest_surplus = Lookup(_nth_newest(candidates, max_versions + 1), "uid")
 
-    def flag(self, cells: DataFrame) -> DataFrame:
-        """Add the boolean column ``surplus``."""
-        if self._surplus is None:
-            return cells.withColumn("surplus", F.lit(False))
-        located = self._surplus.join_to(cells, spread_by=["ts_ms"], how="left")
-        return located.withColumn("surplus", F.coalesce(F.col("ts_ms") <= F.col("nth_ms"), F.lit(False))).drop("nth_ms")
+    def visible(self, cells: DataFrame) -> DataFrame:
+        """The cells within the limit."""
+        return self._flagged(cells).where(~F.col("is_surplus")).select(*cells.columns)
 
-    def apply(self, cells: DataFrame) -> DataFrame:
-        """The cells that are no surplus."""
-        return self.flag(cells).where(~F.col("surplus")).drop("surplus")
+    def surplus(self, cells: DataFrame) -> DataFrame:
+        """The cells beyond the limit."""
+        return self._flagged(cells).where(F.col("is_surplus")).select(*cells.columns)
+
+    def _flagged(self, cells: DataFrame) -> DataFrame:
+        if self._newest_surplus is None:
+            return cells.withColumn("is_surplus", F.lit(False))
+        located = self._newest_surplus.join_to(cells, spread_by=["ts_ms"], how="left")
+        return located.withColumn("is_surplus", F.coalesce(F.col("ts_ms") <= F.col("nth_ms"), F.lit(False)))
 
 
 def visible_cells(cells: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
     """Each user's newest ``max_versions`` cells."""
-    return VersionLimit(cells, max_versions).apply(cells)
+    return VersionLimit(cells, max_versions).visible(cells)
 
 
 def latest_cells(cells: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
@@ -77,23 +85,30 @@ def cells_as_of(cells: DataFrame, moment_ms: int, versions: int, max_versions: i
 
 
 def cell_histories(cells: DataFrame, max_versions: int = MAX_VERSIONS) -> DataFrame:
-    """One browsing history per user, oldest visit first. The limit applies before the lists are gathered."""
+    """One browsing history per user, with ``uid`` as text and the oldest visit first.
+
+    The limit applies before the lists are gathered, so none of them is longer than that.
+    """
     visit = F.struct(F.col("ts_ms").alias("timestamp"), "url")
-    per_user = visible_cells(cells, max_versions).groupBy("uid")
+    per_user = visible_cells(cells, max_versions).groupBy(F.col("uid").cast("string").alias("uid"))
     return per_user.agg(F.sort_array(F.collect_list(visit)).alias("visits"))
 
 
 def _nth_newest(keys: DataFrame, n: int) -> DataFrame:
     """Each user's n-th newest distinct time as ``nth_ms``, given the user's ``count`` of keys.
 
-    The keys are first ranked in splits, as many as make both ranking steps about equally large.
+    Each task passes on only its own ``n`` newest keys of a user. Those are ranked in splits, as many as make this
+    and the final ranking about equally large.
     """
-    splits = F.least(F.ceil(F.sqrt(F.col("count") / n)), F.lit(_RANKING_SPLITS))
-    split = F.pmod(F.xxhash64("ts_ms"), splits)
-    contenders = keys.withColumn("rank", F.dense_rank().over(_newest_first("uid", split))).where(F.col("rank") <= n)
+    rank = F.col("rank")
+    contenders = (
+        keys.withColumn("split", F.spark_partition_id() % F.ceil(F.sqrt(F.col("count") / n)))
+        .withColumn("rank", F.dense_rank().over(_newest_first("uid", "split")))
+        .where(rank <= n)
+    )
     ranked = contenders.withColumn("rank", F.dense_rank().over(_newest_first("uid")))
-    return ranked.where(F.col("rank") == n).groupBy("uid").agg(F.max("ts_ms").alias("nth_ms"))
+    return ranked.where(rank == n).groupBy("uid").agg(F.max("ts_ms").alias("nth_ms"))
 
 
-def _newest_first(*groups: Column | str):
+def _newest_first(*groups: str) -> WindowSpec:
     return Window.partitionBy(*groups).orderBy(F.col("ts_ms").desc())

@@ -25,22 +25,27 @@ def remainder(value: str, divisor: int) -> str:
 
 
 def floor_to(value: str, width: int) -> str:
+    """The greatest multiple of ``width`` up to the value."""
     return f"(({value}) - {remainder(value, width)})"
 
 
 def floor_div(value: str, divisor: int) -> str:
+    """Integer division that goes down for negative values too."""
     return f"({floor_to(f'({value})::HUGEINT', divisor)} // {divisor})::BIGINT"
 
 
 def seconds(timestamp: str) -> str:
+    """A timestamp in whole epoch seconds."""
     return f"floor(epoch({timestamp}))::BIGINT"
 
 
 def day(epoch_seconds: str) -> str:
+    """The UTC date of an epoch second."""
     return f"(DATE '1970-01-01' + {floor_div(epoch_seconds, 86400)}::INT)"
 
 
 def trimmed(text: str) -> str:
+    """The text without Unicode white space at its ends."""
     return f"regexp_replace({text}, '^{_WHITE_SPACE}+|{_WHITE_SPACE}+$', '', 'g')"
 
 
@@ -61,6 +66,7 @@ def json_field(document: str, key: str, kind=TEXT) -> str:
 
 
 def percent_decoded(text: str) -> str:
+    """The text with ``%XX`` decoded once, and U+FFFD for invalid bytes."""
     tokens = f"regexp_extract_all({text}, '{_URL_TOKEN}')"
     return f"array_to_string([coalesce(TRY(url_decode(token)), chr(65533)) FOR token IN {tokens}], '')"
 

@@ -17,19 +17,25 @@ from clickloom.streaming.ingest import ingest_histories
 
 
 def url_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visited URL with its domain and its number of visits."""
+    """Every URL visited in the training set, with its domain and its number of visits.
+
+    Shows what the classifier makes of odd URLs. The domain is null unless the scheme is http or https.
+    """
     urls = Dataset(spark, data_dir).table("labelled_visits").select(F.explode("visits.url").alias("url")).dropna()
     return urls.groupBy("url").agg(url_domain(F.col("url")).alias("domain"), F.count("*").alias("visit_count"))
 
 
 def visit_domain_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each history as its list of domains, position by position."""
+    """Each history as its list of domains, position by position; a visit without a domain leaves a null."""
     domains = visit_domains(F.col("visits")).alias("domains")
     return Dataset(spark, data_dir).table("labelled_visits", spread=True).select("uid", "gender_age", domains)
 
 
 def visits_explode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per visit; also writes the visits as the JSON lines that loading and publishing take."""
+    """One row per visit of each history, with its position and its time in milliseconds and in seconds.
+
+    The visits are also written as the JSON lines that loading and publishing take.
+    """
     bench = Workbench(spark, data_dir)
     visits = histories.explode_visits(bench.table("labelled_visits", spread=True))
     bench.output.replace_json_lines(visits.select(*VISIT_RECORD.names))
@@ -37,14 +43,20 @@ def visits_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gender_age_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel as written in the training schema, with gender and age merged into one label."""
+    """The panel as written in the training schema, with gender and age merged into a label such as ``F:18-24``.
+
+    Half a label is of no use in training, so it is null unless both parts are known.
+    """
     bench = Workbench(spark, data_dir)
     merged = bench.output.replace_table(histories.merge_labels(bench.table("panel_visits")))
     return merged.select("uid", "gender_age", F.array_size("visits").alias("visit_count"))
 
 
 def visit_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per message of the history topic, the visits and domains that a stream has stored for it."""
+    """Per message of the history topic, how many visits and domains a stream has stored for it.
+
+    A broken message is stored too, without user or visits. A visit with a mistyped time keeps its URL.
+    """
     bench = Workbench(spark, data_dir)
     table_path = f"{bench.workspace}/domains"
     ingest_histories(bench.topic("visit_topic"), table_path, bench.run).awaitTermination()
@@ -60,29 +72,38 @@ def visit_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def domain_audience_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each domain's audience by gender and age class."""
+    """Each domain's audience by gender and age class: visits, users and the share of the domain's visits."""
     return histories.domain_audience(Dataset(spark, data_dir).table("labelled_visits", spread=True))
 
 
 def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class labels numbered by frequency, with the class balance."""
+    """The class labels numbered from 0 by falling frequency, as the classifier numbers them, with their shares."""
     return features.rank_labels(Dataset(spark, data_dir).table("labelled_visits"))
 
 
 def domain_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numbered vocabulary of the training set's most visited domains, as saved for scoring."""
+    """The numbered vocabulary of the labelled histories' most visited domains, as saved for scoring.
+
+    It holds up to 262,144 domains, which are the classifier's features.
+    """
     bench = Workbench(spark, data_dir)
     return bench.output.replace_table(_vocabulary(bench))
 
 
 def domain_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of the history topic as sparse bags of domains under the training vocabulary."""
+    """The messages of the history topic as sparse bags of domains under the training vocabulary.
+
+    One row per message and known domain. Unseen domains are ignored, so a message can have no row.
+    """
     data = Dataset(spark, data_dir)
     return features.count_vectors(decode_histories(data.table("visit_topic", spread=True)), _vocabulary(data))
 
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each day's scoring traffic the vocabulary knows; a falling share calls for retraining."""
+    """How much of each day's scoring traffic the vocabulary knows; a falling share calls for retraining.
+
+    ``blind_messages`` have no known domain at all, so the classifier gives them all the same label.
+    """
     data = Dataset(spark, data_dir)
     return features.daily_coverage(decode_histories(data.table("visit_topic", spread=True)), _vocabulary(data))
 

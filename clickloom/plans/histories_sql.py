@@ -8,7 +8,8 @@ _EACH_VISIT = """(
     FROM (SELECT *, unnest(visits) AS visit, (generate_subscripts(visits, 1) - 1)::INT AS visit_no FROM histories))"""
 _VISITS = f"{_HISTORIES}, each_visit AS {with_domain(_EACH_VISIT)}"
 
-_EACH_SENT_URL = "(SELECT msg_partition, msg_offset, unnest(json_extract_string(sent, '$[*].url')) AS url FROM messages)"
+_EACH_SENT_URL = """(
+    SELECT msg_partition, msg_offset, unnest(json_extract_string(sent, '$[*].url')) AS url FROM messages)"""
 _MESSAGES = f"""
     messages AS MATERIALIZED (
         SELECT msg_partition, msg_offset, arrived_at, {json_field('document', 'uid')} AS uid,

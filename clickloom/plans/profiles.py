@@ -27,7 +27,7 @@ from clickloom.session import side_by_side
 from clickloom.sources.dataset import Dataset
 from clickloom.sources.files import Files
 from clickloom.sources.outputs import Output
-from clickloom.sources.topics import ArrivalReplay
+from clickloom.sources.stored_topics import ArrivalReplay
 from clickloom.sources.workspace import application_folder
 from clickloom.streaming import scoring
 from clickloom.streaming.runs import await_arrivals, running
@@ -43,6 +43,7 @@ class Recipe:
     tables: tuple[str, ...] = ("labelled_visits",)
 
     def examples(self, data: Dataset) -> DataFrame:
+        """The labelled rows of the recipe's tables."""
         return prepare_examples(*[data.table(name, spread=True) for name in self.tables])
 
     def model_path(self, data: Dataset) -> str:
@@ -58,6 +59,7 @@ class Recipe:
         return model_path
 
     def load(self, data: Dataset) -> ProfileModel:
+        """The model at the path that ``saved`` gives."""
         return ProfileModel.load(data.spark, self.saved(data))
 
 

@@ -16,13 +16,21 @@ from clickloom.tables import CONSUMED_RECORDS, VISIT_RECORDS
 
 
 def visit_records_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The export's lines by the schema version they fit, or by what is wrong with them."""
+    """The export's lines by the schema version they fit, or by what is wrong with them.
+
+    A check to run before publishing. Lines that do not start with a brace are ``skipped``; faulty ones are put into
+    quarantine.
+    """
     bench = Workbench(spark, data_dir)
     return check_export(bench.table("visit_records", spread=True), bench.output)
 
 
 def visit_records_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The binary messages published from the export, each beside the values that it decodes to."""
+    """The binary messages published from the export, each beside the values that it decodes to.
+
+    Only lines that fit version 2 of the schema without any coercion are sent. A message is a zero byte, the schema id
+    and the Avro encoding of the record; ``message_hex`` shows those bytes.
+    """
     bench = Workbench(spark, data_dir)
     publish_export(read_lines(spark, bench.text_files("visit_records")), VISIT_V2, bench.sink, bench.workspace)
     published = with_record(bench.sink.read(spark), "visit", F.col("value"), VISIT_V2.fields)
@@ -30,7 +38,11 @@ def visit_records_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records and users per class of a table loaded from the export."""
+    """The records and users per class of a table loaded from the export.
+
+    Loading is more lenient than publishing: every JSON object is taken, with null for a missing field or a mistyped
+    time. ``uid_count`` and ``timed_count`` show how complete the records are.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store()
     load_export(bench.text_files("visit_records"), store)
@@ -38,14 +50,21 @@ def visit_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_records_regroup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The browsing histories gathered from the export's records, each by its length and its two ends."""
+    """The browsing histories gathered from the export's records, each by its length and its two ends.
+
+    Records of both schema versions are brought to milliseconds and written in the training schema, one history per
+    user and label, ordered by time and URL.
+    """
     bench = Workbench(spark, data_dir)
     histories = gather_histories(conforming_visits(bench.table("visit_records", spread=True)))
     return history_spans(bench.output.replace_table(histories))
 
 
 def visit_records_consume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table that a stream fills from binary records of both schema versions."""
+    """The table that a stream fills from binary records of both schema versions, with all times in seconds.
+
+    A message with an unknown schema id, invalid UTF-8, or a byte missing or left over is kept aside.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store()
     ingest_visit_records(bench.topic("record_topic"), store, bench.run).awaitTermination()

@@ -16,42 +16,64 @@ REFERER_RANGE_HOURS = 72
 
 
 def latest_full_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cut-off up to which hours are closed, and how many rows wait for the roll-up."""
+    """The cut-off up to which hours are closed, and how many rows wait for the roll-up.
+
+    The cut-off is the start of the newest event's hour. Live rows before it are ``pending_rows``, the others
+    ``open_rows``. An empty table has no cut-off.
+    """
     return hourly.rollup_status(Dataset(spark, data_dir).table("raw_events"))
 
 
 def hourly_visitors_dense(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free hourly series of events and visitors."""
+    """A gap-free hourly series of clean events and their visitors, in which an outage shows as zeros."""
     return hourly.dense_visitors(Dataset(spark, data_dir).table("raw_events"))
 
 
 def event_quality_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the quality filter drops each hour, and how much revenue goes with it."""
+    """What the quality filter drops each hour, and how much revenue goes with it.
+
+    A row that is flagged both ways counts as corrupt. ``unknown_rows`` are dropped because a flag is missing.
+    """
     return quality.quality_by_hour(Dataset(spark, data_dir).table("raw_events"))
 
 
 def hourly_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table after the closed hours of the raw table have been rolled into it."""
+    """The hourly table after the closed hours of the raw table have been rolled into it.
+
+    The live, clean rows add one row for every hour from their first to their last purchase, and all raw rows of
+    closed hours are marked as deleted. Earlier hourly rows stay, so late events make an hour appear again.
+    """
     store = Workbench(spark, data_dir).store(RAW_EVENTS, HOURLY)
     compaction.compact(store, RAW_EVENTS, HOURLY)
     return store.read(HOURLY)
 
 
 def hourly_recompute_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly table after the hours with new or late events have been computed anew."""
+    """The hourly table after the hours with new or late events have been computed anew.
+
+    The alternative to ``hourly_compaction`` for those who need one row per hour with exact distinct counts. Untouched
+    hours stay as they are, and no empty hours are filled in.
+    """
     store = Workbench(spark, data_dir).store(RAW_EVENTS, HOURLY)
     compaction.recompute_hours(store, RAW_EVENTS, HOURLY)
     return store.read(HOURLY)
 
 
 def hourly_rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly figures, rebuilt from all raw rows still stored."""
+    """The hourly figures of all closed hours, rebuilt from the clean raw rows still stored, rolled-up ones included.
+
+    For replacing a damaged hourly table. The raw table is only read.
+    """
     bench = Workbench(spark, data_dir)
     return compaction.rebuild_hourly(bench.table("raw_events"), bench.output)
 
 
 def compaction_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hourly rows that each of the outstanding nightly roll-ups adds."""
+    """The hourly rows that each of the outstanding nightly roll-ups adds.
+
+    A run sees the rows loaded before its midnight, ``run_ts``, and takes those of closed hours that no earlier run
+    took. A late row therefore gives its hour a further row under a later run.
+    """
     store = Workbench(spark, data_dir).store(RAW_EVENTS)
     nightly.catch_up(store, RAW_EVENTS, HOURLY_BY_RUN)
     return store.read(HOURLY_BY_RUN)
@@ -68,7 +90,10 @@ def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_events_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table after all rows of closed hours have been marked as deleted."""
+    """The raw table after all rows of closed hours, flagged ones too, have been marked as deleted.
+
+    No row is removed. ``ts_s`` is the event time in epoch seconds.
+    """
     store = Workbench(spark, data_dir).store(RAW_EVENTS)
     compaction.soft_delete(store, RAW_EVENTS)
     return store.read(RAW_EVENTS).select(
@@ -77,7 +102,10 @@ def raw_events_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_events_purge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, the raw rows that a purge keeps and removes."""
+    """Per UTC day, the raw rows that a purge keeps and removes.
+
+    Only rows marked as deleted go. An old row that is still live came late and has yet to be rolled up.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store(RAW_EVENTS)
     compaction.purge(store, RAW_EVENTS)
@@ -97,13 +125,19 @@ def raw_events_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def referer_month_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months of the referer time series, as written from the raw table."""
+    """The months of the referer time series, counted after writing it from all rows of the raw table.
+
+    The series has one folder per UTC month and files in time order, so that reading a time range is cheap.
+    """
     bench = Workbench(spark, data_dir)
     return referers.month_sizes(referers.write_referers(bench.table("raw_events"), bench.output))
 
 
 def referer_time_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hits per referer over the last 72 closed hours of the referer time series."""
+    """Hits per referer over the last 72 closed hours of the referer time series.
+
+    Only the months that overlap the range are opened.
+    """
     bench = Workbench(spark, data_dir)
     series = referers.write_referers(bench.table("raw_events"), bench.output)
     end = hourly.find_cutoff(series) or 0

@@ -14,71 +14,114 @@ from clickloom.streaming import figures
 
 
 def kpi_windows_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact revenue, buyers, visitors, purchases, conversion and order value per ten minutes."""
+    """Exact revenue, buyers, visitors, purchases, conversion and order value per ten minutes.
+
+    One row per epoch-aligned window with clean events, rolled up or not. These are the figures of record that the
+    estimates of the live jobs can be held against.
+    """
     return kpis.exact_windows(_clean_events(spark, data_dir))
 
 
 def kpi_windows_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute figures with distinct counts estimated as in the live jobs, which is much cheaper."""
+    """The ten-minute figures with distinct counts estimated as in the live jobs.
+
+    Revenue stays exact and the counts are off by about 5%. In return only a sketch per window and task is shuffled.
+    """
     return kpis.estimated_windows(_clean_events(spark, data_dir))
 
 
 def kpi_by_item(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop figures per item."""
+    """The exact shop figures per item, over all stored time, to show which items turn visitors into buyers.
+
+    Events without an item, such as page views, are left out. An item that was never bought has revenue 0.
+    """
     return kpis.figures_by_item(_clean_events(spark, data_dir))
 
 
 def kpi_by_referer_domain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily shop figures per referring domain."""
+    """The exact shop figures per UTC day and referring domain, to show where paying traffic comes from.
+
+    Each event counts under its own referer, so the shop's domain appears too. Events without a referring domain form
+    one null group per day.
+    """
     return kpis.figures_by_referer_domain(_clean_events(spark, data_dir))
 
 
 def session_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders behind the purchase count: every buying session with its value."""
+    """The orders behind the purchase count: every buying session with its items, value and time span.
+
+    ``hour_count`` is the number of hours in which the session bought, and so how often hourly figures count it.
+    """
     return kpis.session_orders(_clean_events(spark, data_dir))
 
 
 def distinct_overcount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far summed hourly and ten-minute counts overstate a day's visitors and purchases."""
+    """How far summed hourly and ten-minute counts overstate a day's visitors and purchases.
+
+    Someone who is active in several periods is counted in each. One row per UTC day sets the true counts beside both
+    sums.
+    """
     return distincts.daily_overcount(_clean_events(spark, data_dir))
 
 
 def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily, monthly and overall distinct counts, derived from stored hourly sketches alone."""
+    """Daily, monthly and overall distinct counts, derived from stored hourly sketches alone.
+
+    Unlike counts, sketches can be merged without counting anybody twice, so the raw rows need not be kept for this.
+    ``period`` is a day such as 2025-03-01, a month such as 2025-03, or ``all``. Revenue is exact.
+    """
     bench = Workbench(spark, data_dir)
     summaries = distincts.hourly_summaries(clean_events(bench.table("raw_events")))
     return distincts.period_totals(bench.output.replace_table(summaries))
 
 
 def kpi_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten-minute messages, rebuilt with exact counts from a snapshot of the click topic."""
+    """The ten-minute messages, rebuilt with exact counts from a snapshot of the click topic.
+
+    For repairing what consumers hold after an outage. The messages are written as JSON lines and read back; a figure
+    that is null has no key there.
+    """
     bench = Workbench(spark, data_dir)
     return backfill_windows(bench.topic("shop_topic"), bench.output)
 
 
 def kpi_stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each window's last message from the stream that sends windows whenever they change."""
+    """Each window's last message from the stream that sends windows whenever they change.
+
+    Clean clicks with a time count, however late or often they come. Revenue is exact; visitors and purchases are
+    estimates.
+    """
     bench = Workbench(spark, data_dir)
     figures.publish_changed_windows(bench.topic("shop_topic"), bench.sink, bench.run).awaitTermination()
     return bench.sink.last_published(spark, schemas.CHANGED_WINDOW, "start_ts")
 
 
 def kpi_stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last publication of the stream that sends the whole series, with conversion rate, each time."""
+    """The last publication of the stream that sends the whole series, with conversion rate, each time.
+
+    For consumers that keep nothing themselves. Events and figures are those of ``kpi_stream_update``.
+    """
     bench = Workbench(spark, data_dir)
     figures.publish_window_series(bench.topic("shop_topic"), bench.sink, bench.run).awaitTermination()
     return bench.sink.last_published(spark, schemas.SERIES_WINDOW, "start_ts")
 
 
 def kpi_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The windows that become final, with an hour allowed for late events, as the topic is replayed in order."""
+    """The windows that a stream publishes as final, once each, when it allows events an hour of lateness.
+
+    Windows that end within an hour of the newest event are still open and do not appear. ``event_count`` says how
+    many events a window had when it closed.
+    """
     bench = Workbench(spark, data_dir)
     figures.publish_final_windows(bench.topic("shop_topic"), bench.sink, bench.run).awaitTermination()
     return bench.sink.published(spark, schemas.FINAL_WINDOW).drop("delivery")
 
 
 def kpi_stream_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of exact ten-minute figures that a stream keeps current, once it has caught up."""
+    """The table of exact ten-minute figures that a stream keeps current, once it has caught up.
+
+    It equals a batch run over the same clicks, whatever their order and however they were split into deliveries.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store()
     figures.maintain_exact_windows(bench.topic("shop_topic"), store, bench.run).awaitTermination()

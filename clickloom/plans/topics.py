@@ -17,22 +17,37 @@ from clickloom.tables import RAW_EVENTS
 
 
 def click_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every click message as sixteen typed columns; what cannot be read is null."""
+    """Every click message as its position and sixteen typed columns.
+
+    Nothing is coerced: a mistyped value, such as a quoted price, makes its own field null. A payload that is no JSON
+    object gives sixteen nulls.
+    """
     return decode_clicks(_click_messages(spark, data_dir)).select(*POSITION.names, *CLICK.names)
 
 
 def click_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per click field, how often decoding finds a value, and why it does not."""
+    """Per click field, how often decoding finds a value, and why it does not.
+
+    Each message counts as ``filled``, ``absent``, ``mistyped`` or ``unreadable``. Mistyped values point to a faulty
+    sender, and are otherwise lost without a trace.
+    """
     return quality.audit_click_fields(_click_messages(spark, data_dir))
 
 
 def event_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late click events arrive, to choose how long windows and hours must stay open."""
+    """How late click events arrive, to choose how long windows and hours must stay open.
+
+    One row per allowed delay, from none to a day, with the clean events and the revenue that it would miss.
+    """
     return quality.lateness_profile(clean_clicks(_click_messages(spark, data_dir)))
 
 
 def event_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each hourly load puts into the event table, catching up on the whole click topic."""
+    """What each hourly load puts into the event table, catching up on the whole click topic.
+
+    A message belongs to the first half past the hour after its arrival. JSON objects are loaded whatever their flags;
+    all other payloads are kept aside. One row per load that had messages, counted from the written tables.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store()
     last_due = bench.table("shop_topic").agg(event_load.due_time(F.max("arrived_at"))).first()[0]
@@ -41,7 +56,11 @@ def event_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def click_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that the ingest stream stores in an empty raw table."""
+    """The rows that the ingest stream stores in an empty raw table.
+
+    Every message with a time in the years 1970 to 9999 is stored once, flagged or not, since readers apply the
+    quality filter. ``ts_s`` is the stored time in epoch seconds.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store()
     ingest.ingest_clicks(bench.topic("shop_topic"), store, bench.run).awaitTermination()
@@ -59,21 +78,31 @@ def click_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def topic_offset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The click messages between the offsets at which the last complete day began and ended."""
+    """The click messages between the offsets at which the last complete UTC day began and ended.
+
+    For giving a consumer that day again. As with a broker, only offsets decide, not each message's own arrival time.
+    The offsets of every partition are recorded.
+    """
     bench = Workbench(spark, data_dir)
     messages = snapshots.replay_last_day(bench.topic("shop_topic"), bench.output)
     return messages.select(*POSITION.names, F.col("payload").cast("string"))
 
 
 def purchase_topic_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Everything that the purchase topic holds, as text; also prints a preview."""
+    """Everything that the purchase topic holds, as text; also prints a preview.
+
+    For looking at a topic before writing a decoder. Nothing is parsed or shortened, and invalid UTF-8 becomes U+FFFD.
+    """
     topic = Dataset(spark, data_dir).topic("purchase_topic")
     snapshots.preview_topic(spark, topic)
     return message_texts(topic.read(spark))
 
 
 def purchase_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed rows that a stream makes of the purchase notices."""
+    """The typed rows that a stream makes of the purchase notices, one per message.
+
+    ``purchase`` is the number of units, and null unless the notice gives it as a 32-bit integer.
+    """
     bench = Workbench(spark, data_dir)
     table_path = f"{bench.workspace}/purchases"
     ingest.ingest_purchases(bench.topic("purchase_topic"), table_path, bench.run).awaitTermination()
@@ -81,7 +110,10 @@ def purchase_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def purchase_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last published running totals of purchased units per item."""
+    """The last published running totals of purchased units per item.
+
+    Zero and negative units add up like any others; notices without a usable number are counted as ``unusable``.
+    """
     bench = Workbench(spark, data_dir)
     figures.publish_purchase_totals(bench.topic("purchase_topic"), bench.sink, bench.run).awaitTermination()
     return bench.sink.last_published(spark, ITEM_TOTALS, "item_url")

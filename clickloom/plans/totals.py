@@ -15,7 +15,7 @@ from clickloom.plans.workbench import Workbench
 from clickloom.schemas import DOUBLE, INT, LONG, RUNNING_TOTALS, TEXT, record
 from clickloom.sources.dataset import Dataset
 from clickloom.sources.literals import literal_rows
-from clickloom.sources.topics import ArrivalReplay
+from clickloom.sources.stored_topics import ArrivalReplay
 from clickloom.streaming.figures import publish_totals
 from clickloom.streaming.ingest import ingest_clicks
 from clickloom.streaming.runs import await_arrivals, running
@@ -27,33 +27,50 @@ _READING = record(
 
 
 def merged_stats_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All-time revenue, purchases and order value; also offers them as the view ``stats_view``."""
+    """All-time revenue, purchases and order value in one row; also offers them as the view ``stats_view``.
+
+    The hourly table stands for what has been rolled up and the live raw rows for the rest, so the totals are current
+    without a pass over all history.
+    """
     data = Dataset(spark, data_dir)
     return serving.serve_parquet(spark, data.path("raw_events"), data.path("hourly_archive"))
 
 
 def merged_stats_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, purchases and order value per day."""
+    """Revenue, purchases and order value per UTC day, over the hourly table and the live raw rows.
+
+    The order value comes from the day's sums; hourly ratios are never averaged.
+    """
     data = Dataset(spark, data_dir)
     return stats.totals_by_day(data.table("raw_events"), data.table("hourly_archive"))
 
 
 def stats_field_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of every request for fields of the view, with the values it was given."""
+    """The outcome of every request for fields of the view, with the values it was given.
+
+    A request is ``invalid`` if a name holds unsafe characters, ``unknown`` if it names another table or field, and
+    else ``ok``. The answers are also written as JSON objects.
+    """
     bench = Workbench(spark, data_dir)
     merged_stats_view(spark, data_dir)
     return serving.answer_all(bench.table("stats_requests"), bench.output).drop("answer")
 
 
 def merged_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last all-time totals published while the raw events stream in."""
+    """The last all-time totals published while the raw events stream in.
+
+    The hourly table is summed once, at the start. Revenue is exact; ``live_purchases`` is an estimate.
+    """
     bench = Workbench(spark, data_dir)
     publish_totals(bench.stream("raw_events"), bench.table("hourly_archive"), bench.sink, bench.run).awaitTermination()
     return bench.sink.last_published(spark, RUNNING_TOTALS)
 
 
 def topic_to_merged_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The totals after the click topic has gone through an empty raw table and the roll-up."""
+    """The totals after the click topic has gone through an empty raw table and the roll-up.
+
+    Beside them stand the cut-off, the number of hourly rows added and the raw rows of the open hour.
+    """
     bench = Workbench(spark, data_dir)
     return refresh_totals(bench.topic("shop_topic"), bench.store(HOURLY), bench.run.progress)
 

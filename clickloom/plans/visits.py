@@ -21,34 +21,48 @@ AS_OF_VERSIONS = 5
 
 
 def visit_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid lines of the visit log, of all users."""
+    """The valid lines of the visit log, of all users, as ``uid``, ``ts_ms`` and ``url``.
+
+    A valid line has three tab-separated fields: a 64-bit integer, a decimal number of seconds, and a URL that starts
+    with ``http``. ``visit_log_rejects`` accounts for the others.
+    """
     return visit_log.parse_visits(Dataset(spark, data_dir).table("visit_log", spread=True))
 
 
 def visit_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines of each log file by outcome; the invalid ones are put into quarantine."""
+    """The lines of each log file by outcome: ``valid``, or the first thing that is wrong with them.
+
+    The invalid lines are put into quarantine unchanged, so that a faulty collector can be found and its lines
+    repaired.
+    """
     bench = Workbench(spark, data_dir)
     return quarantine_rejects(bench.table("visit_log", spread=True), bench.output)
 
 
 def visit_log_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the 256 user samples into which the log is split."""
+    """The sizes of the 256 user samples into which the log is split, each written to a folder of its own.
+
+    All visits of a user share a shard. ``max_user_visits`` shows where a robot distorts one.
+    """
     bench = Workbench(spark, data_dir)
     return write_shards(bench.table("visit_log", spread=True), bench.output)
 
 
 def domain_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits and users per domain and day."""
+    """Visits and exact distinct users per domain and UTC day, over all valid lines of the visit log."""
     return visit_log.daily_domain_traffic(visit_log_parse(spark, data_dir))
 
 
 def domain_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of how many different users each domain reaches."""
+    """Each domain's visits, and an estimate to about 5% of how many different users it reaches."""
     return visit_log.domain_reach(visit_log_parse(spark, data_dir))
 
 
 def visit_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A fresh versioned table, loaded with one user sample from the log's text files."""
+    """A fresh versioned table, loaded from the log's text files with one sample: a 256th of the users.
+
+    A cell is a user's URL at one millisecond; of several the greatest is kept. Each user keeps the newest 4096 cells.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store()
     load_visits(read_lines(spark, bench.text_files("visit_log")), store)
@@ -56,7 +70,10 @@ def visit_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versioned table after the log has been merged into a working copy of it."""
+    """The versioned table after the sampled users' log lines have been merged into a working copy of it.
+
+    A logged cell replaces a stored one of the same user and time. Afterwards every user keeps the newest 4096 cells.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store(VISIT_STORE)
     upsert_visits(bench.table("visit_log", spread=True), store)
@@ -64,10 +81,14 @@ def visit_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_store_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's cells after a stream has merged the log's files into a working copy of the versioned table."""
+    """Each user's cells after a stream has merged the log's files into a working copy of the versioned table.
+
+    The table equals that of ``visit_store_upsert``. ``logged_versions`` counts the cells that came from the log.
+    """
     bench = Workbench(spark, data_dir)
     store = bench.store(VISIT_STORE)
-    ingest_visit_log(stream_lines(spark, bench.text_files("visit_log")), store, bench.run, trim_every=1).awaitTermination()
+    lines = stream_lines(spark, bench.text_files("visit_log"))
+    ingest_visit_log(lines, store, bench.run, trim_every=1).awaitTermination()
     return (
         store.read(VISIT_STORE)
         .groupBy("uid")
@@ -82,17 +103,20 @@ def visit_store_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visit_store_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's current URL."""
+    """Each user's current URL, its time, and the number of versions that a reader can see."""
     return versions.latest_cells(Dataset(spark, data_dir).table("visit_store"))
 
 
 def visit_store_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's five newest URLs as they stood at the start of 20 February 2025."""
+    """Each user's five newest URLs as they stood at the start of 20 February 2025.
+
+    Cells that have since fallen beyond the version limit stay invisible, even if they are still stored.
+    """
     return versions.cells_as_of(Dataset(spark, data_dir).table("visit_store"), AS_OF_MS, AS_OF_VERSIONS)
 
 
 def visit_store_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One browsing history per user, written as the JSON messages that scoring takes."""
+    """One browsing history per user, oldest visit first, written as the JSON messages that scoring takes."""
     bench = Workbench(spark, data_dir)
-    histories = versions.cell_histories(bench.table("visit_store")).withColumn("uid", F.col("uid").cast("string"))
+    histories = versions.cell_histories(bench.table("visit_store"))
     return bench.output.replace_json_lines(histories).select("uid", F.size("visits").alias("visit_count"), "visits")

@@ -9,8 +9,8 @@ from pyspark.sql import SparkSession
 from clickloom.sources.dataset import Dataset
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table
+from clickloom.sources.stored_topics import MessageFolder
 from clickloom.sources.text_files import write_lines
-from clickloom.sources.topics import MessageFolder
 from clickloom.sources.workspace import new_workspace
 from clickloom.streaming.runs import StreamRun
 
@@ -24,10 +24,12 @@ class Workbench(Dataset):
 
     @cached_property
     def output(self) -> Output:
+        """The place for what the job replaces as a whole."""
         return Output(self.spark, f"{self.workspace}/output")
 
     @cached_property
     def sink(self) -> MessageFolder:
+        """The place for the messages that the job publishes."""
         return MessageFolder(f"{self.workspace}/messages")
 
     @cached_property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -37,6 +38,7 @@ class ProfileModel:
     def assemble(
         cls, vectorizer: CountVectorizerModel, regression: LogisticRegressionModel, labels: list[str]
     ) -> ProfileModel:
+        """The model made of fitted parts; ``labels`` are the class names in the order of their numbers."""
         names = IndexToString(inputCol=regression.getPredictionCol(), outputCol="predicted_label", labels=labels)
         return cls(PipelineModel([vectorizer, regression, names]))
 
@@ -47,9 +49,10 @@ class ProfileModel:
 
     @classmethod
     def load_edition(cls, edition: Edition) -> ProfileModel:
+        """The model of one particular save."""
         return cls(PipelineModel.load(edition.path))
 
-    def save(self, spark: SparkSession, model_path: str, **reports: DataFrame) -> Edition:
+    def save(self, spark: SparkSession, model_path: str, reports: Mapping[str, DataFrame] | None = None) -> Edition:
         """Replace the saved model; the earlier one stays in use until this one is complete.
 
         Each of ``reports`` is stored with the model, as a Parquet table in a folder of that name.
@@ -57,17 +60,19 @@ class ProfileModel:
 
         def write(path: str) -> None:
             self.pipeline.save(path)
-            for name, report in reports.items():
+            for name, report in (reports or {}).items():
                 report.write.parquet(f"{path}/{name}")
 
         return Output(spark, model_path).replace(write)
 
     @property
     def vectorizer(self) -> CountVectorizerModel:
+        """The stage that turns ``domains`` into ``features``."""
         return self.pipeline.stages[0]
 
     @property
     def regression(self) -> LogisticRegressionModel:
+        """The stage that holds the weights."""
         return self.pipeline.stages[1]
 
     @property
@@ -82,6 +87,7 @@ class ProfileModel:
 
     @property
     def settings(self) -> Settings:
+        """The settings that the model was fitted with."""
         fitted = self.regression
         return Settings(fitted.getElasticNetParam(), fitted.getMaxIter(), fitted.getRegParam(), fitted.getTol())
 

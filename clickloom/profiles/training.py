@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass
 
@@ -13,8 +14,12 @@ from pyspark.sql import functions as F
 from clickloom.operators.histories import merge_labels
 from clickloom.profiles.features import build_vocabulary, rank_labels, training_examples
 from clickloom.profiles.model import NO_DOMAIN, ProfileModel, Settings
+from clickloom.schemas import DOUBLE, INT, record
+from clickloom.sources.literals import literal_rows
 from clickloom.sources.workspace import checkpointed, materialized
 
+logger = logging.getLogger(__name__)
+
 # A penalised fit that runs until the loss no longer falls in its seventh digit.
 CONVERGED = Settings(elastic_net=0.5, max_iter=2000, reg_param=0.01, tolerance=1e-7)
 
@@ -87,8 +92,10 @@ def train(examples: DataFrame, model_path: str, settings: Settings = Settings())
     """Fit a model and save it, with its loss after every iteration, in place of the earlier one."""
     spark = examples.sparkSession
     model = TrainingSet.of(examples).fit(settings)
-    losses = F.posexplode(F.lit(list(model.regression.summary.objectiveHistory))).alias("iteration", "loss")
-    model.save(spark, model_path, **{LOSS_HISTORY: spark.range(0, 1, 1, 1).select(losses)})
+    history = list(model.regression.summary.objectiveHistory)
+    logger.info("The loss fell from %.6f to %.6f in %d iterations", history[0], history[-1], len(history) - 1)
+    losses = literal_rows(spark, record(iteration=INT, loss=DOUBLE), enumerate(history)).coalesce(1)
+    model.save(spark, model_path, {LOSS_HISTORY: losses})
     return model
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 # No result depends on these settings, nor on the session's time zone.
 SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -23,6 +23,7 @@ class CommitLog:
 
     @staticmethod
     def file_name(version: int) -> str:
+        """The name of an entry's file. Names sort like their versions."""
         return f"{version:012d}.json"
 
     def latest(self) -> tuple[int, dict[str, Any]]:

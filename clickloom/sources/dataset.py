@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas
 from clickloom.sources.parquet import read_parquet, stream_parquet
-from clickloom.sources.topics import StoredTopic
+from clickloom.sources.stored_topics import StoredTopic
 
 TABLES = {
     "raw_events": schemas.RAW_EVENT,
@@ -32,6 +32,7 @@ class Dataset:
         self.folder = folder
 
     def path(self, name: str) -> str:
+        """Where a table lies."""
         return f"{self.folder}/{name}.parquet"
 
     def table(self, name: str, spread: bool = False) -> DataFrame:
@@ -39,7 +40,9 @@ class Dataset:
         return read_parquet(self.spark, self.path(name), TABLES[name], spread)
 
     def stream(self, name: str) -> DataFrame:
+        """A table's rows as a stream that picks up further files as they appear."""
         return stream_parquet(self.spark, self.path(name), TABLES[name])
 
     def topic(self, name: str) -> StoredTopic:
+        """A table of messages as a topic."""
         return StoredTopic(self.path(name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 import uuid
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,7 @@ class Files:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, target = self._locate(path)
         return system.exists(target)
 
@@ -52,6 +54,7 @@ class Files:
         return sorted(name for name in names if name.startswith(prefix))
 
     def read_text(self, path: str) -> str:
+        """The whole of a small UTF-8 file."""
         system, target = self._locate(path)
         stream = system.open(target)
         try:
@@ -60,6 +63,7 @@ class Files:
             stream.close()
 
     def create_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
         system, target = self._locate(path)
         system.mkdirs(target)
 
@@ -91,7 +95,7 @@ class Files:
                 raise
         return True
 
-    def _locate(self, path: str):
+    def _locate(self, path: str) -> tuple[JavaObject, JavaObject]:
         target = self._hadoop.Path(path)
         return target.getFileSystem(self._conf), target
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from clickloom.sources.commit_log import CommitLog
 from clickloom.sources.files import Files, unique_name
 from clickloom.sources.parquet import write_parquet
 
+logger = logging.getLogger(__name__)
+
 _EDITION_PREFIX = "edition-"
 
 
@@ -35,9 +38,11 @@ class Output:
         self._log = CommitLog(spark, self.root)
 
     def exists(self) -> bool:
+        """Whether any run has completed an edition."""
         return self._log.latest()[0] > 0
 
     def current(self) -> Edition:
+        """The edition that was completed last."""
         number, entry = self._log.latest()
         if not number:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
@@ -50,6 +55,7 @@ class Output:
         number = self._log.latest()[0] + 1
         while not self._log.add(number, {"edition": name}):
             number += 1
+        logger.info("Edition %d of %s is in %s", number, self.root, name)
         return Edition(number, f"{self.root}/{name}")
 
     def replace_table(self, rows: DataFrame, *partition_by: str) -> DataFrame:

@@ -7,6 +7,7 @@ change or none of it, even when it spans two tables, and a job that stops early
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Callable, Iterator, Sequence, Set
 from contextlib import contextmanager
@@ -23,6 +24,8 @@ from clickloom.sources.files import OwnFolders
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.parquet import write_parquet
 
+logger = logging.getLogger(__name__)
+
 Transform = Callable[[DataFrame], DataFrame]
 
 SMALL_FOLDER_BYTES = 128 * 2**20
@@ -81,6 +84,7 @@ class Store:
         return Snapshot(self, *self.log.latest())
 
     def read(self, table: Table) -> DataFrame:
+        """A table's rows as they are now. Use ``snapshot`` to read several tables at the same commit."""
         return self.snapshot().read(table)
 
     @contextmanager
@@ -125,9 +129,11 @@ class Snapshot:
         self.marks: dict[str, Any] = dict(entry.get("marks", {}))
 
     def folders_of(self, table: Table) -> list[str]:
+        """The folders that make up a table; none if it was never written."""
         return self.folders.get(table.name, [])
 
     def read(self, table: Table) -> DataFrame:
+        """A table's rows. Later commits do not change them."""
         return self._scan(table, self.folders_of(table)).drop("_origin")
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
@@ -156,6 +162,7 @@ class Transaction(Snapshot):
         self._claimed.add(table.name)
 
     def adopt(self, table: Table, path: str) -> None:
+        """Start a table from existing Parquet data, see ``Store.adopt``."""
         if table.name in self.folders:
             raise ValueError(f"table {table.name} already exists")
         if not self.store.files.exists(path):
@@ -182,6 +189,7 @@ class Transaction(Snapshot):
         self._add(rejects, [folder for folder in folders if folder.endswith("/part=rejected")])
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
+        """Replace all rows of a table."""
         self.claim(table)
         self.folders[table.name] = []
         self.append(table, rows)
@@ -208,6 +216,7 @@ class Transaction(Snapshot):
             folders = {name: self._rebased(name, latest) for name in tables | self._claimed}
             entry = {"folders": latest.folders | folders, "marks": latest.marks | marks}
             if self.store.log.add(latest.version + 1, entry):
+                logger.info("Commit %d to %s changed %s", latest.version + 1, self.store.root, sorted(tables))
                 return
 
     def _rebased(self, name: str, latest: Snapshot) -> list[str]:
@@ -219,10 +228,8 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         path = self.store.files.new(f"{self.store.root}/{table.name}", _WRITE_PREFIX)
         write_parquet(rows, path, "part")
-        parts = self.store.files.children(path, "part=")
-        if not parts:
-            self.store.files.discard(path)
-        return [f"{path}/{part}".removeprefix(f"{self.store.root}/") for part in parts]
+        relative = path.removeprefix(f"{self.store.root}/")
+        return [f"{relative}/{part}" for part in self.store.files.children(path, "part=")]
 
     def _add(self, table: Table, folders: list[str]) -> DataFrame:
         self.folders[table.name] = self.folders_of(table) + folders

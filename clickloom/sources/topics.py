@@ -1,32 +1,20 @@
-"""Message topics to read from and publish to: Kafka, or Parquet folders of the same messages.
+"""What the jobs ask of a message topic. ``kafka`` and ``stored_topics`` hold the two kinds that there are.
 
 Every topic is read as ``schemas.MESSAGE``. Published messages have a ``value`` and may have a ``key``.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping
-from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from clickloom.functions.epoch import instant
-from clickloom.operators.joins import Lookup
-from clickloom.schemas import BYTES, LONG, MESSAGE, record
-from clickloom.sources.files import Files, OwnFolders
-from clickloom.sources.literals import literal_rows
-from clickloom.sources.outputs import Output
-from clickloom.sources.parquet import ANY_DEPTH, read_parquet, stream_parquet, write_parquet
 
 Starting = Literal["earliest", "latest"]
 
-KAFKA_SCHEME = "kafka://"
-
 
 class Topic(Protocol):
     """Something that messages are read from."""
@@ -54,165 +42,6 @@ class Sink(Protocol):
         """A writer that publishes a stream of messages."""
 
 
-@dataclass(frozen=True)
-class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka package. Kafka delivers published messages at least once."""
-
-    servers: str
-    name: str
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self, spark: SparkSession, since: int | None = None, spread: bool = False) -> DataFrame:
-        reader = spark.read.option("minPartitions", spark.sparkContext.defaultParallelism) if spread else spark.read
-        if since is None:
-            start = {"startingOffsets": "earliest"}
-        else:
-            start = {"startingTimestamp": str(since * 1000), "startingOffsetsByTimestampStrategy": "latest"}
-        return _arrived_since(self._load(reader, subscribe=self.name, endingOffsets="latest", **start), since)
-
-    def read_range(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
-        partitions = ranges.collect()
-        if not partitions:
-            return literal_rows(spark, MESSAGE)
-        return self._load(
-            spark.read,
-            assign=json.dumps({self.name: [row.msg_partition for row in partitions]}),
-            startingOffsets=json.dumps({self.name: {row.msg_partition: row.start_offset for row in partitions}}),
-            endingOffsets=json.dumps({self.name: {row.msg_partition: row.end_offset for row in partitions}}),
-        )
-
-    def stream(self, spark: SparkSession, progress: str, starting: Starting = "earliest") -> DataFrame:
-        return self._load(spark.readStream, subscribe=self.name, startingOffsets=starting)
-
-    def write(self, messages: DataFrame) -> None:
-        self._connect(messages.write).option("topic", self.name).save()
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return self._connect(messages.writeStream).option("topic", self.name)
-
-    def _connect(self, builder):
-        return builder.format("kafka").options(**{"kafka.bootstrap.servers": self.servers, **self.options})
-
-    def _load(self, reader, **positions: str) -> DataFrame:
-        records = self._connect(reader).options(**positions).load()
-        return records.select(
-            F.col("partition").cast("long").alias("msg_partition"),
-            F.col("offset").alias("msg_offset"),
-            F.col("timestamp").alias("arrived_at"),
-            F.col("value").alias("payload"),
-        )
-
-
-@dataclass(frozen=True)
-class StoredTopic:
-    """A topic kept as Parquet files. ``options`` go to Spark's file stream, for example ``maxBytesPerTrigger``."""
-
-    path: str
-    options: Mapping[str, str] = field(default_factory=dict)
-
-    def read(self, spark: SparkSession, since: int | None = None, spread: bool = False) -> DataFrame:
-        return _arrived_since(read_parquet(spark, self.path, MESSAGE, spread, **ANY_DEPTH), since)
-
-    def read_range(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
-        offset = F.col("msg_offset")
-        located = Lookup(ranges, "msg_partition").join_to(self.read(spark), spread_by=["msg_offset"])
-        return located.where((offset >= F.col("start_offset")) & (offset < F.col("end_offset"))).select(*MESSAGE.names)
-
-    def stream(self, spark: SparkSession, progress: str, starting: Starting = "earliest") -> DataFrame:
-        messages = stream_parquet(spark, self.path, MESSAGE, spread=True, **self.options)
-        skipped = Output(spark, f"{progress}/skipped")
-        if starting == "latest" and not skipped.exists() and not Files(spark).exists(f"{progress}/metadata"):
-            skipped.replace_table(self.read(spark).groupBy("msg_partition").agg(F.max("msg_offset").alias("skipped")))
-        if not skipped.exists():
-            return messages
-        located = messages.join(spark.read.parquet(skipped.current().path), "msg_partition", "left")
-        is_new = F.col("skipped").isNull() | (F.col("msg_offset") > F.col("skipped"))
-        return located.where(is_new).select(*MESSAGE.names)
-
-
-@dataclass(frozen=True)
-class MessageFolder:
-    """Published messages as Parquet files. Each delivery of a stream appears once, as a whole folder.
-
-    Deliveries are numbered by the stream, so a message folder belongs to one progress folder.
-    """
-
-    path: str
-
-    def write(self, messages: DataFrame) -> None:
-        _as_bytes(messages).write.mode("append").parquet(self.path)
-
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        return _as_bytes(messages).writeStream.foreachBatch(self.deliver)
-
-    def deliver(self, rows: DataFrame, delivery: int) -> None:
-        """Publish one delivery, unless it is there already."""
-        files = OwnFolders(rows.sparkSession)
-        draft = files.new(self.path, "_draft-")
-        write_parquet(rows, draft)
-        if not files.rename_new(draft, f"{self.path}/delivery={delivery}"):
-            files.discard(draft)
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All published messages as ``key`` and ``value`` bytes, with their ``delivery`` if a stream sent them."""
-        schema = record(key=BYTES, value=BYTES, delivery=LONG)
-        if not Files(spark).exists(self.path):
-            return literal_rows(spark, schema)
-        return spark.read.schema(schema).parquet(self.path)
-
-    def published(self, spark: SparkSession, schema: StructType) -> DataFrame:
-        """All JSON messages as rows of ``schema``, with their ``delivery``."""
-        row = F.from_json(F.col("value").cast("string"), schema)
-        return self.read(spark).select(row.alias("row"), "delivery").select("row.*", "delivery")
-
-    def last_published(self, spark: SparkSession, schema: StructType, *key: str) -> DataFrame:
-        """The newest JSON message for each value of the ``key`` fields."""
-        newest = F.max_by(F.struct(*schema.names), "delivery").alias("newest")
-        return self.published(spark, schema).groupBy(*key).agg(newest).select("newest.*")
-
-
-def open_topic(address: str, options: Mapping[str, str] | None = None) -> Topic:
-    """The topic at ``kafka://servers/name`` or in a Parquet folder."""
-    return _kafka_topic(address, options) or StoredTopic(address, options or {})
-
-
-def open_sink(address: str, options: Mapping[str, str] | None = None) -> Sink:
-    """The sink at ``kafka://servers/name`` or in a folder."""
-    return _kafka_topic(address, options) or MessageFolder(address)
-
-
-class ArrivalReplay:
-    """Sends stored messages to a new topic again, in consecutive, equally long spans of their arrival time."""
-
-    def __init__(self, messages: DataFrame, path: str, spans: int) -> None:
-        self.topic = StoredTopic(path)
-        self.spans = range(spans)
-        self._messages = messages
-        micros = F.unix_micros("arrived_at")
-        self._first, last = messages.agg(F.min(micros), F.max(micros)).fillna(0).first()
-        self._length = (last - self._first) // spans + 1
-        Files(messages.sparkSession).create_folder(path)
-
-    def deliver(self, span: int) -> DataFrame:
-        """Send the messages of one span, and return them."""
-        start, end = (F.timestamp_micros(F.lit(self._first + self._length * step)) for step in (span, span + 1))
-        arrived = self._messages.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < end))
-        MessageFolder(self.topic.path).deliver(arrived, span)
-        return arrived
-
-
-def _kafka_topic(address: str, options: Mapping[str, str] | None) -> KafkaTopic | None:
-    if not address.startswith(KAFKA_SCHEME):
-        return None
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
-    if not servers or not name:
-        raise ValueError(f"expected {KAFKA_SCHEME}servers/topic, got {address}")
-    return KafkaTopic(servers, name, options or {})
-
-
-def _arrived_since(messages: DataFrame, since: int | None) -> DataFrame:
+def arrived_since(messages: DataFrame, since: int | None) -> DataFrame:
+    """The messages that arrived at or after an epoch second; all of them for ``None``."""
     return messages if since is None else messages.where(F.col("arrived_at") >= instant(since))
-
-
-def _as_bytes(messages: DataFrame) -> DataFrame:
-    return messages.select(*[F.col(name).cast("binary") for name in messages.columns])

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.files import unique_name
+from clickloom.sources.files import OwnFolders, unique_name
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,6 +44,20 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 def materialized(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute a result once, as a Parquet table from which each later use reads only its own columns."""
-    path = new_workspace(rows.sparkSession, purpose)
+    return _written(rows, new_workspace(rows.sparkSession, purpose))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like ``materialized``, but the table is removed when the block ends."""
+    folders = OwnFolders(rows.sparkSession)
+    path = folders.new(application_folder(rows.sparkSession), f"{purpose}-")
+    try:
+        yield _written(rows, path)
+    finally:
+        folders.discard(path)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,12 +14,11 @@ from clickloom.operators.kpis import ROLES, WINDOW_SECONDS
 from clickloom.operators.messages import decode_purchases
 from clickloom.operators.stats import live_purchases
 from clickloom.schemas import CHANGED_WINDOW, FINAL_WINDOW, SERIES_WINDOW
-from clickloom.session import configured
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table, Transaction
 from clickloom.sources.topics import Sink, Topic
 from clickloom.sources.workspace import checkpointed
-from clickloom.streaming.runs import LARGE_STATE, StreamRun
+from clickloom.streaming.runs import StreamRun
 from clickloom.tables import WINDOW_FIGURES
 
 # A further role beside ``ROLES``, under which each window keeps its running revenue.
@@ -81,8 +80,7 @@ def maintain_exact_windows(
         gains = touched.groupBy("start_ts").agg(F.sum("revenue").alias("revenue"), *kpis.member_counts(F.col("is_new")))
         _upsert_windows(transaction, table, checkpointed(gains), width)
 
-    with configured(run.spark, LARGE_STATE):
-        return run.commit(f"exact windows of {width} s", members, store, apply, "update")
+    return run.commit(f"exact windows of {width} s", members, store, apply, "update", state="large")
 
 
 def publish_totals(raw_events: DataFrame, hourly: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
@@ -104,7 +102,7 @@ def publish_totals(raw_events: DataFrame, hourly: DataFrame, sink: Sink, run: St
 def publish_purchase_totals(topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Send an item's running totals whenever a purchase notice for it arrives."""
     totals = kpis.purchase_totals(decode_purchases(run.read(topic)))
-    return run.publish("purchase totals", totals, sink, "update", LARGE_STATE)
+    return run.publish("purchase totals", totals, sink, "update", state="large")
 
 
 def _opening_balance(hourly: DataFrame, kept: Output) -> Row:

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import tables
 from clickloom.functions.urls import visit_domains
-from clickloom.jobs.visit_store import logged_cells, stage_merge
+from clickloom.jobs.visit_store import stage_upsert
 from clickloom.operators.events import as_raw_events
 from clickloom.operators.messages import decode_histories, decode_purchases
 from clickloom.operators.records import decode_visit_messages
@@ -77,6 +77,6 @@ def ingest_visit_log(
 
     def apply(transaction: Transaction, batch: DataFrame, delivery: int) -> None:
         limit = max_versions if delivery % trim_every == 0 else None
-        stage_merge(transaction, table, logged_cells(batch, sample), limit, same_log=True)
+        stage_upsert(transaction, table, batch, sample, limit, same_log=True)
 
     return run.commit("visit log ingest", lines.select("line"), store, apply)

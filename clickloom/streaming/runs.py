@@ -1,11 +1,13 @@
-"""What all streams share: progress folder, trigger, and the ways of delivering their rows."""
+"""What all streams share: progress folder, trigger, state, and what becomes of each delivery (micro-batch)."""
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator, Mapping
+import logging
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -16,14 +18,17 @@ from clickloom.sources.files import Files
 from clickloom.sources.store import Store, Transaction
 from clickloom.sources.topics import Sink, Starting, Topic
 
+logger = logging.getLogger(__name__)
+
 Change = Callable[[Transaction, DataFrame, int], None]
 
-# Every part of a stream's state is saved after every delivery, and their number is fixed for good at the first
-# start. One row per window or day needs a few parts, not the thousands that a large cluster shuffles to.
-SMALL_STATE = {"spark.sql.shuffle.partitions": "8"}
+# Small state is a row per window or day; large state grows with the data.
+State = Literal["none", "small", "large"]
+
+FEW_STATE_PARTITIONS = 8
 
-# State that grows with the data is kept on the executors' disks, and only its changes are saved.
-LARGE_STATE = {
+# Large state is kept on the executors' disks, and only its changes are saved after a delivery.
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -37,36 +42,41 @@ class StreamRun:
 
     ``progress`` is the stream's own folder for offsets and state. With an ``interval`` such as
     ``"10 seconds"`` the stream runs until it is stopped. Without one it ends once it has caught up.
+
+    Each of the ``state_partitions`` is saved after every delivery, and the first start fixes their number for good.
+    By default small state gets a few and large state one per core, not the thousands that a cluster shuffles to.
     """
 
     spark: SparkSession
     progress: str
     interval: str | None = None
     starting: Starting = "earliest"
+    state_partitions: int | None = None
 
     def read(self, topic: Topic) -> DataFrame:
+        """The topic's messages as a stream, from where this run starts or left off."""
         return topic.stream(self.spark, self.progress, self.starting)
 
-    def start(self, job: str, writer: DataStreamWriter, mode: str = "append") -> StreamingQuery:
+    def start(self, job: str, writer: DataStreamWriter, mode: str = "append", state: State = "none") -> StreamingQuery:
         """Start the stream, unless the progress folder belongs to a job with another description."""
         files, label = Files(self.spark), f"{self.progress}/job"
         if not files.create_text(label, job) and files.read_text(label) != job:
             raise ValueError(f"{self.progress} holds the progress of '{files.read_text(label)}', not of '{job}'")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.outputMode(mode).option("checkpointLocation", self.progress).trigger(**trigger).start()
+        with configured(self.spark, self._state_settings(state)):
+            return writer.outputMode(mode).option("checkpointLocation", self.progress).trigger(**trigger).start()
 
-    def publish(
-        self, job: str, rows: DataFrame, sink: Sink, mode: str, state: Mapping[str, str] = SMALL_STATE
-    ) -> StreamingQuery:
+    def publish(self, job: str, rows: DataFrame, sink: Sink, mode: str, state: State = "small") -> StreamingQuery:
         """Send each row of an aggregation that the output mode lets through as one JSON message."""
-        with configured(rows.sparkSession, state):
-            return self.start(job, sink.writer(rows.select(json_object(*rows.columns).alias("value"))), mode)
+        return self.start(job, sink.writer(rows.select(json_object(*rows.columns).alias("value"))), mode, state)
 
     def append(self, job: str, rows: DataFrame, path: str) -> StreamingQuery:
         """Append each row to a Parquet table, exactly once."""
         return self.start(job, rows.writeStream.format("parquet").option("path", path))
 
-    def commit(self, job: str, rows: DataFrame, store: Store, apply: Change, mode: str = "append") -> StreamingQuery:
+    def commit(
+        self, job: str, rows: DataFrame, store: Store, apply: Change, mode: str = "append", state: State = "none"
+    ) -> StreamingQuery:
         """Let ``apply`` change the store for each delivery and its number, exactly once.
 
         Spark sends a delivery again if it stopped before noting it as done. The number is committed together
@@ -81,10 +91,19 @@ class StreamRun:
                     apply(transaction, batch, delivery)
                     transaction.marks[mark] = delivery
                 else:
+                    logger.info("Delivery %d of %s was committed before", delivery, job)
                     # The stream's own state advances only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
 
-        return self.start(job, rows.writeStream.foreachBatch(deliver), mode)
+        return self.start(job, rows.writeStream.foreachBatch(deliver), mode, state)
+
+    def _state_settings(self, state: State) -> dict[str, str]:
+        if state == "none":
+            return {}
+        if state == "small":
+            return {"spark.sql.shuffle.partitions": str(self.state_partitions or FEW_STATE_PARTITIONS)}
+        per_core = max(FEW_STATE_PARTITIONS, self.spark.sparkContext.defaultParallelism)
+        return {"spark.sql.shuffle.partitions": str(self.state_partitions or per_core), **_STATE_ON_DISK}
 
 
 @contextmanager

@@ -29,7 +29,8 @@ RAW_EVENTS = Table("raw_events", record(schemas.RAW_EVENT, schemas.POSITION), _l
 UNTIMED_CLICKS = Table("untimed_clicks", schemas.MESSAGE)
 
 HOURLY = Table("hourly_archive", schemas.HOURLY_FIGURES)
-HOURLY_BY_RUN = Table("hourly_by_run", record(record(run_ts=LONG), schemas.HOURLY_FIGURES))
+# The same table with the nightly run that made each row; ``run_ts`` is null for the rows of other jobs.
+HOURLY_BY_RUN = Table(HOURLY.name, record(record(run_ts=LONG), schemas.HOURLY_FIGURES))
 NIGHTLY_RUNS = Table("nightly_runs", record(run_ts=LONG, cutoff_ts=LONG))
 
 LOADED_EVENTS = Table("events", record(schemas.POSITION, schemas.CLICK, run_ts=LONG))
@@ -48,10 +49,25 @@ UNREADABLE_RECORDS = Table("unreadable_records", schemas.MESSAGE)
 
 PREDICTIONS = Table("predictions", record(schemas.POSITION, schemas.PREDICTION, model_version=INT))
 
+ALL = (
+    RAW_EVENTS,
+    UNTIMED_CLICKS,
+    HOURLY_BY_RUN,
+    NIGHTLY_RUNS,
+    LOADED_EVENTS,
+    REJECTED_EVENTS,
+    WINDOW_FIGURES,
+    VISIT_STORE,
+    VISIT_RECORDS,
+    CONSUMED_RECORDS,
+    UNREADABLE_RECORDS,
+    PREDICTIONS,
+)
+
 
 def by_name(name: str) -> Table:
-    """The table above that has this name."""
-    known = {table.name: table for table in globals().values() if isinstance(table, Table)}
+    """The table that has this default name."""
+    known = {table.name: table for table in ALL}
     if name not in known:
         raise ValueError(f"there is no table {name}; choose from {', '.join(known)}")
     return known[name]

@@ -13,7 +13,8 @@ IDS = ["a", "a", "A", "b", "c", "d", "", " a", "я", None]
 EVENT_TYPES = [BUY, BUY, BUY, VIEW, VIEW, "pageView", BUY.lower(), BUY + " ", None]
 PRICES = [10, 250, 0, -30, 2**31 - 1, 2**31 - 1, None]
 LABELS = ["F:18-24", "F:18-24", "M:>=55", "M:>=55", "m:>=55", "", None]
-BROKEN_JSON = [None, "", " ", "hello", "null", "17", '"text"', "[]", '[{"uid":"a","timestamp":1}]', "{", '{"uid":"a', "{}"]
+BROKEN_JSON = [None, "", " ", "hello", "null", "17", '"text"', "[]", '[{"uid":"a","timestamp":1}]']
+BROKEN_JSON += ["{", '{"uid":"a', "{}"]
 URLS = [
     "http://a.example/",
     "https://www.a.example/x?y",
@@ -74,7 +75,8 @@ def tables(seed=7):
 
 def binary_record(random):
     time = random.choice([0, -1, 63, 64, -1001, T0, T0 * 1000 + 999, 2**63 - 1, -(2**63)])
-    payload = avro_message(random.choice([1, 1, 2, 2, 3, 258]), random.choice(IDS[:-1]), "F:18-24", time, random.choice(URLS))
+    schema_id = random.choice([1, 1, 2, 2, 3, 258])
+    payload = avro_message(schema_id, random.choice(IDS[:-1]), "F:18-24", time, random.choice(URLS))
     spot = random.randrange(min(len(payload), 40))
     damaged = payload[:spot] + random.randbytes(1) + payload[spot + 1 :]
     return random.choice([payload] * 5 + [damaged, damaged, payload[:spot], payload + b"\0", None])
@@ -113,7 +115,8 @@ def _raw_event(random):
 
 def _archive_row(random):
     start = T0 + random.randrange(-80, -30) * HOUR
-    return start, start + HOUR, random.randrange(-10, 999) / 4, 1, random.randrange(3), 4, 0.25, random.choice([1.5, None])
+    revenue = random.randrange(-10, 999) / 4
+    return start, start + HOUR, revenue, 1, random.randrange(3), 4, 0.25, random.choice([1.5, None])
 
 
 def _requests():

@@ -5,7 +5,7 @@ import pytest
 
 from clickloom.session import build_session
 from clickloom.sources.store import Store
-from clickloom.sources.topics import MessageFolder
+from clickloom.sources.stored_topics import MessageFolder
 from clickloom.streaming.runs import StreamRun
 from tests import awkward
 from tests.support import Feed, write_dataset
@@ -13,9 +13,9 @@ from tests.support import Feed, write_dataset
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session far from UTC, so that any dependence on the time zone shows. A failed task gets a second try."""
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    session = build_session("local[*]", {**settings, "spark.driver.memory": "4g"})
+    session = build_session("local[*,2]", {**settings, "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from clickloom.schemas import MESSAGE
 from clickloom.sources.dataset import TABLES
-from clickloom.sources.topics import StoredTopic
+from clickloom.sources.stored_topics import StoredTopic
 
 # 2025-03-01 00:00 UTC
 T0 = 1_740_787_200

@@ -12,6 +12,7 @@ from clickloom.cli import build_parser, main
 from clickloom.commands import COMMANDS
 from clickloom.functions.epoch import DAY, HOUR
 from clickloom.operators.records import VISIT_V2
+from clickloom.plans.catalog import REPORTS
 from clickloom.schemas import CHANGED_WINDOW, PREDICTION
 from clickloom.tables import LOADED_EVENTS, VISIT_RECORDS, VISIT_STORE
 from tests.plain import avro_message
@@ -27,6 +28,16 @@ def command(spark, capsys):
     return call
 
 
+def exported(command, output):
+    files = Path(command("current", output=output).strip()).glob("*.txt")
+    return [json.loads(line) for line in sorted(line for file in files for line in file.read_text().splitlines())]
+
+
+def test_every_report_is_listed_with_its_purpose(command):
+    listed = dict(line.split(": ", 1) for line in command("reports").splitlines())
+    assert listed.keys() == REPORTS.keys() and all(purpose.endswith(".") for purpose in listed.values())
+
+
 @pytest.mark.parametrize("name", COMMANDS)
 def test_every_command_explains_itself(name, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -64,6 +75,21 @@ def test_visit_logs(command, store, tmp_path):
     assert tuples(store.read(VISIT_STORE), "url") == [("http://new",)]
     command("upsert-visits", path=log, store=store.root, modulus=4, remainder=2)
     assert "http://other" in command("show", store=store.root, kind="visit_store")
+    command("export-histories", store=store.root, output=tmp_path / "histories")
+    assert exported(command, tmp_path / "histories") == [
+        {"uid": "5", "visits": [{"timestamp": 2000, "url": "http://new"}]},
+        {"uid": "6", "visits": [{"timestamp": 3000, "url": "http://other"}]},
+    ]
+
+
+def test_histories_survive_the_way_through_single_records(command, tmp_path):
+    visits = [{"timestamp": -1000, "url": ""}, *[{"timestamp": 5000, "url": "http://я.example/\n"}] * 2]
+    original = {"uid": "u", "gender_age": "F:18-24", "visits": visits}
+    (tmp_path / "histories.json").write_text(json.dumps(original))
+    command("export-records", path=tmp_path / "histories.json", output=tmp_path / "records")
+    records = command("current", output=tmp_path / "records").strip()
+    command("regroup-records", path=records, output=tmp_path / "regrouped")
+    assert exported(command, tmp_path / "regrouped") == [original]
 
 
 def test_records(spark, command, store, sink, tmp_path):
@@ -80,6 +106,7 @@ def test_a_model_trained_from_json_lines_scores_in_another_process(spark, comman
     rows = [history("u", "http://a.example/", gender_age="a"), history("v", "http://b.example/", gender_age="b")]
     (tmp_path / "train.json").write_text("\n".join([*map(json.dumps, rows), "not JSON", '{"gender_age": "a"}']))
     command("train", path=tmp_path / "train.json", model_path=tmp_path / "model", max_iter=10)
+    assert "|1.0 " in command("evaluate", path=tmp_path / "train.json", model_path=tmp_path / "model")
     feed.send(json.dumps(rows[1]))
     options = [f"--model-path={tmp_path}/model", f"--topic={feed.folder}", f"--sink={sink.path}"]
     arguments = [sys.executable, "-m", "clickloom", "score-stream", *options, f"--progress={run.progress}"]

@@ -35,19 +35,24 @@ def assert_near(found, exact, counts, relative=0.25, absolute=5):
     ids=["stored", "changed", "series"],
 )
 def test_estimated_windows(spark, any_data, report, statement):
-    found, exact = by_key(report(spark, any_data).toArrow(), "start_ts"), by_key(sql_result(any_data, statement), "start_ts")
+    found = by_key(report(spark, any_data).toArrow(), "start_ts")
+    exact = by_key(sql_result(any_data, statement), "start_ts")
     assert found.keys() == exact.keys()
     assert_near(found, exact, ["visitors", "purchases"])
     for start, row in found.items():
         assert (row["end_ts"], row["revenue"]) == (start + 600, exact[start]["revenue"])
-        assert row["aov"] == (row["revenue"] / row["purchases"] if row["purchases"] and row["revenue"] is not None else None)
-    buyers = {start: {"buyers": row["cr"] * row["visitors"]} for start, row in found.items() if row.get("cr") is not None}
+        has_aov = row["purchases"] and row["revenue"] is not None
+        assert row["aov"] == (row["revenue"] / row["purchases"] if has_aov else None)
+    buyers = {
+        start: {"buyers": row["cr"] * row["visitors"]} for start, row in found.items() if row.get("cr") is not None
+    }
     assert_near(buyers, exact, ["buyers"])
 
 
 def test_final_windows_hold_all_timely_events(spark, sample_data):
     statement = f"""
-        SELECT seconds // 600 * 600 AS start_ts, count(*) FILTER (newest - ts_ms <= 3600000) AS timely, count(*) AS events
+        SELECT seconds // 600 * 600 AS start_ts, count(*) FILTER (newest - ts_ms <= 3600000) AS timely,
+            count(*) AS events
         FROM (
             SELECT *, max(ts_ms) OVER (ORDER BY arrived_at) AS newest, max(ts_ms) OVER () AS greatest
             FROM {TIMED_CLICKS} WHERE {CLEAN})

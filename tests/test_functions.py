@@ -16,14 +16,16 @@ from tests import awkward, plain
 from tests.support import frame
 
 URL_PIECES = (
-    *("http://", "https://", "httpss://", "HTTP://", "http:", "ftp://", "%68ttp:%2F/", "//", "www.", "WWW.", "a", "b.c"),
+    *("http://", "https://", "httpss://", "HTTP://", "http:", "ftp://", "%68ttp:%2F/", "//"),
+    *("www.", "WWW.", "a", "b.c"),
     *("/", "?", "#", ":80", "@", "[", "+", "%", "%2", "%25", "%2F", "%09", "%20", "%C3", "%A9", "%E2%82", "%ed%a0"),
     *("%80", "%F0%9F", "%F4%90", "%C0", "я", "\U0001f600", " ", "\t", "\n", "\r", "\0", "\x1f", "\xa0", "\x85"),
 )
 
 
 def applied(spark, kind, values, function):
-    return [row[0] for row in frame(spark, record(x=kind), [[v] for v in values]).select(function(F.col("x"))).collect()]
+    rows = frame(spark, record(x=kind), [[value] for value in values])
+    return [row[0] for row in rows.select(function(F.col("x"))).collect()]
 
 
 def test_domains_of_typical_urls(spark):
@@ -91,8 +93,10 @@ def test_known_avro_bytes(spark):
 
 
 def test_encoding_at_every_length_boundary(spark):
-    times = [sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)] + [2**63 - 1, -(2**63)]
-    visits = [("u", "F", time, "") for time in times] + [("", "я" * n, 0, "x" * n) for n in (31, 32, 63, 64, 8192, 2**20)]
+    times = [sign * 2**bits + step for bits in range(63) for sign in (1, -1) for step in (-1, 0)]
+    times += [2**63 - 1, -(2**63)]
+    visits = [("u", "F", time, "") for time in times]
+    visits += [("", "я" * n, 0, "x" * n) for n in (31, 32, 63, 64, 8192, 2**20)]
     encoded = frame(spark, VISIT_RECORD, visits).select(encode_message(VISIT_V2).alias("payload"))
     assert [row.payload for row in encoded.collect()] == [plain.avro_message(2, *visit) for visit in visits]
     assert [tuple(row) for row in decode_visit_messages(encoded).select(*VISIT_RECORD.names).collect()] == visits

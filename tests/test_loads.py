@@ -10,7 +10,7 @@ import pytest
 from clickloom.functions.epoch import DAY, HOUR
 from clickloom.jobs import event_load, records, referers, snapshots, visit_log
 from clickloom.operators.histories import gather_histories, history_spans
-from clickloom.operators.records import VISIT_V1, VISIT_V2
+from clickloom.operators.records import VISIT_V1, VISIT_V2, check_lines
 from clickloom.plans.records import visit_records_consume, visit_records_publish
 from clickloom.schemas import LINE, LONG, RAW_EVENT, TEXT, record
 from clickloom.sources.outputs import Output
@@ -113,9 +113,18 @@ def test_faulty_records_are_kept_aside(spark, sink, output, tmp_path):
         records.publish_export(lines, replace(VISIT_V1, schema_id=2), sink, str(tmp_path))
 
 
+def test_text_that_looks_like_another_json_type_is_still_a_string(spark):
+    values = ["7", "-1.50", "1e999", "true", "[1]", '{"a":1}']
+    lines = [json.dumps(VISIT).replace('"u"', value) for value in values + [json.dumps(text) for text in values]]
+    checked = check_lines(frame(spark, LINE, [[line] for line in lines])).collect()
+    expected = [("wrong_type", None)] * len(values) + [("version_2", text) for text in values]
+    assert [(row.outcome, row.uid) for row in checked] == expected
+
+
 def test_published_messages_equal_those_of_a_plain_encoder(spark, any_data):
     expected = []
-    for line in sql_result(any_data, "FROM visit_records WHERE line LIKE '{%' AND json_valid(line)")["line"].to_pylist():
+    objects = sql_result(any_data, "FROM visit_records WHERE line LIKE '{%' AND json_valid(line)")
+    for line in objects["line"].to_pylist():
         values = [json.loads(line).get(name) for name in VISIT]
         if [type(value) for value in values] == [str, str, int, str] and -(2**63) <= values[2] < 2**63:
             expected.append((*values, plain.avro_message(2, *values).hex()))

@@ -41,12 +41,15 @@ def model_path(spark, tmp_path):
 @pytest.mark.parametrize("size", [1, 2, 3, 4, 9])
 def test_the_vocabulary_is_cut_by_count_and_then_by_name(spark, size):
     urls = [f"http://{name}/" for name in "dddccbbaef"]
-    vocabulary = features.build_vocabulary(examples_of(spark, ("x", *urls), ("x", "http://d/"), (None, "http://f/")), size)
+    examples = examples_of(spark, ("x", *urls), ("x", "http://d/"), (None, "http://f/"))
+    vocabulary = features.build_vocabulary(examples, size)
     ranking = [(0, "d", 4, 2), (1, "b", 2, 1), (2, "c", 2, 1), (3, "a", 1, 1), (4, "e", 1, 1), (5, "f", 1, 1)]
     assert tuples(vocabulary, "term_index", "domain", "visit_count", "history_count") == ranking[:size]
 
 
-@pytest.mark.parametrize("rows", [[("a",), ("a", "ftp://x"), ("b",)], [("a", CARS), ("a", YARN)]], ids=["no domain", "one class"])
+@pytest.mark.parametrize(
+    "rows", [[("a",), ("a", "ftp://x"), ("b",)], [("a", CARS), ("a", YARN)]], ids=["no domain", "one class"]
+)
 def test_degenerate_training_sets_give_the_commonest_label(spark, tmp_path, rows):
     examples = examples_of(spark, *rows)
     train(examples, str(tmp_path), QUICK)
@@ -54,6 +57,19 @@ def test_degenerate_training_sets_give_the_commonest_label(spark, tmp_path, rows
     assert all(row.predicted_label == "a" and 0.5 <= row.probability <= 1 for row in scored)
 
 
+def test_features_follow_the_numbers_of_the_vocabulary(spark):
+    urls = ["http://я/", "http://\U0001f600/", "http://\U0001f600/", "http://a\\%00", "http:"]
+    examples = examples_of(spark, ("a", *urls))
+    assert TrainingSet.of(examples).vectorizer.vocabulary == ["\U0001f600", "", "a\\\0", "я"]
+
+
+def test_the_order_of_the_rows_does_not_change_the_weights(spark):
+    random = Random(3)
+    rows = [(random.choice("abc"), *random.choices([CARS, YARN, "http://c/"], k=n % 5)) for n in range(60)]
+    fits = [TrainingSet.of(examples_of(spark, *order)).fit(QUICK).regression for order in (rows, rows[::-1])]
+    assert fits[0].coefficientMatrix == fits[1].coefficientMatrix
+
+
 def test_training_needs_labels(spark):
     with pytest.raises(ValueError, match="labelled rows"):
         TrainingSet.of(examples_of(spark, (None, CARS)))
@@ -179,6 +195,8 @@ def test_the_grid_search_marks_the_best_of_twelve(spark, sample_data):
     commonest = history_reports.label_index(spark, sample_data).agg(F.max("row_share")).first()[0]
     assert len({row[:3] for row in candidates}) == 12
     assert best.mean_accuracy == max(row.mean_accuracy for row in candidates) >= commonest + 0.05
+    [on_panel] = profiles.profile_tuned_accuracy(spark, sample_data).collect()
+    assert on_panel[:3] == best[:3] and on_panel.accuracy >= on_panel.baseline + 0.05
 
 
 def test_the_converged_model_lowers_the_loss_and_is_explained(spark, awkward_data):

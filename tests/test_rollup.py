@@ -8,6 +8,7 @@ import pytest
 from clickloom.functions.epoch import DAY, HOUR
 from clickloom.jobs import compaction, nightly, serving
 from clickloom.jobs.chain import refresh_totals
+from clickloom.operators.hourly import reconcile_hours
 from clickloom.plans.totals import compaction_under_live_ingest
 from clickloom.schemas import HOURLY_FIGURES, RAW_EVENT
 from clickloom.sources.store import Store, Transaction
@@ -54,7 +55,9 @@ def test_compaction_writes_nothing_when_no_row_is_taken(store):
     assert (store.snapshot().version, store.unreferenced()) == (1, [])
 
 
-@pytest.mark.parametrize("job", [compaction.compact, compaction.recompute_hours, compaction.soft_delete, compaction.purge])
+@pytest.mark.parametrize(
+    "job", [compaction.compact, compaction.recompute_hours, compaction.soft_delete, compaction.purge]
+)
 @pytest.mark.parametrize("step", ["rewrite", "commit"])
 def test_a_stopped_job_changes_nothing_and_a_repeated_one_nothing_more(store, job, step):
     insert(store, event(-2 * HOUR, is_deleted=1), *EVENTS)
@@ -102,6 +105,19 @@ def test_a_purge_only_names_the_files_of_earlier_runs(spark, store):
     assert (marks(store), store.unreferenced()) == ([0], [folder])
 
 
+def test_reconciliation_accepts_late_rows_and_finds_a_doubled_hour(spark, store):
+    def differences():
+        return tuples(reconcile_hours(store.read(RAW_EVENTS), store.read(HOURLY)).where("difference != 0"))
+
+    for events in (EVENTS, [event(40, BUY, 5)]):
+        insert(store, *events)
+        compaction.compact(store)
+    assert differences() == []
+    with store.transaction() as transaction:
+        transaction.append(HOURLY, frame(spark, HOURLY_FIGURES, HOURS[:1]))
+    assert differences() == [(T0, 5, 155, 3, 305.0, 150.0)]
+
+
 def test_nightly_runs_resume_after_a_stop(store):
     insert(store, *EVENTS, event(5, BUY, 9, loaded=3 * DAY), event(4 * DAY))
     with stopping(Transaction, "commit", call=2):
@@ -115,6 +131,13 @@ def test_nightly_runs_resume_after_a_stop(store):
     assert tuples(store.read(HOURLY_BY_RUN), "run_ts", "ts_start", "revenue") == first_night + later
 
 
+def test_nightly_runs_leave_the_served_revenue_unchanged(spark, store):
+    insert(store, *EVENTS)
+    before = serving.serve_store(store).first().revenue
+    nightly.catch_up(store)
+    assert spark.table("stats_view").first().revenue == before == 187
+
+
 def test_the_view_follows_commits_of_other_writers(spark, store, tmp_path):
     def totals():
         return tuple(spark.sql("SELECT revenue, purchases FROM stats_view").first())

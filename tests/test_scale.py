@@ -4,8 +4,13 @@ import re
 
 import pytest
 
+from clickloom.operators import versions
+from clickloom.operators.joins import Lookup
 from clickloom.plans import histories, rollup, shop, topics, totals, visits
-from tests.support import plan_of
+from clickloom.schemas import LONG, record
+from clickloom.sources import parquet, stored_topics
+from clickloom.sources.dataset import Dataset
+from tests.support import plan_of, tuples, write_table
 
 
 def steps(plan, name):
@@ -41,7 +46,8 @@ def test_filters_and_columns_reach_the_scan(spark, sample_data, report):
 
 
 def test_the_large_shuffle_of_exact_figures_is_by_member(spark, sample_data):
-    assert re.search(r"hashpartitioning\(start_ts\S+, role\S+, member", plan_of(shop.kpi_windows_exact(spark, sample_data)))
+    plan = plan_of(shop.kpi_windows_exact(spark, sample_data))
+    assert re.search(r"hashpartitioning\(start_ts\S+, role\S+, member", plan)
 
 
 def test_filters_do_not_repeat_the_parsing(spark, sample_data):
@@ -51,3 +57,34 @@ def test_filters_do_not_repeat_the_parsing(spark, sample_data):
 
 def test_past_versions_are_cut_down_before_the_shuffle(spark, sample_data):
     assert re.search(r"row_number\(\), 5, Partial", plan_of(visits.visit_store_as_of(spark, sample_data)))
+
+
+def test_a_robots_keys_are_cut_down_before_the_shuffle(spark, awkward_data, monkeypatch):
+    plans = []
+
+    def watched_lookup(rows, key):
+        plans.append(plan_of(rows))
+        return Lookup(rows, key)
+
+    monkeypatch.setattr(versions, "Lookup", watched_lookup)
+    versions.VersionLimit(Dataset(spark, awkward_data).table("visit_store"))
+    assert re.search(r"dense_rank\(ts_ms\S*\), 4097, Partial", plans[-1])
+    assert all("url" not in plan for plan in plans)
+
+
+def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parquet, "MIN_BYTES_PER_TASK", 1)
+    cores, numbers = spark.sparkContext.defaultParallelism, record(n=LONG)
+    for file in range(cores):
+        write_table(tmp_path / f"{file}.parquet", numbers, [[n] for n in range(1000)])
+    one_file = parquet.read_parquet(spark, str(tmp_path / "0.parquet"), numbers, spread=True)
+    assert (one_file.rdd.getNumPartitions(), tuples(one_file)) == (cores, [(n,) for n in range(1000)])
+    assert steps(plan_of(parquet.read_parquet(spark, str(tmp_path), numbers, spread=True)), "Exchange") == 0
+
+
+def test_few_offset_ranges_reach_the_scan_and_many_are_joined(spark, sample_data, monkeypatch):
+    filtered = topics.topic_offset_replay(spark, sample_data)
+    monkeypatch.setattr(stored_topics, "PUSHED_RANGES", 1)
+    joined = topics.topic_offset_replay(spark, sample_data)
+    assert "GreaterThanOrEqual(msg_offset" in plan_of(filtered) and "Join" in plan_of(joined)
+    assert tuples(filtered) == tuples(joined)

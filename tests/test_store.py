@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from unittest import mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from clickloom.sources.commit_log import CommitLog
 from clickloom.sources.files import OwnFolders
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import ConcurrentChange, Store, Table
-from clickloom.sources.workspace import shared_folder
+from clickloom.sources.workspace import shared_folder, temporary_table
 from tests.support import Stopped, frame, write_table
 
 NUMBER = record(n=LONG)
@@ -30,7 +31,8 @@ def append(store, table, *values):
 
 
 def drop(transaction, value):
-    transaction.rewrite(TENS, lambda found: found.where(F.col("n") == value), lambda kept: kept.where(F.col("n") != value))
+    matches = F.col("n") == value
+    transaction.rewrite(TENS, lambda found: found.where(matches), lambda kept: kept.where(~matches))
 
 
 def content(source, table=TENS):
@@ -100,6 +102,16 @@ def test_parallel_writers_lose_nothing(spark, store):
     assert (content(store), len(store.snapshot().folders_of(TENS))) == (list(range(16)), 2)
 
 
+def test_consolidation_leaves_large_folders_alone(store):
+    append(store, OTHER, *range(5000))
+    [large] = store.snapshot().folders_of(OTHER)
+    for value in (5000, 5001):
+        append(store, OTHER, value)
+    store.consolidate(OTHER, small_bytes=store.files.size(store.locate(large)))
+    folders = store.snapshot().folders_of(OTHER)
+    assert (content(store, OTHER), len(folders), large in folders) == (list(range(5002)), 2, True)
+
+
 def test_adopted_data_is_never_changed(spark, tmp_path):
     store = Store(spark, str(tmp_path / "a store, 100% 'odd'"))
     source = Path(write_table(tmp_path / "given data" / "numbers.parquet", NUMBER, [[1], [2]]))
@@ -149,6 +161,14 @@ def test_only_own_folders_can_be_discarded(spark, tmp_path):
     assert list(tmp_path.iterdir()) == [foreign]
 
 
+def test_a_temporary_table_is_removed_even_if_its_job_fails(store):
+    with pytest.raises(Stopped), temporary_table(rows(store, 1), "numbers") as table:
+        files = [Path(urlparse(name).path) for name in table.inputFiles()]
+        assert table.first().n == 1 and all(file.exists() for file in files)
+        raise Stopped
+    assert not any(file.exists() for file in files)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"

@@ -12,7 +12,7 @@ from clickloom.operators.events import clean_clicks
 from clickloom.operators.kpis import exact_windows
 from clickloom.sources.files import Files
 from clickloom.sources.store import Transaction
-from clickloom.sources.topics import MessageFolder
+from clickloom.sources.stored_topics import MessageFolder
 from clickloom.streaming import figures, ingest
 from tests.plain import avro_message
 from tests.support import BUY, T0, VIEW, click, event, frame, history, stopping, tuples, write_table
@@ -90,7 +90,8 @@ def test_the_exact_table_equals_the_batch_result_despite_stops(spark, store, fee
     for afterwards in (True, False, True):
         moments = random.choices([0, 600, 1200, 90 * DAY], k=25)
         kinds = random.choices([BUY, VIEW], k=25)
-        feed.send(*[click(*pair, random.choice([5, None]), *random.choices(members, k=2)) for pair in zip(moments, kinds)])
+        pairs = zip(moments, kinds)
+        feed.send(*[click(*pair, random.choice([5, None]), *random.choices(members, k=2)) for pair in pairs])
         with stopping(Transaction, "commit", afterwards=afterwards):
             maintain()
         maintain()
@@ -105,21 +106,30 @@ def test_totals_keep_their_opening_balance_across_a_roll_up(spark, sink, run, tm
         hourly = frame(spark, schemas.HOURLY_FIGURES, [{"revenue": archived, "purchases": 4}])
         figures.publish_totals(raw_events, hourly, sink, run).awaitTermination()
     counts = {"archived_purchases": 4, "live_purchases": 1, "purchases": 5}
-    assert sent(spark, sink) == [[{"revenue": 110.0, **counts, "aov": 22.0}], [{"revenue": 120.0, **counts, "aov": 24.0}]]
+    assert sent(spark, sink) == [
+        [{"revenue": 110.0, **counts, "aov": 22.0}],
+        [{"revenue": 120.0, **counts, "aov": 24.0}],
+    ]
 
 
 def test_only_changed_items_are_sent_again(spark, feed, sink, run):
     for notices in ([("a", 2), ("b", "3")], [("a", -1)]):
         feed.send(*[json.dumps({"item_url": item, "purchase": units}) for item, units in notices])
         figures.publish_purchase_totals(feed.topic, sink, run).awaitTermination()
-    assert tuples(sink.published(spark, schemas.ITEM_TOTALS)) == [("a", 1, 0, 2, 0), ("a", 2, 0, 1, 1), ("b", 1, 1, 0, 0)]
+    published = tuples(sink.published(spark, schemas.ITEM_TOTALS))
+    assert published == [("a", 1, 0, 2, 0), ("a", 2, 0, 1, 1), ("b", 1, 1, 0, 0)]
 
 
 @pytest.mark.parametrize(
     ("job", "good", "kept", "rejects"),
     [
         (ingest.ingest_clicks, click(0), tables.RAW_EVENTS, tables.UNTIMED_CLICKS),
-        (ingest.ingest_visit_records, avro_message(1, "u", "F", 1, ""), tables.CONSUMED_RECORDS, tables.UNREADABLE_RECORDS),
+        (
+            ingest.ingest_visit_records,
+            avro_message(1, "u", "F", 1, ""),
+            tables.CONSUMED_RECORDS,
+            tables.UNREADABLE_RECORDS,
+        ),
     ],
     ids=["clicks", "records"],
 )

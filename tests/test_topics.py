@@ -6,7 +6,9 @@ from types import SimpleNamespace
 import pytest
 
 from clickloom.schemas import BYTES, INSTANT, INT, LONG, MESSAGE, record
-from clickloom.sources.topics import KafkaTopic, MessageFolder, StoredTopic, open_sink, open_topic
+from clickloom.sources.addresses import open_sink, open_topic
+from clickloom.sources.kafka import KafkaTopic
+from clickloom.sources.stored_topics import MessageFolder, StoredTopic
 from tests.support import at, frame, tuples
 
 TOPIC = KafkaTopic("a.example:9092,b.example:9092", "clicks", {"maxOffsetsPerTrigger": "10"})
@@ -64,6 +66,11 @@ def test_a_range_is_left_to_the_broker(spark, reader):
     assert positions == [[3], {"3": 10}, {"3": 20}]
 
 
+def test_a_read_since_a_time_starts_there_in_the_broker(reader):
+    assert [TOPIC.read(SimpleNamespace(read=reader), since).count() for since in (0, 1)] == [1, 0]
+    assert reader.given["startingTimestamp"] == "1000" and "startingOffsets" not in reader.given
+
+
 def test_messages_go_to_the_named_topic():
     given = TOPIC.writer(SimpleNamespace(writeStream=Recorder())).given
     assert (given["format"], given["kafka.bootstrap.servers"], given["topic"]) == ("kafka", TOPIC.servers, "clicks")
