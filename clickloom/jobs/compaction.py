@@ -18,7 +18,7 @@ from clickloom.operators.hourly import find_cutoff, is_closed, mark_deleted, occ
 from clickloom.operators.joins import Lookup
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Snapshot, Store, Table, Transaction, is_adopted
-from clickloom.tables import HOURLY, RAW_EVENTS
+from clickloom.tables import DELETED, HOURLY, LIVE, RAW_EVENTS
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +26,8 @@ logger = logging.getLogger(__name__)
 def compact(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> int | None:
     """Append the figures of the live, clean rows of closed hours and mark those hours' rows. Returns the cut-off.
 
-    Late rows of an hour that was rolled up before give that hour a further row.
+    Late rows of an hour that was rolled up before give that hour a further row. After the first run only the live
+    tail is read, so the cost does not grow with the history that the raw table keeps.
     """
     with store.transaction() as transaction:
         return stage_compaction(transaction, raw, hourly)
@@ -34,19 +35,31 @@ def compact(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> in
 
 def stage_compaction(transaction: Transaction, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> int | None:
     """The work of ``compact``, inside a transaction of the caller's."""
-    events = transaction.read(raw)
-    cutoff = find_cutoff(events)
-    taken = events.where(is_closed(cutoff) & is_live() & is_clean())
+    cutoff = stored_cutoff(transaction, raw)
+    taken = transaction.read(raw.narrowed_to(LIVE)).where(is_closed(cutoff) & is_live() & is_clean())
     if taken.isEmpty():
         logger.info("Nothing to roll up before the cut-off %s", cutoff)
         return cutoff
     new_rows = transaction.append(hourly, roll_up(taken)).count()
-    transaction.marks[_rolled_up_mark(hourly)] = rolled_up_rows(transaction, hourly) + new_rows
     stage_soft_delete(transaction, raw, is_closed(cutoff))
+    transaction.marks[_cutoff_mark(raw)] = cutoff
+    transaction.marks[_rolled_up_mark(hourly)] = rolled_up_rows(transaction, hourly) + new_rows
     logger.info("Made %d hourly rows before the cut-off %d", new_rows, cutoff)
     return cutoff
 
 
+def stored_cutoff(snapshot: Snapshot, raw: Table = RAW_EVENTS) -> int | None:
+    """The cut-off over all rows of a stored raw table; ``None`` if it is empty.
+
+    A roll-up never marks the newest row, so the last run's cut-off stands in for all deleted rows.
+    """
+    last = snapshot.marks.get(_cutoff_mark(raw))
+    if last is None:
+        return find_cutoff(snapshot.read(raw))
+    of_live_rows = find_cutoff(snapshot.read(raw.narrowed_to(LIVE)))
+    return last if of_live_rows is None else max(last, of_live_rows)
+
+
 def rolled_up_rows(snapshot: Snapshot, hourly: Table = HOURLY) -> int:
     """How many rows all runs of ``compact`` have added to the hourly table."""
     return snapshot.marks.get(_rolled_up_mark(hourly), 0)
@@ -59,14 +72,14 @@ def recompute_hours(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURL
     do not purge a table that is maintained this way.
     """
     with store.transaction() as transaction:
-        events = transaction.read(raw)
-        closed = is_closed(find_cutoff(events))
-        clean = events.where(closed & is_clean()).withColumn("ts_start", hour_start("ts"))
-        touched = Lookup(clean.where(is_live()).select("ts_start").distinct(), "ts_start")
+        closed, hour = is_closed(stored_cutoff(transaction, raw)), hour_start("ts").alias("ts_start")
+        new = transaction.read(raw.narrowed_to(LIVE)).where(closed & is_live() & is_clean())
+        touched = Lookup(new.select(hour).distinct(), "ts_start")
         if touched.size:
-            recent = clean.where(F.col("ts") >= instant(touched.rows.agg(F.min("ts_start")).first()[0]))
+            first_hour = touched.rows.agg(F.min("ts_start")).first()[0]
+            recent = transaction.read(raw).where((F.col("ts") >= instant(first_hour)) & is_clean()).select("*", hour)
             fresh = occupied_hours(touched.join_to(recent, spread_by=["ts", "page_view_id"], how="semi"))
-            others = transaction.read(hourly).join(touched.rows, "ts_start", "anti")
+            others = touched.join_to(transaction.read(hourly), spread_by=["revenue"], how="anti")
             transaction.overwrite(hourly, others.unionByName(fresh))
         stage_soft_delete(transaction, raw, closed)
 
@@ -77,15 +90,23 @@ def rebuild_hourly(raw_events: DataFrame, output: Output) -> DataFrame:
 
 
 def soft_delete(store: Store, raw: Table = RAW_EVENTS, cutoff: int | None = None) -> None:
-    """Mark all rows before ``cutoff`` as deleted, flagged ones too; by default those of all closed hours."""
+    """Mark all rows before ``cutoff`` as deleted, flagged ones too; by default those of all closed hours.
+
+    Nothing is rolled up, so the marked rows leave the served totals.
+    """
     with store.transaction() as transaction:
-        stage_soft_delete(transaction, raw, is_closed(find_cutoff(transaction.read(raw)) if cutoff is None else cutoff))
+        if cutoff is None:
+            cutoff = stored_cutoff(transaction, raw)
+        else:
+            # This can mark the newest row, so the next roll-up has to look at the deleted rows again.
+            transaction.marks[_cutoff_mark(raw)] = None
+        stage_soft_delete(transaction, raw, is_closed(cutoff))
 
 
 def stage_soft_delete(transaction: Transaction, raw: Table, condition: Column) -> None:
     """Mark the rows that meet the condition, rewriting only the folders in which that changes something."""
     transaction.rewrite(
-        raw,
+        raw.narrowed_to(LIVE),
         affected=lambda events: events.where(condition & (F.col("is_deleted") != 1)),
         change=lambda events: mark_deleted(events, condition),
     )
@@ -98,10 +119,21 @@ def purge(store: Store, raw: Table = RAW_EVENTS) -> list[str]:
     """
     deleted = F.col("is_deleted") == 1
     with store.transaction() as transaction:
-        transaction.rewrite(raw, lambda events: events.where(deleted), lambda events: events.where(~deleted))
+        transaction.rewrite(
+            raw.narrowed_to(DELETED),
+            affected=lambda events: events.where(deleted),
+            change=lambda events: events.where(~deleted),
+        )
     dropped = set(transaction.base.folders_of(raw)) - set(transaction.folders_of(raw))
-    paths = sorted(store.locate(folder) for folder in dropped if not is_adopted(folder))
-    return [path for path in paths if not store.files.discard(path)]
+    left = []
+    for path in sorted(store.locate(folder) for folder in dropped if not is_adopted(folder)):
+        if not store.files.discard(path):
+            left.append(path)
+    return left
+
+
+def _cutoff_mark(raw: Table) -> str:
+    return f"{raw.name}.cutoff"
 
 
 def _rolled_up_mark(hourly: Table) -> str:

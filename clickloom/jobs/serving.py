@@ -12,7 +12,7 @@ from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table
 from clickloom.sources.views import create_parquet_view, create_store_view
 from clickloom.sources.workspace import checkpointed
-from clickloom.tables import HOURLY, RAW_EVENTS
+from clickloom.tables import HOURLY, LIVE, RAW_EVENTS
 
 
 def serve_store(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> DataFrame:
@@ -20,7 +20,8 @@ def serve_store(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -
 
     Every ``spark.table`` or ``spark.sql`` on the view sees the latest commit, whichever process made it.
     """
-    create_store_view(store, STATS_VIEW, MERGED_TOTALS, raw_events=Table(raw.name, RAW_EVENT), hourly=hourly)
+    live_tail = Table(raw.name, RAW_EVENT).narrowed_to(LIVE)
+    create_store_view(store, STATS_VIEW, MERGED_TOTALS, raw_events=live_tail, hourly=hourly)
     return store.spark.table(STATS_VIEW)
 
 

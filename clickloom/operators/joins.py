@@ -27,7 +27,7 @@ class Lookup:
         self.size = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
 
     def join_to(
-        self, facts: DataFrame, spread_by: Sequence[str], how: Literal["inner", "left", "semi"] = "inner"
+        self, facts: DataFrame, spread_by: Sequence[str], how: Literal["inner", "left", "semi", "anti"] = "inner"
     ) -> DataFrame:
         """Join the lookup's columns to ``facts``.
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import json
-from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -14,7 +13,7 @@ COMMITS = "commits"
 
 
 class CommitLog:
-    """Entries are numbered from 1 without gaps, appear atomically and never change."""
+    """Entries are numbered from 1, appear atomically and never change. Each is complete without the earlier ones."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.folder = f"{root}/{COMMITS}"
@@ -27,11 +26,10 @@ class CommitLog:
         return f"{version:012d}.json"
 
     def latest(self) -> tuple[int, dict[str, Any]]:
-        """The newest version and its entry, or ``(0, {})``. Found by bisection, however long the log is."""
-        known, reach = self._seen, 1
-        while self._has(known + reach):
-            reach *= 2
-        version = known + bisect_left(range(known + 1, known + reach), True, key=lambda probe: not self._has(probe))
+        """The newest version and its entry, or ``(0, {})``. The folder is listed once, and then followed by number."""
+        version = self._seen or self._newest_listed()
+        while self._files.exists(self._path(version + 1)):
+            version += 1
         self._seen = version
         return version, json.loads(self._files.read_text(self._path(version))) if version else {}
 
@@ -39,8 +37,9 @@ class CommitLog:
         """Write the entry for ``version``. Returns false if another writer got there first."""
         return self._files.create_text(self._path(version), json.dumps(entry))
 
-    def _has(self, version: int) -> bool:
-        return self._files.exists(self._path(version))
+    def _newest_listed(self) -> int:
+        name = self._files.last_child(self.folder, "*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def _path(self, version: int) -> str:
         return f"{self.folder}/{self.file_name(version)}"

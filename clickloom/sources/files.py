@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import threading
 import uuid
 
@@ -53,6 +54,12 @@ class Files:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if name.startswith(prefix))
 
+    def last_child(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a wildcard pattern, without fetching the other names."""
+        system, target = self._locate(re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", folder) + f"/{pattern}")
+        matches = system.globStatus(target)
+        return matches[-1].getPath().getName() if matches else None
+
     def read_text(self, path: str) -> str:
         """The whole of a small UTF-8 file."""
         system, target = self._locate(path)

@@ -44,6 +44,7 @@ class Table:
     name: str
     schema: StructType
     partition: Callable[[], Column] | None = None
+    only_part: str | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name) or self.name == COMMITS:
@@ -53,6 +54,13 @@ class Table:
         """A table of the same shape under another name."""
         return replace(self, name=name)
 
+    def narrowed_to(self, part: str) -> Table:
+        """The same table for a job that needs just one part: the folders of the others are not even listed.
+
+        Adopted data has no parts and is always read, so the job must still filter its rows.
+        """
+        return replace(self, only_part=part)
+
     def part(self) -> Column:
         """The name of the folder that a row belongs in."""
         return self.partition() if self.partition else F.lit("all")
@@ -134,7 +142,11 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. Later commits do not change them."""
-        return self._scan(table, self.folders_of(table)).drop("_origin")
+        return self._scan(table, self._folders_to_read(table)).drop("_origin")
+
+    def _folders_to_read(self, table: Table) -> list[str]:
+        ending = f"/part={table.only_part}" if table.only_part else ""
+        return [folder for folder in self.folders_of(table) if is_adopted(folder) or folder.endswith(ending)]
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders, each with the one that it comes from as ``_origin``."""
@@ -196,7 +208,7 @@ class Transaction(Snapshot):
 
     def rewrite(self, table: Table, affected: Transform, change: Transform) -> None:
         """Replace the folders that hold any row picked by ``affected`` with ``change`` of all their rows."""
-        folders = self.folders_of(table)
+        folders = self._folders_to_read(table)
         origins = affected(self._scan(table, folders)).select("_origin").distinct().collect() if folders else []
         self.replace_folders(table, {folder for (folder,) in origins}, change)
 

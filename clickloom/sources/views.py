@@ -18,7 +18,11 @@ def create_parquet_view(spark: SparkSession, name: str, query: str, **paths: str
 
 
 def create_store_view(store: Store, name: str, query: str, **tables: Table) -> None:
-    """Offer ``query`` as a view over stored tables. Each read sees all of them at the same, latest commit."""
+    """Offer ``query`` as a view over stored tables. Each read sees all of them at the same, latest commit.
+
+    A read looks through the commits made since the view was created, so a long-lived session does well to create it
+    anew now and then.
+    """
     store.log.add(1, {})
     snapshot = store.snapshot()
     # The commit files come first, so that they are listed before the data that they refer to.
@@ -31,17 +35,23 @@ def create_store_view(store: Store, name: str, query: str, **tables: Table) -> N
 
 
 def _committed_rows(snapshot: Snapshot, table: Table) -> str:
-    """SQL for a table's rows. The condition is on partition columns, so unlisted folders are never opened."""
-    home = f"{snapshot.store.root}/{table.name}"
-    # Spark needs at least one file to take the columns from.
-    literal_rows(snapshot.store.spark, table.schema).write.mode("ignore").parquet(f"{home}/write=columns/part=none")
-    sources = {home: f"concat({_text(table.name)}, '/write=', write, '/part=', part)"}
-    sources |= {folder: _text(folder) for folder in snapshot.folders_of(table) if is_adopted(folder)}
+    """SQL for a table's rows. The condition is on partition columns, so files of unlisted folders are never opened."""
+    home, columns = f"{snapshot.store.root}/{table.name}", ", ".join(table.schema.names)
     listed = f"(SELECT folders[{_text(table.name)}] FROM latest_commit)"
-    return " UNION ALL ".join(
-        f"SELECT {', '.join(table.schema.names)} FROM parquet.{_name(path)} WHERE array_contains({listed}, {folder})"
-        for path, folder in sources.items()
+
+    def rows_if_listed(source: str, folder: str) -> str:
+        return f"SELECT {columns} FROM parquet.{source} WHERE array_contains({listed}, {folder})"
+
+    # Spark needs at least one file to take the columns from.
+    no_rows = literal_rows(snapshot.store.spark, table.schema)
+    no_rows.write.mode("ignore").parquet(f"{home}/write=columns/part={table.only_part or 'all'}")
+    own_folders = _name(f"{home}/write=*/part={table.only_part or '*'}")
+    own = rows_if_listed(
+        f"{own_folders} WITH (basePath = {_text(home)})",
+        f"concat({_text(table.name)}, '/write=', write, '/part=', part)",
     )
+    adopted = [rows_if_listed(_name(path), _text(path)) for path in snapshot.folders_of(table) if is_adopted(path)]
+    return " UNION ALL ".join([own, *adopted])
 
 
 def _create(spark: SparkSession, name: str, query: str, bindings: dict[str, str]) -> None:

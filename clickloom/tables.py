@@ -10,6 +10,10 @@ from clickloom.functions.epoch import DAY, floor_to, utc_day, whole_seconds
 from clickloom.schemas import BOOLEAN, INT, LONG, record
 from clickloom.sources.store import Table
 
+# The two parts of the raw table.
+LIVE = "live"
+DELETED = "deleted"
+
 # The years 2000 to 2099 in epoch seconds. Times outside share the edge folders, so nonsense cannot multiply them.
 _PLAUSIBLE_SECONDS = (946_684_800, 4_102_444_799)
 
@@ -20,10 +24,10 @@ def _period(seconds: Column, days: int) -> Column:
 
 
 def _liveness() -> Column:
-    return F.when(F.col("is_deleted") == 1, "deleted").otherwise("live")
+    return F.when(F.col("is_deleted") == 1, DELETED).otherwise(LIVE)
 
 
-# Live and deleted rows lie apart: a roll-up rewrites only the live tail, and a purge drops whole folders.
+# Live and deleted rows lie apart: roll-up and view touch only the live tail, and a purge drops whole folders.
 # Rows that came from a topic also have their position in it.
 RAW_EVENTS = Table("raw_events", record(schemas.RAW_EVENT, schemas.POSITION), _liveness)
 UNTIMED_CLICKS = Table("untimed_clicks", schemas.MESSAGE)

@@ -89,6 +89,27 @@ def test_rolled_up_rows_are_not_rewritten_by_later_runs(store):
     assert settled in store.snapshot().folders_of(RAW_EVENTS)
 
 
+def test_later_runs_and_the_view_never_open_rolled_up_rows(spark, store, tmp_path):
+    insert(store, *EVENTS)
+    compaction.compact(store)
+    [replaced] = store.unreferenced()
+    for file in [*tmp_path.rglob("part=deleted/*.parquet"), *Path(replaced.removeprefix("file:")).glob("*.parquet")]:
+        file.write_text("made unreadable for the test")
+    insert(store, event(5 * HOUR, BUY, 13))
+    assert compaction.compact(store) == T0 + 5 * HOUR
+    assert serving.serve_store(store).first().revenue == 200
+
+
+def test_deleted_rows_keep_counting_for_the_cut_off(store):
+    insert(store, event(0, BUY, 1), event(2 * HOUR, is_deleted=1))
+    assert compaction.compact(store) == T0 + 2 * HOUR
+    insert(store, event(HOUR))
+    assert compaction.compact(store) == T0 + 2 * HOUR
+    insert(store, event(7 * HOUR))
+    compaction.soft_delete(store, cutoff=T0 + DAY)
+    assert compaction.compact(store) == T0 + 7 * HOUR
+
+
 def test_a_purge_frees_its_own_files_and_keeps_the_totals(spark, store, tmp_path):
     insert(store, *EVENTS)
     compaction.compact(store)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickloom.schemas import LONG, record
-from clickloom.sources.commit_log import CommitLog
+from clickloom.sources.commit_log import COMMITS, CommitLog
 from clickloom.sources.files import OwnFolders
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import ConcurrentChange, Store, Table
@@ -138,6 +138,14 @@ def test_the_latest_commit_is_found_at_every_length(spark, tmp_path):
         assert CommitLog(spark, str(tmp_path)).latest() == follower.latest() == (version, {"n": version})
 
 
+def test_earlier_commits_can_be_removed(spark, tmp_path):
+    root = tmp_path / "odd [name]*"
+    for version in (1, 2, 3):
+        CommitLog(spark, str(root)).add(version, {"n": version})
+    (root / COMMITS / CommitLog.file_name(2)).unlink()
+    assert CommitLog(spark, str(root)).latest() == (3, {"n": 3})
+
+
 def test_an_output_is_replaced_only_by_a_complete_edition(spark, store, tmp_path):
     output = Output(spark, str(tmp_path / "output"))
     with pytest.raises(FileNotFoundError):
