@@ -35,7 +35,8 @@ def load_events(
     """Do every hourly load that is due by now, or by the epoch second ``due``, and has not been done, in one pass.
 
     The new messages are dumped as JSON lines. Those that are JSON objects go from there to ``events``, the others
-    to ``rejects``. Both writes commit together with the load time, so no message is ever added twice.
+    to ``rejects``. Both writes commit together with the load time, so no message is ever added twice. None is
+    missed as long as arrival times are the broker's own and ``due`` does not lie in the future.
     """
     moment = int(time.time()) if due is None else due
     last_due = moment - (moment - DUE_PAST_HOUR) % HOUR

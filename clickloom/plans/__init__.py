@@ -1,6 +1,6 @@
 """Named reports over a data set folder; each is a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-A report never changes the data set. Where it runs a job that writes, the job gets a fresh workspace and the
+A report never changes the data set. Where it runs a job that writes, the job gets a fresh work area and the
 report describes what was written there. The ``*_sql`` modules state the same results in DuckDB SQL, as a
 second definition that the tests compare with.
 """

@@ -9,7 +9,7 @@ from pyspark.sql.types import ArrayType
 from clickloom.functions.urls import url_domain, visit_domains
 from clickloom.operators import histories
 from clickloom.operators.messages import decode_histories
-from clickloom.plans.workbench import Workbench
+from clickloom.plans.work_area import WorkArea
 from clickloom.profiles import features
 from clickloom.schemas import POSITION, TEXT, VISIT_RECORD, record
 from clickloom.sources.dataset import Dataset
@@ -36,9 +36,9 @@ def visits_explode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The visits are also written as the JSON lines that loading and publishing take.
     """
-    bench = Workbench(spark, data_dir)
-    visits = histories.explode_visits(bench.table("labelled_visits", spread=True))
-    bench.output.replace_json_lines(visits.select(*VISIT_RECORD.names))
+    work = WorkArea(spark, data_dir)
+    visits = histories.explode_visits(work.table("labelled_visits", spread=True))
+    work.output.replace_json_lines(visits.select(*VISIT_RECORD.names))
     return visits
 
 
@@ -47,8 +47,8 @@ def gender_age_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Half a label is of no use in training, so it is null unless both parts are known.
     """
-    bench = Workbench(spark, data_dir)
-    merged = bench.output.replace_table(histories.merge_labels(bench.table("panel_visits")))
+    work = WorkArea(spark, data_dir)
+    merged = work.output.replace_table(histories.merge_labels(work.table("panel_visits")))
     return merged.select("uid", "gender_age", F.array_size("visits").alias("visit_count"))
 
 
@@ -57,9 +57,9 @@ def visit_topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A broken message is stored too, without user or visits. A visit with a mistyped time keeps its URL.
     """
-    bench = Workbench(spark, data_dir)
-    table_path = f"{bench.workspace}/domains"
-    ingest_histories(bench.topic("visit_topic"), table_path, bench.run).awaitTermination()
+    work = WorkArea(spark, data_dir)
+    table_path = f"{work.scratch}/domains"
+    ingest_histories(work.topic("visit_topic"), table_path, work.run).awaitTermination()
     stored = spark.read.schema(record(POSITION, uid=TEXT, domains=ArrayType(TEXT))).parquet(table_path)
     counts = stored.select(
         *POSITION.names,
@@ -86,8 +86,8 @@ def domain_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It holds up to 262,144 domains, which are the classifier's features.
     """
-    bench = Workbench(spark, data_dir)
-    return bench.output.replace_table(_vocabulary(bench))
+    work = WorkArea(spark, data_dir)
+    return work.output.replace_table(_vocabulary(work))
 
 
 def domain_count_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from clickloom.jobs.scoring import score_store
 from clickloom.operators.histories import merge_labels
-from clickloom.plans.workbench import Workbench
+from clickloom.plans.work_area import WorkArea
 from clickloom.profiles import evaluation
 from clickloom.profiles.features import rank_labels, training_examples
 from clickloom.profiles.model import ProfileModel
@@ -163,8 +163,8 @@ def profile_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_score_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most probable class of every user of the versioned visit table, judged by the user's visible cells."""
-    bench = Workbench(spark, data_dir)
-    return score_store(bench.table("visit_store"), PLAIN_MODEL.saved(bench), bench.output)
+    work = WorkArea(spark, data_dir)
+    return score_store(work.table("visit_store"), PLAIN_MODEL.saved(work), work.output)
 
 
 def profile_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,10 +172,10 @@ def profile_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every message gets one; a broken message is labelled like a history without visits.
     """
-    bench = Workbench(spark, data_dir)
-    topic = bench.topic("visit_topic")
-    scoring.publish_predictions(PLAIN_MODEL.saved(bench), topic, bench.sink, bench.run).awaitTermination()
-    messages = bench.sink.read(spark).select(
+    work = WorkArea(spark, data_dir)
+    topic = work.topic("visit_topic")
+    scoring.publish_predictions(PLAIN_MODEL.saved(work), topic, work.sink, work.run).awaitTermination()
+    messages = work.sink.read(spark).select(
         F.from_json(F.col("key").cast("string"), POSITION).alias("key"),
         F.from_json(F.col("value").cast("string"), PREDICTION).alias("value"),
     )
@@ -184,10 +184,10 @@ def profile_score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_audience_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last published breakdown of each day's scored histories by predicted class, empty classes included."""
-    bench = Workbench(spark, data_dir)
-    topic = bench.topic("visit_topic")
-    scoring.publish_audience(PLAIN_MODEL.saved(bench), topic, bench.sink, bench.run).awaitTermination()
-    return bench.sink.last_published(spark, AUDIENCE, "arrival_day", "gender_age")
+    work = WorkArea(spark, data_dir)
+    topic = work.topic("visit_topic")
+    scoring.publish_audience(PLAIN_MODEL.saved(work), topic, work.sink, work.run).awaitTermination()
+    return work.sink.last_published(spark, AUDIENCE, "arrival_day", "gender_age")
 
 
 def profile_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,11 +196,11 @@ def profile_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     The first half of the topic's time span is scored by the saved classifier, as version 1. Then the model that
     was retrained with the panel is saved in its place, and the same stream scores the second half with version 2.
     """
-    bench = Workbench(spark, data_dir)
-    first, retrained = side_by_side(spark, lambda recipe: recipe.load(bench), (PLAIN_MODEL, PANEL_MODEL), at_once=2)
-    store, model_path = bench.store(), f"{bench.workspace}/model"
-    replay = ArrivalReplay(bench.table("visit_topic", spread=True), f"{bench.workspace}/replay", spans=2)
-    run = replace(bench.run, interval="100 milliseconds")
+    work = WorkArea(spark, data_dir)
+    first, retrained = side_by_side(spark, lambda recipe: recipe.load(work), (PLAIN_MODEL, PANEL_MODEL), at_once=2)
+    store, model_path = work.store(), f"{work.scratch}/model"
+    replay = ArrivalReplay(work.table("visit_topic", spread=True), f"{work.scratch}/replay", spans=2)
+    run = replace(work.run, interval="100 milliseconds")
     first.save(spark, model_path)
     with running(scoring.store_predictions(model_path, replay.topic, store, run)) as stream:
         replay.deliver(0)

@@ -9,7 +9,7 @@ from clickloom.functions.avro import with_record
 from clickloom.jobs.records import check_export, load_export, publish_export
 from clickloom.operators.histories import gather_histories, history_spans
 from clickloom.operators.records import VISIT_V2, class_counts, conforming_visits
-from clickloom.plans.workbench import Workbench
+from clickloom.plans.work_area import WorkArea
 from clickloom.sources.text_files import read_lines
 from clickloom.streaming.ingest import ingest_visit_records
 from clickloom.tables import CONSUMED_RECORDS, VISIT_RECORDS
@@ -21,8 +21,8 @@ def visit_records_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     A check to run before publishing. Lines that do not start with a brace are ``skipped``; faulty ones are put into
     quarantine.
     """
-    bench = Workbench(spark, data_dir)
-    return check_export(bench.table("visit_records", spread=True), bench.output)
+    work = WorkArea(spark, data_dir)
+    return check_export(work.table("visit_records", spread=True), work.output)
 
 
 def visit_records_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,9 +31,9 @@ def visit_records_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     Only lines that fit version 2 of the schema without any coercion are sent. A message is a zero byte, the schema id
     and the Avro encoding of the record; ``message_hex`` shows those bytes.
     """
-    bench = Workbench(spark, data_dir)
-    publish_export(read_lines(spark, bench.text_files("visit_records")), VISIT_V2, bench.sink, bench.workspace)
-    published = with_record(bench.sink.read(spark), "visit", F.col("value"), VISIT_V2.fields)
+    work = WorkArea(spark, data_dir)
+    publish_export(read_lines(spark, work.text_files("visit_records")), VISIT_V2, work.sink, work.scratch)
+    published = with_record(work.sink.read(spark), "visit", F.col("value"), VISIT_V2.fields)
     return published.select("visit.*", F.lower(F.hex("value")).alias("message_hex"))
 
 
@@ -43,9 +43,9 @@ def visit_records_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Loading is more lenient than publishing: every JSON object is taken, with null for a missing field or a mistyped
     time. ``uid_count`` and ``timed_count`` show how complete the records are.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store()
-    load_export(bench.text_files("visit_records"), store)
+    work = WorkArea(spark, data_dir)
+    store = work.store()
+    load_export(work.text_files("visit_records"), store)
     return class_counts(store.read(VISIT_RECORDS))
 
 
@@ -55,9 +55,9 @@ def visit_records_regroup(spark: SparkSession, data_dir: str) -> DataFrame:
     Records of both schema versions are brought to milliseconds and written in the training schema, one history per
     user and label, ordered by time and URL.
     """
-    bench = Workbench(spark, data_dir)
-    histories = gather_histories(conforming_visits(bench.table("visit_records", spread=True)))
-    return history_spans(bench.output.replace_table(histories))
+    work = WorkArea(spark, data_dir)
+    histories = gather_histories(conforming_visits(work.table("visit_records", spread=True)))
+    return history_spans(work.output.replace_table(histories))
 
 
 def visit_records_consume(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +65,7 @@ def visit_records_consume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A message with an unknown schema id, invalid UTF-8, or a byte missing or left over is kept aside.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store()
-    ingest_visit_records(bench.topic("record_topic"), store, bench.run).awaitTermination()
+    work = WorkArea(spark, data_dir)
+    store = work.store()
+    ingest_visit_records(work.topic("record_topic"), store, work.run).awaitTermination()
     return store.read(CONSUMED_RECORDS)

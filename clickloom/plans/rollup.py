@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.epoch import HOUR, utc_day
 from clickloom.jobs import compaction, nightly, referers
 from clickloom.operators import hourly, quality
-from clickloom.plans.workbench import Workbench
+from clickloom.plans.work_area import WorkArea
 from clickloom.sources.dataset import Dataset
 from clickloom.tables import HOURLY, HOURLY_BY_RUN, RAW_EVENTS
 
@@ -43,7 +43,7 @@ def hourly_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     The live, clean rows add one row for every hour from their first to their last purchase, and all raw rows of
     closed hours are marked as deleted. Earlier hourly rows stay, so late events make an hour appear again.
     """
-    store = Workbench(spark, data_dir).store(RAW_EVENTS, HOURLY)
+    store = WorkArea(spark, data_dir).store(RAW_EVENTS, HOURLY)
     compaction.compact(store, RAW_EVENTS, HOURLY)
     return store.read(HOURLY)
 
@@ -54,7 +54,7 @@ def hourly_recompute_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The alternative to ``hourly_compaction`` for those who need one row per hour with exact distinct counts. Untouched
     hours stay as they are, and no empty hours are filled in.
     """
-    store = Workbench(spark, data_dir).store(RAW_EVENTS, HOURLY)
+    store = WorkArea(spark, data_dir).store(RAW_EVENTS, HOURLY)
     compaction.recompute_hours(store, RAW_EVENTS, HOURLY)
     return store.read(HOURLY)
 
@@ -64,8 +64,8 @@ def hourly_rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For replacing a damaged hourly table. The raw table is only read.
     """
-    bench = Workbench(spark, data_dir)
-    return compaction.rebuild_hourly(bench.table("raw_events"), bench.output)
+    work = WorkArea(spark, data_dir)
+    return compaction.rebuild_hourly(work.table("raw_events"), work.output)
 
 
 def compaction_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def compaction_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     A run sees the rows loaded before its midnight, ``run_ts``, and takes those of closed hours that no earlier run
     took. A late row therefore gives its hour a further row under a later run.
     """
-    store = Workbench(spark, data_dir).store(RAW_EVENTS)
+    store = WorkArea(spark, data_dir).store(RAW_EVENTS)
     nightly.catch_up(store, RAW_EVENTS, HOURLY_BY_RUN)
     return store.read(HOURLY_BY_RUN)
 
@@ -94,7 +94,7 @@ def raw_events_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No row is removed. ``ts_s`` is the event time in epoch seconds.
     """
-    store = Workbench(spark, data_dir).store(RAW_EVENTS)
+    store = WorkArea(spark, data_dir).store(RAW_EVENTS)
     compaction.soft_delete(store, RAW_EVENTS)
     return store.read(RAW_EVENTS).select(
         F.unix_seconds("ts").alias("ts_s"), "party_id", "page_view_id", "event_type", "item_price", "is_deleted"
@@ -106,11 +106,11 @@ def raw_events_purge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only rows marked as deleted go. An old row that is still live came late and has yet to be rolled up.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store(RAW_EVENTS)
+    work = WorkArea(spark, data_dir)
+    store = work.store(RAW_EVENTS)
     compaction.purge(store, RAW_EVENTS)
     day = utc_day(F.unix_seconds("ts")).alias("event_day")
-    before = bench.table("raw_events").groupBy(day).count()
+    before = work.table("raw_events").groupBy(day).count()
     after = store.read(RAW_EVENTS).groupBy(day).agg(F.count("*").alias("kept_rows"), F.min("ts").alias("first_kept"))
     return (
         before.join(after, "event_day", "left")
@@ -129,8 +129,8 @@ def referer_month_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The series has one folder per UTC month and files in time order, so that reading a time range is cheap.
     """
-    bench = Workbench(spark, data_dir)
-    return referers.month_sizes(referers.write_referers(bench.table("raw_events"), bench.output))
+    work = WorkArea(spark, data_dir)
+    return referers.month_sizes(referers.write_referers(work.table("raw_events"), work.output))
 
 
 def referer_time_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ def referer_time_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only the months that overlap the range are opened.
     """
-    bench = Workbench(spark, data_dir)
-    series = referers.write_referers(bench.table("raw_events"), bench.output)
+    work = WorkArea(spark, data_dir)
+    series = referers.write_referers(work.table("raw_events"), work.output)
     end = hourly.find_cutoff(series) or 0
     return referers.referer_hits(series, end - REFERER_RANGE_HOURS * HOUR, end)

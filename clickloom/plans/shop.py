@@ -8,7 +8,7 @@ from clickloom import schemas, tables
 from clickloom.jobs.snapshots import backfill_windows
 from clickloom.operators import distincts, kpis
 from clickloom.operators.events import clean_events
-from clickloom.plans.workbench import Workbench
+from clickloom.plans.work_area import WorkArea
 from clickloom.sources.dataset import Dataset
 from clickloom.streaming import figures
 
@@ -70,9 +70,9 @@ def visitor_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     Unlike counts, sketches can be merged without counting anybody twice, so the raw rows need not be kept for this.
     ``period`` is a day such as 2025-03-01, a month such as 2025-03, or ``all``. Revenue is exact.
     """
-    bench = Workbench(spark, data_dir)
-    summaries = distincts.hourly_summaries(clean_events(bench.table("raw_events")))
-    return distincts.period_totals(bench.output.replace_table(summaries))
+    work = WorkArea(spark, data_dir)
+    summaries = distincts.hourly_summaries(clean_events(work.table("raw_events")))
+    return distincts.period_totals(work.output.replace_table(summaries))
 
 
 def kpi_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,8 +81,8 @@ def kpi_topic_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     For repairing what consumers hold after an outage. The messages are written as JSON lines and read back; a figure
     that is null has no key there.
     """
-    bench = Workbench(spark, data_dir)
-    return backfill_windows(bench.topic("shop_topic"), bench.output)
+    work = WorkArea(spark, data_dir)
+    return backfill_windows(work.topic("shop_topic"), work.output)
 
 
 def kpi_stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +91,9 @@ def kpi_stream_update(spark: SparkSession, data_dir: str) -> DataFrame:
     Clean clicks with a time count, however late or often they come. Revenue is exact; visitors and purchases are
     estimates.
     """
-    bench = Workbench(spark, data_dir)
-    figures.publish_changed_windows(bench.topic("shop_topic"), bench.sink, bench.run).awaitTermination()
-    return bench.sink.last_published(spark, schemas.CHANGED_WINDOW, "start_ts")
+    work = WorkArea(spark, data_dir)
+    figures.publish_changed_windows(work.topic("shop_topic"), work.sink, work.run).awaitTermination()
+    return work.sink.last_published(spark, schemas.CHANGED_WINDOW, "start_ts")
 
 
 def kpi_stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,9 +101,9 @@ def kpi_stream_complete(spark: SparkSession, data_dir: str) -> DataFrame:
 
     For consumers that keep nothing themselves. Events and figures are those of ``kpi_stream_update``.
     """
-    bench = Workbench(spark, data_dir)
-    figures.publish_window_series(bench.topic("shop_topic"), bench.sink, bench.run).awaitTermination()
-    return bench.sink.last_published(spark, schemas.SERIES_WINDOW, "start_ts")
+    work = WorkArea(spark, data_dir)
+    figures.publish_window_series(work.topic("shop_topic"), work.sink, work.run).awaitTermination()
+    return work.sink.last_published(spark, schemas.SERIES_WINDOW, "start_ts")
 
 
 def kpi_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,9 +112,9 @@ def kpi_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     Windows that end within an hour of the newest event are still open and do not appear. ``event_count`` says how
     many events a window had when it closed.
     """
-    bench = Workbench(spark, data_dir)
-    figures.publish_final_windows(bench.topic("shop_topic"), bench.sink, bench.run).awaitTermination()
-    return bench.sink.published(spark, schemas.FINAL_WINDOW).drop("delivery")
+    work = WorkArea(spark, data_dir)
+    figures.publish_final_windows(work.topic("shop_topic"), work.sink, work.run).awaitTermination()
+    return work.sink.published(spark, schemas.FINAL_WINDOW).drop("delivery")
 
 
 def kpi_stream_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,9 +122,9 @@ def kpi_stream_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     It equals a batch run over the same clicks, whatever their order and however they were split into deliveries.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store()
-    figures.maintain_exact_windows(bench.topic("shop_topic"), store, bench.run).awaitTermination()
+    work = WorkArea(spark, data_dir)
+    store = work.store()
+    figures.maintain_exact_windows(work.topic("shop_topic"), store, work.run).awaitTermination()
     return store.read(tables.WINDOW_FIGURES)
 
 

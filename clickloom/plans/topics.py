@@ -9,7 +9,7 @@ from clickloom.jobs import event_load, snapshots
 from clickloom.operators import quality
 from clickloom.operators.events import clean_clicks
 from clickloom.operators.messages import decode_clicks, message_texts
-from clickloom.plans.workbench import Workbench
+from clickloom.plans.work_area import WorkArea
 from clickloom.schemas import CLICK, ITEM_TOTALS, POSITION, PURCHASE_NOTICE, record
 from clickloom.sources.dataset import Dataset
 from clickloom.streaming import figures, ingest
@@ -48,10 +48,10 @@ def event_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     A message belongs to the first half past the hour after its arrival. JSON objects are loaded whatever their flags;
     all other payloads are kept aside. One row per load that had messages, counted from the written tables.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store()
-    last_due = bench.table("shop_topic").agg(event_load.due_time(F.max("arrived_at"))).first()[0]
-    event_load.load_events(bench.topic("shop_topic"), store, last_due or 0)
+    work = WorkArea(spark, data_dir)
+    store = work.store()
+    last_due = work.table("shop_topic").agg(event_load.due_time(F.max("arrived_at"))).first()[0]
+    event_load.load_events(work.topic("shop_topic"), store, last_due or 0)
     return event_load.load_report(store.snapshot())
 
 
@@ -61,9 +61,9 @@ def click_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Every message with a time in the years 1970 to 9999 is stored once, flagged or not, since readers apply the
     quality filter. ``ts_s`` is the stored time in epoch seconds.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store()
-    ingest.ingest_clicks(bench.topic("shop_topic"), store, bench.run).awaitTermination()
+    work = WorkArea(spark, data_dir)
+    store = work.store()
+    ingest.ingest_clicks(work.topic("shop_topic"), store, work.run).awaitTermination()
     return store.read(RAW_EVENTS).select(
         *POSITION.names,
         F.unix_seconds("ts").alias("ts_s"),
@@ -83,8 +83,8 @@ def topic_offset_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     For giving a consumer that day again. As with a broker, only offsets decide, not each message's own arrival time.
     The offsets of every partition are recorded.
     """
-    bench = Workbench(spark, data_dir)
-    messages = snapshots.replay_last_day(bench.topic("shop_topic"), bench.output)
+    work = WorkArea(spark, data_dir)
+    messages = snapshots.replay_last_day(work.topic("shop_topic"), work.output)
     return messages.select(*POSITION.names, F.col("payload").cast("string"))
 
 
@@ -103,9 +103,9 @@ def purchase_stream_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``purchase`` is the number of units, and null unless the notice gives it as a 32-bit integer.
     """
-    bench = Workbench(spark, data_dir)
-    table_path = f"{bench.workspace}/purchases"
-    ingest.ingest_purchases(bench.topic("purchase_topic"), table_path, bench.run).awaitTermination()
+    work = WorkArea(spark, data_dir)
+    table_path = f"{work.scratch}/purchases"
+    ingest.ingest_purchases(work.topic("purchase_topic"), table_path, work.run).awaitTermination()
     return spark.read.schema(record(POSITION, PURCHASE_NOTICE)).parquet(table_path)
 
 
@@ -114,9 +114,9 @@ def purchase_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Zero and negative units add up like any others; notices without a usable number are counted as ``unusable``.
     """
-    bench = Workbench(spark, data_dir)
-    figures.publish_purchase_totals(bench.topic("purchase_topic"), bench.sink, bench.run).awaitTermination()
-    return bench.sink.last_published(spark, ITEM_TOTALS, "item_url")
+    work = WorkArea(spark, data_dir)
+    figures.publish_purchase_totals(work.topic("purchase_topic"), work.sink, work.run).awaitTermination()
+    return work.sink.last_published(spark, ITEM_TOTALS, "item_url")
 
 
 def _click_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from clickloom.jobs.chain import refresh_totals
 from clickloom.jobs.compaction import rolled_up_rows, stage_compaction
 from clickloom.operators import stats
 from clickloom.operators.events import clean_clicks, has_storable_time, is_purchase, revenue_where
-from clickloom.plans.workbench import Workbench
+from clickloom.plans.work_area import WorkArea
 from clickloom.schemas import DOUBLE, INT, LONG, RUNNING_TOTALS, TEXT, record
 from clickloom.sources.dataset import Dataset
 from clickloom.sources.literals import literal_rows
@@ -51,9 +51,9 @@ def stats_field_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     A request is ``invalid`` if a name holds unsafe characters, ``unknown`` if it names another table or field, and
     else ``ok``. The answers are also written as JSON objects.
     """
-    bench = Workbench(spark, data_dir)
+    work = WorkArea(spark, data_dir)
     merged_stats_view(spark, data_dir)
-    return serving.answer_all(bench.table("stats_requests"), bench.output).drop("answer")
+    return serving.answer_all(work.table("stats_requests"), work.output).drop("answer")
 
 
 def merged_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,9 +61,9 @@ def merged_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The hourly table is summed once, at the start. Revenue is exact; ``live_purchases`` is an estimate.
     """
-    bench = Workbench(spark, data_dir)
-    publish_totals(bench.stream("raw_events"), bench.table("hourly_archive"), bench.sink, bench.run).awaitTermination()
-    return bench.sink.last_published(spark, RUNNING_TOTALS)
+    work = WorkArea(spark, data_dir)
+    publish_totals(work.stream("raw_events"), work.table("hourly_archive"), work.sink, work.run).awaitTermination()
+    return work.sink.last_published(spark, RUNNING_TOTALS)
 
 
 def topic_to_merged_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,8 +71,8 @@ def topic_to_merged_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Beside them stand the cut-off, the number of hourly rows added and the raw rows of the open hour.
     """
-    bench = Workbench(spark, data_dir)
-    return refresh_totals(bench.topic("shop_topic"), bench.store(HOURLY), bench.run.progress)
+    work = WorkArea(spark, data_dir)
+    return refresh_totals(work.topic("shop_topic"), work.store(HOURLY), work.run.progress)
 
 
 def compaction_under_live_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,9 +82,9 @@ def compaction_under_live_ingest(spark: SparkSession, data_dir: str) -> DataFram
     The view is read before and after every such commit. ``expected_revenue`` is worked out from the sources alone,
     as the opening total plus the purchases delivered so far; ``revenue`` must always equal it.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store(RAW_EVENTS, HOURLY)
-    replay = ArrivalReplay(bench.table("shop_topic", spread=True), f"{bench.workspace}/replay", spans=2)
+    work = WorkArea(spark, data_dir)
+    store = work.store(RAW_EVENTS, HOURLY)
+    replay = ArrivalReplay(work.table("shop_topic", spread=True), f"{work.scratch}/replay", spans=2)
     opening = serving.serve_store(store).first()
     expected = opening.revenue
     readings = [(0, "opening", 0, expected, *opening)]
@@ -93,7 +93,7 @@ def compaction_under_live_ingest(spark: SparkSession, data_dir: str) -> DataFram
         totals = spark.table(stats.STATS_VIEW).first()
         readings.append((len(readings), phase, rolled_up_rows(store.snapshot()), expected, *totals))
 
-    with running(ingest_clicks(replay.topic, store, replace(bench.run, interval="100 milliseconds"))) as ingest:
+    with running(ingest_clicks(replay.topic, store, replace(work.run, interval="100 milliseconds"))) as ingest:
         for span in replay.spans:
             with store.transaction() as roll_up:
                 expected += _ingestible_revenue(replay.deliver(span))

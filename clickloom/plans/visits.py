@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.jobs.visit_log import quarantine_rejects, write_shards
 from clickloom.jobs.visit_store import load_visits, upsert_visits
 from clickloom.operators import versions, visit_log
-from clickloom.plans.workbench import Workbench
+from clickloom.plans.work_area import WorkArea
 from clickloom.schemas import VISIT_CELL
 from clickloom.sources.dataset import Dataset
 from clickloom.sources.text_files import read_lines, stream_lines
@@ -35,8 +35,8 @@ def visit_log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     The invalid lines are put into quarantine unchanged, so that a faulty collector can be found and its lines
     repaired.
     """
-    bench = Workbench(spark, data_dir)
-    return quarantine_rejects(bench.table("visit_log", spread=True), bench.output)
+    work = WorkArea(spark, data_dir)
+    return quarantine_rejects(work.table("visit_log", spread=True), work.output)
 
 
 def visit_log_shards(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,8 +44,8 @@ def visit_log_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All visits of a user share a shard. ``max_user_visits`` shows where a robot distorts one.
     """
-    bench = Workbench(spark, data_dir)
-    return write_shards(bench.table("visit_log", spread=True), bench.output)
+    work = WorkArea(spark, data_dir)
+    return write_shards(work.table("visit_log", spread=True), work.output)
 
 
 def domain_daily_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,9 +63,9 @@ def visit_store_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A cell is a user's URL at one millisecond; of several the greatest is kept. Each user keeps the newest 4096 cells.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store()
-    load_visits(read_lines(spark, bench.text_files("visit_log")), store)
+    work = WorkArea(spark, data_dir)
+    store = work.store()
+    load_visits(read_lines(spark, work.text_files("visit_log")), store)
     return store.read(VISIT_STORE).select(*VISIT_CELL.names)
 
 
@@ -74,9 +74,9 @@ def visit_store_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A logged cell replaces a stored one of the same user and time. Afterwards every user keeps the newest 4096 cells.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store(VISIT_STORE)
-    upsert_visits(bench.table("visit_log", spread=True), store)
+    work = WorkArea(spark, data_dir)
+    store = work.store(VISIT_STORE)
+    upsert_visits(work.table("visit_log", spread=True), store)
     return store.read(VISIT_STORE).select(*VISIT_CELL.names)
 
 
@@ -85,10 +85,10 @@ def visit_store_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The table equals that of ``visit_store_upsert``. ``logged_versions`` counts the cells that came from the log.
     """
-    bench = Workbench(spark, data_dir)
-    store = bench.store(VISIT_STORE)
-    lines = stream_lines(spark, bench.text_files("visit_log"))
-    ingest_visit_log(lines, store, bench.run, trim_every=1).awaitTermination()
+    work = WorkArea(spark, data_dir)
+    store = work.store(VISIT_STORE)
+    lines = stream_lines(spark, work.text_files("visit_log"))
+    ingest_visit_log(lines, store, work.run, trim_every=1).awaitTermination()
     return (
         store.read(VISIT_STORE)
         .groupBy("uid")
@@ -117,6 +117,6 @@ def visit_store_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visit_store_histories(spark: SparkSession, data_dir: str) -> DataFrame:
     """One browsing history per user, oldest visit first, written as the JSON messages that scoring takes."""
-    bench = Workbench(spark, data_dir)
-    histories = versions.cell_histories(bench.table("visit_store"))
-    return bench.output.replace_json_lines(histories).select("uid", F.size("visits").alias("visit_count"), "visits")
+    work = WorkArea(spark, data_dir)
+    histories = versions.cell_histories(work.table("visit_store"))
+    return work.output.replace_json_lines(histories).select("uid", F.size("visits").alias("visit_count"), "visits")

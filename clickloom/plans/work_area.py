@@ -15,31 +15,31 @@ from clickloom.sources.workspace import new_workspace
 from clickloom.streaming.runs import StreamRun
 
 
-class Workbench(Dataset):
-    """A data set to read, with a fresh workspace in the cluster's shared folder for all that a job writes."""
+class WorkArea(Dataset):
+    """A data set to read, with a fresh ``scratch`` folder in the cluster's shared one for all that a job writes."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.workspace = new_workspace(spark, "report")
+        self.scratch = new_workspace(spark, "report")
 
     @cached_property
     def output(self) -> Output:
         """The place for what the job replaces as a whole."""
-        return Output(self.spark, f"{self.workspace}/output")
+        return Output(self.spark, f"{self.scratch}/output")
 
     @cached_property
     def sink(self) -> MessageFolder:
         """The place for the messages that the job publishes."""
-        return MessageFolder(f"{self.workspace}/messages")
+        return MessageFolder(f"{self.scratch}/messages")
 
     @cached_property
     def run(self) -> StreamRun:
         """A stream run that reads from the earliest position and ends once it has caught up."""
-        return StreamRun(self.spark, f"{self.workspace}/progress")
+        return StreamRun(self.spark, f"{self.scratch}/progress")
 
     def store(self, *working_copies: Table) -> Store:
         """A store in which the given tables start from the data set's. Data is copied only when it is changed."""
-        store = Store(self.spark, f"{self.workspace}/store")
+        store = Store(self.spark, f"{self.scratch}/store")
         with store.transaction() as transaction:
             for table in working_copies:
                 transaction.adopt(table, self.path(table.name))
@@ -47,4 +47,4 @@ class Workbench(Dataset):
 
     def text_files(self, name: str) -> str:
         """Unpack a table of lines into a folder of text files, the form in which the loading jobs take them."""
-        return write_lines(self.table(name), f"{self.workspace}/{name}")
+        return write_lines(self.table(name), f"{self.scratch}/{name}")

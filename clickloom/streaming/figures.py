@@ -45,7 +45,8 @@ def publish_final_windows(
 ) -> StreamingQuery:
     """Send each window once, when an event ``lateness`` seconds past its end has come, and then forget it.
 
-    Events for a window that has been sent are dropped.
+    Events for a window that has been sent are dropped. Windows close only between deliveries, so the order within a
+    delivery does not matter; the files of a stored topic are delivered in the order in which they were written.
     """
     seconds = F.least(F.greatest("seconds", F.lit(-_MAX_SECONDS)), F.lit(_MAX_SECONDS))
     clicks = clean_clicks(run.read(topic)).withColumn("time", F.timestamp_seconds(seconds))
