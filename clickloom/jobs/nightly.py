@@ -16,7 +16,7 @@ from clickloom.operators.hourly import is_closed, roll_up
 from clickloom.schemas import LONG, record
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.store import Store, Table
-from clickloom.tables import HOURLY_BY_RUN, NIGHTLY_RUNS, RAW_EVENTS
+from clickloom.tables import HOURLY_BY_RUN, LIVE, NIGHTLY_RUNS, RAW_EVENTS
 
 RUNS_PER_PASS = 64
 
@@ -67,7 +67,7 @@ def _run_together(store: Store, runs: Sequence[Run], raw: Table, hourly: Table,
     entries = literal_rows(store.spark, record(**dict.fromkeys(Run._fields, LONG)), runs)
     midnights = F.explode(F.sequence("run_ts", "last_idle_ts", F.lit(DAY)))
     with store.transaction() as transaction:
-        taken = transaction.read(raw).where(runs[-1].reaches() & is_live() & is_clean())
+        taken = transaction.read(raw.narrowed_to(LIVE)).where(runs[-1].reaches() & is_live() & is_clean())
         transaction.append(hourly, roll_up(taken.withColumn("run_ts", first_to_reach), by=["run_ts"]))
         stage_soft_delete(transaction, raw, runs[-1].reaches())
         transaction.claim(ledger)

@@ -52,6 +52,5 @@ def load_export(path: str, store: Store, table: Table = VISIT_RECORDS) -> None:
 
 def _register(files: Files, schema: RecordSchema, path: str) -> None:
     """An id keeps its meaning for good, or earlier messages would become unreadable."""
-    if not files.create_text(path, schema.to_json()):
-        if RecordSchema.from_json(schema.schema_id, files.read_text(path)) != schema:
-            raise ValueError(f"schema id {schema.schema_id} already stands for another schema, see {path}")
+    if RecordSchema.from_json(schema.schema_id, files.first_text(path, schema.to_json())) != schema:
+        raise ValueError(f"schema id {schema.schema_id} already stands for another schema, see {path}")

@@ -88,6 +88,10 @@ class Files:
             system.delete(target, False)
         return created
 
+    def first_text(self, path: str, text: str) -> str:
+        """Create the file unless it exists, and return what its first writer put there."""
+        return text if not self.exists(path) and self.create_text(path, text) else self.read_text(path)
+
     def rename_new(self, source: str, target: str) -> bool:
         """Rename in one step without replacing anything. Returns false if the target already exists."""
         system, target_path = self._locate(target)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -52,7 +52,7 @@ class KafkaTopic:
         """Each message is sent at least once: a retried task sends its messages again."""
         messages.write.format("kafka").options(**self._settings(topic=self.name)).save()
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def writer(self, messages: DataFrame, stream_id: Callable[[], str]) -> DataStreamWriter:
         """Each message is sent at least once: a repeated delivery sends its messages again."""
         return messages.writeStream.format("kafka").options(**self._settings(topic=self.name))
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
@@ -62,7 +62,7 @@ class StoredTopic:
 class MessageFolder:
     """A ``Sink`` in Parquet files. Each delivery of a stream appears once, as a whole folder.
 
-    Deliveries are numbered by the stream, so a message folder belongs to one progress folder.
+    Deliveries are numbered by the stream. A second stream is refused, since its own would be taken for repeats.
     """
 
     path: str
@@ -71,9 +71,16 @@ class MessageFolder:
         """The messages are added to those already there."""
         _as_bytes(messages).write.mode("append").parquet(self.path)
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
+    def writer(self, messages: DataFrame, stream_id: Callable[[], str]) -> DataStreamWriter:
         """Unlike Spark's file sink, this takes every output mode."""
-        return _as_bytes(messages).writeStream.foreachBatch(self.deliver)
+
+        def deliver_own(rows: DataFrame, delivery: int) -> None:
+            sender = stream_id()
+            if Files(rows.sparkSession).first_text(f"{self.path}/_stream", sender) != sender:
+                raise ValueError(f"{self.path} holds the messages of a stream with another progress folder")
+            self.deliver(rows, delivery)
+
+        return _as_bytes(messages).writeStream.foreachBatch(deliver_own)
 
     def deliver(self, rows: DataFrame, delivery: int) -> None:
         """Publish one delivery, unless it is there already."""

@@ -5,6 +5,7 @@ Every topic is read as ``schemas.MESSAGE``. Published messages have a ``value``
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import Literal, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,8 +39,8 @@ class Sink(Protocol):
     def write(self, messages: DataFrame) -> None:
         """Publish one batch of messages."""
 
-    def writer(self, messages: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of messages."""
+    def writer(self, messages: DataFrame, stream_id: Callable[[], str]) -> DataStreamWriter:
+        """A writer that publishes a stream of messages. Once that has started, ``stream_id`` tells which it is."""
 
 
 def arrived_since(messages: DataFrame, since: int | None) -> DataFrame:

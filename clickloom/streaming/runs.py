@@ -57,18 +57,28 @@ class StreamRun:
         """The topic's messages as a stream, from where this run starts or left off."""
         return topic.stream(self.spark, self.progress, self.starting)
 
+    def stream_id(self) -> str:
+        """The id that Spark gave the stream at its first start. It lasts as long as the progress folder."""
+        return json.loads(Files(self.spark).read_text(f"{self.progress}/metadata"))["id"]
+
     def start(self, job: str, writer: DataStreamWriter, mode: str = "append", state: State = "none") -> StreamingQuery:
         """Start the stream, unless the progress folder belongs to a job with another description."""
-        files, label = Files(self.spark), f"{self.progress}/job"
-        if not files.create_text(label, job) and files.read_text(label) != job:
-            raise ValueError(f"{self.progress} holds the progress of '{files.read_text(label)}', not of '{job}'")
+        owner = Files(self.spark).first_text(f"{self.progress}/job", job)
+        if owner != job:
+            raise ValueError(f"{self.progress} holds the progress of '{owner}', not of '{job}'")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         with configured(self.spark, self._state_settings(state)):
             return writer.outputMode(mode).option("checkpointLocation", self.progress).trigger(**trigger).start()
 
     def publish(self, job: str, rows: DataFrame, sink: Sink, mode: str, state: State = "small") -> StreamingQuery:
         """Send each row of an aggregation that the output mode lets through as one JSON message."""
-        return self.start(job, sink.writer(rows.select(json_object(*rows.columns).alias("value"))), mode, state)
+        return self.send(job, rows.select(json_object(*rows.columns).alias("value")), sink, mode, state)
+
+    def send(
+        self, job: str, messages: DataFrame, sink: Sink, mode: str = "append", state: State = "none"
+    ) -> StreamingQuery:
+        """Send ready-made messages: a ``value`` and perhaps a ``key``."""
+        return self.start(job, sink.writer(messages, self.stream_id), mode, state)
 
     def append(self, job: str, rows: DataFrame, path: str) -> StreamingQuery:
         """Append each row to a Parquet table, exactly once."""
@@ -84,8 +94,7 @@ class StreamRun:
         """
 
         def deliver(batch: DataFrame, delivery: int) -> None:
-            stream_id = json.loads(Files(self.spark).read_text(f"{self.progress}/metadata"))["id"]
-            mark = f"stream.{stream_id}"
+            mark = f"stream.{self.stream_id()}"
             with store.transaction() as transaction:
                 if delivery > transaction.marks.get(mark, -1):
                     apply(transaction, batch, delivery)

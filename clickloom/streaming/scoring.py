@@ -34,7 +34,7 @@ def publish_predictions(model_path: str, topic: Topic, sink: Sink, run: StreamRu
     """
     scored = score_messages(run.read(topic), ProfileModel.load(run.spark, model_path))
     key, value = json_object(*POSITION.names), json_object("uid", _gender_age())
-    return run.start("published predictions", sink.writer(scored.select(key.alias("key"), value.alias("value"))))
+    return run.send("published predictions", scored.select(key.alias("key"), value.alias("value")), sink)
 
 
 def publish_audience(model_path: str, topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:

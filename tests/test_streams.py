@@ -5,6 +5,7 @@ from dataclasses import replace
 from random import Random
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from clickloom import schemas, tables
 from clickloom.functions.epoch import DAY, HOUR
@@ -65,6 +66,22 @@ def test_a_progress_folder_serves_one_job(feed, sink, run):
         figures.publish_window_series(feed.topic, sink, run)
 
 
+def test_a_message_folder_serves_one_stream(feed, sink, run):
+    feed.send(click(0))
+    figures.publish_changed_windows(feed.topic, sink, run).awaitTermination()
+    afresh = replace(run, progress=f"{run.progress}-new")
+    with pytest.raises(StreamingQueryException, match="another progress folder"):
+        figures.publish_changed_windows(feed.topic, sink, afresh).awaitTermination()
+
+
+def test_state_partitions_are_the_streams_own_choice(spark, feed, sink, run):
+    feed.send(click(0))
+    stream = figures.publish_changed_windows(feed.topic, sink, replace(run, state_partitions=2))
+    stream.awaitTermination()
+    assert stream.lastProgress.stateOperators[0].numShufflePartitions == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_final_windows_are_sent_once_and_forgotten(spark, feed, sink, run):
     deliveries = [
         [click(0, BUY, 1), click(HOUR + 599)],

@@ -72,5 +72,5 @@ def test_a_read_since_a_time_starts_there_in_the_broker(reader):
 
 
 def test_messages_go_to_the_named_topic():
-    given = TOPIC.writer(SimpleNamespace(writeStream=Recorder())).given
+    given = TOPIC.writer(SimpleNamespace(writeStream=Recorder()), lambda: "any stream").given
     assert (given["format"], given["kafka.bootstrap.servers"], given["topic"]) == ("kafka", TOPIC.servers, "clicks")
