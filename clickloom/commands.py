@@ -6,6 +6,7 @@ import inspect
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickloom import schemas, tables
@@ -28,7 +29,7 @@ from clickloom.sources.outputs import Output
 from clickloom.sources.parquet import read_parquet, stream_parquet
 from clickloom.sources.store import Store, Table
 from clickloom.sources.text_files import read_json_lines, read_lines, stream_lines
-from clickloom.sources.topics import Sink
+from clickloom.sources.topics import Sink, Topic
 from clickloom.streaming import figures, ingest, scoring
 from clickloom.streaming.runs import StreamRun
 
@@ -46,6 +47,11 @@ def reports() -> list[str]:
     return [f"{name}: {inspect.getdoc(function).splitlines()[0]}" for name, function in sorted(REPORTS.items())]
 
 
+def replay_day(topic: Topic, sink: Sink, positions: Output) -> None:
+    """Send the messages of a topic's last complete UTC day again, and record the offsets they lie between."""
+    sink.write(snapshots.replay_last_day(topic, positions).select(F.col("payload").alias("value")))
+
+
 def rebuild_hourly(store: Store, output: Output, raw: Table = tables.RAW_EVENTS) -> DataFrame:
     """Rebuild the hourly figures from all raw rows still stored."""
     return compaction.rebuild_hourly(store.read(raw), output)
@@ -61,6 +67,8 @@ def stats(
     store: Store, fields: str, view: str = STATS_VIEW, raw: Table = tables.RAW_EVENTS, hourly: Table = tables.HOURLY
 ) -> str:
     """Answer a request for fields of the statistics view with a JSON object."""
+    if not store.snapshot().version:
+        raise FileNotFoundError(f"there is no store at {store.root}")
     serving.serve_store(store, raw, hourly)
     return serving.answer(store.spark, fields, view)
 
@@ -195,7 +203,7 @@ COMMANDS: dict[str, Callable] = {
     "report": report,
     "reports": reports,
     "preview": snapshots.preview_topic,
-    "replay-day": snapshots.replay_last_day,
+    "replay-day": replay_day,
     "kpi-updates": figures.publish_changed_windows,
     "kpi-series": figures.publish_window_series,
     "kpi-final": figures.publish_final_windows,

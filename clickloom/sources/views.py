@@ -42,12 +42,12 @@ def _committed_rows(snapshot: Snapshot, table: Table) -> str:
     def rows_if_listed(source: str, folder: str) -> str:
         return f"SELECT {columns} FROM parquet.{source} WHERE array_contains({listed}, {folder})"
 
-    # Spark needs at least one file to take the columns from.
-    no_rows = literal_rows(snapshot.store.spark, table.schema)
-    no_rows.write.mode("ignore").parquet(f"{home}/write=columns/part={table.only_part or 'all'}")
-    own_folders = _name(f"{home}/write=*/part={table.only_part or '*'}")
+    # An empty file gives Spark the columns, and a plain path beside the pattern spares a warning on every read.
+    no_rows = f"{home}/write=columns/part={table.only_part or 'all'}"
+    literal_rows(snapshot.store.spark, table.schema).write.mode("ignore").parquet(no_rows)
+    pattern = f"{home}/write=*/part={table.only_part or '*'}"
     own = rows_if_listed(
-        f"{own_folders} WITH (basePath = {_text(home)})",
+        f"{_name(no_rows)} WITH (path = {_text(pattern)}, basePath = {_text(home)})",
         f"concat({_text(table.name)}, '/write=', write, '/part=', part)",
     )
     adopted = [rows_if_listed(_name(path), _text(path)) for path in snapshot.folders_of(table) if is_adopted(path)]

@@ -68,6 +68,18 @@ def test_live_figures_and_hourly_load(spark, command, store, feed, sink, run):
     assert store.read(LOADED_EVENTS).count() == 1
 
 
+def test_a_day_is_sent_again(spark, command, feed, sink, tmp_path):
+    feed.send("yesterday")
+    feed.send("today", arrived=DAY)
+    command("replay-day", topic=feed.folder, sink=sink.path, positions=tmp_path / "positions")
+    assert tuples(sink.read(spark), "value") == [(b"yesterday",)]
+
+
+def test_a_mistyped_store_is_not_answered_with_zeros(command, tmp_path):
+    with pytest.raises(FileNotFoundError, match="no store"):
+        command("stats", store=tmp_path / "mistyped", fields="revenue")
+
+
 def test_visit_logs(command, store, tmp_path):
     log = tmp_path / "visits.tsv"
     log.write_text("5\t1\thttp://old\n5\t2\thttp://new\n6\t3\thttp://other\n")
