@@ -39,7 +39,11 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and columns. ``partition`` gives plain text that keeps rows apart which change separately."""
+    """A table's name and columns.
+
+    ``partition`` gives each row's part, as plain text that names a subfolder. Rows that change at different times
+    belong in different parts, because a change rewrites whole folders. For ``only_part`` see ``narrowed_to``.
+    """
 
     name: str
     schema: StructType

@@ -23,7 +23,9 @@ def create_store_view(store: Store, name: str, query: str, **tables: Table) -> N
     A read looks through the commits made since the view was created, so a long-lived session does well to create it
     anew now and then.
     """
-    store.log.add(1, {})
+    if not store.snapshot().version:
+        # The view needs a commit file to read even before there is any data.
+        store.log.add(1, {})
     snapshot = store.snapshot()
     # The commit files come first, so that they are listed before the data that they refer to.
     latest_commit = f"""
