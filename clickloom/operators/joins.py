@@ -5,37 +5,59 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from clickloom.sources.workspace import checkpointed
 
 BROADCAST_BYTES = 64 * 2**20
-SALTS = 64
+
+# A key is hot if it has more facts than this, and gets one salt for each such share.
+FACTS_PER_SALT = 100_000
+
+# So many of the hottest keys are salted. Each of the others holds less than this fraction of the facts.
+_HOT_KEYS = 100_000
 
 _BYTES_PER_VALUE = 16
 
 
 class Lookup:
-    """A table with one row per ``key``, computed once and measured before it is joined to anything."""
+    """A table with one or a few rows per ``key``, computed once and measured before it is joined to anything."""
 
     def __init__(self, rows: DataFrame, key: str) -> None:
         self.key = key
         self.rows = checkpointed(rows)
-        text_bytes = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-        row_bytes = sum(text_bytes, F.lit(_BYTES_PER_VALUE * len(rows.columns)))
-        self.size = self.rows.agg(F.sum(row_bytes)).first()[0] or 0
+        self.size = self.rows.agg(F.sum(_bytes(F.struct("*"), rows.schema))).first()[0] or 0
 
     def join_to(
         self, facts: DataFrame, spread_by: Sequence[str], how: Literal["inner", "left", "semi", "anti"] = "inner"
     ) -> DataFrame:
         """Join the lookup's columns to ``facts``.
 
-        A lookup within ``BROADCAST_BYTES`` is broadcast, so the facts are not shuffled at all. A larger one is
-        joined on a salted key, which splits the facts of a hot key by their ``spread_by`` columns.
+        A lookup within ``BROADCAST_BYTES`` is broadcast, so the facts are not shuffled at all. For a larger one the
+        facts' keys are counted first. Those of a hot key are split by their ``spread_by`` columns, and only such a
+        key's lookup rows are copied.
         """
         if self.size <= BROADCAST_BYTES:
             return facts.join(F.broadcast(self.rows), self.key, how)
-        copies = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
-        return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
+        salt = "_" * max(map(len, facts.columns + self.rows.columns)) + "salt"
+        shares = facts.groupBy(self.key).agg(F.ceil(F.count("*") / FACTS_PER_SALT).alias(salt))
+        hot = F.broadcast(checkpointed(shares.where(F.col(salt) > 1).orderBy(F.desc(salt)).limit(_HOT_KEYS)))
+        salts = F.coalesce(salt, F.lit(1))
+        copies = self.rows.join(hot, self.key, "left").withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = facts.join(hot, self.key, "left").withColumn(salt, F.pmod(F.hash(*spread_by), salts))
+        return salted.join(copies, [self.key, salt], how).drop(salt)
+
+
+def _bytes(value: Column, kind: DataType) -> Column:
+    """An upper estimate of the memory that a value takes in a row."""
+    fixed = F.lit(_BYTES_PER_VALUE).cast("long")
+    match kind:
+        case StringType() | BinaryType():
+            return fixed + F.coalesce(F.octet_length(value), F.lit(0))
+        case ArrayType():
+            return F.coalesce(F.aggregate(value, fixed, lambda size, item: size + _bytes(item, kind.elementType)), fixed)
+        case StructType():
+            return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
+    return fixed

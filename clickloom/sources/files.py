@@ -76,11 +76,15 @@ class Files:
 
     def create_text(self, path: str, text: str) -> bool:
         """Make a file appear with all of its text at once. Returns false if the name is already taken."""
+        return self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> bool:
+        """Like ``create_text``, for a small binary file."""
         draft = f"{path.rpartition('/')[0]}/_draft-{unique_name()}"
         system, target = self._locate(draft)
         stream = system.create(target, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         created = self.rename_new(draft, path)

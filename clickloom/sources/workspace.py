@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,6 +58,14 @@ def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         folders.discard(path)
 
 
+class Scratch(ExitStack):
+    """The temporary tables of a job with several steps, all removed when its ``with`` block ends."""
+
+    def table(self, rows: DataFrame, purpose: str) -> DataFrame:
+        """Compute a result once, as a table that lasts for the block."""
+        return self.enter_context(temporary_table(rows, purpose))
+
+
 def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
