@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,13 +18,13 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return ids.join_to(docs.withColumn(key, F.struct("doc_id")), spread_by=["text"], how="anti").drop(key)
 
 
-def salted_join(facts: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
-    """The inner join on ``key``, with each key's facts split by ``spread_by``.
+def salted_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """The inner join on ``keys``, with each key's facts split by ``spread_by``.
 
     A lookup row is copied only for the salts that its facts really have, so never more often than it has facts.
     """
     salted = facts.withColumn("salt", _salt(facts, spread_by))
-    return salted.join(salted.select(key, "salt").distinct().join(lookup, key), [key, "salt"]).drop("salt")
+    return salted.join(salted.select(*keys, "salt").distinct().join(lookup, list(keys)), [*keys, "salt"]).drop("salt")
 
 
 def with_group_value(

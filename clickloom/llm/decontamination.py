@@ -22,7 +22,7 @@ NUMBER, NAME, UNIT = PLACEHOLDERS = "<number>", "<name>", "<unit>"
 
 # A number with its separators, a run of letters, or a currency, percent or degree sign. Scripts that are written
 # without spaces count by character.
-_TOKEN = r"[0-9]+(?:[.,][0-9]+)*+|[぀-鿿]|[\p{L}\p{M}&&[^぀-鿿]]+|[$€£¥%°]"
+_TOKEN = r"[0-9]+(?:[.,][0-9]+)*+|[\x{3040}-\x{9FFF}]|[\p{L}\p{M}&&[^\x{3040}-\x{9FFF}]]+|[$€£¥%°]"
 
 # English numerals.
 NUMBER_WORDS = """
@@ -129,9 +129,10 @@ def _windows(templates: DataFrame, width: Column) -> DataFrame:
     """A row per window, with its ``start`` (from 1), its hash, and its part of ``values`` and ``template``."""
     last_start = F.size("template") - F.col("width") + 1
     starts = F.when(last_start >= 1, F.sequence(F.lit(1), last_start))
-    windows = templates.withColumn("width", width).withColumn("start", F.explode(starts))
-    parts = {name: F.slice(name, F.col("start"), F.col("width")) for name in ("values", "template")}
-    return windows.withColumns(parts | {"window_hash": F.xxhash64(parts["template"])})
+    hashed = templates.withColumn("hashes", F.transform("template", lambda token: F.xxhash64(token)))
+    windows = hashed.withColumn("width", width).withColumn("start", F.explode(starts))
+    parts = {name: F.slice(name, F.col("start"), F.col("width")) for name in ("values", "template", "hashes")}
+    return windows.withColumns(parts).withColumn("window_hash", F.xxhash64("hashes")).drop("hashes")
 
 
 def _item_windows(benchmark: DataFrame, rules: MatchRules) -> DataFrame:

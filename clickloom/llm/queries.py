@@ -16,8 +16,7 @@ from clickloom.llm.decontamination import flag_contaminated
 from clickloom.llm.language_id import identify_language, learn_languages
 from clickloom.llm.tokenization.coding import encode_and_decode
 from clickloom.llm.tokenization.counting import count_tokens
-from clickloom.llm.toxicity.cues import learn_toxicity
-from clickloom.llm.toxicity.tagger import score_toxicity
+from clickloom.llm.toxicity.scoring import learn_toxicity, score_toxicity
 from clickloom.llm.url_filter import judge_urls
 from clickloom.sources.literals import literal_rows
 

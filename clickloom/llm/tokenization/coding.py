@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import sys
 from array import array
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, lru_cache
 
 import ahocorasick
 import numpy as np
@@ -21,7 +21,10 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.common.arrays import as_lists, bounds_of
 from clickloom.llm.common.tasks import Columns, prepare_workers, text_of, with_results
-from clickloom.llm.tokenization.vocabulary import TextWalker, Vocabulary
+from clickloom.llm.tokenization.vocabulary import Vocabulary, WordResults, byte_letters
+
+# A task remembers for so many pairs of tokens whether they are compatible.
+_MEMO_PAIRS = 2**17
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -68,12 +71,10 @@ class PrefixEncoder:
         self._ranks = vocabulary.ranks
 
         # A word's last byte is a symbol of its own if the vocabulary marks word ends; it then gets another letter.
-        self._final_letters = {
-            letter: letter if token == vocabulary.inner_ids[letter] else chr(ord(letter) + 0x200)
-            for letter, token in vocabulary.final_ids.items()
-        }
-        spellings = {token: letter for letter, token in vocabulary.inner_ids.items()}
-        spellings |= {token: self._final_letters[letter] for letter, token in vocabulary.final_ids.items()}
+        marks_ends = vocabulary.final_ids != vocabulary.inner_ids
+        self._final_letters = [chr(byte + 256 * marks_ends) for byte in range(256)]
+        spellings = dict(zip(vocabulary.inner_ids, map(chr, range(256))))
+        spellings |= zip(vocabulary.final_ids, self._final_letters)
 
         # The rank of the merge that makes each token. One that an earlier merge always forestalls is left out.
         self._made_at = [-1] * vocabulary.blank
@@ -88,13 +89,17 @@ class PrefixEncoder:
 
     def encode(self, texts: Sequence[str]) -> pa.ListArray:
         """The token ids of each text."""
-        packed = [b"".join(map(b"".join, self._walker.results(text))) for text in texts]
+        packed = [b"".join(map(b"".join, self._packed_ids.of_text(text))) for text in texts]
         ids = np.frombuffer(b"".join(packed), np.intc)
         return as_lists(ids, bounds_of(np.fromiter(map(len, packed), np.int64)) // ids.itemsize)
 
     @cached_property
-    def _walker(self) -> TextWalker[bytes]:
-        return TextWalker(self._vocabulary, self._encode_stretch, lambda token: array("i", [token]).tobytes())
+    def _packed_ids(self) -> WordResults[bytes]:
+        return WordResults(self._vocabulary, self._encode_word, lambda token: array("i", [token]).tobytes())
+
+    @cached_property
+    def _known_compatible(self) -> Callable[[int, int], bool]:
+        return lru_cache(_MEMO_PAIRS)(self._compatible)
 
     @cached_property
     def _suffixes(self) -> ahocorasick.Automaton:
@@ -105,14 +110,11 @@ class PrefixEncoder:
         automaton.make_automaton()
         return automaton
 
-    def _encode_stretch(self, stretch: str) -> bytes:
-        return b"".join(map(self._encode_word, self._vocabulary.words(stretch)))
-
-    def _encode_word(self, word: str) -> array:
-        compatible = self._compatible
+    def _encode_word(self, word: bytes) -> bytes:
+        compatible = self._known_compatible
         last: list[tuple[int, int]] = []
         open_place = 0
-        for place, match in self._suffixes.iter(word[:-1] + self._final_letters[word[-1]]):
+        for place, match in self._suffixes.iter(word[:-1].decode("latin-1") + self._final_letters[word[-1]]):
             if place == open_place:
                 token, length = match
                 if length > place or compatible(last[place - length][0], token):
@@ -124,7 +126,7 @@ class PrefixEncoder:
             tokens.append(token)
             open_place -= length
         tokens.reverse()
-        return tokens
+        return tokens.tobytes()
 
     def _compatible(self, left: int, right: int, limit: int = sys.maxsize) -> bool:
         """Whether no merge ranked below ``limit`` reaches across the border between two tokens.
@@ -156,7 +158,7 @@ class Decoder:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._joins_bytes = vocabulary.decodes_bytes
-        to_bytes = _byte_of_letter()
+        to_bytes = {ord(letter): byte for byte, letter in enumerate(byte_letters())}
         pieces: list[bytes | None] = [None] * (vocabulary.blank + 1)
         for text, token in vocabulary.ids.items():
             pieces[token] = text.translate(to_bytes).encode("latin-1") if self._joins_bytes else text.encode()
@@ -177,9 +179,3 @@ class Decoder:
             return pc.binary_join(as_lists(pieces, bounds), b" ").view(pa.string())
         joined = pc.binary_join(as_lists(pieces, bounds), b"").to_pylist()
         return pa.array([text.decode(errors="replace") for text in joined], pa.string())
-
-
-def _byte_of_letter() -> dict[int, int]:
-    """Byte-level vocabularies write a visible Latin-1 byte as itself, and the others in order from U+0100 on."""
-    hidden = (byte for byte in range(256) if not chr(byte).isprintable() or byte == ord(" "))
-    return dict(enumerate(hidden, 256))

@@ -8,7 +8,7 @@ from heapq import heapify, heappop, heappush
 from pyspark.sql import DataFrame
 
 from clickloom.llm.common.tasks import text_of, with_results
-from clickloom.llm.tokenization.vocabulary import TextWalker, Vocabulary
+from clickloom.llm.tokenization.vocabulary import Vocabulary, WordResults
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -31,16 +31,13 @@ class TokenCounter:
 
     def count(self, text: str) -> int:
         """The number of tokens in a text."""
-        return sum(map(sum, self._walker.results(text)))
+        return sum(map(sum, self._counts.of_text(text)))
 
     @cached_property
-    def _walker(self) -> TextWalker[int]:
-        return TextWalker(self._vocabulary, self._count_stretch, lambda token: 1)
+    def _counts(self) -> WordResults[int]:
+        return WordResults(self._vocabulary, lambda word: len(word) - self._merge_count(word), lambda token: 1)
 
-    def _count_stretch(self, stretch: str) -> int:
-        return sum([len(word) - self._merge_count(word) for word in self._vocabulary.words(stretch)])
-
-    def _merge_count(self, word: str) -> int:
+    def _merge_count(self, word: bytes) -> int:
         """Merge the adjacent pair of the lowest rank, the leftmost of equals, until none is left."""
         vocabulary = self._vocabulary
         ranks, merges, blank = vocabulary.ranks, vocabulary.merges, vocabulary.blank

@@ -1,4 +1,4 @@
-"""A byte-level BPE tokenizer's definition, and the cutting of texts into the words that merges apply to."""
+"""The definition of a byte-level BPE tokenizer."""
 
 from __future__ import annotations
 
@@ -7,119 +7,81 @@ import re
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
-from tokenizers import Tokenizer, pre_tokenizers
+from clickloom.llm.tokenization.splitting import WordSplitter
 
-# A task remembers the results of so many distinct stretches of text, each of at most so many characters.
-MEMO_ENTRIES, MEMO_LENGTH = 2**19 + 2**17, 64
-
-# No supported normalizer or splitting rule looks across a space that is followed by something else than white space.
-_SAFE_CUT = re.compile(r" (?=\S)")
-
-# The splitting and white-space patterns for which that is known to hold.
-_KNOWN_PATTERNS = (r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+", r"\s+")
+# A task remembers the results of so many distinct words, each of at most so many characters.
+MEMO_WORDS, MEMO_WORD_LENGTH = 650_000, 64
 
 
 class Vocabulary:
-    """The tokens and merges in a JSON file of the ``tokenizers`` library.
+    """The tokens and merges in a JSON file of the ``tokenizers`` library. Other kinds than byte-level BPE are refused.
 
-    That library normalizes and splits, so that its Unicode tables decide what a letter is; it merges nothing.
-    ``merges[rank]`` holds the ids ``(left, right, merged)``, and ``ranks[left][right]`` is that merge's rank.
+    ``merges[rank]`` holds the ids ``(left, right, merged)``, and ``ranks[left][right]`` is that merge's rank. A byte
+    is the symbol ``final_ids[byte]`` at the end of a word and ``inner_ids[byte]`` elsewhere.
     """
 
     def __init__(self, path: str) -> None:
-        text = Path(path).read_text(encoding="utf-8")
-        definition = json.loads(text)
+        definition = json.loads(Path(path).read_text(encoding="utf-8"))
         _check_supported(definition)
-        model, library = definition["model"], Tokenizer.from_str(text)
-        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
+        model = definition["model"]
+        self.splitter = WordSplitter(definition)
+        self.decodes_bytes = definition["decoder"] is not None
 
         self.ids: dict[str, int] = model["vocab"]
         self.added: dict[str, int] = {token["content"]: token["id"] for token in definition["added_tokens"]}
-        self.decodes_bytes = definition["decoder"] is not None
+        self.inner_ids = [self.ids[letter] for letter in byte_letters()]
+        self.final_ids = [self.ids[letter + (model.get("end_of_word_suffix") or "")] for letter in byte_letters()]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self.merges = [(self.ids[left], self.ids[right], self.ids[left + right]) for left, right in pairs]
 
-        # One more id than any token has stands for "no symbol", and merges with nothing.
+        # The first id that no token has stands for "no symbol", and merges with nothing.
         self.blank = max((self.ids | self.added).values()) + 1
         self.ranks: list[dict[int, int]] = [{} for _ in range(self.blank + 1)]
         for rank, (left, right, _) in enumerate(self.merges):
             self.ranks[left][right] = rank
 
-        letters, suffix = pre_tokenizers.ByteLevel.alphabet(), model.get("end_of_word_suffix") or ""
-        self.inner_ids = {letter: self.ids[letter] for letter in letters}
-        self.final_ids = {letter: self.ids[letter + suffix] for letter in letters}
-        longest_first = sorted(self.added, key=len, reverse=True)
-        self.added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-
-    def words(self, text: str) -> list[str]:
-        """The words of a text without added tokens, each byte written as one letter."""
-        if self._normalizer is not None:
-            text = self._normalizer.normalize_str(text)
-        return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
+class WordResults[R](dict[str, R]):
+    """Applies a function to the UTF-8 bytes of each word of a text, and remembers its recent results."""
 
-class TextWalker[R]:
-    """Applies a function to the stretches between the spaces of a text, and remembers its recent results."""
-
-    def __init__(self, vocabulary: Vocabulary, of_stretch: Callable[[str], R], of_added: Callable[[int], R]) -> None:
-        self._added_pattern = vocabulary.added_pattern
+    def __init__(self, vocabulary: Vocabulary, of_word: Callable[[bytes], R], of_added: Callable[[int], R]) -> None:
+        super().__init__()
+        self._splitter, self._of_word = vocabulary.splitter, of_word
         self._added = {content: of_added(token) for content, token in vocabulary.added.items()}
-        self._of_stretch = of_stretch
-        self._after_space = _Memo(of_stretch)
+        longest_first = map(re.escape, sorted(vocabulary.added, key=len, reverse=True))
+        self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
 
-    def results(self, text: str) -> Iterator[list[R]]:
-        """The results for the whole text, in order and in a few lists."""
+    def of_text(self, text: str) -> Iterator[list[R]]:
+        """The results for the text's words and added tokens, in order and in a few lists."""
         for place, part in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                yield [self._added[part]]
-            else:
-                first, *others = _SAFE_CUT.split(part)
-                yield [self._of_stretch(first), *map(self._after_space.__getitem__, others)]
-
-
-class _Memo[R](dict[str, R]):
-    """Results for stretches that follow a space, by their text without it."""
+            yield [self._added[part]] if place % 2 else list(map(self.__getitem__, self._splitter.words(part)))
 
-    def __init__(self, of_stretch: Callable[[str], R]) -> None:
-        super().__init__()
-        self._of_stretch = of_stretch
-
-    def __missing__(self, stretch: str) -> R:
-        result = self._of_stretch(" " + stretch)
-        if len(stretch) <= MEMO_LENGTH:
-            if len(self) >= MEMO_ENTRIES:
+    def __missing__(self, word: str) -> R:
+        result = self._of_word(word.encode())
+        if len(word) <= MEMO_WORD_LENGTH:
+            if len(self) >= MEMO_WORDS:
                 self.clear()
-            self[stretch] = result
+            self[word] = result
         return result
 
 
+def byte_letters() -> list[str]:
+    """How a vocabulary writes each byte: a visible Latin-1 one as itself, and the others in order from U+0100 on."""
+    substitutes = map(chr, range(256, 512))
+    return [letter if letter.isprintable() and letter != " " else next(substitutes) for letter in map(chr, range(256))]
+
+
 def _check_supported(definition: dict) -> None:
-    """Refuse a tokenizer whose results would differ from its library's."""
-    model = definition["model"]
-    splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
-    steps = _steps(definition["normalizer"], "normalizers") + splitters
-    options = ("single_word", "lstrip", "rstrip", "normalized")
+    model, added = definition["model"], definition["added_tokens"]
     faults = {
         "a model other than BPE": model["type"] != "BPE",
         "dropout, a subword prefix or ignored merges": any(
             map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges"))
         ),
-        "words that are not mapped to bytes": not splitters or splitters[-1]["type"] != "ByteLevel",
-        "an unknown normalizer or splitting rule": not all(map(_is_local, steps)),
         "added tokens with matching options": any(
-            token[option] for token in definition["added_tokens"] for option in options
+            token[option] for token in added for option in ("single_word", "lstrip", "rstrip", "normalized")
         ),
-        "an unknown decoder": (definition["decoder"] or {"type": "ByteLevel"})["type"] != "ByteLevel",
+        "an unknown decoder": definition["decoder"] is not None and definition["decoder"]["type"] != "ByteLevel",
     }
     if any(faults.values()):
         raise ValueError("unsupported tokenizer: it has " + "; ".join(fault for fault in faults if faults[fault]))
-
-
-def _steps(stage: dict | None, members: str) -> list[dict]:
-    return [] if stage is None else stage[members] if stage["type"] == "Sequence" else [stage]
-
-
-def _is_local(step: dict) -> bool:
-    if step["type"] in ("Split", "Replace"):
-        return step["pattern"].get("Regex") in _KNOWN_PATTERNS
-    return step["type"] in ("NFC", "NFD", "Lowercase", "ByteLevel") and not step.get("add_prefix_space")

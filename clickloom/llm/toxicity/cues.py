@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 from clickloom.llm.common.arrays import GOLDEN, owners, positions_in, sorted_sets
 from clickloom.llm.common.counting import partial_counts
 from clickloom.llm.common.tasks import Columns, freeing_shuffles, map_batches, text_chunks, text_of, with_results
-from clickloom.llm.common.training import Weights
-from clickloom.llm.toxicity.tagger import SPANS, TaggerSettings, find_words, spans_of, train_tagger, word_forms
-from clickloom.operators.joins import Lookup
-from clickloom.sources.workspace import Scratch, temporary_table
+from clickloom.llm.toxicity.tagger import SPANS, find_words, spans_of, word_forms
+from clickloom.sources.workspace import Scratch
 
 
 @dataclass(frozen=True)
@@ -29,28 +27,12 @@ class CueRules:
     ``max_cues`` strongest cues label the training set, which bounds what is broadcast.
     """
 
-    min_documents: int = 3
-    min_precision: float = 0.8
+    min_documents: int = 2
+    min_precision: float = 0.5
     max_chance: float = 1e-6
     max_cues: int = 100_000
 
 
-def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, rules: CueRules = CueRules(), settings: TaggerSettings = TaggerSettings()
-) -> Weights:
-    """Train a tagger on all documents that ``labels`` (``doc_id``, ``toxic`` 0 or 1) covers.
-
-    Null labels and ids are ignored, and a document with both labels is toxic. Without examples of both kinds no cue
-    can be found, and the tagger finds nothing toxic.
-    """
-    verdicts = labels.where(F.isnotnull("toxic")).groupBy("doc_id")
-    verdicts = Lookup(verdicts.agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")), "doc_id")
-    labelled = verdicts.join_to(docs.select("doc_id", "text"), spread_by=["text"]).select(text_of(), "toxic")
-    examples = mark_cues(labelled, find_cues(labelled, rules))
-    with temporary_table(examples.select("text", "spans"), "examples") as stored:
-        return train_tagger(stored, settings)
-
-
 def find_cues(labelled: DataFrame, rules: CueRules = CueRules()) -> np.ndarray:
     """The sorted hashes of the cues in documents with a ``text`` and a boolean ``toxic``, neither of them null."""
     size = F.octet_length("text")

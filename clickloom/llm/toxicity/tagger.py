@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.llm.common.arrays import GOLDEN, as_lists, bounds_of, owners, ranges, reduced, run_bounds
-from clickloom.llm.common.tasks import Columns, text_chunks, text_of, with_results
+from clickloom.llm.common.tasks import text_chunks, text_of
 from clickloom.llm.common.training import Weights, improve
 from clickloom.llm.common.words import Words, caseless_alphabet
 from clickloom.llm.toxicity.chain import START, pair_marginals
@@ -23,8 +23,8 @@ STEM_LENGTHS = (4, 5, 6, 7)
 # The log odds of the tag "toxic" for a word about which nothing has been learned.
 _PRIOR = -7.0
 
-# A word adds to its document's score from this probability on; else a long clean text would add up its noise.
-_EVIDENCE = 0.1
+# A word counts towards its document's evidence from this marginal on; else a long clean text would add up its noise.
+_NOTEWORTHY = 0.05
 
 # The rows of the weight table that hold the transitions, and that no hashed feature uses.
 _TRANSITION_ROWS = np.arange(2 * (START + 1))
@@ -61,26 +61,17 @@ def train_tagger(examples: DataFrame, settings: TaggerSettings = TaggerSettings(
     return tagger
 
 
-def score_toxicity(docs: DataFrame, tagger: Weights) -> DataFrame:
-    """The documents with their ``toxicity`` from 0 to 1, and the offsets of their ``toxic_spans``.
+def tag_texts(tagger: Weights, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
+    """For each text, the expected number of toxic words, the number of all words, and the toxic spans.
 
-    A span is a run of words whose marginal probability of being toxic is at least a half. The score is the chance
-    that at least one of the words with a marginal of 0.1 or more is toxic, or the highest marginal if there are none.
-    Only ``text`` is read. One that is null or has no words scores 0 without spans. Repeated rows are scored again,
-    and earlier columns with the two names are replaced. Nothing is shuffled.
+    A span is a run of words whose marginal probability of being toxic is at least a half. The expectation leaves out
+    words with very small marginals, but is never less than the highest one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
-    schema = f"toxicity double, toxic_spans {SPANS}"
-    return with_results(docs, [text_of()], lambda texts: tag_texts(shared.value, texts), schema)
-
-
-def tag_texts(tagger: Weights, texts: Sequence[str]) -> Columns:
-    """Each text's score and spans."""
     words = find_words(texts)
-    toxic = _marginals(tagger, words, _feature_rows(tagger, words))[:, 1].sum(0).clip(max=1)
-    none_toxic = reduced(np.multiply, np.where(toxic >= _EVIDENCE, 1 - toxic, 1), words.bounds)
+    toxic = _marginals(tagger, words, _feature_rows(tagger, words))[:, 1].sum(0)
+    expected = reduced(np.add, toxic * (toxic >= _NOTEWORTHY), words.bounds)
     highest = reduced(np.maximum, toxic, words.bounds)
-    return np.where(highest >= _EVIDENCE, 1 - none_toxic, highest), spans_of(words, toxic >= 0.5)
+    return np.maximum(expected, highest), np.diff(words.bounds), spans_of(words, toxic >= 0.5)
 
 
 def find_words(texts: Sequence[str]) -> Words:
