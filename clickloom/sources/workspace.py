@@ -50,20 +50,23 @@ def materialized(rows: DataFrame, purpose: str) -> DataFrame:
 @contextmanager
 def temporary_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like ``materialized``, but the table is removed when the block ends."""
-    folders = OwnFolders(rows.sparkSession)
-    path = folders.new(application_folder(rows.sparkSession), f"{purpose}-")
-    try:
-        yield _written(rows, path)
-    finally:
-        folders.discard(path)
+    with Scratch() as scratch:
+        yield scratch.table(rows, purpose)
 
 
 class Scratch(ExitStack):
-    """The temporary tables of a job with several steps, all removed when its ``with`` block ends."""
+    """The temporary tables and folders of a job with several steps, all removed when its ``with`` block ends."""
+
+    def folder(self, spark: SparkSession, purpose: str) -> str:
+        """The path of a folder that does not exist yet."""
+        folders = OwnFolders(spark)
+        path = folders.new(application_folder(spark), f"{purpose}-")
+        self.callback(folders.discard, path)
+        return path
 
     def table(self, rows: DataFrame, purpose: str) -> DataFrame:
-        """Compute a result once, as a table that lasts for the block."""
-        return self.enter_context(temporary_table(rows, purpose))
+        """Compute a result once, as a Parquet table from which each later use reads only its own columns."""
+        return _written(rows, self.folder(rows.sparkSession, purpose))
 
 
 def _written(rows: DataFrame, path: str) -> DataFrame:
