@@ -51,14 +51,16 @@ def map_batches(
 def with_results(rows: DataFrame, inputs: Sequence[Column], work: Callable[..., Columns], schema: str) -> DataFrame:
     """The rows with the columns of ``schema`` added or replaced.
 
-    ``work`` gets a chunk of the ``inputs`` as lists, texts first, and returns one array of that length per column.
+    ``work`` gets a chunk of the first input as a list of texts, and of any others as Arrow arrays. It returns one
+    array of that length per column.
     """
     prepare_workers(rows.sparkSession)
     layout = arrow_layout(schema)
 
     def describe(values: pa.Array) -> pa.Array:
         batch = pa.RecordBatch.from_struct_array(values)
-        parts = (work(*chunk.to_pydict().values()) for chunk in text_chunks([batch], batch.schema.names[0]))
+        chunks = (chunk.columns for chunk in text_chunks([batch], batch.schema.names[0]))
+        parts = (work(texts.to_pylist(), *others) for texts, *others in chunks)
         return pa.concat_arrays([as_batch(part, layout).to_struct_array() for part in parts])
 
     # Marked as non-deterministic only so that a later filter on a result does not compute it a second time.
@@ -67,6 +69,11 @@ def with_results(rows: DataFrame, inputs: Sequence[Column], work: Callable[...,
     return rows.withColumn(name, results).withColumns({field: F.col(name)[field] for field in layout.names}).drop(name)
 
 
+def rows_where(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: Column) -> DataFrame:
+    """The documents, unchanged, for which the columns that ``judge`` derives from their ``text`` meet a condition."""
+    return judge(docs.select("text", F.struct("*").alias("original"))).where(condition).select("original.*")
+
+
 def text_chunks(
     batches: Iterator[pa.RecordBatch], column: str = "text", size: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:

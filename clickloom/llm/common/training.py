@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from clickloom.llm.common.arrays import run_bounds
 from clickloom.llm.common.tasks import Columns, freeing_shuffles, map_batches
 
 _ROWS_PER_SLICE = 2**10
@@ -33,15 +34,10 @@ class Weights:
 
     def ascend(self, rows: np.ndarray, gradients: np.ndarray, rate: float, damping: float) -> None:
         """Take one step. Example ``j`` has the features ``rows[:, j]``, and ``gradients[j]`` applies to them all."""
-        touched, inverse = np.unique(rows, return_inverse=True)
-        width = self.values.shape[1]
-        sums = np.zeros(len(touched) * width, np.float32)
-        for feature in inverse.reshape(rows.shape) * width:
-            np.add.at(sums, (feature[:, None] + np.arange(width)).ravel(), gradients.ravel())
-        sums = sums.reshape(-1, width)
+        touched, sums = _summed_by_row(rows, gradients)
         self.squared_gradients[touched] += np.einsum("ij,ij->i", sums, sums)
         sums *= (rate / np.sqrt(damping + self.squared_gradients[touched]))[:, None]
-        self.values[touched] += sums
+        _add_rows(self.values, touched, sums)
 
 
 def improve(weights: Weights, examples: DataFrame, learn: Callable[[Weights, Iterator[pa.RecordBatch]], None]) -> None:
@@ -84,6 +80,27 @@ def improve(weights: Weights, examples: DataFrame, learn: Callable[[Weights, Ite
         weights.squared_gradients[first : first + len(evidence)] += evidence
 
 
+def _summed_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows and the sum of each one's gradients. Those are added in pairs, then pairs of pairs, and so on."""
+    keys = np.sort(rows << 32 | np.arange(len(gradients)), axis=None)
+    runs, terms = run_bounds(keys >> 32), gradients.take(keys & 2**32 - 1, axis=0)
+    places = np.arange(len(keys))
+    ranks, distance = places - runs[:-1].repeat(np.diff(runs)), 1
+    while len(waiting := np.flatnonzero(ranks > 0)):
+        places, ranks = places.take(waiting), ranks.take(waiting)
+        odd = (ranks & 1).astype(bool)
+        _add_rows(terms, places.compress(odd) - distance, terms.take(places.compress(odd), axis=0))
+        ranks, distance = (ranks >> 1) * ~odd, 2 * distance
+    return keys[runs[:-1]] >> 32, terms.take(runs[:-1], axis=0)
+
+
+def _add_rows(table: np.ndarray, distinct_rows: np.ndarray, values: np.ndarray) -> None:
+    """Like ``table[distinct_rows] += values``, but copying each row as one item, which is several times faster."""
+    row = f"V{table.strides[0]}"
+    values += table.take(distinct_rows, axis=0)
+    table.view(row).put(distinct_rows, values.view(row))
+
+
 def _slices(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
         for first, change, evidence in zip(*batch.to_pydict().values()):

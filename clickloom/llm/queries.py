@@ -13,7 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.llm.decontamination import flag_contaminated
+from clickloom.llm.extraction.articles import extract_articles
 from clickloom.llm.language_id import identify_language, learn_languages
+from clickloom.llm.language_model.model import score_documents, train_language_model
+from clickloom.llm.search.index import build_index
+from clickloom.llm.search.top_k import search
+from clickloom.llm.similarity.join import similar_groups
+from clickloom.llm.similarity.shingles import JoinSettings
 from clickloom.llm.tokenization.coding import encode_and_decode
 from clickloom.llm.tokenization.counting import count_tokens
 from clickloom.llm.toxicity.scoring import learn_toxicity, score_toxicity
@@ -42,11 +48,39 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches by BM25 among all documents, with the whole text of every fiftieth as a query."""
+    docs = read_table(spark, data_dir, "documents")
+    queries = docs.where(F.col("doc_id") % 50 == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search(build_index(docs), queries, k=10)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page: its main text, without what the host's template and the page's furniture put around it."""
+    articles = extract_articles(read_table(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it holds a benchmark item, as it is or re-parameterised, and how much of which."""
     return flag_contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability by unigrams and by the model, which have not seen the held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(1, of=5)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.lexicon.tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def similar_document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its group under links of 85% Jaccard similarity between sets of four-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"), JoinSettings(width=4, threshold=0.85))
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its size in UTF-8 bytes and in byte-level BPE tokens, and whether it overflows a context."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"))
