@@ -1,4 +1,4 @@
-"""Reading Parquet so that every core has work, and writing it so that later scans can skip data."""
+"""Reading Parquet under a declared schema, and writing it so that later scans can skip data."""
 
 from __future__ import annotations
 
@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.session import configured
-from clickloom.sources.files import Files
 
-# Less compressed input than this is not worth a task of its own.
-MIN_BYTES_PER_TASK = 128 * 2**10
+# Session setting: into how many tasks rows are dealt before they are parsed. Unset, they are parsed where they are read.
+PARSE_TASKS = "spark.clickloom.parseTasks"
 
 # Reader option: take the files of all subfolders, whose names then mean nothing.
 ANY_DEPTH = {"recursiveFileLookup": "true"}
@@ -26,20 +25,19 @@ _WRITE_SETTINGS = {
 def read_parquet(spark: SparkSession, path: str, schema: StructType, spread: bool = False, **options: str) -> DataFrame:
     """The rows of a Parquet file or folder.
 
-    A row group cannot be split, so a table of a few large ones is read by a few tasks. Ask for ``spread`` when the
-    rows are costly to parse: a table that would leave half of the cores idle is then dealt out over all of them.
-    A larger table is never shuffled for this.
+    A row group cannot be split, so a table of a few large ones is read by a few tasks. ``spread`` marks rows that are
+    costly to parse, and are therefore shuffled first if the session sets ``PARSE_TASKS``.
     """
     rows = spark.read.schema(schema).options(**options).parquet(path)
-    return _spread(rows, rows, path) if spread else rows
+    return _spread(rows) if spread else rows
 
 
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, spread: bool = False, **options: str
 ) -> DataFrame:
-    """Like ``read_parquet``, but picking up files at any depth as they appear. ``spread`` goes by those there now."""
+    """Like ``read_parquet``, but picking up files at any depth as they appear."""
     rows = spark.readStream.schema(schema).options(**(ANY_DEPTH | options)).parquet(path)
-    return _spread(rows, read_parquet(spark, path, schema, **ANY_DEPTH), path) if spread else rows
+    return _spread(rows) if spread else rows
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -48,14 +46,7 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
         rows.write.parquet(path, partitionBy=list(partition_by))
 
 
-def _spread(rows: DataFrame, scan: DataFrame, path: str) -> DataFrame:
-    """Repartition ``rows`` if that at least doubles the tasks of ``scan``. A retried task deals them the same way."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if splits > 2 * cores:
-        return rows
-    tasks = min(cores, Files(scan.sparkSession).size(path) // MIN_BYTES_PER_TASK)
-    if tasks == cores and 2 * splits > cores:
-        # Splits are cut by size, and those that hold no row group stay empty.
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return rows.repartition(tasks, "_metadata.row_index") if tasks >= 2 * max(splits, 1) else rows
+def _spread(rows: DataFrame) -> DataFrame:
+    """Rows are dealt by their place in their file, so a retried task deals them the same way."""
+    tasks = rows.sparkSession.conf.get(PARSE_TASKS, None)
+    return rows.repartition(int(tasks), "_metadata.row_index") if tasks else rows

@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.operators import versions
 from clickloom.operators.joins import Lookup
 from clickloom.plans import histories, rollup, shop, topics, totals, visits
 from clickloom.schemas import LONG, record
+from clickloom.session import configured
 from clickloom.sources import parquet, stored_topics
 from clickloom.sources.dataset import Dataset
 from tests.support import plan_of, tuples, write_table
@@ -72,14 +74,27 @@ def test_a_robots_keys_are_cut_down_before_the_shuffle(spark, awkward_data, monk
     assert all("url" not in plan for plan in plans)
 
 
-def test_only_a_table_that_leaves_cores_idle_is_spread(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(parquet, "MIN_BYTES_PER_TASK", 1)
-    cores, numbers = spark.sparkContext.defaultParallelism, record(n=LONG)
-    for file in range(cores):
-        write_table(tmp_path / f"{file}.parquet", numbers, [[n] for n in range(1000)])
-    one_file = parquet.read_parquet(spark, str(tmp_path / "0.parquet"), numbers, spread=True)
-    assert (one_file.rdd.getNumPartitions(), tuples(one_file)) == (cores, [(n,) for n in range(1000)])
-    assert steps(plan_of(parquet.read_parquet(spark, str(tmp_path), numbers, spread=True)), "Exchange") == 0
+def test_rows_are_spread_only_if_the_session_asks_for_it(spark, tmp_path):
+    numbers = record(n=LONG)
+    path = write_table(tmp_path / "numbers.parquet", numbers, [[n] for n in range(1000)])
+    assert steps(plan_of(parquet.read_parquet(spark, path, numbers, spread=True)), "Exchange") == 0
+    with configured(spark, {parquet.PARSE_TASKS: "5"}):
+        spread = parquet.read_parquet(spark, path, numbers, spread=True)
+    assert (spread.rdd.getNumPartitions(), tuples(spread)) == (5, [(n,) for n in range(1000)])
+
+
+def test_a_stream_started_on_a_small_folder_uses_all_cores_for_a_large_delivery(spark, feed, run):
+    cores, busy_tasks = spark.sparkContext.defaultParallelism, []
+
+    def count_tasks(delivery, _):
+        busy_tasks.append(delivery.select(F.spark_partition_id()).distinct().count())
+
+    feed.send("first")
+    messages = run.read(feed.topic)
+    for _ in range(cores - 1):
+        feed.send(*["message"] * 1000)
+    run.start("count", messages.writeStream.foreachBatch(count_tasks)).awaitTermination()
+    assert busy_tasks == [cores]
 
 
 def test_few_offset_ranges_reach_the_scan_and_many_are_joined(spark, sample_data, monkeypatch):
