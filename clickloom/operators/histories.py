@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.epoch import whole_seconds
-from clickloom.operators.joins import Lookup
+from clickloom.functions.epoch import HOUR, floor_div, whole_seconds
 from clickloom.operators.visit_log import with_domain
-from clickloom.sources.workspace import materialized
 
-VISITS_PER_ROW = 100_000
+# A Spark row cannot exceed 2 GiB. In a list, a visit takes at most so many bytes beside its URL.
+MAX_HISTORY_BYTES = 2**31 - 2**20
+_BYTES_PER_VISIT = 40
 
 _OWNER = ("uid", "gender_age")
 
@@ -33,39 +33,33 @@ def explode_visits(histories: DataFrame) -> DataFrame:
     )
 
 
-def gather_histories(visits: DataFrame, visits_per_row: int = VISITS_PER_ROW) -> DataFrame:
+def gather_histories(visits: DataFrame, max_bytes: int = MAX_HISTORY_BYTES) -> DataFrame:
     """One history per user and label, ordered by time and URL.
 
-    A list has to fit into one task. The visits of an owner with more than ``visits_per_row`` are therefore
-    dealt out over several ordered rows of about that size; none is dropped.
+    Each hour of a history is sorted on its own, so a robot's visits are sorted by many tasks, and the hours are then
+    only put end to end. A history that is too large for one row stops the job, by name, before it is put together.
     """
-    # Numbering the rows as they are stored deals even identical visits apart, and the same way on a retry.
-    numbered = materialized(visits.withColumn("number", F.monotonically_increasing_id()), "visits")
-    owned = numbered.withColumn("owner", F.xxhash64(*_OWNER))
-    oversized = Lookup(owned.groupBy("owner").count().where(F.col("count") > visits_per_row), "owner")
-    share = F.pmod(F.xxhash64("number"), F.ceil(F.col("count") / visits_per_row))
-    return (
-        oversized.join_to(owned, spread_by=["number"], how="left")
-        .groupBy(*_OWNER, share.alias("share"))
-        .agg(F.sort_array(F.collect_list(F.struct("timestamp", "url"))).alias("visits"))
-        .drop("share")
+    hours = visits.groupBy(*_OWNER, floor_div(F.col("timestamp"), HOUR * 1000).alias("hour")).agg(
+        F.sort_array(F.collect_list(F.struct("timestamp", "url"))).alias("visits"),
+        F.sum(F.coalesce(F.octet_length("url"), F.lit(0)) + _BYTES_PER_VISIT).alias("bytes"),
     )
+    too_large = F.sum("bytes").over(Window.partitionBy(*_OWNER)) > max_bytes
+    complaint = F.format_string(f"the history of user %s does not fit into a row of {max_bytes} bytes", "uid")
+    checked = hours.withColumn("visits", F.when(too_large, F.raise_error(complaint)).otherwise(F.col("visits")))
+    in_order = F.sort_array(F.collect_list(F.struct("hour", "visits")))
+    return checked.groupBy(*_OWNER).agg(F.flatten(in_order["visits"]).alias("visits"))
 
 
 def history_spans(histories: DataFrame) -> DataFrame:
-    """Per user and label of ordered histories: the number of visits and the first and last of them."""
-    spans = histories.groupBy(*_OWNER).agg(
-        F.sum(F.size("visits")).alias("visit_count"),
-        F.min(F.element_at("visits", 1)).alias("first"),
-        F.max(F.element_at("visits", -1)).alias("last"),
-    )
-    return spans.select(
+    """Each ordered history's number of visits, and the first and last of them."""
+    first, last = F.element_at("visits", 1), F.element_at("visits", -1)
+    return histories.select(
         *_OWNER,
-        "visit_count",
-        F.col("first.timestamp").alias("first_ms"),
-        F.col("first.url").alias("first_url"),
-        F.col("last.timestamp").alias("last_ms"),
-        F.col("last.url").alias("last_url"),
+        F.size("visits").cast("long").alias("visit_count"),
+        first["timestamp"].alias("first_ms"),
+        first["url"].alias("first_url"),
+        last["timestamp"].alias("last_ms"),
+        last["url"].alias("last_url"),
     )
 
 

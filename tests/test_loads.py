@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from clickloom.functions.epoch import DAY, HOUR
 from clickloom.jobs import event_load, records, referers, snapshots, visit_log
 from clickloom.operators.histories import gather_histories, history_spans
 from clickloom.operators.records import VISIT_V1, VISIT_V2, check_lines
 from clickloom.plans.records import visit_records_consume, visit_records_publish
-from clickloom.schemas import LINE, LONG, RAW_EVENT, TEXT, record
+from clickloom.schemas import LINE, MESSAGE, RAW_EVENT
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Transaction
 from clickloom.sources.text_files import read_lines
@@ -140,10 +141,22 @@ def test_consumed_records_equal_those_of_a_plain_decoder(spark, any_data):
     assert tuples(visit_records_consume(spark, any_data)) == sorted(expected)
 
 
-def test_an_oversized_history_is_split_but_whole(spark):
-    visits = [("robot", "F", 7, "same")] * 1000 + [("robot", "F", n, "x") for n in range(1000)] + [("u", "F", 1, "y")]
-    histories = gather_histories(frame(spark, record(uid=TEXT, gender_age=TEXT, timestamp=LONG, url=TEXT), visits), 100)
-    rows = histories.collect()
-    assert all(row.visits == sorted(row.visits) and len(row.visits) < 150 for row in rows)
-    assert sorted((row.uid, row.gender_age, *visit) for row in rows for visit in row.visits) == sorted(visits)
-    assert tuples(history_spans(histories)) == [("robot", "F", 2000, 0, "x", 999, "x"), ("u", "F", 1, 1, "y", 1, "y")]
+def robot_visits(spark):
+    """A quarter of a million visits in scrambled order over three days, each of them twice."""
+    millis = F.col("id") * 7919 % 125_000 * 2000 - 5000
+    return spark.range(250_000).select(
+        F.lit("robot").alias("uid"), F.lit("F").alias("gender_age"), millis.alias("timestamp"), F.lit("x").alias("url")
+    )
+
+
+def test_a_robots_history_is_written_as_one_ordered_list(spark, output):
+    histories = output.replace_table(gather_histories(robot_visits(spark)))
+    [times] = histories.select("visits.timestamp").toArrow()["timestamp"].to_pylist()
+    assert times == [step // 2 * 2000 - 5000 for step in range(250_000)]
+    assert tuples(history_spans(histories)) == [("robot", "F", 250_000, -5000, "x", times[-1], "x")]
+    assert "Aggregate" not in plan_of(history_spans(histories))
+
+
+def test_a_history_too_large_for_a_row_is_named(spark):
+    with pytest.raises(Exception, match="history of user robot does not fit"):
+        gather_histories(robot_visits(spark), max_bytes=2**20).collect()

@@ -35,8 +35,8 @@ def written_shards(lines, output):
     return output.spark.read.text(output.current().path, lineSep="\n")
 
 
-def split_histories(lines, output):
-    return history_spans(output.replace_table(gather_histories(conforming_visits(lines), visits_per_row=2)))
+def gathered_histories(lines, output):
+    return history_spans(output.replace_table(gather_histories(conforming_visits(lines))))
 
 
 @pytest.mark.parametrize(
@@ -47,7 +47,7 @@ def split_histories(lines, output):
         (visit_log.quarantine_rejects, "visit_log"),
         (loaded_visits, "visit_log"),
         (written_shards, "visit_log"),
-        (split_histories, "visit_records"),
+        (gathered_histories, "visit_records"),
     ],
 )
 def test_retried_tasks_neither_lose_nor_double_rows(spark, awkward_data, tmp_path, job, table):
