@@ -46,6 +46,7 @@ _HELP_BY_NAME = {
     "schema_path": "an .avsc file",
     "start": "epoch seconds",
     "state_partitions": "parts of the state, fixed at the first start; by default chosen by the job",
+    "tasks": "parts of the training set; by default one per core, if it is large enough",
     "width": "window width in seconds",
 }
 

@@ -147,10 +147,17 @@ def publish_records(spark: SparkSession, path: str, schema_path: str, schema_id:
     records.publish_export(read_lines(spark, path), schema, sink, folder)
 
 
-def train(spark: SparkSession, path: str, model_path: str, settings: Settings, panel: str | None = None) -> DataFrame:
+def train(
+    spark: SparkSession,
+    path: str,
+    model_path: str,
+    settings: Settings,
+    panel: str | None = None,
+    tasks: int | None = None,
+) -> DataFrame:
     """Train the classifier on JSON lines of labelled histories, and replace the saved model."""
     examples = _examples(spark, path, panel)
-    return evaluation.class_report(training.train(examples, model_path, settings), examples)
+    return evaluation.class_report(training.train(examples, model_path, settings, tasks), examples)
 
 
 def tune(spark: SparkSession, path: str, model_path: str, panel: str | None = None) -> DataFrame:

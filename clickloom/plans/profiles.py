@@ -75,17 +75,22 @@ def profile_train(spark: SparkSession, data_dir: str) -> DataFrame:
     The model is an unpenalised multinomial logistic regression over each history's visits per domain. Histories
     without a label are left out; those without a domain count, with all features zero.
     """
-    report = _trained_classes(Dataset(spark, data_dir), PLAIN_MODEL)
+    data = Dataset(spark, data_dir)
+    report = _trained_classes(data, PLAIN_MODEL, PLAIN_MODEL.model_path(data))
     return report.select("gender_age", "label_index", "train_rows", "vocabulary_size", "predicted_rows", "correct_rows")
 
 
 def profile_retrain_merged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train on the training set and the panel together, in place of the model last saved for both.
+    """Train on the training set and the panel together, and save the new model over the earlier one.
 
     Vocabulary and labels are built anew. One row per class: its training rows, how many of them came from the
-    panel, and how many the new model labels rightly.
+    panel, and how many the model now at the path labels rightly. The replaced model is a working copy, since the
+    reports that test on the panel need one that has never seen it.
     """
-    report = _trained_classes(Dataset(spark, data_dir), PANEL_MODEL)
+    work = WorkArea(spark, data_dir)
+    model_path = f"{work.scratch}/model"
+    PLAIN_MODEL.load(work).save(spark, model_path)
+    report = _trained_classes(work, PANEL_MODEL, model_path)
     return report.select("gender_age", "train_rows", "panel_rows", "vocabulary_size", "correct_rows")
 
 
@@ -211,10 +216,10 @@ def profile_model_rollover(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(PREDICTIONS)
 
 
-def _trained_classes(data: Dataset, recipe: Recipe) -> DataFrame:
+def _trained_classes(data: Dataset, recipe: Recipe, model_path: str) -> DataFrame:
     examples = recipe.examples(data)
-    recipe.fit(examples, recipe.model_path(data))
-    return evaluation.class_report(recipe.load(data), examples)
+    recipe.fit(examples, model_path)
+    return evaluation.class_report(ProfileModel.load(data.spark, model_path), examples)
 
 
 def _panel_examples(data: Dataset) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,10 +13,13 @@ from clickloom.functions.urls import domain_bag
 from clickloom.operators.histories import labelled
 from clickloom.operators.joins import Lookup
 from clickloom.schemas import POSITION
-from clickloom.sources.workspace import materialized
+from clickloom.sources.workspace import Scratch, checkpointed
 
 VOCABULARY_SIZE = 262_144
 
+# The ids of ``monotonically_increasing_id`` count each partition's rows in their lowest bits.
+_ROW_BITS = 33
+
 
 def with_domains(histories: DataFrame) -> DataFrame:
     """Add ``domains``, the non-null domains of the ``visits``."""
@@ -56,9 +59,28 @@ def build_vocabulary(examples: DataFrame, size: int = VOCABULARY_SIZE) -> DataFr
         .agg(F.count_if(is_visit).alias("visit_count"), F.count_if(~is_visit).alias("history_count"))
     )
     order = (F.desc("visit_count"), F.asc("domain"))
-    kept = _contenders(materialized(totals, "domains"), size).orderBy(*order).limit(size)
     term_index = F.row_number().over(Window.orderBy(*order)) - 1
-    return kept.select("domain", term_index.alias("term_index"), "visit_count", "history_count")
+    with Scratch() as scratch:
+        kept = most_visited(scratch.table(totals, "domains"), size, scratch)
+        return checkpointed(kept.select("domain", term_index.alias("term_index"), "visit_count", "history_count"))
+
+
+def most_visited(totals: DataFrame, size: int, scratch: Scratch) -> DataFrame:
+    """Exactly the ``size`` domains with the highest ``visit_count``, ties by name, without ranking them in one task.
+
+    The histogram of the counts is tiny: ``n`` visits allow fewer than ``sqrt(2 n)`` different ones. The domains tied
+    at its boundary are usually the whole long tail. They are sorted by ranges of names, whose sizes tell where to cut.
+    """
+    visits = F.col("visit_count")
+    histogram = totals.groupBy(visits).count().toArrow().sort_by([("visit_count", "descending")])
+    boundary, room = _overflowing(zip(*histogram.to_pydict().values()), size)
+    if boundary is None:
+        return totals
+    by_name = totals.where(visits == boundary).orderBy("domain")
+    ties = scratch.table(by_name.withColumn("place", F.monotonically_increasing_id()), "ties")
+    last_range, room = _overflowing(sorted(ties.groupBy(F.shiftright("place", _ROW_BITS)).count().collect()), room)
+    admitted = ties.where(F.col("place") < (last_range << _ROW_BITS) + room).drop("place")
+    return totals.where(visits > boundary).unionByName(admitted)
 
 
 def count_vectors(histories: DataFrame, vocabulary: DataFrame) -> DataFrame:
@@ -118,15 +140,13 @@ def _count_domains(bags: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _contenders(totals: DataFrame, size: int) -> DataFrame:
-    """Drop the long tail of domains that are outranked by ``size`` others, before the final merge in one task.
-
-    The histogram is tiny: ``n`` visits allow fewer than ``sqrt(2 n)`` different counts.
-    """
-    histogram = totals.groupBy("visit_count").count()
-    outranked_by = F.sum("count").over(Window.orderBy(F.desc("visit_count"))) - F.col("count")
-    least = histogram.withColumn("ahead", outranked_by).where(F.col("ahead") < size).agg(F.min("visit_count"))
-    return totals.where(F.col("visit_count") >= least.scalar())
+def _overflowing(groups: Iterable[tuple[int, int]], room: int) -> tuple[int | None, int]:
+    """Of groups with their sizes, the first that no longer fits into ``room``, and how much of it does."""
+    for group, size in groups:
+        if size > room:
+            return group, room
+        room -= size
+    return None, room
 
 
 def _with_term_index(counts: DataFrame, vocabulary: DataFrame, how: str) -> DataFrame:

@@ -16,19 +16,19 @@ from clickloom.profiles.features import build_vocabulary, rank_labels, training_
 from clickloom.profiles.model import NO_DOMAIN, ProfileModel, Settings
 from clickloom.schemas import DOUBLE, INT, record
 from clickloom.sources.literals import literal_rows
-from clickloom.sources.workspace import checkpointed, materialized
+from clickloom.sources.workspace import checkpointed
 
 logger = logging.getLogger(__name__)
 
-# A penalised fit that runs until the loss no longer falls in its seventh digit.
-CONVERGED = Settings(elastic_net=0.5, max_iter=2000, reg_param=0.01, tolerance=1e-7)
+# A penalised fit that runs until the loss no longer falls in its ninth digit.
+CONVERGED = Settings(elastic_net=0.5, max_iter=2000, reg_param=0.01, tolerance=1e-9)
 
-MAX_CLASSES = 1000
 LOSS_HISTORY = "loss_history"
 
-# In every iteration each task sends a gradient with one number per class and domain, up to some 20 MB. A task
-# needs enough rows to outweigh that, and no task should have to add up more than a few gradients.
-_ROWS_PER_TASK = (10_000, 5_000_000)
+# In every iteration a task works through its non-zero features, and sends a gradient with a number per class and
+# term. So it should have several features per term but not too many to cache, and add up only a few gradients.
+_MIN_FEATURES_PER_TERM = 4
+_MAX_FEATURES_PER_TASK = 20_000_000
 _GRADIENTS_PER_MERGE = 16
 
 
@@ -46,21 +46,25 @@ class TrainingSet:
     tasks: int
 
     @classmethod
-    def of(cls, examples: DataFrame) -> TrainingSet:
-        """Collect the labels and the vocabulary, both of bounded size, and store the examples as vectors."""
+    def of(cls, examples: DataFrame, tasks: int | None = None) -> TrainingSet:
+        """Collect the labels and the vocabulary, and store the examples as vectors in ``tasks`` parts.
+
+        By default there is a part per core, as far as the number of non-zero features makes that worthwhile.
+        """
         spark = examples.sparkSession
-        classes = rank_labels(examples).orderBy("label_index").take(MAX_CLASSES + 1)
-        if not 0 < len(classes) <= MAX_CLASSES:
-            raise ValueError(f"training needs labelled rows of between 1 and {MAX_CLASSES} classes")
-        labels = [row.gender_age for row in classes]
-        terms = build_vocabulary(examples).toArrow().sort_by("term_index")["domain"].to_pylist() or [NO_DOMAIN]
-        tasks = _task_count(sum(row.row_count for row in classes), len(terms), spark.sparkContext.defaultParallelism)
+        labels = [row.gender_age for row in rank_labels(examples).orderBy("label_index").collect()]
+        if not labels:
+            raise ValueError("training needs labelled rows")
+        vocabulary = build_vocabulary(examples).toArrow().sort_by("term_index")
+        terms = vocabulary["domain"].to_pylist() or [NO_DOMAIN]
+        features = sum(vocabulary["history_count"].to_pylist())
+        tasks = tasks or task_count(features, len(terms), spark.sparkContext.defaultParallelism)
 
-        # Sums of floating-point numbers depend on their order, which should not depend on how the input was read.
-        ordered = examples.coalesce(tasks).sortWithinPartitions(F.xxhash64("gender_age", "domains"))
         vectorizer = _vectorizer(spark, terms)
         indexer = StringIndexerModel.from_labels(labels, "gender_age", "label")
-        vectors = vectorizer.transform(indexer.transform(ordered)).select("label", "features")
+        vectors = vectorizer.transform(indexer.transform(examples)).select("label", "features")
+        # Sums of floating-point numbers depend on their order, which should not depend on how the input was read.
+        vectors = vectors.repartition(tasks).sortWithinPartitions(F.xxhash64("label", "features"))
         # Without its lineage and per-feature metadata, the vocabulary is not sent along with every iteration.
         return cls(vectorizer, labels, checkpointed(vectors.withMetadata("features", {})), len(terms), tasks)
 
@@ -85,13 +89,15 @@ def prepare_examples(histories: DataFrame, panel: DataFrame | None = None) -> Da
     examples = training_examples(histories).withColumn("from_panel", F.lit(False))
     if panel is not None:
         examples = examples.union(training_examples(merge_labels(panel)).withColumn("from_panel", F.lit(True)))
-    return materialized(examples, "examples")
+    return checkpointed(examples)
 
 
-def train(examples: DataFrame, model_path: str, settings: Settings = Settings()) -> ProfileModel:
+def train(
+    examples: DataFrame, model_path: str, settings: Settings = Settings(), tasks: int | None = None
+) -> ProfileModel:
     """Fit a model and save it, with its loss after every iteration, in place of the earlier one."""
     spark = examples.sparkSession
-    model = TrainingSet.of(examples).fit(settings)
+    model = TrainingSet.of(examples, tasks).fit(settings)
     history = list(model.regression.summary.objectiveHistory)
     logger.info("The loss fell from %.6f to %.6f in %d iterations", history[0], history[-1], len(history) - 1)
     losses = literal_rows(spark, record(iteration=INT, loss=DOUBLE), enumerate(history)).coalesce(1)
@@ -99,10 +105,10 @@ def train(examples: DataFrame, model_path: str, settings: Settings = Settings())
     return model
 
 
-def _task_count(rows: int, terms: int, cores: int) -> int:
-    """One task per core where the rows allow it, and more only where a task would otherwise grow too large."""
-    fewest_rows, most_rows = _ROWS_PER_TASK
-    return max(min(cores, rows // max(fewest_rows, terms // 2)), math.ceil(rows / most_rows))
+def task_count(features: int, terms: int, cores: int) -> int:
+    """One task per core where the non-zero features allow it, and more only where a task would grow too large."""
+    worthwhile = math.ceil(features / (_MIN_FEATURES_PER_TERM * terms))
+    return max(1, min(cores, worthwhile), math.ceil(features / _MAX_FEATURES_PER_TASK))
 
 
 def _vectorizer(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:

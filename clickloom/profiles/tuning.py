@@ -15,7 +15,7 @@ from clickloom.profiles.training import TrainingSet, train
 from clickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, record
 from clickloom.session import side_by_side
 from clickloom.sources.literals import literal_rows
-from clickloom.sources.workspace import materialized
+from clickloom.sources.workspace import checkpointed
 
 # The candidates: every combination of these L1 shares, iteration limits and penalty weights.
 GRID = tuple(Settings(*values) for values in product((0.1, 0.5, 0.9), (5, 10), (0.001, 0.01)))
@@ -33,7 +33,7 @@ def with_folds(examples: DataFrame, folds: int, seed: int) -> DataFrame:
     """Deal the shuffled examples out to near-equal folds. The deal is stored, so a retried task cannot alter it."""
     shuffled = examples.sortWithinPartitions(F.rand(seed))
     turn = F.monotonically_increasing_id() % 2**33 + F.spark_partition_id()
-    return materialized(shuffled.withColumn("fold", turn % folds), "folds")
+    return checkpointed(shuffled.withColumn("fold", turn % folds))
 
 
 def cross_validate(

@@ -14,10 +14,12 @@ from clickloom.plans import histories as history_reports
 from clickloom.plans import profiles
 from clickloom.profiles import evaluation, features, tuning
 from clickloom.profiles.model import ProfileModel, Settings
-from clickloom.profiles.training import CONVERGED, LOSS_HISTORY, TrainingSet, prepare_examples, train
+from clickloom.profiles.training import CONVERGED, LOSS_HISTORY, TrainingSet, prepare_examples, task_count, train
 from clickloom.schemas import AUDIENCE, LABELLED_HISTORY
+from clickloom.session import configured
 from clickloom.sources.dataset import Dataset
 from clickloom.sources.outputs import Output
+from clickloom.sources.workspace import Scratch
 from clickloom.streaming import scoring
 from clickloom.tables import PREDICTIONS
 from tests.support import frame, history, sql_result, stopping, tuples
@@ -70,6 +72,29 @@ def test_the_order_of_the_rows_does_not_change_the_weights(spark):
     assert fits[0].coefficientMatrix == fits[1].coefficientMatrix
 
 
+def test_a_long_tail_of_ties_is_cut_before_the_final_ranking(spark):
+    visits = F.when(F.col("id") % 1000 == 999, 5).otherwise(1)
+    name = F.format_string("%06d", F.col("id") * 7919 % 100_000)
+    totals = spark.range(100_000).select(name.alias("domain"), visits.alias("visit_count"))
+    expected = sorted(tuples(totals), key=lambda row: (-row[1], row[0]))[:30_000]
+    with Scratch() as scratch, configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert tuples(features.most_visited(totals, 30_000, scratch)) == sorted(expected)
+
+
+def test_a_fit_runs_in_several_tasks_and_agrees_with_one_in_a_single_task(spark):
+    random = Random(3)
+    rows = [(random.choice("abc"), *random.choices([CARS, YARN, "http://c/"], k=n % 5)) for n in range(200)]
+    spread, single = (TrainingSet.of(examples_of(spark, *rows), tasks) for tasks in (None, 1))
+    assert spread.vectors.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    weights = [each.fit(QUICK).regression.coefficientMatrix.toArray() for each in (spread, single)]
+    assert weights[0] == pytest.approx(weights[1], abs=1e-9)
+
+
+def test_long_histories_get_more_tasks_than_short_ones():
+    counts = [task_count(700_000 * domains, 262_144, cores=1000) for domains in (12, 300, 3000, 60_000)]
+    assert counts == [9, 201, 1000, 2100]
+
+
 def test_training_needs_labels(spark):
     with pytest.raises(ValueError, match="labelled rows"):
         TrainingSet.of(examples_of(spark, (None, CARS)))
@@ -217,6 +242,23 @@ def test_retraining_adds_the_panel(spark, awkward_data):
     assert report == [tuple(row.values()) for row in sql_result(awkward_data, statement).to_pylist()]
 
 
+def test_retraining_replaces_the_model_at_its_path(spark, sample_data, monkeypatch):
+    save, saved = ProfileModel.save, []
+
+    def watched_save(model, session, path, *reports):
+        edition = save(model, session, path, *reports)
+        saved.append((path, len(ProfileModel.load(session, path).vocabulary)))
+        return edition
+
+    first_terms = len(profiles.PLAIN_MODEL.load(Dataset(spark, sample_data)).vocabulary)
+    monkeypatch.setattr(ProfileModel, "save", watched_save)
+    report = profiles.profile_retrain_merged(spark, sample_data).collect()
+    assert saved == [(saved[0][0], first_terms), (saved[0][0], report[0].vocabulary_size)]
+    assert len(profiles.PLAIN_MODEL.load(Dataset(spark, sample_data)).vocabulary) == first_terms < saved[1][1]
+    rows = [row.train_rows for row in report]
+    assert sum(row.correct_rows for row in report) >= max(rows) + 0.15 * sum(rows)
+
+
 def test_a_running_stream_switches_models_without_gap_or_repeat(spark, awkward_data):
     scored = profiles.profile_model_rollover(spark, awkward_data)
     topic = Dataset(spark, awkward_data).table("visit_topic")
