@@ -45,7 +45,7 @@ class ProfileModel:
     @classmethod
     def load(cls, spark: SparkSession, model_path: str) -> ProfileModel:
         """The model that was last saved to ``model_path``."""
-        return cls.load_edition(Output(spark, model_path).current())
+        return Output(spark, model_path).load(cls.load_edition)
 
     @classmethod
     def load_edition(cls, edition: Edition) -> ProfileModel:

@@ -26,37 +26,58 @@ class Edition(NamedTuple):
 
 
 class Output:
-    """A folder whose content is replaced in one step.
+    """A plain folder, readable by any tool at ``root``, whose content each run replaces as a whole.
 
-    Spark's overwrite mode deletes the earlier output before it writes the next, so a failed run would leave
-    nothing to read. Here each run writes a new edition, which becomes current only once it is complete.
+    Spark's overwrite mode deletes the earlier output before it writes the next, so a failed run would leave nothing to
+    read. Here a run writes a new edition in the sibling folder ``<root>.editions``. Only a complete one changes places
+    with the earlier edition, which is kept there. One run at a time may write to an output.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._log = CommitLog(spark, self.root)
+        self._editions = f"{self.root}.editions"
+        self._files, self._log = Files(spark), CommitLog(spark, self._editions)
 
     def exists(self) -> bool:
         """Whether any run has completed an edition."""
         return self._log.latest()[0] > 0
 
     def current(self) -> Edition:
-        """The edition that was completed last."""
+        """The edition that was completed last. It lies at ``root``, unless its run stopped before moving it there."""
         number, entry = self._log.latest()
         if not number:
             raise FileNotFoundError(f"nothing has been written to {self.root}")
-        return Edition(number, f"{self.root}/{entry['edition']}")
+        waiting = f"{self._editions}/{entry['edition']}"
+        return Edition(number, waiting if self._files.exists(waiting) else self.root)
+
+    def load[T](self, read: Callable[[Edition], T]) -> T:
+        """What ``read`` makes of the current edition. It is asked again if that was replaced in the meantime."""
+        while True:
+            edition = self.current()
+            try:
+                result = read(edition)
+            except Exception:
+                if self.current() == edition:
+                    raise
+            else:
+                if self.current() == edition:
+                    return result
 
     def replace(self, write: Callable[[str], None]) -> Edition:
-        """Let ``write`` fill a new folder, then make that the current edition."""
+        """Let ``write`` fill a new folder, then make that the current edition. Other people's data is refused."""
+        if not self.exists() and self._files.children(self.root):
+            raise FileExistsError(f"{self.root} holds something else than an earlier edition of this output")
         name = _EDITION_PREFIX + unique_name()
-        write(f"{self.root}/{name}")
+        write(f"{self._editions}/{name}")
         number = self._log.latest()[0] + 1
-        while not self._log.add(number, {"edition": name}):
-            number += 1
-        logger.info("Edition %d of %s is in %s", number, self.root, name)
-        return Edition(number, f"{self.root}/{name}")
+        committed = self._log.add(number, {"edition": name})
+        if committed and self._files.exists(self.root):
+            self._files.rename_new(self.root, f"{self._editions}/{_EDITION_PREFIX}before-{number}")
+        if not (committed and self._files.rename_new(f"{self._editions}/{name}", self.root)):
+            raise RuntimeError(f"another run is writing to {self.root}")
+        logger.info("Edition %d is now at %s", number, self.root)
+        return Edition(number, self.root)
 
     def replace_table(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Replace the output by a Parquet table and return that table."""
@@ -70,6 +91,6 @@ class Output:
 
     def unreferenced(self) -> list[str]:
         """Folders of earlier and unfinished editions."""
-        folders = [f"{self.root}/{name}" for name in Files(self.spark).children(self.root, _EDITION_PREFIX)]
+        folders = [f"{self._editions}/{name}" for name in self._files.children(self._editions, _EDITION_PREFIX)]
         current = self.current().path if self.exists() else None
         return [folder for folder in folders if folder != current]

@@ -15,7 +15,7 @@ from clickloom.profiles.evaluation import label_breakdown
 from clickloom.profiles.features import with_domains
 from clickloom.profiles.model import ProfileModel
 from clickloom.schemas import AUDIENCE, POSITION
-from clickloom.sources.outputs import Output
+from clickloom.sources.outputs import Edition, Output
 from clickloom.sources.store import Store, Table, Transaction
 from clickloom.sources.topics import Sink, Topic
 from clickloom.streaming.runs import StreamRun
@@ -56,12 +56,15 @@ def store_predictions(
     message is stored exactly once.
     """
     models = Output(run.spark, model_path)
-    load = lru_cache(maxsize=1)(ProfileModel.load_edition)
+
+    @lru_cache(maxsize=1)
+    def load(edition: Edition) -> tuple[int, ProfileModel]:
+        return edition.number, ProfileModel.load_edition(edition)
 
     def apply(transaction: Transaction, messages: DataFrame, _: int) -> None:
-        edition = models.current()
-        scored = score_messages(messages, load(edition))
-        transaction.append(table, scored.select("*", _gender_age(), F.lit(edition.number).alias("model_version")))
+        version, model = models.load(load)
+        scored = score_messages(messages, model)
+        transaction.append(table, scored.select("*", _gender_age(), F.lit(version).alias("model_version")))
 
     return run.commit("stored predictions", run.read(topic), store, apply)
 

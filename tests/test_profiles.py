@@ -107,6 +107,7 @@ def test_a_stop_while_saving_leaves_the_earlier_model(spark, model_path):
     assert ProfileModel.load(spark, model_path).labels == ["old", "young"]
     train(examples, model_path, QUICK)
     assert ProfileModel.load(spark, model_path).labels == ["a", "b"]
+    assert PipelineModel.load(model_path).stages[-1].getLabels() == ["a", "b"]
 
 
 def test_the_converged_fit_equals_a_plain_proximal_descent(spark, tmp_path):

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 
 from clickloom.schemas import LONG, record
 from clickloom.sources.commit_log import COMMITS, CommitLog
-from clickloom.sources.files import OwnFolders
+from clickloom.sources.files import Files, OwnFolders
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import ConcurrentChange, Store, Table
 from clickloom.sources.workspace import shared_folder, temporary_table
-from tests.support import Stopped, frame, write_table
+from tests.support import Stopped, frame, stopping, write_table
 
 NUMBER = record(n=LONG)
 TENS = Table("tens", NUMBER, lambda: (F.col("n") / 10).cast("int").cast("string"))
@@ -159,6 +159,45 @@ def test_an_output_is_replaced_only_by_a_complete_edition(spark, store, tmp_path
     assert output.unreferenced() and output.current().path not in output.unreferenced()
 
 
+def test_stock_spark_finds_the_latest_edition_at_the_same_address(spark, store, tmp_path):
+    address = str(tmp_path / "output")
+    for value in (1, 2, 3):
+        Output(spark, address).replace_table(rows(store, value))
+        assert spark.read.parquet(address).collect() == [(value,)]
+    assert [spark.read.parquet(kept).first().n for kept in Output(spark, address).unreferenced()] == [1, 2]
+
+
+@pytest.mark.parametrize("rename", [2, 3], ids=["before the swap", "within the swap"])
+def test_a_stop_while_editions_change_places_loses_neither(spark, store, tmp_path, rename):
+    output = Output(spark, str(tmp_path / "output"))
+    output.replace_table(rows(store, 1))
+    with stopping(Files, "rename_new", call=rename):
+        output.replace_table(rows(store, 2))
+    assert output.load(lambda edition: spark.read.parquet(edition.path).first().n) == 2
+    output.replace_table(rows(store, 3))
+    assert spark.read.parquet(output.root).collect() == [(3,)]
+
+
+def test_an_edition_replaced_while_it_is_loaded_is_loaded_again(spark, store, tmp_path):
+    output = Output(spark, str(tmp_path / "output"))
+    output.replace_table(rows(store, 1))
+
+    def read(edition):
+        table = spark.read.parquet(edition.path)
+        if edition.number == 1:
+            output.replace_table(rows(store, 2))
+        return table.first().n
+
+    assert output.load(read) == 2
+
+
+def test_an_output_never_takes_the_place_of_other_data(spark, store, tmp_path):
+    foreign = Path(write_table(tmp_path / "foreign" / "numbers.parquet", NUMBER, [[1]]))
+    with pytest.raises(FileExistsError):
+        Output(spark, str(foreign.parent)).replace_table(rows(store, 2))
+    assert foreign.exists()
+
+
 def test_only_own_folders_can_be_discarded(spark, tmp_path):
     files, foreign = OwnFolders(spark), tmp_path / "foreign"
     own = Path(files.new(str(tmp_path), "own-"))
