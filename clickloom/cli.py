@@ -40,6 +40,7 @@ _HELP_BY_NAME = {
     "interval": "time between deliveries, such as '10 seconds'; without it the stream ends once it has caught up",
     "kind": "default name of a stored table, such as raw_events",
     "lateness": "seconds",
+    "merge_every": "deliveries after which a stream merges the small folders it has added to a store",
     "panel": "JSON lines of further histories, with separate gender and age",
     "path": "input file or folder",
     "progress": "the stream's own folder for offsets and state",

@@ -27,7 +27,7 @@ from clickloom.profiles.model import ProfileModel, Settings
 from clickloom.sources.files import Files
 from clickloom.sources.outputs import Output
 from clickloom.sources.parquet import read_parquet, stream_parquet
-from clickloom.sources.store import Store, Table
+from clickloom.sources.store import Store, Table, lies_in_store
 from clickloom.sources.text_files import read_json_lines, read_lines, stream_lines
 from clickloom.sources.topics import Sink, Topic
 from clickloom.streaming import figures, ingest, scoring
@@ -67,14 +67,24 @@ def stats(
     store: Store, fields: str, view: str = STATS_VIEW, raw: Table = tables.RAW_EVENTS, hourly: Table = tables.HOURLY
 ) -> str:
     """Answer a request for fields of the statistics view with a JSON object."""
-    if not store.snapshot().version:
-        raise FileNotFoundError(f"there is no store at {store.root}")
-    serving.serve_store(store, raw, hourly)
+    serving.serve_store(_existing(store), raw, hourly)
     return serving.answer(store.spark, fields, view)
 
 
-def stream_totals(raw_path: str, hourly_path: str, sink: Sink, run: StreamRun) -> StreamingQuery:
-    """Publish the all-time totals as Parquet files of raw events are added to a folder."""
+def request_fields(
+    store: Store, fields: str, view: str, output: Output, raw: Table = tables.RAW_EVENTS, hourly: Table = tables.HOURLY
+) -> None:
+    """Answer a request for fields of the statistics view or of the hourly table, with a JSON line per row."""
+    serving.serve_store(_existing(store), raw, hourly)
+    serving.serve_table(store, hourly)
+    answers = serving.answer_rows(store.spark, fields, view, served=[STATS_VIEW, hourly.name])
+    output.replace(answers.select("answer").write.text)
+
+
+def stream_file_totals(raw_path: str, hourly_path: str, sink: Sink, run: StreamRun) -> StreamingQuery:
+    """Publish the all-time totals as Parquet files of raw events are added to a plain folder."""
+    if lies_in_store(run.spark, raw_path):
+        raise ValueError(f"{raw_path} belongs to a store, whose rewritten rows would count again; use stream-totals")
     raw_events = stream_parquet(run.spark, raw_path, schemas.RAW_EVENT)
     return figures.publish_totals(raw_events, read_parquet(run.spark, hourly_path, schemas.HOURLY_FIGURES), sink, run)
 
@@ -201,6 +211,12 @@ def current(output: Output) -> str:
     return output.current().path
 
 
+def _existing(store: Store) -> Store:
+    if not store.snapshot().version:
+        raise FileNotFoundError(f"there is no store at {store.root}")
+    return store
+
+
 def _examples(spark: SparkSession, path: str, panel: str | None) -> DataFrame:
     histories = read_json_lines(spark, path, schemas.LABELLED_HISTORY)
     return training.prepare_examples(histories, read_json_lines(spark, panel, schemas.PANEL_HISTORY) if panel else None)
@@ -219,6 +235,7 @@ COMMANDS: dict[str, Callable] = {
     "ingest-purchases": ingest.ingest_purchases,
     "purchase-totals": figures.publish_purchase_totals,
     "load-events": event_load.load_events,
+    "load-click-files": event_load.load_click_files,
     "ingest-clicks": ingest.ingest_clicks,
     "compact": compaction.compact,
     "catch-up": nightly.catch_up,
@@ -229,12 +246,15 @@ COMMANDS: dict[str, Callable] = {
     "purge": compaction.purge,
     "refresh-totals": chain.refresh_totals,
     "stats": stats,
-    "stream-totals": stream_totals,
+    "request-fields": request_fields,
+    "stream-totals": figures.publish_store_totals,
+    "stream-file-totals": stream_file_totals,
     "write-referers": write_referers,
     "referer-hits": referer_hits,
     "load-visits": load_visits,
     "upsert-visits": upsert_visits,
     "stream-visits": stream_visits,
+    "export-visits": visit_store.export_visits,
     "export-histories": export_histories,
     "shard-log": shard_log,
     "check-log": check_log,

@@ -12,7 +12,7 @@ from clickloom.sources.store import Store, Table
 from clickloom.sources.topics import Topic
 from clickloom.streaming.ingest import ingest_clicks
 from clickloom.streaming.runs import StreamRun
-from clickloom.tables import HOURLY, LIVE, RAW_EVENTS
+from clickloom.tables import HOURLY, RAW_EVENTS, live_rows
 
 
 def refresh_totals(
@@ -26,7 +26,7 @@ def refresh_totals(
     ingest_clicks(topic, store, StreamRun(store.spark, progress), raw).awaitTermination()
     cutoff = compact(store, raw, hourly)
     snapshot = store.snapshot()
-    open_rows = snapshot.read(raw.narrowed_to(LIVE)).where(~is_closed(cutoff))
+    open_rows = snapshot.read(raw.narrowed_to(live_rows)).where(~is_closed(cutoff))
     return serve_store(store, raw, hourly).select(
         F.lit(cutoff).cast("long").alias("cutoff_ts"),
         F.lit(rolled_up_rows(snapshot, hourly)).cast("long").alias("new_hours"),

@@ -12,17 +12,56 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickloom.functions.epoch import hour_start, instant
+from clickloom.functions.epoch import HOUR, hour_start, instant
 from clickloom.operators.events import is_clean, is_live
 from clickloom.operators.hourly import find_cutoff, is_closed, mark_deleted, occupied_hours, roll_up
 from clickloom.operators.joins import Lookup
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Snapshot, Store, Table, Transaction, is_adopted
-from clickloom.tables import DELETED, HOURLY, LIVE, RAW_EVENTS
+from clickloom.tables import HOURLY, RAW_EVENTS, deleted_part, live_rows
 
 logger = logging.getLogger(__name__)
 
 
+class Backlog:
+    """What one scan of a stored raw table tells: the ``cutoff``, and which folders have live rows before it.
+
+    The cut-off is taken over all rows, and ``None`` for an empty table. A roll-up never marks the newest row, so after
+    the first one its cut-off stands in for all deleted rows, and only the live tail is scanned.
+    """
+
+    def __init__(self, transaction: Transaction, raw: Table) -> None:
+        self._transaction, self._raw = transaction, raw
+        last = transaction.marks.get(_cutoff_mark(raw))
+        self._folders = transaction.summarize(
+            raw if last is None else raw.narrowed_to(live_rows),
+            hour_start(F.max("ts")).alias("newest"),
+            hour_start(F.min(F.when(F.col("is_deleted") != 1, F.col("ts")))).alias("oldest_unmarked"),
+            hour_start(F.min(F.when(is_live() & is_clean(), F.col("ts")))).alias("oldest_countable"),
+        )
+        hours = [last, *(folder.newest for folder in self._folders.values())]
+        self.cutoff: int | None = max((hour for hour in hours if hour is not None), default=None)
+
+    def has_countable_rows(self) -> bool:
+        """Whether ``countable_rows`` gives any."""
+        return bool(self._reaching_back("oldest_countable"))
+
+    def countable_rows(self) -> DataFrame:
+        """The live, clean rows of closed hours."""
+        live_tail = self._transaction.read(self._raw.narrowed_to(live_rows))
+        return live_tail.where(is_closed(self.cutoff) & is_live() & is_clean())
+
+    def mark_closed_hours(self) -> None:
+        """Mark all rows before the cut-off, rewriting only the folders in which that changes something."""
+        if folders := self._reaching_back("oldest_unmarked"):
+            closed = is_closed(self.cutoff)
+            self._transaction.replace_folders(self._raw, folders, lambda events: mark_deleted(events, closed))
+            self._transaction.marks[_cutoff_mark(self._raw)] = self.cutoff
+
+    def _reaching_back(self, oldest: str) -> set[str]:
+        return {name for name, folder in self._folders.items() if folder[oldest] not in (None, self.cutoff)}
+
+
 def compact(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> int | None:
     """Append the figures of the live, clean rows of closed hours and mark those hours' rows. Returns the cut-off.
 
@@ -35,29 +74,15 @@ def compact(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> in
 
 def stage_compaction(transaction: Transaction, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> int | None:
     """The work of ``compact``, inside a transaction of the caller's."""
-    cutoff = stored_cutoff(transaction, raw)
-    taken = transaction.read(raw.narrowed_to(LIVE)).where(is_closed(cutoff) & is_live() & is_clean())
-    if taken.isEmpty():
-        logger.info("Nothing to roll up before the cut-off %s", cutoff)
-        return cutoff
-    new_rows = transaction.append(hourly, roll_up(taken)).count()
-    stage_soft_delete(transaction, raw, is_closed(cutoff))
-    transaction.marks[_cutoff_mark(raw)] = cutoff
+    backlog = Backlog(transaction, raw)
+    if not backlog.has_countable_rows():
+        logger.info("Nothing to roll up before the cut-off %s", backlog.cutoff)
+        return backlog.cutoff
+    new_rows = transaction.append(hourly, roll_up(backlog.countable_rows())).count()
+    backlog.mark_closed_hours()
     transaction.marks[_rolled_up_mark(hourly)] = rolled_up_rows(transaction, hourly) + new_rows
-    logger.info("Made %d hourly rows before the cut-off %d", new_rows, cutoff)
-    return cutoff
-
-
-def stored_cutoff(snapshot: Snapshot, raw: Table = RAW_EVENTS) -> int | None:
-    """The cut-off over all rows of a stored raw table; ``None`` if it is empty.
-
-    A roll-up never marks the newest row, so the last run's cut-off stands in for all deleted rows.
-    """
-    last = snapshot.marks.get(_cutoff_mark(raw))
-    if last is None:
-        return find_cutoff(snapshot.read(raw))
-    of_live_rows = find_cutoff(snapshot.read(raw.narrowed_to(LIVE)))
-    return last if of_live_rows is None else max(last, of_live_rows)
+    logger.info("Made %d hourly rows before the cut-off %d", new_rows, backlog.cutoff)
+    return backlog.cutoff
 
 
 def rolled_up_rows(snapshot: Snapshot, hourly: Table = HOURLY) -> int:
@@ -69,19 +94,20 @@ def recompute_hours(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURL
     """Give each closed hour that has new rows a single row, made from all its clean rows, in place of earlier ones.
 
     Unlike ``compact`` this keeps distinct counts exact under late events, but it needs the hour's deleted rows:
-    do not purge a table that is maintained this way.
+    do not purge a table that is maintained this way. Of those, only the days with such an hour are opened.
     """
     with store.transaction() as transaction:
-        closed, hour = is_closed(stored_cutoff(transaction, raw)), hour_start("ts").alias("ts_start")
-        new = transaction.read(raw.narrowed_to(LIVE)).where(closed & is_live() & is_clean())
-        touched = Lookup(new.select(hour).distinct(), "ts_start")
-        if touched.size:
-            first_hour = touched.rows.agg(F.min("ts_start")).first()[0]
-            recent = transaction.read(raw).where((F.col("ts") >= instant(first_hour)) & is_clean()).select("*", hour)
-            fresh = occupied_hours(touched.join_to(recent, spread_by=["ts", "page_view_id"], how="semi"))
+        backlog, hour = Backlog(transaction, raw), hour_start("ts").alias("ts_start")
+        if backlog.has_countable_rows():
+            touched = Lookup(backlog.countable_rows().select(hour).distinct(), "ts_start")
+            span = F.min("ts_start"), F.max("ts_start") + HOUR, F.collect_set(deleted_part(F.col("ts_start")))
+            start, end, days = touched.rows.agg(*span).first()
+            nearby = transaction.read(raw.narrowed_to(lambda part: live_rows(part) or part in days))
+            events = nearby.where((F.col("ts") >= instant(start)) & is_closed(end) & is_clean()).select("*", hour)
+            fresh = occupied_hours(touched.join_to(events, spread_by=["ts", "page_view_id"], how="semi"))
             others = touched.join_to(transaction.read(hourly), spread_by=["revenue"], how="anti")
             transaction.overwrite(hourly, others.unionByName(fresh))
-        stage_soft_delete(transaction, raw, closed)
+        backlog.mark_closed_hours()
 
 
 def rebuild_hourly(raw_events: DataFrame, output: Output) -> DataFrame:
@@ -96,17 +122,17 @@ def soft_delete(store: Store, raw: Table = RAW_EVENTS, cutoff: int | None = None
     """
     with store.transaction() as transaction:
         if cutoff is None:
-            cutoff = stored_cutoff(transaction, raw)
+            Backlog(transaction, raw).mark_closed_hours()
         else:
             # This can mark the newest row, so the next roll-up has to look at the deleted rows again.
             transaction.marks[_cutoff_mark(raw)] = None
-        stage_soft_delete(transaction, raw, is_closed(cutoff))
+            stage_soft_delete(transaction, raw, is_closed(cutoff))
 
 
 def stage_soft_delete(transaction: Transaction, raw: Table, condition: Column) -> None:
     """Mark the rows that meet the condition, rewriting only the folders in which that changes something."""
     transaction.rewrite(
-        raw.narrowed_to(LIVE),
+        raw.narrowed_to(live_rows),
         affected=lambda events: events.where(condition & (F.col("is_deleted") != 1)),
         change=lambda events: mark_deleted(events, condition),
     )
@@ -120,7 +146,7 @@ def purge(store: Store, raw: Table = RAW_EVENTS) -> list[str]:
     deleted = F.col("is_deleted") == 1
     with store.transaction() as transaction:
         transaction.rewrite(
-            raw.narrowed_to(DELETED),
+            raw.narrowed_to(lambda part: not live_rows(part)),
             affected=lambda events: events.where(deleted),
             change=lambda events: events.where(~deleted),
         )

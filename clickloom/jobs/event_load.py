@@ -1,4 +1,4 @@
-"""The hourly load of click messages into the event table."""
+"""Loading click events into the event table: hourly from the topic, or from JSON-lines files."""
 
 from __future__ import annotations
 
@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.epoch import HOUR, floor_to, instant
+from clickloom.operators.joins import Lookup
 from clickloom.operators.messages import decode_clicks
 from clickloom.schemas import LONG, POSITION, TEXT, record
 from clickloom.sources.store import Snapshot, Store, Table
-from clickloom.sources.topics import Topic
-from clickloom.tables import LOADED_EVENTS, REJECTED_EVENTS
+from clickloom.sources.text_files import read_lines
+from clickloom.sources.topics import OffsetRanges, Topic, outside
+from clickloom.tables import LOADED_EVENTS, REJECTED_EVENTS, REJECTED_LINES
 
 logger = logging.getLogger(__name__)
 
@@ -35,14 +37,25 @@ def load_events(
     """Do every hourly load that is due by now, or by the epoch second ``due``, and has not been done, in one pass.
 
     The new messages are dumped as JSON lines. Those that are JSON objects go from there to ``events``, the others
-    to ``rejects``. Both writes commit together with the load time, so no message is ever added twice. None is
-    missed as long as arrival times are the broker's own and ``due`` does not lie in the future.
+    to ``rejects``. Every message is taken exactly once, also if it shows up only after its load has run.
+
+    Progress is an unbroken range of loaded offsets per partition, committed with the rows. The few messages that were
+    loaded beyond a gap are recognised by their positions in the two tables.
     """
     moment = int(time.time()) if due is None else due
     last_due = moment - (moment - DUE_PAST_HOUR) % HOUR
-    mark, arrival = f"{events.name}.loaded_until", F.col("arrived_at")
+    mark, arrival = f"{events.name}.loaded_offsets", F.col("arrived_at")
     with store.transaction() as transaction:
-        new = topic.read(store.spark, since=transaction.marks.get(mark)).where(arrival < instant(last_due))
+        settled = {partition: (start, end) for partition, start, end in transaction.marks.get(mark, [])}
+
+        def unsettled_positions() -> DataFrame:
+            loaded, rejected = (transaction.read(table).select(*POSITION.names) for table in (events, rejects))
+            return loaded.union(rejected).dropna().where(outside(settled))
+
+        waiting = topic.read(store.spark, skipping=settled).where(arrival < instant(last_due))
+        position = F.struct(*POSITION.names).alias("position")
+        taken = Lookup(unsettled_positions().select(position), "position")
+        new = taken.join_to(waiting.select("*", position), spread_by=["msg_offset"], how="anti")
         if new.isEmpty():
             logger.info("No new messages for the load due at %d", last_due)
             return
@@ -52,7 +65,22 @@ def load_events(
             transaction.append_or_reject(events, rejects, clicks, F.col("readable"))
         finally:
             store.files.discard(dump)
-        transaction.marks[mark] = last_due
+        grown = _extended(settled, unsettled_positions())
+        transaction.marks[mark] = sorted([partition, *offsets] for partition, offsets in grown.items())
+
+
+def load_click_files(path: str, store: Store, events: Table = LOADED_EVENTS, rejects: Table = REJECTED_LINES) -> None:
+    """Append the click events in a JSON-lines file or folder to the event table, all or none.
+
+    Unknown fields are skipped and mistyped ones are null. A line may end in any of the usual ways. Blank lines are
+    passed over, and all others that are no JSON object go to ``rejects`` with the name of their file.
+    """
+    lines = read_lines(store.spark, path, separator=None).where(F.btrim("line", F.lit(" \t")) != "")
+    if not lines.isEmpty():
+        of_messages = dict.fromkeys([*POSITION.names, "run_ts"], F.lit(None))
+        clicks = decode_clicks(lines.withColumn("payload", F.col("line"))).withColumns(of_messages)
+        with store.transaction() as transaction:
+            transaction.append_or_reject(events, rejects, clicks, F.col("readable"))
 
 
 def load_report(snapshot: Snapshot, events: Table = LOADED_EVENTS, rejects: Table = REJECTED_EVENTS) -> DataFrame:
@@ -72,6 +100,23 @@ def load_report(snapshot: Snapshot, events: Table = LOADED_EVENTS, rejects: Tabl
     )
 
 
+def _extended(settled: OffsetRanges, positions: DataFrame) -> OffsetRanges:
+    """Each partition's range, grown by the ``positions`` that follow it without a gap; a new one starts at its first."""
+    partition, edge = F.col("msg_partition"), F.col("edge")
+    ends = F.map_from_arrays(F.lit(list(settled)), F.lit([end for _, end in settled.values()])).cast("map<long, long>")
+    beyond = positions.where(F.coalesce(F.col("msg_offset") >= ends[partition], F.lit(True)))
+
+    # An offset lies between two edges. Those within a run are shared, so the others are where runs begin and end.
+    edges = beyond.select(partition, F.posexplode(F.array("msg_offset", F.col("msg_offset") + 1)).alias("side", "edge"))
+    borders = edges.groupBy(partition, edge).agg(F.avg("side").alias("side")).where(F.col("side").isin(0, 1))
+    first_runs = borders.groupBy(partition).agg(F.min(edge), F.min(F.when(F.col("side") == 1, edge)))
+    grown = dict(settled)
+    for key, start, end in first_runs.collect():
+        first, reached = settled.get(key, (start, start))
+        grown[key] = first, end if start == reached else reached
+    return grown
+
+
 def _through_dump(messages: DataFrame, dump: str) -> DataFrame:
     """Write the messages as JSON lines and read them back under the declared schema."""
     arrived_us = F.unix_micros("arrived_at").alias("arrived_us")

@@ -16,7 +16,7 @@ from clickloom.operators.hourly import is_closed, roll_up
 from clickloom.schemas import LONG, record
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.store import Store, Table
-from clickloom.tables import HOURLY_BY_RUN, LIVE, NIGHTLY_RUNS, RAW_EVENTS
+from clickloom.tables import HOURLY_BY_RUN, NIGHTLY_RUNS, RAW_EVENTS, deleted_part, live_rows
 
 RUNS_PER_PASS = 64
 
@@ -33,10 +33,13 @@ class Run(NamedTuple):
         return (F.col("loaded_at") < instant(self.run_ts)) & is_closed(self.cutoff_ts)
 
 
-def due_runs(raw_events: DataFrame) -> list[Run]:
-    """One run for each day on which rows were loaded, in order."""
+def due_runs(raw_events: DataFrame, finished: Run | None = None) -> list[Run]:
+    """One run for each day on which rows were loaded, in order, and from a ``finished`` one on if there is one."""
     next_midnight = floor_to(F.unix_seconds("loaded_at"), DAY) + DAY
-    days = sorted(raw_events.groupBy(next_midnight).agg(hour_start(F.max("ts"))).collect())
+    newest_hours = dict(raw_events.groupBy(next_midnight).agg(hour_start(F.max("ts"))).collect())
+    if finished:
+        newest_hours[finished.run_ts] = max(finished.cutoff_ts, newest_hours.get(finished.run_ts, finished.cutoff_ts))
+    days = sorted(newest_hours.items())
     midnights = [midnight for midnight, _ in days]
     cutoffs = accumulate((newest_hour for _, newest_hour in days), max)
     last_idle = [midnight - DAY for midnight in midnights[1:]] + midnights[-1:]
@@ -53,10 +56,15 @@ def catch_up(
     """Do all nightly runs that the ledger does not list yet, and enter each with its cut-off.
 
     A row belongs to the first run that reaches it, so many runs share one pass over the raw table and one commit.
+    Deleted rows of the days before the last run's cut-off cannot move a later one, so they are not opened.
     """
-    finished = store.read(ledger).agg(F.max("run_ts")).first()[0]
-    runs = due_runs(store.read(raw))
-    if finished is not None:
+    last = F.max("run_ts"), F.max("cutoff_ts"), deleted_part(F.max("cutoff_ts"))
+    finished, cutoff, first_day = store.read(ledger).agg(*last).first()
+    if finished is None:
+        runs = due_runs(store.read(raw))
+    else:
+        recent = store.read(raw.narrowed_to(lambda part: live_rows(part) or part >= first_day))
+        runs = due_runs(recent, Run(finished, cutoff, finished))
         runs = [run._replace(run_ts=max(run.run_ts, finished + DAY)) for run in runs if run.last_idle_ts > finished]
     for first in range(0, len(runs), runs_per_pass):
         _run_together(store, runs[first : first + runs_per_pass], raw, hourly, ledger)
@@ -67,7 +75,7 @@ def _run_together(store: Store, runs: Sequence[Run], raw: Table, hourly: Table,
     entries = literal_rows(store.spark, record(**dict.fromkeys(Run._fields, LONG)), runs)
     midnights = F.explode(F.sequence("run_ts", "last_idle_ts", F.lit(DAY)))
     with store.transaction() as transaction:
-        taken = transaction.read(raw.narrowed_to(LIVE)).where(runs[-1].reaches() & is_live() & is_clean())
+        taken = transaction.read(raw.narrowed_to(live_rows)).where(runs[-1].reaches() & is_live() & is_clean())
         transaction.append(hourly, roll_up(taken.withColumn("run_ts", first_to_reach), by=["run_ts"]))
         stage_soft_delete(transaction, raw, runs[-1].reaches())
         transaction.claim(ledger)

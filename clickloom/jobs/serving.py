@@ -1,27 +1,35 @@
-"""The statistics view and the answers to requests for its fields."""
+"""The statistics view, and the answers to requests for fields of it and of other served tables."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.stats import MERGED_TOTALS, STATS_VIEW, answer_requests
-from clickloom.schemas import RAW_EVENT, STATS_REQUEST
+from clickloom.schemas import STATS_REQUEST
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table
 from clickloom.sources.views import create_parquet_view, create_store_view
 from clickloom.sources.workspace import checkpointed
-from clickloom.tables import HOURLY, LIVE, RAW_EVENTS
+from clickloom.tables import HOURLY, RAW_EVENTS, live_rows
 
 
 def serve_store(store: Store, raw: Table = RAW_EVENTS, hourly: Table = HOURLY) -> DataFrame:
     """Offer ``stats_view`` over two stored tables and return its present content.
 
-    Every ``spark.table`` or ``spark.sql`` on the view sees the latest commit, whichever process made it.
+    A read lists just the live and hourly folders of one commit. The view moves on with every commit of this process;
+    call again to see those of other processes.
     """
-    live_tail = Table(raw.name, RAW_EVENT).narrowed_to(LIVE)
-    create_store_view(store, STATS_VIEW, MERGED_TOTALS, raw_events=live_tail, hourly=hourly)
+
+    def totals() -> DataFrame:
+        snapshot = store.snapshot()
+        live_tail = snapshot.read(raw.narrowed_to(live_rows))
+        return store.spark.sql(MERGED_TOTALS, raw_events=live_tail, hourly=snapshot.read(hourly))
+
+    create_store_view(store.spark, STATS_VIEW, store.root, totals)
     return store.spark.table(STATS_VIEW)
 
 
@@ -31,14 +39,34 @@ def serve_parquet(spark: SparkSession, raw_path: str, hourly_path: str) -> DataF
     return spark.table(STATS_VIEW)
 
 
+def serve_table(store: Store, table: Table) -> None:
+    """Offer a stored table as a view of its own name, which follows commits like that of ``serve_store``."""
+    create_store_view(store.spark, table.name, store.root, lambda: store.read(table))
+
+
+def serve_parquet_table(spark: SparkSession, name: str, path: str) -> None:
+    """Offer a plain Parquet table as a view that always shows its present files."""
+    create_parquet_view(spark, name, "SELECT * FROM {table}", table=path)
+
+
+def answer_rows(
+    spark: SparkSession, field_list: str | None, table_name: str | None, served: Sequence[str] = (STATS_VIEW,)
+) -> DataFrame:
+    """The rows that answer one request for fields of one of the ``served`` views; see ``answer_requests``."""
+    return _answers(literal_rows(spark, STATS_REQUEST, [(0, field_list, table_name)]), served)
+
+
 def answer(spark: SparkSession, field_list: str | None, table_name: str | None) -> str:
-    """The JSON answer to one request: an object from field to value, or one with an ``error``."""
-    request = literal_rows(spark, STATS_REQUEST, [(0, field_list, table_name)])
-    return answer_requests(request, spark.table(STATS_VIEW)).first().answer
+    """The JSON answer to one request for the totals: an object from field to value, or one with an ``error``."""
+    return answer_rows(spark, field_list, table_name).first().answer
 
 
-def answer_all(requests: DataFrame, output: Output) -> DataFrame:
-    """Answer a table of requests from one read of the view, and write the answers as JSON lines."""
-    answers = checkpointed(answer_requests(requests, requests.sparkSession.table(STATS_VIEW)))
+def answer_all(requests: DataFrame, output: Output, served: Sequence[str] = (STATS_VIEW,)) -> DataFrame:
+    """Answer a table of requests from one read of each ``served`` view, and write the answers as JSON lines."""
+    answers = checkpointed(_answers(requests, served))
     output.replace_json_lines(answers.select("request_id", F.parse_json("answer").alias("answer")))
     return answers
+
+
+def _answers(requests: DataFrame, served: Sequence[str]) -> DataFrame:
+    return answer_requests(requests, {name: requests.sparkSession.table(name) for name in served})

@@ -7,17 +7,18 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.visit_log import SHARDS, VALID, classify_lines, parse_visits, shard_of, shard_sizes
 from clickloom.sources.outputs import Output
+from clickloom.sources.workspace import checkpointed, temporary_table
 
 
 def write_shards(lines: DataFrame, output: Output, shards: int = SHARDS) -> DataFrame:
     """Write tab-separated uid, URL and milliseconds into one folder per user shard; returns the shards' sizes.
 
-    Spark splits the shard of a very busy user over several tasks and files.
+    The log is parsed once. Spark splits the shard of a very busy user over several tasks and files.
     """
-    visits = parse_visits(lines)
-    text = visits.select(shard_of(F.col("uid"), shards).alias("shard"), F.concat_ws("\t", "uid", "url", "ts_ms"))
-    output.replace(text.hint("rebalance", "shard").write.partitionBy("shard").text)
-    return shard_sizes(visits, shards)
+    with temporary_table(parse_visits(lines), "visits") as visits:
+        text = visits.select(shard_of(F.col("uid"), shards).alias("shard"), F.concat_ws("\t", "uid", "url", "ts_ms"))
+        output.replace(text.hint("rebalance", "shard").write.partitionBy("shard").text)
+        return checkpointed(shard_sizes(visits, shards))
 
 
 def quarantine_rejects(lines: DataFrame, quarantine: Output) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Loading visit logs into the versioned visit table."""
+"""Loading visit logs into the versioned visit table, and exporting it."""
 
 from __future__ import annotations
 
@@ -7,12 +7,18 @@ from contextlib import AbstractContextManager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.joins import Lookup
 from clickloom.operators.versions import MAX_VERSIONS, VersionLimit, visible_cells
 from clickloom.operators.visit_log import UserSample, sampled_cells
+from clickloom.schemas import VISIT_CELL
+from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table, Transaction
 from clickloom.sources.workspace import temporary_table
 from clickloom.tables import VISIT_STORE
 
+# The ``writer`` of cells that no stream wrote.
+_BATCH = "batch"
+
 
 def load_visits(
     lines: DataFrame,
@@ -22,8 +28,9 @@ def load_visits(
     table: Table = VISIT_STORE,
 ) -> None:
     """Replace the table by the sampled users' newest visits in the log. Invalid lines are skipped."""
-    with _logged_cells(lines, sample) as cells, store.transaction() as transaction:
+    with _logged_cells(lines, sample, _BATCH) as cells, store.transaction() as transaction:
         transaction.overwrite(table, table.clustered(visible_cells(cells, max_versions)))
+        transaction.marks[_limit_mark(table)] = max_versions
 
 
 def upsert_visits(
@@ -38,45 +45,59 @@ def upsert_visits(
         stage_upsert(transaction, table, lines, sample, max_versions)
 
 
+def export_visits(
+    store: Store, output: Output, max_versions: int = MAX_VERSIONS, table: Table = VISIT_STORE
+) -> None:
+    """Publish the visible cells of the versioned visit table as a plain Parquet folder, in place of the last export."""
+    output.replace_table(visible_cells(store.read(table).select(*VISIT_CELL.names), max_versions))
+
+
 def stage_upsert(
     transaction: Transaction,
     table: Table,
     lines: DataFrame,
     sample: UserSample,
-    max_versions: int | None,
-    same_log: bool = False,
+    max_versions: int,
+    stream: str | None = None,
 ) -> None:
-    """Add the cells of log lines to the table, and drop all surplus cells unless ``max_versions`` is ``None``.
-
-    With ``same_log`` the lines continue the log that wrote the stored ``logged`` cells. Between two such cells the
-    greater URL wins, as it would have if they had come together.
-    """
-    with _logged_cells(lines, sample) as cells:
-        _merge(transaction, table, cells, max_versions, same_log)
+    """Add the cells of log lines to the table, and drop all surplus cells.
 
+    The deliveries of one ``stream`` are one log. Between two of its cells the greater URL wins, as it would have if
+    they had come together; any other stored cell is replaced.
 
-def _logged_cells(lines: DataFrame, sample: UserSample) -> AbstractContextManager[DataFrame]:
+    The whole table is held to the version limit once. From then on only the buckets of the users in the lines are
+    read, and only those of their folders are rewritten that lose a cell.
+    """
+    with _logged_cells(lines, sample, stream or _BATCH) as cells:
+        first_ms, last_ms, buckets = cells.agg(F.min("ts_ms"), F.max("ts_ms"), F.collect_set(table.part())).first()
+        if transaction.marks.get(_limit_mark(table), max_versions + 1) <= max_versions:
+            table = table.narrowed_to(set(buckets).__contains__)
+            users = Lookup(cells.select("uid").distinct(), "uid")
+            at_risk = users.join_to(transaction.read(table), spread_by=["ts_ms"], how="semi")
+        else:
+            at_risk = transaction.read(table)
+        limit, key = VersionLimit(at_risk.unionByName(cells), max_versions), ["uid", "ts_ms"]
+
+        def losing(stored: DataFrame) -> DataFrame:
+            replaced = stored.where(F.col("ts_ms").between(first_ms, last_ms)).join(cells, key, "semi")
+            return replaced.unionByName(limit.surplus(stored))
+
+        def merged(stored: DataFrame) -> DataFrame:
+            of_this_log = F.col("writer").eqNullSafe(stream) if stream else F.lit(False)
+            rivals = stored.withColumn("logged", of_this_log).unionByName(cells.withColumn("logged", F.lit(True)))
+            winners = limit.visible(rivals).groupBy(*key).agg(F.max(F.struct("logged", "url", "writer")).alias("best"))
+            return table.clustered(winners.select(*key, "best.url", "best.writer"))
+
+        transaction.claim(table)
+        transaction.rewrite(table, losing, merged)
+        transaction.marks[_limit_mark(table)] = max_versions
+
+
+def _logged_cells(lines: DataFrame, sample: UserSample, writer: str) -> AbstractContextManager[DataFrame]:
     """The log's cells for the table, stored so that the far larger log is parsed only once."""
-    return temporary_table(sampled_cells(lines, sample).withColumn("logged", F.lit(True)), "cells")
-
-
-def _merge(transaction: Transaction, table: Table, cells: DataFrame, max_versions: int | None, same_log: bool) -> None:
-    """Only folders that lose a cell are rewritten, and they are found from the key columns alone."""
-    key = ["uid", "ts_ms"]
-    first_ms, last_ms = cells.agg(F.min("ts_ms"), F.max("ts_ms")).first()
-    limit = VersionLimit(transaction.read(table).unionByName(cells), max_versions)
-
-    def losing(stored: DataFrame) -> DataFrame:
-        replaced = stored.where(F.col("ts_ms").between(first_ms, last_ms)).join(cells, key, "semi")
-        return replaced.unionByName(limit.surplus(stored))
+    return temporary_table(sampled_cells(lines, sample).withColumn("writer", F.lit(writer)), "cells")
 
-    def merged(stored: DataFrame) -> DataFrame:
-        winners = cells
-        if same_log:
-            rivals = stored.where("logged").join(cells, key, "semi").unionByName(cells)
-            winners = rivals.groupBy(*key, "logged").agg(F.max("url").alias("url"))
-        kept = limit.visible(stored).join(cells, key, "anti")
-        return table.clustered(kept.unionByName(limit.visible(winners)))
 
-    transaction.claim(table)
-    transaction.rewrite(table, losing, merged)
+def _limit_mark(table: Table) -> str:
+    """The mark that says how many versions a user of the table has at most."""
+    return f"{table.name}.max_versions"

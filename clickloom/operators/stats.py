@@ -6,38 +6,38 @@ hours therefore counts twice once both are rolled up; ``operators.distincts`` me
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.epoch import utc_day
 from clickloom.functions.json_text import json_object
 from clickloom.operators.events import PURCHASE_EVENT, clean_events, is_live, is_purchase
+from clickloom.operators.joins import Lookup
 
 STATS_VIEW = "stats_view"
-STATS_FIELDS = ("revenue", "purchases", "aov")
 
-# SQL text over the relations ``raw_events`` and ``hourly``, so that it can be the body of a live view.
+# SQL text with placeholders for its two tables, so that it can be the body of a live view.
 MERGED_TOTALS = f"""
     SELECT revenue, purchases, try_divide(revenue, purchases) AS aov
     FROM (
         SELECT coalesce(sum(revenue), 0) AS revenue, coalesce(sum(purchases), 0) AS purchases
         FROM (
             SELECT CAST(sum(item_price) AS DOUBLE) AS revenue, count(DISTINCT session_id) AS purchases
-            FROM raw_events
+            FROM {{raw_events}}
             WHERE is_deleted = 0 AND detected_duplicate = 0 AND detected_corruption = 0
                 AND event_type = '{PURCHASE_EVENT}'
             UNION ALL
-            SELECT sum(revenue), sum(purchases) FROM hourly
+            SELECT sum(revenue), sum(purchases) FROM {{hourly}}
         )
     )"""
 
 _SAFE_TABLE_NAME = r"\A[A-Za-z0-9_.]*\z"
 _SAFE_FIELD_LIST = r"\A[A-Za-z0-9_.,]*\z"
 
-_ERRORS = {
-    "invalid": "names may hold only ASCII letters, digits, underscores and dots; commas separate fields",
-    "unknown": f"the only table is {STATS_VIEW}, with the fields {', '.join(STATS_FIELDS)}",
-}
+_UNSAFE_NAMES = "names may hold only ASCII letters, digits, underscores and dots; commas separate fields"
 
 
 def live_purchases(raw_events: DataFrame) -> DataFrame:
@@ -61,28 +61,33 @@ def totals_by_day(raw_events: DataFrame, hourly: DataFrame) -> DataFrame:
     )
 
 
-def answer_requests(requests: DataFrame, totals: DataFrame) -> DataFrame:
-    """Answer requests for fields of the one-row ``totals``.
+def answer_requests(requests: DataFrame, served: Mapping[str, DataFrame]) -> DataFrame:
+    """Answer requests for fields of the ``served`` tables, with a row for each row of the table that is asked for.
 
-    Each request gets an ``outcome`` (ok, invalid or unknown), the requested fields as columns, and a JSON
-    ``answer``. Request text is only ever compared with known names; it never becomes part of a query.
+    A row has the request's ``outcome`` (ok, invalid or unknown), the requested fields as columns, and a JSON ``answer``.
+    A refused request has one row, with an error. Request text is only ever compared with known names; it never becomes
+    part of a query.
     """
     field_list, table_name, outcome = F.col("field_list"), F.col("table_name"), F.col("outcome")
-    wanted = F.split(field_list, ",")
     safe = field_list.rlike(_SAFE_FIELD_LIST) & table_name.rlike(_SAFE_TABLE_NAME)
-    known = (table_name == STATS_VIEW) & F.forall(wanted, lambda name: name.isin(*STATS_FIELDS))
-    judged = requests.withColumns(
-        {
-            "outcome": F.when(safe & known, "ok").when(safe, "unknown").otherwise("invalid"),
-            "totals": totals.select(F.struct(*STATS_FIELDS)).scalar(),
-        }
+    fields = F.map_from_arrays(F.lit(list(served)), F.array(*[F.lit(table.columns) for table in served.values()]))
+    known = F.array_size(F.array_except("wanted", fields[table_name])) == 0
+    judged = requests.withColumn("wanted", F.split(field_list, ",")).withColumn(
+        "outcome", F.when(safe & known, "ok").when(safe, "unknown").otherwise("invalid")
     )
-    values = {name: F.col("totals")[name] for name in STATS_FIELDS}
-    by_name = F.map_from_arrays(F.lit(list(values)), F.array(*[value.cast("variant") for value in values.values()]))
-    answer = F.when(outcome == "ok", F.to_json(F.map_filter(by_name, lambda name, _: F.array_contains(wanted, name))))
-    for failure, error in _ERRORS.items():
-        answer = answer.when(outcome == failure, json_object(F.lit(error).alias("error")))
-    granted = [
-        F.when((outcome == "ok") & F.array_contains(wanted, name), value).alias(name) for name, value in values.items()
-    ]
-    return judged.select("request_id", "outcome", *granted, answer.alias("answer"))
+
+    granted = Lookup(judged.where(outcome == "ok").select("table_name", "request_id", outcome, "wanted"), "table_name")
+    offer = "; ".join(f"{name} ({', '.join(table.columns)})" for name, table in served.items())
+    error = F.when(outcome == "invalid", _UNSAFE_NAMES).otherwise(f"the only tables and fields are {offer}")
+    refusals = judged.where(outcome != "ok").select("request_id", outcome, json_object(error.alias("error")).alias("answer"))
+    answers = [*(_requested_fields(granted, name, table) for name, table in served.items()), refusals]
+    return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), answers)
+
+
+def _requested_fields(granted: Lookup, name: str, table: DataFrame) -> DataFrame:
+    rows = granted.join_to(table.select(F.lit(name).alias("table_name"), F.struct("*").alias("row")), spread_by=["row"])
+    values = {field: F.col("row")[field] for field in table.columns}
+    by_name = F.map_from_arrays(F.lit(table.columns), F.array(*[value.cast("variant") for value in values.values()]))
+    answer = F.to_json(F.map_filter(by_name, lambda field, _: F.array_contains("wanted", field)))
+    columns = [F.when(F.array_contains("wanted", field), value).alias(field) for field, value in values.items()]
+    return rows.select("request_id", "outcome", *columns, answer.alias("answer"))

@@ -18,16 +18,14 @@ _EARLY_CUT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
 class VersionLimit:
-    """Knows, for each user with more than ``max_versions`` cells, where the surplus begins. ``None`` is no limit.
+    """Knows, for each user with more than ``max_versions`` cells, where the surplus begins.
 
     It is worked out from the two key columns alone, in which a key may repeat. Users within the limit are
     only counted, and the URLs are never shuffled.
     """
 
-    def __init__(self, cells: DataFrame, max_versions: int | None = MAX_VERSIONS) -> None:
+    def __init__(self, cells: DataFrame, max_versions: int = MAX_VERSIONS) -> None:
         self._newest_surplus = None
-        if max_versions is None:
-            return
         if max_versions < 1:
             raise ValueError(f"at least one version must be kept, got {max_versions}")
         keys = cells.select("uid", "ts_ms")

@@ -80,13 +80,13 @@ def compaction_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rollup_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each rolled-up hour's revenue in the raw table beside that in the hourly table.
+    """Each rolled-up hour's revenue in the raw table beside that in the ledger kept by the roll-ups.
 
     A positive ``difference`` points to a roll-up that was inserted twice, a negative one to rows that were marked
     but never counted. Look at it before a purge, which removes the evidence.
     """
     data = Dataset(spark, data_dir)
-    return hourly.reconcile_hours(data.table("raw_events"), data.table("hourly_archive"))
+    return hourly.reconcile_hours(data.table("raw_events"), data.table("hourly_ledger"))
 
 
 def raw_events_soft_delete(spark: SparkSession, data_dir: str) -> DataFrame:

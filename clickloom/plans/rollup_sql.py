@@ -91,7 +91,7 @@ RECONCILED_HOURS = f"""
         FROM {EVENTS} WHERE is_deleted = 1 GROUP BY ALL)
     SELECT ts_start, deleted_rows, raw_revenue, count(revenue) AS hourly_rows,
         coalesce(sum(revenue), 0) AS hourly_revenue, hourly_revenue - raw_revenue AS difference
-    FROM rolled_up LEFT JOIN hourly_archive USING (ts_start) GROUP BY ts_start, deleted_rows, raw_revenue"""
+    FROM rolled_up LEFT JOIN hourly_ledger USING (ts_start) GROUP BY ts_start, deleted_rows, raw_revenue"""
 
 MARKED_EVENTS = f"""
     SELECT seconds AS ts_s, party_id, page_view_id, event_type, item_price,

@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from clickloom import schemas, tables
 from clickloom.jobs.snapshots import backfill_windows
-from clickloom.operators import distincts, kpis
+from clickloom.operators import distincts, funnel, kpis
 from clickloom.operators.events import clean_events
 from clickloom.plans.work_area import WorkArea
 from clickloom.sources.dataset import Dataset
+from clickloom.sources.stored_topics import ArrivalReplay
 from clickloom.streaming import figures
 
+WATERMARK_DELIVERIES = 3
+
 
 def kpi_windows_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact revenue, buyers, visitors, purchases, conversion and order value per ten minutes.
@@ -55,6 +58,14 @@ def session_order_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return kpis.session_orders(_clean_events(spark, data_dir))
 
 
+def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where conversion is lost: each day's sessions that viewed an item, went on to the basket, and then bought.
+
+    A session counts on the UTC day on which it began. ``buying`` sessions bought at all, by whatever way.
+    """
+    return funnel.daily_funnel(_clean_events(spark, data_dir))
+
+
 def distinct_overcount_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far summed hourly and ten-minute counts overstate a day's visitors and purchases.
 
@@ -110,10 +121,14 @@ def kpi_stream_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
     """The windows that a stream publishes as final, once each, when it allows events an hour of lateness.
 
     Windows that end within an hour of the newest event are still open and do not appear. ``event_count`` says how
-    many events a window had when it closed.
+    many events a window had when it closed. The topic is delivered in consecutive spans of its arrival time, and the
+    stream is stopped and resumed between them, so that late events do find their windows closed.
     """
     work = WorkArea(spark, data_dir)
-    figures.publish_final_windows(work.topic("shop_topic"), work.sink, work.run).awaitTermination()
+    replay = ArrivalReplay(work.table("shop_topic"), f"{work.scratch}/replay", spans=WATERMARK_DELIVERIES)
+    for span in replay.spans:
+        replay.deliver(span)
+        figures.publish_final_windows(replay.topic, work.sink, work.run).awaitTermination()
     return work.sink.published(spark, schemas.FINAL_WINDOW).drop("delivery")
 
 

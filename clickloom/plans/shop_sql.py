@@ -59,3 +59,19 @@ DAILY_OVERCOUNT = f"""
     FROM {_summed_counts(86400)} d
     JOIN {_summed_counts(3600)} h USING (event_day)
     JOIN {_summed_counts(600)} w USING (event_day)"""
+
+DAILY_FUNNEL = f"""
+    WITH events AS (SELECT * FROM {EVENTS} WHERE {CLEAN} AND session_id IS NOT NULL),
+    views AS (
+        SELECT *, min(ts) FILTER (event_type = 'itemViewEvent') OVER (PARTITION BY session_id) AS view_ts FROM events),
+    baskets AS (
+        SELECT *, min(ts) FILTER (event_type = 'itemBasketEvent' AND ts >= view_ts) OVER (PARTITION BY session_id)
+            AS basket_ts
+        FROM views),
+    steps AS (
+        SELECT {day('min(seconds)')} AS session_day, min(view_ts) AS view_ts, min(basket_ts) AS basket_ts,
+            min(ts) FILTER ({BOUGHT} AND ts >= baskets.basket_ts) AS complete_ts, min(ts) FILTER ({BOUGHT}) AS buy_ts
+        FROM baskets GROUP BY session_id)
+    SELECT session_day, count(*) AS sessions, count(view_ts) AS viewed, count(basket_ts) AS basketed,
+        count(complete_ts) AS completed, count(buy_ts) AS buying, completed / nullif(viewed, 0) AS completion_rate
+    FROM steps GROUP BY session_day"""

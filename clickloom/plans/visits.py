@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.jobs.visit_log import quarantine_rejects, write_shards
-from clickloom.jobs.visit_store import load_visits, upsert_visits
+from clickloom.jobs.visit_store import export_visits, load_visits, upsert_visits
 from clickloom.operators import versions, visit_log
 from clickloom.plans.work_area import WorkArea
 from clickloom.schemas import VISIT_CELL
 from clickloom.sources.dataset import Dataset
 from clickloom.sources.text_files import read_lines, stream_lines
+from clickloom.sources.workspace import checkpointed
 from clickloom.streaming.ingest import ingest_visit_log
 from clickloom.tables import VISIT_STORE
 
@@ -88,13 +89,13 @@ def visit_store_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     work = WorkArea(spark, data_dir)
     store = work.store(VISIT_STORE)
     lines = stream_lines(spark, work.text_files("visit_log"))
-    ingest_visit_log(lines, store, work.run, trim_every=1).awaitTermination()
+    ingest_visit_log(lines, store, work.run).awaitTermination()
     return (
         store.read(VISIT_STORE)
         .groupBy("uid")
         .agg(
             F.count("*").alias("versions"),
-            F.count_if("logged").alias("logged_versions"),
+            F.count("writer").alias("logged_versions"),
             F.min("ts_ms").alias("oldest_ms"),
             F.max("ts_ms").alias("newest_ms"),
             F.max_by("url", "ts_ms").alias("newest_url"),
@@ -102,6 +103,30 @@ def visit_store_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def visit_store_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an outside reader finds per user at the export's one path, before and after the log is merged in.
+
+    The versioned table is exported twice as a plain Parquet folder; ``export_no`` 2 has replaced 1.
+    """
+    work = WorkArea(spark, data_dir)
+    store = work.store(VISIT_STORE)
+
+    def export(number: int) -> DataFrame:
+        export_visits(store, work.output)
+        users = spark.read.parquet(work.output.root).groupBy(F.lit(number).alias("export_no"), "uid")
+        return users.agg(
+            F.count("*").alias("cells"),
+            F.min("ts_ms").alias("oldest_ms"),
+            F.max("ts_ms").alias("newest_ms"),
+            F.max_by("url", "ts_ms").alias("newest_url"),
+            F.sum(F.octet_length("url")).alias("url_bytes"),
+        )
+
+    first = checkpointed(export(1))
+    upsert_visits(work.table("visit_log", spread=True), store)
+    return first.union(export(2))
+
+
 def visit_store_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's current URL, its time, and the number of versions that a reader can see."""
     return versions.latest_cells(Dataset(spark, data_dir).table("visit_store"))

@@ -64,3 +64,11 @@ CELL_HISTORIES = f"""
     SELECT uid::VARCHAR AS uid, count(*)::INT AS visit_count,
         list({{'timestamp': ts_ms, 'url': url}} ORDER BY ts_ms) AS visits
     FROM {VISIBLE_CELLS} GROUP BY ALL"""
+
+EXPORTED_USERS = " UNION ALL ".join(
+    f"""
+    SELECT {number} AS export_no, uid, count(*) AS cells, min(ts_ms) AS oldest_ms, max(ts_ms) AS newest_ms,
+        arg_max(url, ts_ms) AS newest_url, sum(strlen(url))::BIGINT AS url_bytes
+    FROM {cells} GROUP BY uid"""
+    for number, cells in enumerate((VISIBLE_CELLS, _MERGED), start=1)
+)

@@ -31,7 +31,11 @@ class CommitLog:
         while self._files.exists(self._path(version + 1)):
             version += 1
         self._seen = version
-        return version, json.loads(self._files.read_text(self._path(version))) if version else {}
+        return version, self.entry(version)
+
+    def entry(self, version: int) -> dict[str, Any]:
+        """The entry of one version; empty for 0."""
+        return json.loads(self._files.read_text(self._path(version))) if version else {}
 
     def add(self, version: int, entry: dict[str, Any]) -> bool:
         """Write the entry for ``version``. Returns false if another writer got there first."""

@@ -11,6 +11,7 @@ from clickloom.sources.stored_topics import StoredTopic
 TABLES = {
     "raw_events": schemas.RAW_EVENT,
     "hourly_archive": schemas.HOURLY_FIGURES,
+    "hourly_ledger": schemas.HOURLY_FIGURES,
     "stats_requests": schemas.STATS_REQUEST,
     "visit_log": schemas.LOG_LINE,
     "visit_store": schemas.VISIT_CELL,

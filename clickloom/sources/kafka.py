@@ -12,7 +12,10 @@ from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from clickloom.schemas import MESSAGE
 from clickloom.sources.literals import literal_rows
-from clickloom.sources.topics import Starting, arrived_since
+from clickloom.sources.topics import OffsetRanges, Starting
+
+# How the connector writes a partition's earliest offset.
+_EARLIEST = -2
 
 
 @dataclass(frozen=True)
@@ -23,14 +26,16 @@ class KafkaTopic:
     name: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, since: int | None = None, spread: bool = False) -> DataFrame:
-        """The broker finds the offsets for ``since``, so older messages are never fetched."""
+    def read(self, spark: SparkSession, skipping: OffsetRanges | None = None, spread: bool = False) -> DataFrame:
+        """A broker adds messages only at the end, so nothing before the end of a skipped range is fetched."""
+        positions = {"subscribe": self.name, "startingOffsets": "earliest", "endingOffsets": "latest"}
+        if skipping:
+            # The connector wants an offset for every partition. Planning a plain read, a task for each, counts them.
+            count = self._load(spark.read, **positions, minPartitions="1").rdd.getNumPartitions()
+            starts = dict.fromkeys(range(count), _EARLIEST) | {key: end for key, (_, end) in skipping.items()}
+            positions["startingOffsets"] = json.dumps({self.name: starts})
         reader = spark.read.option("minPartitions", spark.sparkContext.defaultParallelism) if spread else spark.read
-        if since is None:
-            start = {"startingOffsets": "earliest"}
-        else:
-            start = {"startingTimestamp": str(since * 1000), "startingOffsetsByTimestampStrategy": "latest"}
-        return arrived_since(self._load(reader, subscribe=self.name, endingOffsets="latest", **start), since)
+        return self._load(reader, **positions)
 
     def read_range(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
         """The ranges, one per partition of the topic, are handed to the broker."""
@@ -48,6 +53,11 @@ class KafkaTopic:
         """Spark itself keeps the starting offsets in the progress folder."""
         return self._load(spark.readStream, subscribe=self.name, startingOffsets=starting)
 
+    def in_arrival_order(self) -> KafkaTopic:
+        """A limit per trigger takes the same share of every partition's backlog, whatever time that reaches."""
+        options = {key: value for key, value in self.options.items() if key.lower() != "maxoffsetspertrigger"}
+        return KafkaTopic(self.servers, self.name, options)
+
     def write(self, messages: DataFrame) -> None:
         """Each message is sent at least once: a retried task sends its messages again."""
         messages.write.format("kafka").options(**self._settings(topic=self.name)).save()

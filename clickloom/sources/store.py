@@ -9,20 +9,23 @@ from __future__ import annotations
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence, Set
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.sources.commit_log import COMMITS, CommitLog
-from clickloom.sources.files import OwnFolders
+from clickloom.sources.files import Files, OwnFolders
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.parquet import write_parquet
+from clickloom.sources.views import refresh_views
 
 logger = logging.getLogger(__name__)
 
@@ -42,13 +45,15 @@ class Table:
     """A table's name and columns.
 
     ``partition`` gives each row's part, as plain text that names a subfolder. Rows that change at different times
-    belong in different parts, because a change rewrites whole folders. For ``only_part`` see ``narrowed_to``.
+    belong in different parts, because a change rewrites whole folders. ``order`` names the columns by which
+    ``clustered`` sorts each file. For ``wanted`` see ``narrowed_to``.
     """
 
     name: str
     schema: StructType
     partition: Callable[[], Column] | None = None
-    only_part: str | None = None
+    order: tuple[str, ...] = ()
+    wanted: Callable[[str], bool] | None = None
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", self.name) or self.name == COMMITS:
@@ -58,12 +63,12 @@ class Table:
         """A table of the same shape under another name."""
         return replace(self, name=name)
 
-    def narrowed_to(self, part: str) -> Table:
-        """The same table for a job that needs just one part: the folders of the others are not even listed.
+    def narrowed_to(self, wanted: Callable[[str], bool]) -> Table:
+        """The same table for a job that needs only the parts with ``wanted`` names: the others are not even listed.
 
         Adopted data has no parts and is always read, so the job must still filter its rows.
         """
-        return replace(self, only_part=part)
+        return replace(self, wanted=wanted)
 
     def part(self) -> Column:
         """The name of the folder that a row belongs in."""
@@ -74,14 +79,32 @@ class Table:
 
         Spark splits a large folder over several tasks.
         """
-        return rows.withColumn("part", self.part()).hint("rebalance", "part")
+        gathered = rows.withColumn("part", self.part()).hint("rebalance", "part")
+        return gathered.sortWithinPartitions("part", *self.order) if self.order else gathered
 
 
 def is_adopted(folder: str) -> bool:
-    """Adopted data is listed by its absolute address, the store's own folders relative to its root."""
+    """Adopted files are listed one by one with their absolute address, the store's own folders relative to its root."""
     return ":" in folder
 
 
+def lies_in_store(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a store's root, one of its tables, or a folder of one."""
+    files = Files(spark)
+    steps = files.qualified(path).split("/")
+    roots = ("/".join(steps[:depth]) for depth in range(max(len(steps) - 3, 3), len(steps) + 1))
+    return any(files.exists(f"{root}/{COMMITS}") for root in roots)
+
+
+def _part_of(folder: str) -> str:
+    return folder.rpartition("/part=")[2]
+
+
+def _listed_name(uri: str) -> str:
+    """A file's address as Spark reports it, in the form that its readers take."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Store:
     """The tables under one folder."""
 
@@ -112,11 +135,18 @@ class Store:
             transaction.adopt(table, path)
 
     def consolidate(self, table: Table, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
-        """Merge a table's small folders, such as the appends of a stream. Larger ones are not even read."""
+        """Merge a table's small folders, such as the appends of a stream. Larger ones are not even read.
+
+        A job that has meanwhile changed those folders still commits: its change undoes the merge.
+        """
         with self.transaction() as transaction:
-            folders = transaction.folders_of(table)
-            small = {folder for folder in folders if self.files.size(self.locate(folder)) < small_bytes}
-            transaction.replace_folders(table, small, table.clustered)
+            own = (folder for folder in transaction.folders_to_read(table) if not is_adopted(folder))
+            small = [folder for folder in own if self.files.size(self.locate(folder)) < small_bytes]
+            parts = [_part_of(folder) if table.partition else "" for folder in small]
+            sizes = Counter(parts)
+            if crowded := {folder for folder, part in zip(small, parts) if sizes[part] > 1}:
+                transaction.merged_table = table.name
+                transaction.replace_folders(table, crowded, table.clustered)
 
     def unreferenced(self) -> list[str]:
         """The data folders that the latest commit does not list: replaced ones and those of failed jobs."""
@@ -146,11 +176,18 @@ class Snapshot:
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows. Later commits do not change them."""
-        return self._scan(table, self._folders_to_read(table)).drop("_origin")
+        return self._scan(table, self.folders_to_read(table)).drop("_origin")
+
+    def summarize(self, table: Table, *aggregates: Column) -> dict[str, Row]:
+        """Some aggregates for each of a table's folders that has rows, from one scan."""
+        folders = self.folders_to_read(table)
+        rows = self._scan(table, folders).groupBy("_origin").agg(*aggregates).collect() if folders else []
+        return {_listed_name(row["_origin"]): row for row in rows}
 
-    def _folders_to_read(self, table: Table) -> list[str]:
-        ending = f"/part={table.only_part}" if table.only_part else ""
-        return [folder for folder in self.folders_of(table) if is_adopted(folder) or folder.endswith(ending)]
+    def folders_to_read(self, table: Table) -> list[str]:
+        """The folders that can hold rows of the parts to which a table is narrowed."""
+        folders, wanted = self.folders_of(table), table.wanted
+        return [each for each in folders if is_adopted(each) or wanted(_part_of(each))] if wanted else folders
 
     def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         """The rows in some folders, each with the one that it comes from as ``_origin``."""
@@ -159,7 +196,8 @@ class Snapshot:
         def parquet(paths: Sequence[str], origin: Column) -> DataFrame:
             return spark.read.schema(table.schema).parquet(*paths).select(*table.schema.names, origin.alias("_origin"))
 
-        scans = [parquet([folder], F.lit(folder)) for folder in folders if is_adopted(folder)]
+        adopted = list(filter(is_adopted, folders))
+        scans = [parquet(adopted, F.col("_metadata.file_path"))] if adopted else []
         if own := [self.store.locate(folder) for folder in folders if not is_adopted(folder)]:
             scans.append(parquet(own, F.substring_index(F.substring_index("_metadata.file_path", "/", -4), "/", 3)))
         return reduce(lambda left, right: left.union(right), scans) if scans else literal_rows(spark, table.schema)
@@ -171,6 +209,7 @@ class Transaction(Snapshot):
     def __init__(self, store: Store, version: int, entry: dict[str, Any]) -> None:
         super().__init__(store, version, entry)
         self.base = Snapshot(store, version, entry)
+        self.merged_table: str | None = None
         self._claimed: set[str] = set()
 
     def claim(self, table: Table) -> None:
@@ -183,16 +222,20 @@ class Transaction(Snapshot):
             raise ValueError(f"table {table.name} already exists")
         if not self.store.files.exists(path):
             raise FileNotFoundError(path)
+        files = sorted(map(_listed_name, self.store.spark.read.schema(table.schema).parquet(path).inputFiles()))
+        if any(f"/{column}=" in file for file in files for column in table.schema.names):
+            raise ValueError(f"{path} keeps a column in its folder names; only plain Parquet files can be adopted")
         self.claim(table)
-        self.folders[table.name] = [self.store.files.qualified(path)]
+        self.folders[table.name] = files
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to a table and return them as written."""
-        typed = rows.select(*[F.col(field.name).cast(field.dataType) for field in table.schema])
-        return self._add(table, self._write(table, typed.withColumn("part", table.part())))
+        """Add rows, which may have been ``clustered``, to a table and return them as written."""
+        placed = rows if "part" in rows.columns else rows.withColumn("part", table.part())
+        typed = placed.select(*[F.col(field.name).cast(field.dataType) for field in table.schema], "part")
+        return self._add(table, self._write(table, typed))
 
-    def append_or_reject(self, table: Table, rejects: Table, rows: DataFrame, accepted: Column) -> None:
-        """Add the accepted rows to ``table`` and all others to ``rejects``, in a single pass over ``rows``."""
+    def append_or_reject(self, table: Table, rejects: Table, rows: DataFrame, accepted: Column) -> DataFrame:
+        """In one pass, add the accepted rows to ``table`` and all others to ``rejects``. Returns the former."""
         kept = [F.col(field.name).cast(field.dataType) for field in table.schema]
         evidence = [name for name in rejects.schema.names if name not in table.schema.names]
         routed = rows.select(
@@ -201,8 +244,8 @@ class Transaction(Snapshot):
             F.when(accepted, table.part()).otherwise("rejected").alias("part"),
         )
         folders = self._write(table, routed)
-        self._add(table, [folder for folder in folders if not folder.endswith("/part=rejected")])
-        self._add(rejects, [folder for folder in folders if folder.endswith("/part=rejected")])
+        self._add(rejects, [folder for folder in folders if _part_of(folder) == "rejected"])
+        return self._add(table, [folder for folder in folders if _part_of(folder) != "rejected"])
 
     def overwrite(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of a table."""
@@ -212,9 +255,9 @@ class Transaction(Snapshot):
 
     def rewrite(self, table: Table, affected: Transform, change: Transform) -> None:
         """Replace the folders that hold any row picked by ``affected`` with ``change`` of all their rows."""
-        folders = self._folders_to_read(table)
+        folders = self.folders_to_read(table)
         origins = affected(self._scan(table, folders)).select("_origin").distinct().collect() if folders else []
-        self.replace_folders(table, {folder for (folder,) in origins}, change)
+        self.replace_folders(table, {_listed_name(origin) for (origin,) in origins}, change)
 
     def replace_folders(self, table: Table, folders: Set[str], change: Transform) -> None:
         """Replace some of a table's folders with ``change`` of their rows."""
@@ -230,16 +273,28 @@ class Transaction(Snapshot):
             if any(latest.marks.get(key) != self.base.marks.get(key) for key in marks):
                 raise ConcurrentChange(f"another job has moved one of the marks {sorted(marks)}")
             folders = {name: self._rebased(name, latest) for name in tables | self._claimed}
-            entry = {"folders": latest.folders | folders, "marks": latest.marks | marks}
+            entry = {"folders": latest.folders | folders, "marks": latest.marks | marks, "merged": self.merged_table}
             if self.store.log.add(latest.version + 1, entry):
                 logger.info("Commit %d to %s changed %s", latest.version + 1, self.store.root, sorted(tables))
+                refresh_views(self.store.root)
                 return
 
     def _rebased(self, name: str, latest: Snapshot) -> list[str]:
         before, ours, theirs = (set(state.folders.get(name, [])) for state in (self.base, self, latest))
-        if before - ours - theirs or (name in self._claimed and theirs != before):
-            raise ConcurrentChange(f"another job has changed the table {name}")
-        return sorted((theirs - (before - ours)) | (ours - before))
+        for candidate in self._equivalents(name, theirs, latest.version):
+            if before - ours <= candidate and (name not in self._claimed or candidate == before):
+                return sorted((candidate - (before - ours)) | (ours - before))
+        raise ConcurrentChange(f"another job has changed the table {name}")
+
+    def _equivalents(self, name: str, folders: Set[str], version: int) -> Iterator[Set[str]]:
+        """A table's folders at a version, and the same rows without each of the merges since this transaction began."""
+        yield folders
+        for number in range(version, self.version, -1):
+            if (entry := self.store.log.entry(number)).get("merged") == name:
+                after, earlier = set(entry["folders"][name]), set(self.store.log.entry(number - 1)["folders"][name])
+                if after - earlier <= folders:
+                    folders = (folders - (after - earlier)) | (earlier - after)
+                    yield folders
 
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         path = self.store.files.new(f"{self.store.root}/{table.name}", _WRITE_PREFIX)

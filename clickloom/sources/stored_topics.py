@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from functools import reduce
@@ -18,11 +19,15 @@ from clickloom.sources.files import Files, OwnFolders
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.outputs import Output
 from clickloom.sources.parquet import ANY_DEPTH, read_parquet, stream_parquet, write_parquet
-from clickloom.sources.topics import Starting, arrived_since
+from clickloom.sources.topics import OffsetRanges, Starting, outside
+
+logger = logging.getLogger(__name__)
 
 # Up to this many offset ranges become a filter by which Parquet skips row groups; more of them are joined.
 PUSHED_RANGES = 128
 
+_TRIGGER_LIMITS = ("maxfilespertrigger", "maxbytespertrigger")
+
 
 @dataclass(frozen=True)
 class StoredTopic:
@@ -31,9 +36,9 @@ class StoredTopic:
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, since: int | None = None, spread: bool = False) -> DataFrame:
-        """Parquet's statistics skip the row groups from before ``since``."""
-        return arrived_since(read_parquet(spark, self.path, MESSAGE, spread, **ANY_DEPTH), since)
+    def read(self, spark: SparkSession, skipping: OffsetRanges | None = None, spread: bool = False) -> DataFrame:
+        """Parquet's statistics pass over the row groups that hold only skipped offsets."""
+        return read_parquet(spark, self.path, MESSAGE, spread, **ANY_DEPTH).where(outside(skipping))
 
     def read_range(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
         """A few ranges are pushed into the scan; however many there are, the result is the same."""
@@ -57,6 +62,13 @@ class StoredTopic:
         is_new = F.col("skipped").isNull() | (F.col("msg_offset") > F.col("skipped"))
         return last_skipped.join_to(messages, spread_by=["msg_offset"], how="left").where(is_new).select(*MESSAGE.names)
 
+    def in_arrival_order(self) -> StoredTopic:
+        """Spark would cut a backlog by when its files were written, so each delivery takes all that are waiting."""
+        options = {key: value for key, value in self.options.items() if key.lower() not in _TRIGGER_LIMITS}
+        if options != self.options:
+            logger.warning("Ignoring the limit per trigger, as the files in %s need not be in arrival order", self.path)
+        return StoredTopic(self.path, options)
+
 
 @dataclass(frozen=True)
 class MessageFolder:

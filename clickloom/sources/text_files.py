@@ -14,9 +14,9 @@ from clickloom.functions.json_text import with_json_object
 _LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``line`` of the files under ``path``, with its ``log_file``."""
-    return _with_file(spark.read.options(**_LINES).text(path))
+def read_lines(spark: SparkSession, path: str, separator: str | None = "\n") -> DataFrame:
+    """Every ``line`` of the files under ``path``, with its ``log_file``. Without a separator, CR and LF end lines."""
+    return _with_file(spark.read.text(path, lineSep=separator, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, path: str, options: Mapping[str, str] | None = None) -> DataFrame:

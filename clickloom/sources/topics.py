@@ -5,25 +5,29 @@ Every topic is read as ``schemas.MESSAGE``. Published messages have a ``value``
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
+from itertools import batched
+from operator import and_
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.functions.epoch import instant
-
 Starting = Literal["earliest", "latest"]
 
+# Per partition, a first offset and the one after the last.
+OffsetRanges = Mapping[int, tuple[int, int]]
+
 
 class Topic(Protocol):
     """Something that messages are read from."""
 
-    def read(self, spark: SparkSession, since: int | None = None, spread: bool = False) -> DataFrame:
-        """Everything up to the latest position as one bounded batch, or what arrived ``since`` an epoch second.
+    def read(self, spark: SparkSession, skipping: OffsetRanges | None = None, spread: bool = False) -> DataFrame:
+        """Everything up to the latest position as one bounded batch, but for the offsets in ``skipping``.
 
-        ``spread`` asks for work on every core even if the topic has few parts, which pays off before parsing.
+        ``spread`` says that the messages are about to be parsed, for which more tasks than parts can pay off.
         """
 
     def read_range(self, spark: SparkSession, ranges: DataFrame) -> DataFrame:
@@ -32,6 +36,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession, progress: str, starting: Starting = "earliest") -> DataFrame:
         """The messages as a stream. ``starting`` matters only the first time a progress folder is used."""
 
+    def in_arrival_order(self) -> Topic:
+        """The topic for a stream that must never get a waiting message after one that arrived later."""
+
 
 class Sink(Protocol):
     """Something that messages are published to."""
@@ -43,6 +50,11 @@ class Sink(Protocol):
         """A writer that publishes a stream of messages. Once that has started, ``stream_id`` tells which it is."""
 
 
-def arrived_since(messages: DataFrame, since: int | None) -> DataFrame:
-    """The messages that arrived at or after an epoch second; all of them for ``None``."""
-    return messages if since is None else messages.where(F.col("arrived_at") >= instant(since))
+def outside(ranges: OffsetRanges | None) -> Column:
+    """Whether a message's position lies in none of the ranges; a condition by which Parquet skips row groups."""
+    partition, offset = F.col("msg_partition"), F.col("msg_offset")
+    terms = [(partition != key) | (offset < start) | (offset >= end) for key, (start, end) in (ranges or {}).items()]
+    # Joined in pairs, the conditions of thousands of partitions still make a shallow expression.
+    while len(terms) > 1:
+        terms = [reduce(and_, pair) for pair in batched(terms, 2)]
+    return terms[0] if terms else F.lit(True)

@@ -1,69 +1,47 @@
-"""SQL views that look at their tables anew on every read.
-
-A view made from a DataFrame keeps the file listing of the moment it was made. A view made from SQL text is
-resolved each time, which is what a dashboard over growing tables needs.
-"""
+"""Named views that stay current as their tables change."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
-from clickloom.sources.literals import literal_rows
-from clickloom.sources.store import Snapshot, Store, Table, is_adopted
+import threading
+from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
+from pyspark.sql import DataFrame, SparkSession
 
-def create_parquet_view(spark: SparkSession, name: str, query: str, **paths: str) -> None:
-    """Offer ``query`` as a view; its table names are the keywords, each bound to a plain Parquet table."""
-    _create(spark, name, query, {alias: f"SELECT * FROM parquet.{_name(path)}" for alias, path in paths.items()})
+# Per session and view name: the store that the view is over, and how to get its rows.
+_STORE_VIEWS: WeakKeyDictionary[SparkSession, dict[str, tuple[str, Callable[[], DataFrame]]]] = WeakKeyDictionary()
+_LOCK = threading.Lock()
 
 
-def create_store_view(store: Store, name: str, query: str, **tables: Table) -> None:
-    """Offer ``query`` as a view over stored tables. Each read sees all of them at the same, latest commit.
+def create_parquet_view(spark: SparkSession, name: str, query: str, **paths: str) -> None:
+    """Offer ``query`` as a view, with each ``{keyword}`` in it standing for a plain Parquet table.
 
-    A read looks through the commits made since the view was created, so a long-lived session does well to create it
-    anew now and then.
+    Being made from SQL text, the view looks for the tables' files anew on every read.
     """
-    if not store.snapshot().version:
-        # The view needs a commit file to read even before there is any data.
-        store.log.add(1, {})
-    snapshot = store.snapshot()
-    # The commit files come first, so that they are listed before the data that they refer to.
-    latest_commit = f"""
-        SELECT from_json(max_by(value, _metadata.file_name), 'folders map<string, array<string>>').folders AS folders
-        FROM text.{_name(store.log.folder)}
-        WHERE _metadata.file_name >= {_text(store.log.file_name(snapshot.version))}"""
-    bindings = {alias: _committed_rows(snapshot, table) for alias, table in tables.items()}
-    _create(store.spark, name, query, {"latest_commit": latest_commit, **bindings})
+    tables = {keyword: f"parquet.{_quoted(path)}" for keyword, path in paths.items()}
+    with _LOCK:
+        _STORE_VIEWS.get(spark, {}).pop(name, None)
+        spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_quoted(name)} AS {query.format(**tables)}")
 
 
-def _committed_rows(snapshot: Snapshot, table: Table) -> str:
-    """SQL for a table's rows. The condition is on partition columns, so files of unlisted folders are never opened."""
-    home, columns = f"{snapshot.store.root}/{table.name}", ", ".join(table.schema.names)
-    listed = f"(SELECT folders[{_text(table.name)}] FROM latest_commit)"
+def create_store_view(spark: SparkSession, name: str, root: str, rows: Callable[[], DataFrame]) -> None:
+    """Offer ``rows`` of the store at ``root`` as a view, and get them anew after each commit by this process.
 
-    def rows_if_listed(source: str, folder: str) -> str:
-        return f"SELECT {columns} FROM parquet.{source} WHERE array_contains({listed}, {folder})"
-
-    # An empty file gives Spark the columns, and a plain path beside the pattern spares a warning on every read.
-    no_rows = f"{home}/write=columns/part={table.only_part or 'all'}"
-    literal_rows(snapshot.store.spark, table.schema).write.mode("ignore").parquet(no_rows)
-    pattern = f"{home}/write=*/part={table.only_part or '*'}"
-    own = rows_if_listed(
-        f"{_name(no_rows)} WITH (path = {_text(pattern)}, basePath = {_text(home)})",
-        f"concat({_text(table.name)}, '/write=', write, '/part=', part)",
-    )
-    adopted = [rows_if_listed(_name(path), _text(path)) for path in snapshot.folders_of(table) if is_adopted(path)]
-    return " UNION ALL ".join([own, *adopted])
+    So the view only ever lists the folders of one commit. Create it again to see the commits of other processes.
+    """
+    with _LOCK:
+        _STORE_VIEWS.setdefault(spark, {})[name] = root, rows
+        rows().createOrReplaceTempView(name)
 
 
-def _create(spark: SparkSession, name: str, query: str, bindings: dict[str, str]) -> None:
-    clauses = ", ".join(f"{alias} AS ({select})" for alias, select in bindings.items())
-    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {_name(name)} AS WITH {clauses} {query}")
+def refresh_views(root: str) -> None:
+    """Move the views over a store on to its latest commit."""
+    with _LOCK:
+        for views in _STORE_VIEWS.values():
+            for name, (followed, rows) in views.items():
+                if followed == root:
+                    rows().createOrReplaceTempView(name)
 
 
-def _name(identifier: str) -> str:
+def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
-
-
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,17 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 from clickloom.functions.epoch import HOUR
 from clickloom.operators import kpis
 from clickloom.operators.distincts import distinct_sketch
-from clickloom.operators.events import clean_clicks
+from clickloom.operators.events import as_raw_events, clean_clicks
 from clickloom.operators.kpis import ROLES, WINDOW_SECONDS
 from clickloom.operators.messages import decode_purchases
 from clickloom.operators.stats import live_purchases
-from clickloom.schemas import CHANGED_WINDOW, FINAL_WINDOW, SERIES_WINDOW
+from clickloom.schemas import CHANGED_WINDOW, FINAL_WINDOW, RAW_EVENT, SERIES_WINDOW
+from clickloom.sources.literals import literal_rows
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Store, Table, Transaction
-from clickloom.sources.topics import Sink, Topic
+from clickloom.sources.topics import Sink, Topic, outside
 from clickloom.sources.workspace import checkpointed
+from clickloom.streaming.ingest import ingested_offsets
 from clickloom.streaming.runs import StreamRun
-from clickloom.tables import WINDOW_FIGURES
+from clickloom.tables import HOURLY, RAW_EVENTS, WINDOW_FIGURES, live_rows
 
 # A further role beside ``ROLES``, under which each window keeps its running revenue.
 _REVENUE = len(ROLES)
@@ -46,10 +51,11 @@ def publish_final_windows(
     """Send each window once, when an event ``lateness`` seconds past its end has come, and then forget it.
 
     Events for a window that has been sent are dropped. Windows close only between deliveries, so the order within a
-    delivery does not matter; the files of a stored topic are delivered in the order in which they were written.
+    delivery does not matter. A backlog is never cut into deliveries, because a message that arrived later could then
+    close a timely one's window; limits per trigger are ignored. Only a sketch per window and task is shuffled anyway.
     """
     seconds = F.least(F.greatest("seconds", F.lit(-_MAX_SECONDS)), F.lit(_MAX_SECONDS))
-    clicks = clean_clicks(run.read(topic)).withColumn("time", F.timestamp_seconds(seconds))
+    clicks = clean_clicks(run.read(topic.in_arrival_order())).withColumn("time", F.timestamp_seconds(seconds))
     watched = clicks.withWatermark("time", f"{lateness} seconds")
     windows = kpis.estimated_figures(watched, F.window("time", f"{width} seconds"))
     bounds = {"start_ts": F.unix_seconds("window.start"), "end_ts": F.unix_seconds("window.end")}
@@ -81,23 +87,37 @@ def maintain_exact_windows(
         gains = touched.groupBy("start_ts").agg(F.sum("revenue").alias("revenue"), *kpis.member_counts(F.col("is_new")))
         _upsert_windows(transaction, table, checkpointed(gains), width)
 
-    return run.commit(f"exact windows of {width} s", members, store, apply, "update", state="large")
+    return run.commit(f"exact windows of {width} s", members, store, apply, [table], "update", state="large")
 
 
 def publish_totals(raw_events: DataFrame, hourly: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
     """Send the all-time totals after each delivery of a stream of raw events, on top of the hourly table's sums.
 
     The sums are taken when the stream first starts and kept with its progress: what is rolled up later has
-    passed through the stream already. The state is one sum and one sketch.
+    passed through the stream already. The state is one sum and one sketch. Every event must come only once, so the
+    stream cannot be over files that get rewritten; for a store's raw table use ``publish_store_totals``.
     """
-    archived = _opening_balance(hourly, Output(run.spark, f"{run.progress}/opening"))
-    live = live_purchases(raw_events).agg(
-        (F.coalesce(F.sum("item_price"), F.lit(0)) + F.lit(archived.revenue)).alias("revenue"),
-        F.lit(archived.purchases).cast("long").alias("archived_purchases"),
-        F.hll_sketch_estimate(distinct_sketch(F.col("session_id"))).alias("live_purchases"),
-    )
-    totals = live.withColumn("purchases", F.col("archived_purchases") + F.col("live_purchases"))
-    return run.publish("totals", totals.withColumn("aov", F.try_divide("revenue", "purchases")), sink, "complete")
+    opening = _opening_balance(run, lambda: _balance(hourly, literal_rows(run.spark, RAW_EVENT), {}))
+    return _publish_on_top(opening, raw_events, sink, run)
+
+
+def publish_store_totals(
+    topic: Topic, store: Store, sink: Sink, run: StreamRun, raw: Table = RAW_EVENTS, hourly: Table = HOURLY
+) -> StreamingQuery:
+    """Send a store's all-time totals after each delivery of the click topic that feeds its raw table.
+
+    The stream starts from the store's totals and ingested offsets at one commit, and from there reads only the topic.
+    So it does not matter how far ingest and roll-up have come, or what they rewrite.
+    """
+
+    def balance() -> DataFrame:
+        snapshot = store.snapshot()
+        return _balance(snapshot.read(hourly), snapshot.read(raw.narrowed_to(live_rows)), ingested_offsets(snapshot, raw))
+
+    opening = _opening_balance(run, balance)
+    counted = {partition: (0, end) for partition, end in json.loads(opening.offsets)}
+    events = as_raw_events(run.read(topic).where(outside(counted)))
+    return _publish_on_top(opening, events.where(F.col("ts").isNotNull()), sink, run)
 
 
 def publish_purchase_totals(topic: Topic, sink: Sink, run: StreamRun) -> StreamingQuery:
@@ -106,10 +126,37 @@ def publish_purchase_totals(topic: Topic, sink: Sink, run: StreamRun) -> Streami
     return run.publish("purchase totals", totals, sink, "update", state="large")
 
 
-def _opening_balance(hourly: DataFrame, kept: Output) -> Row:
+def _live_sums(raw_events: DataFrame) -> DataFrame:
+    revenue = F.coalesce(F.sum("item_price"), F.lit(0))
+    return live_purchases(raw_events).agg(revenue.alias("live"), distinct_sketch(F.col("session_id")).alias("sessions"))
+
+
+def _balance(hourly: DataFrame, raw_events: DataFrame, offsets: Mapping[int, int]) -> DataFrame:
+    """One row: all ``revenue``, the hourly ``purchases``, a sketch of the live ``sessions``, and the ``offsets``."""
+    revenue, purchases = hourly.agg(F.sum("revenue"), F.sum("purchases")).fillna(0).first()
+    return _live_sums(raw_events).select(
+        (F.col("live") + F.lit(revenue)).alias("revenue"),
+        F.lit(purchases).alias("purchases"),
+        "sessions",
+        F.lit(json.dumps(list(offsets.items()))).alias("offsets"),
+    )
+
+
+def _opening_balance(run: StreamRun, balance: Callable[[], DataFrame]) -> Row:
+    kept = Output(run.spark, f"{run.progress}/opening")
     if not kept.exists():
-        kept.replace_table(hourly.agg(F.sum("revenue").alias("revenue"), F.sum("purchases").alias("purchases")))
-    return kept.spark.read.schema("revenue double, purchases long").parquet(kept.current().path).fillna(0).first()
+        kept.replace_table(balance())
+    return run.spark.read.parquet(kept.current().path).first()
+
+
+def _publish_on_top(opening: Row, raw_events: DataFrame, sink: Sink, run: StreamRun) -> StreamingQuery:
+    live = _live_sums(raw_events).select(
+        (F.col("live") + F.lit(opening.revenue)).alias("revenue"),
+        F.lit(opening.purchases).cast("long").alias("archived_purchases"),
+        F.hll_sketch_estimate(F.hll_union("sessions", F.lit(opening.sessions))).alias("live_purchases"),
+    )
+    totals = live.withColumn("purchases", F.col("archived_purchases") + F.col("live_purchases"))
+    return run.publish("totals", totals.withColumn("aov", F.try_divide("revenue", "purchases")), sink, "complete")
 
 
 def _upsert_windows(transaction: Transaction, table: Table, gains: DataFrame, width: int) -> None:

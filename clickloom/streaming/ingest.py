@@ -15,12 +15,10 @@ from clickloom.operators.records import decode_visit_messages
 from clickloom.operators.versions import MAX_VERSIONS
 from clickloom.operators.visit_log import UserSample
 from clickloom.schemas import POSITION
-from clickloom.sources.store import Store, Table, Transaction
+from clickloom.sources.store import Snapshot, Store, Table, Transaction
 from clickloom.sources.topics import Topic
 from clickloom.streaming.runs import StreamRun
 
-TRIM_EVERY = 100
-
 
 def ingest_clicks(
     topic: Topic, store: Store, run: StreamRun, raw: Table = tables.RAW_EVENTS, rejects: Table = tables.UNTIMED_CLICKS
@@ -28,9 +26,13 @@ def ingest_clicks(
     """Feed the raw event table from the click topic. Messages without a usable time go to ``rejects``."""
 
     def apply(transaction: Transaction, messages: DataFrame, _: int) -> None:
-        transaction.append_or_reject(raw, rejects, as_raw_events(messages), F.col("ts").isNotNull())
+        stored = transaction.append_or_reject(raw, rejects, as_raw_events(messages), F.col("ts").isNotNull())
+        ends = ingested_offsets(transaction, raw)
+        for partition, last in stored.groupBy("msg_partition").agg(F.max("msg_offset")).collect():
+            ends[partition] = max(last + 1, ends.get(partition, last))
+        transaction.marks[_offsets_mark(raw)] = sorted(map(list, ends.items()))
 
-    return run.commit("click ingest", run.read(topic), store, apply)
+    return run.commit("click ingest", run.read(topic), store, apply, [raw.narrowed_to(tables.live_rows), rejects])
 
 
 def ingest_visit_records(
@@ -45,7 +47,7 @@ def ingest_visit_records(
     def apply(transaction: Transaction, decoded: DataFrame, _: int) -> None:
         transaction.append_or_reject(records, rejects, decoded, F.col("schema_id").isNotNull())
 
-    return run.commit("record ingest", decode_visit_messages(run.read(topic)), store, apply)
+    return run.commit("record ingest", decode_visit_messages(run.read(topic)), store, apply, [records, rejects])
 
 
 def ingest_purchases(topic: Topic, table_path: str, run: StreamRun) -> StreamingQuery:
@@ -67,16 +69,22 @@ def ingest_visit_log(
     sample: UserSample = UserSample(),
     max_versions: int = MAX_VERSIONS,
     table: Table = tables.VISIT_STORE,
-    trim_every: int = TRIM_EVERY,
 ) -> StreamingQuery:
     """Merge a stream of log lines into the versioned table; how the lines are split or ordered does not matter.
 
-    Readers apply the version limit themselves. Removing the surplus takes a pass over all stored keys, so only
-    the first and then every ``trim_every``-th delivery does it.
+    After every delivery the table is what ``upsert_visits`` would have made of all the lines so far.
     """
 
-    def apply(transaction: Transaction, batch: DataFrame, delivery: int) -> None:
-        limit = max_versions if delivery % trim_every == 0 else None
-        stage_upsert(transaction, table, batch, sample, limit, same_log=True)
+    def apply(transaction: Transaction, batch: DataFrame, _: int) -> None:
+        stage_upsert(transaction, table, batch, sample, max_versions, run.stream_id())
+
+    return run.commit("visit log ingest", lines.select("line"), store, apply, [table])
+
+
+def ingested_offsets(snapshot: Snapshot, raw: Table = tables.RAW_EVENTS) -> dict[int, int]:
+    """Per partition of the click topic, the offset after the last message that has gone into the raw table."""
+    return dict(snapshot.marks.get(_offsets_mark(raw), []))
+
 
-    return run.commit("visit log ingest", lines.select("line"), store, apply)
+def _offsets_mark(raw: Table) -> str:
+    return f"{raw.name}.ingested_offsets"

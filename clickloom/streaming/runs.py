@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import Literal
 
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clickloom.functions.json_text import json_object
 from clickloom.session import configured
 from clickloom.sources.files import Files
-from clickloom.sources.store import Store, Transaction
+from clickloom.sources.store import ConcurrentChange, Store, Table, Transaction
 from clickloom.sources.topics import Sink, Starting, Topic
 
 logger = logging.getLogger(__name__)
@@ -52,6 +52,7 @@ class StreamRun:
     interval: str | None = None
     starting: Starting = "earliest"
     state_partitions: int | None = None
+    merge_every: int = 30
 
     def read(self, topic: Topic) -> DataFrame:
         """The topic's messages as a stream, from where this run starts or left off."""
@@ -85,12 +86,20 @@ class StreamRun:
         return self.start(job, rows.writeStream.format("parquet").option("path", path))
 
     def commit(
-        self, job: str, rows: DataFrame, store: Store, apply: Change, mode: str = "append", state: State = "none"
+        self,
+        job: str,
+        rows: DataFrame,
+        store: Store,
+        apply: Change,
+        growing: Sequence[Table],
+        mode: str = "append",
+        state: State = "none",
     ) -> StreamingQuery:
         """Let ``apply`` change the store for each delivery and its number, exactly once.
 
         Spark sends a delivery again if it stopped before noting it as done. The number is committed together
-        with the changes, so such a repeat is recognised.
+        with the changes, so such a repeat is recognised. The small folders of the ``growing`` tables are merged
+        after every ``merge_every`` deliveries, so that commits and reads do not get longer and longer.
         """
 
         def deliver(batch: DataFrame, delivery: int) -> None:
@@ -103,6 +112,11 @@ class StreamRun:
                     logger.info("Delivery %d of %s was committed before", delivery, job)
                     # The stream's own state advances only when the batch is computed.
                     batch.write.format("noop").mode("append").save()
+            if (delivery + 1) % self.merge_every == 0:
+                for table in growing:
+                    # Another job has just rewritten these folders, so there is nothing left to merge.
+                    with suppress(ConcurrentChange):
+                        store.consolidate(table)
 
         return self.start(job, rows.writeStream.foreachBatch(deliver), mode, state)
 

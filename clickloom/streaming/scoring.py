@@ -66,7 +66,7 @@ def store_predictions(
         scored = score_messages(messages, model)
         transaction.append(table, scored.select("*", _gender_age(), F.lit(version).alias("model_version")))
 
-    return run.commit("stored predictions", run.read(topic), store, apply)
+    return run.commit("stored predictions", run.read(topic), store, apply, [table])
 
 
 def _gender_age() -> Column:

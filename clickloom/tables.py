@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from clickloom import schemas
 from clickloom.functions.epoch import DAY, floor_to, utc_day, whole_seconds
-from clickloom.schemas import BOOLEAN, INT, LONG, record
+from clickloom.schemas import INT, LONG, TEXT, record
 from clickloom.sources.store import Table
 
-# The two parts of the raw table.
-LIVE = "live"
-DELETED = "deleted"
+VISIT_BUCKETS = 32
+
+_LIVE = "live"
 
 # The years 2000 to 2099 in epoch seconds. Times outside share the edge folders, so nonsense cannot multiply them.
 _PLAUSIBLE_SECONDS = (946_684_800, 4_102_444_799)
@@ -23,13 +23,27 @@ def _period(seconds: Column, days: int) -> Column:
     return utc_day(floor_to(F.least(F.greatest(seconds, earliest), latest), days * DAY)).cast("string")
 
 
-def _liveness() -> Column:
-    return F.when(F.col("is_deleted") == 1, DELETED).otherwise(LIVE)
+def deleted_part(seconds: Column) -> Column:
+    """The part of the raw table that holds the deleted rows of an epoch second."""
+    return F.concat(F.lit("deleted-"), _period(seconds, days=1))
+
+
+def live_rows(part: str) -> bool:
+    """Whether a part of the raw table holds live rows."""
+    return part == _LIVE
+
 
+def _raw_part() -> Column:
+    return F.when(F.col("is_deleted") == 1, deleted_part(F.unix_seconds("ts"))).otherwise(_LIVE)
 
-# Live and deleted rows lie apart: roll-up and view touch only the live tail, and a purge drops whole folders.
-# Rows that came from a topic also have their position in it.
-RAW_EVENTS = Table("raw_events", record(schemas.RAW_EVENT, schemas.POSITION), _liveness)
+
+def _visit_bucket() -> Column:
+    return F.pmod(F.xxhash64("uid"), F.lit(VISIT_BUCKETS)).cast("string")
+
+
+# The short live tail, which is all that roll-up and view touch, lies apart from the deleted rows. Those are kept by
+# UTC day, so recomputing opens only some days and a purge drops whole folders. Rows from a topic have their position.
+RAW_EVENTS = Table("raw_events", record(schemas.RAW_EVENT, schemas.POSITION), _raw_part)
 UNTIMED_CLICKS = Table("untimed_clicks", schemas.MESSAGE)
 
 HOURLY = Table("hourly_archive", schemas.HOURLY_FIGURES)
@@ -39,13 +53,12 @@ NIGHTLY_RUNS = Table("nightly_runs", record(run_ts=LONG, cutoff_ts=LONG))
 
 LOADED_EVENTS = Table("events", record(schemas.POSITION, schemas.CLICK, run_ts=LONG))
 REJECTED_EVENTS = Table("rejected_events", record(schemas.MESSAGE, run_ts=LONG))
+REJECTED_LINES = Table("rejected_lines", schemas.LOG_LINE)
 
 WINDOW_FIGURES = Table("window_figures", schemas.WINDOW_FIGURES, lambda: _period(F.col("start_ts"), days=28))
 
-# ``logged`` is true for cells written from a visit log; cells of an adopted table lack it.
-VISIT_STORE = Table(
-    "visit_store", record(schemas.VISIT_CELL, logged=BOOLEAN), lambda: _period(whole_seconds(F.col("ts_ms")), days=1)
-)
+# ``writer`` tells which stream wrote a cell from a visit log, or that a batch job did; adopted cells lack it.
+VISIT_STORE = Table("visit_store", record(schemas.VISIT_CELL, writer=TEXT), _visit_bucket, order=("uid", "ts_ms"))
 
 VISIT_RECORDS = Table("visit_records", schemas.VISIT_RECORD)
 CONSUMED_RECORDS = Table("consumed_records", record(schemas.POSITION, record(schema_id=INT), schemas.VISIT_RECORD))
@@ -60,6 +73,7 @@ ALL = (
     NIGHTLY_RUNS,
     LOADED_EVENTS,
     REJECTED_EVENTS,
+    REJECTED_LINES,
     WINDOW_FIGURES,
     VISIT_STORE,
     VISIT_RECORDS,

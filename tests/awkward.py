@@ -70,6 +70,7 @@ def tables(seed=7):
         "visit_records": times(400, _record_line),
         "labelled_visits": times(80, lambda r: (r.choice(IDS), r.choice(LABELS), _visits(r, URLS[:14]))),
         "panel_visits": times(30, lambda r: (r.choice(IDS), r.choice(["F", "", None]), "18-24", _visits(r, URLS))),
+        "hourly_ledger": times(40, _archive_row),
     }
 
 

@@ -141,6 +141,20 @@ def tuples(rows, *columns):
     return sorted(found, key=lambda row: [(value is None, value) for value in row])
 
 
+@contextmanager
+def unreadable(*files):
+    """For the length of a block, opening any of the files fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file in files:
+        file.write_text("made unreadable for the test")
+    try:
+        yield
+    finally:
+        for file, content in contents.items():
+            file.write_bytes(content)
+
+
 def plan_of(rows):
     """The physical plan, with complete lists of filters and columns."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

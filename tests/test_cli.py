@@ -58,6 +58,12 @@ def test_from_clicks_to_answers(command, store, feed, run, tmp_path):
     assert "http://a.example/" in command("referer-hits", output=tmp_path / "referers", start=T0, end=T0 + 1)
     assert command("purge", store=store.root, raw="clicks") in command("unreferenced", store=store.root)
     assert json.loads(command("stats", store=store.root, raw="clicks", fields="revenue")) == {"revenue": 15.0}
+    request = {"fields": "ts_start,revenue", "view": "hourly_archive", "output": tmp_path / "answers"}
+    command("request-fields", store=store.root, raw="clicks", **request)
+    assert exported(command, tmp_path / "answers") == [{"ts_start": T0, "revenue": 10.0}]
+    with pytest.raises(ValueError, match="belongs to a store"):
+        folders = {"raw_path": f"{store.root}/clicks", "hourly_path": tmp_path, "sink": tmp_path / "sink"}
+        command("stream-file-totals", progress=tmp_path / "totals", **folders)
 
 
 def test_live_figures_and_hourly_load(spark, command, store, feed, sink, run):

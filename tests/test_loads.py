@@ -17,9 +17,9 @@ from clickloom.schemas import LINE, MESSAGE, RAW_EVENT
 from clickloom.sources.outputs import Output
 from clickloom.sources.store import Transaction
 from clickloom.sources.text_files import read_lines
-from clickloom.tables import LOADED_EVENTS, REJECTED_EVENTS
+from clickloom.tables import LOADED_EVENTS, REJECTED_EVENTS, REJECTED_LINES
 from tests import plain
-from tests.support import BUY, T0, click, event, frame, plan_of, sql_result, stopping, tuples
+from tests.support import BUY, T0, click, event, frame, messages, plan_of, sql_result, stopping, tuples, write_table
 
 VISIT = {"uid": "u", "gender_age": "F:18-24", "timestamp_s": 5, "url": "http://a.example/"}
 
@@ -52,6 +52,39 @@ def test_hourly_loads_take_each_message_once(spark, store, feed):
     assert tuples(store.read(REJECTED_EVENTS), "payload") == [(b'{"cut\noff',)]
 
 
+def test_a_message_that_shows_up_after_its_load_is_taken_once_by_the_next(store, feed):
+    def load_with(offset, arrived):
+        [message] = messages([click(0)], arrived)
+        write_table(feed.folder / f"{offset}.parquet", MESSAGE, [message | {"msg_offset": offset}])
+        event_load.load_events(feed.topic, store, T0 + 1800)
+        [(_, *settled)] = store.snapshot().marks["events.loaded_offsets"]
+        return [loaded for (loaded,) in tuples(store.read(LOADED_EVENTS), "msg_offset")], settled
+
+    assert load_with(10, arrived=0) == ([10], [10, 11])
+    assert load_with(12, arrived=5) == ([10, 12], [10, 11])
+    assert load_with(13, arrived=HOUR) == ([10, 12], [10, 11])
+    assert load_with(14, arrived=9) == ([10, 12, 14], [10, 11])
+    assert load_with(11, arrived=1799) == ([10, 11, 12, 14], [10, 13])
+    assert load_with(7, arrived=-HOUR) == ([7, 10, 11, 12, 14], [10, 13])
+    event_load.load_events(feed.topic, store, T0 + DAY)
+    report = tuples(event_load.load_report(store.snapshot()), "run_ts", "loaded")
+    assert report == [(T0 - 1800, 1), (T0 + 1800, 4), (T0 + HOUR + 1800, 1)]
+    assert store.snapshot().marks["events.loaded_offsets"] == [[0, 10, 15]]
+
+
+def test_click_files_are_appended_and_their_other_lines_kept_aside(store, tmp_path):
+    file = tmp_path / "clicks.json"
+    file.write_bytes(b" \t\n\n")
+    event_load.load_click_files(str(file), store)
+    assert not (tmp_path / "store").exists()
+    file.write_bytes(f' {click(0, BUY, 5, unknown=1)} \r\n{click(1, BUY, "5")}\r{{}}\n[1]\n{{"cut'.encode())
+    for _ in range(2):
+        event_load.load_click_files(str(file), store)
+    once = [(T0 * 1000, 5), (T0 * 1000 + 1000, None), (None, None)]
+    assert tuples(store.read(LOADED_EVENTS), "ts_ms", "item_price") == [row for row in once for _ in range(2)]
+    assert tuples(store.read(REJECTED_LINES).distinct()) == [("[1]", f"file:{file}"), ('{"cut', f"file:{file}")]
+
+
 def test_the_backfill_replaces_its_json_lines(feed, output):
     for payload in (click(0, BUY, 6), click(600)):
         feed.send(payload)

@@ -25,6 +25,7 @@ STATEMENTS = {
     shop.kpi_by_item: shop_sql.FIGURES_BY_ITEM,
     shop.kpi_by_referer_domain: shop_sql.FIGURES_BY_REFERER_DOMAIN,
     shop.session_order_values: shop_sql.SESSION_ORDERS,
+    shop.session_funnel: shop_sql.DAILY_FUNNEL,
     shop.distinct_overcount_by_day: shop_sql.DAILY_OVERCOUNT,
     shop.kpi_topic_backfill: shop_sql.WINDOW_MESSAGES,
     shop.kpi_stream_table_upsert: shop_sql.CLICK_TOPIC_WINDOWS,
@@ -60,6 +61,7 @@ STATEMENTS = {
     visits.visit_store_load: visits_sql.LOADED_CELLS,
     visits.visit_store_upsert: visits_sql.MERGED_CELLS,
     visits.visit_store_stream_upsert: visits_sql.MERGED_USERS,
+    visits.visit_store_export: visits_sql.EXPORTED_USERS,
     visits.visit_store_latest: visits_sql.LATEST_CELLS,
     visits.visit_store_as_of: visits_sql.CELLS_AS_OF,
     visits.visit_store_histories: visits_sql.CELL_HISTORIES,

@@ -11,9 +11,9 @@ from clickloom.jobs.chain import refresh_totals
 from clickloom.operators.hourly import reconcile_hours
 from clickloom.plans.totals import compaction_under_live_ingest
 from clickloom.schemas import HOURLY_FIGURES, RAW_EVENT
-from clickloom.sources.store import Store, Transaction
+from clickloom.sources.store import Snapshot, Store, Transaction
 from clickloom.tables import HOURLY, HOURLY_BY_RUN, NIGHTLY_RUNS, RAW_EVENTS
-from tests.support import BUY, T0, click, event, frame, stopping, tuples, write_table
+from tests.support import BUY, T0, click, event, frame, stopping, tuples, unreadable, write_table
 
 EVENTS = [
     event(-HOUR, party="before the first purchase"),
@@ -58,7 +58,7 @@ def test_compaction_writes_nothing_when_no_row_is_taken(store):
 @pytest.mark.parametrize(
     "job", [compaction.compact, compaction.recompute_hours, compaction.soft_delete, compaction.purge]
 )
-@pytest.mark.parametrize("step", ["rewrite", "commit"])
+@pytest.mark.parametrize("step", ["replace_folders", "commit"])
 def test_a_stopped_job_changes_nothing_and_a_repeated_one_nothing_more(store, job, step):
     insert(store, event(-2 * HOUR, is_deleted=1), *EVENTS)
     with stopping(Transaction, step):
@@ -83,23 +83,85 @@ def test_a_late_row_adds_a_row_to_its_hour_and_recomputing_merges_them(store):
 def test_rolled_up_rows_are_not_rewritten_by_later_runs(store):
     insert(store, *EVENTS)
     compaction.compact(store)
-    [settled] = [folder for folder in store.snapshot().folders_of(RAW_EVENTS) if folder.endswith("deleted")]
+    settled = [folder for folder in store.snapshot().folders_of(RAW_EVENTS) if "part=deleted" in folder]
+    assert [folder[-10:] for folder in settled] == ["2025-02-28", "2025-03-01"]
     insert(store, event(5), event(9 * HOUR))
     compaction.compact(store)
-    assert settled in store.snapshot().folders_of(RAW_EVENTS)
+    assert set(settled) <= set(store.snapshot().folders_of(RAW_EVENTS))
 
 
 def test_later_runs_and_the_view_never_open_rolled_up_rows(spark, store, tmp_path):
     insert(store, *EVENTS)
     compaction.compact(store)
     [replaced] = store.unreferenced()
-    for file in [*tmp_path.rglob("part=deleted/*.parquet"), *Path(replaced.removeprefix("file:")).glob("*.parquet")]:
+    for file in [*tmp_path.rglob("part=deleted-*/*.parquet"), *Path(replaced.removeprefix("file:")).glob("*.parquet")]:
         file.write_text("made unreadable for the test")
     insert(store, event(5 * HOUR, BUY, 13))
     assert compaction.compact(store) == T0 + 5 * HOUR
     assert serving.serve_store(store).first().revenue == 200
 
 
+def test_compaction_scans_adopted_rows_three_times_and_rewrites_only_affected_files(store, tmp_path, monkeypatch):
+    files = {"old": [event(-DAY, is_deleted=1)], "closed": EVENTS[:-1], "open": EVENTS[-1:]}
+    for name, events in files.items():
+        write_table(tmp_path / "given" / f"{name}.parquet", RAW_EVENT, events)
+    store.adopt(RAW_EVENTS, str(tmp_path / "given"))
+    scan, scanned = Snapshot._scan, []
+
+    def watched_scan(snapshot, table, folders):
+        scanned.append([Path(folder).stem for folder in folders if "/given/" in folder])
+        return scan(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "_scan", watched_scan)
+    compaction.compact(store)
+    assert list(filter(None, scanned)) == [sorted(files), sorted(files), ["closed"]]
+    kept = [Path(folder).stem for folder in store.snapshot().folders_of(RAW_EVENTS) if "/given/" in folder]
+    assert (kept, tuples(store.read(HOURLY))) == (["old", "open"], HOURS)
+
+
+def test_recomputing_never_opens_untouched_days(store, tmp_path):
+    insert(store, *[event(day * DAY, BUY, 10) for day in range(4)])
+    compaction.recompute_hours(store)
+    insert(store, event(5, BUY, 1), event(2 * DAY + 5, BUY, 2))
+    with unreadable(*tmp_path.rglob("part=deleted-2025-03-02/*.parquet")):
+        compaction.recompute_hours(store)
+    assert tuples(store.read(HOURLY), "ts_start", "revenue") == [(T0, 11.0), (T0 + DAY, 10.0), (T0 + 2 * DAY, 12.0)]
+
+
+def test_catching_up_never_opens_the_days_before_its_last_cut_off(store, tmp_path):
+    insert(store, event(0, BUY, 10), event(2 * DAY))
+    nightly.catch_up(store)
+    insert(store, event(5, BUY, 1, loaded=4 * DAY))
+    with unreadable(*tmp_path.rglob("part=deleted-2025-03-01/*.parquet")):
+        nightly.catch_up(store)
+    assert tuples(store.read(NIGHTLY_RUNS), "run_ts") == [(T0 + day * DAY,) for day in range(1, 6)]
+    assert tuples(store.read(HOURLY_BY_RUN), "run_ts", "revenue") == [(T0 + 3 * DAY, 10.0), (T0 + 5 * DAY, 1.0)]
+
+
+def test_the_view_lists_no_replaced_folders(spark, store):
+    serving.serve_store(store)
+    for hour in range(4):
+        insert(store, event(hour * HOUR))
+        compaction.compact(store)
+        assert len(spark.table("stats_view").inputFiles()) == 1
+    assert len(store.unreferenced()) == 3
+
+
+def test_requests_for_the_hourly_table_show_its_present_rows(spark, store):
+    def answers(fields, table=HOURLY.name):
+        rows = serving.answer_rows(spark, fields, table, served=["stats_view", HOURLY.name])
+        return [json.loads(answer) for (answer,) in tuples(rows, "answer")]
+
+    serving.serve_store(store)
+    serving.serve_table(store, HOURLY)
+    assert answers("ts_start") == []
+    insert(store, *EVENTS)
+    compaction.compact(store)
+    assert answers("visitors,ts_start") == [{"ts_start": hour[0], "visitors": hour[5]} for hour in HOURS]
+    assert answers("revenue", "stats_view") == [{"revenue": 187.0}]
+    assert [list(answer) for answer in answers("visitors", "stats_view")] == [["error"]]
+
+
 def test_deleted_rows_keep_counting_for_the_cut_off(store):
     insert(store, event(0, BUY, 1), event(2 * HOUR, is_deleted=1))
     assert compaction.compact(store) == T0 + 2 * HOUR
@@ -116,7 +178,7 @@ def test_a_purge_frees_its_own_files_and_keeps_the_totals(spark, store, tmp_path
     before = serving.serve_store(store).first()
     assert compaction.purge(store) == []
     assert (marks(store), spark.table("stats_view").first()) == ([0], before)
-    assert not list(tmp_path.rglob("part=deleted"))
+    assert not list(tmp_path.rglob("part=deleted-*"))
 
 
 def test_a_purge_only_names_the_files_of_earlier_runs(spark, store):

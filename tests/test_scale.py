@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from clickloom.operators import versions
+from clickloom.operators import joins, versions
 from clickloom.operators.joins import Lookup
 from clickloom.plans import histories, rollup, shop, topics, totals, visits
 from clickloom.schemas import LONG, record
@@ -74,6 +74,19 @@ def test_a_robots_keys_are_cut_down_before_the_shuffle(spark, awkward_data, monk
     assert all("url" not in plan for plan in plans)
 
 
+def test_a_large_lookup_is_copied_only_for_hot_keys(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(joins, "FACTS_PER_SALT", 100)
+    facts = spark.range(3000).select("id", F.when(F.col("id") % 3 != 0, F.col("id")).otherwise(0).alias("key"))
+    lookup = Lookup(spark.range(2000).select(F.col("id").alias("key"), (F.col("id") + 7).alias("value")), "key")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with configured(spark, plain):
+        joined = lookup.join_to(facts, spread_by=["id"], how="left")
+        assert tuples(joined) == tuples(facts.join(lookup.rows, "key", "left"))
+        tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+        assert tuples(tasks.where("count > 1"), "key") == [(0,)]
+
+
 def test_rows_are_spread_only_if_the_session_asks_for_it(spark, tmp_path):
     numbers = record(n=LONG)
     path = write_table(tmp_path / "numbers.parquet", numbers, [[n] for n in range(1000)])

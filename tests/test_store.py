@@ -102,6 +102,17 @@ def test_parallel_writers_lose_nothing(spark, store):
     assert (content(store), len(store.snapshot().folders_of(TENS))) == (list(range(16)), 2)
 
 
+def test_a_slow_change_wins_over_merges_of_its_folders(store):
+    append(store, TENS, 1, 2)
+    with store.transaction() as slow:
+        drop(slow, 2)
+        for value in (3, 4):
+            append(store, TENS, value)
+            store.consolidate(TENS)
+        assert len(store.snapshot().folders_of(TENS)) == 1
+    assert content(store) == [1, 3, 4]
+
+
 def test_consolidation_leaves_large_folders_alone(store):
     append(store, OTHER, *range(5000))
     [large] = store.snapshot().folders_of(OTHER)

@@ -1,6 +1,7 @@
 """Streams over several deliveries, each started anew from its progress folder."""
 
 import json
+import os
 from dataclasses import replace
 from random import Random
 
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from clickloom import schemas, tables
 from clickloom.functions.epoch import DAY, HOUR
+from clickloom.jobs import compaction, serving
 from clickloom.operators.events import clean_clicks
 from clickloom.operators.kpis import exact_windows
 from clickloom.sources.files import Files
@@ -97,6 +99,41 @@ def test_final_windows_are_sent_once_and_forgotten(spark, feed, sink, run):
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_backlog_written_out_of_order_loses_no_timely_event(spark, feed, sink, run):
+    for age, hours in enumerate((5, 7, 9, 0)):
+        feed.send(click(hours * HOUR, BUY, hours + 1), arrived=hours * HOUR)
+        os.utime(feed.folder / f"{age}.parquet", (T0 + age, T0 + age))
+    one_by_one = replace(feed.topic, options={"maxFilesPerTrigger": "1"})
+    for _ in range(2):
+        figures.publish_final_windows(one_by_one, sink, run).awaitTermination()
+    published = tuples(sink.published(spark, schemas.FINAL_WINDOW), "start_ts", "revenue")
+    assert published == [(T0, 1), (T0 + 5 * HOUR, 6), (T0 + 7 * HOUR, 8)]
+
+
+def test_a_stores_streamed_totals_equal_its_view_whatever_ingest_and_roll_up_do(spark, store, feed, sink, run):
+    def ingest_and_roll_up():
+        ingest.ingest_clicks(feed.topic, store, replace(run, progress=f"{run.progress}-ingest")).awaitTermination()
+        compaction.compact(store)
+        compaction.purge(store)
+
+    feed.send(click(0, BUY, 100), click(HOUR, BUY, 10))
+    ingest_and_roll_up()
+    for price, total in ((1, 111), (1000, 1111)):
+        feed.send(click(price * 2 * HOUR, BUY, price))
+        figures.publish_store_totals(feed.topic, store, sink, run).awaitTermination()
+        ingest_and_roll_up()
+        assert sent(spark, sink)[-1][0]["revenue"] == serving.serve_store(store).first().revenue == total
+
+
+def test_a_stream_merges_its_small_folders(store, feed, run):
+    for _ in range(6):
+        feed.send(click(0), "{}")
+    one_by_one = replace(feed.topic, options={"maxFilesPerTrigger": "1"})
+    ingest.ingest_clicks(one_by_one, store, replace(run, merge_every=3)).awaitTermination()
+    for table in (tables.RAW_EVENTS, tables.UNTIMED_CLICKS):
+        assert (store.read(table).count(), len(store.snapshot().folders_of(table))) == (6, 1)
+
+
 def test_the_exact_table_equals_the_batch_result_despite_stops(spark, store, feed, run):
     random, members = Random(4), ["a", "b", "c", "", None]
 

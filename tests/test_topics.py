@@ -66,9 +66,10 @@ def test_a_range_is_left_to_the_broker(spark, reader):
     assert positions == [[3], {"3": 10}, {"3": 20}]
 
 
-def test_a_read_since_a_time_starts_there_in_the_broker(reader):
-    assert [TOPIC.read(SimpleNamespace(read=reader), since).count() for since in (0, 1)] == [1, 0]
-    assert reader.given["startingTimestamp"] == "1000" and "startingOffsets" not in reader.given
+def test_a_read_starts_after_the_skipped_offsets_in_the_broker(reader):
+    reader.rows = reader.rows.repartition(3)
+    TOPIC.read(SimpleNamespace(read=reader), skipping={1: (5, 17)})
+    assert json.loads(reader.given["startingOffsets"]) == {"clicks": {"0": -2, "1": 17, "2": -2}}
 
 
 def test_messages_go_to_the_named_topic():

@@ -2,6 +2,7 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickloom.functions.epoch import DAY
@@ -9,11 +10,11 @@ from clickloom.jobs.visit_store import load_visits, upsert_visits
 from clickloom.operators import joins, versions
 from clickloom.operators.visit_log import UserSample
 from clickloom.schemas import LINE, VISIT_CELL
-from clickloom.sources.store import Transaction
+from clickloom.sources.store import Store, Transaction
 from clickloom.sources.text_files import stream_lines
 from clickloom.streaming.ingest import ingest_visit_log
 from clickloom.tables import VISIT_STORE
-from tests.support import T0, frame, plan_of, stopping, tuples, write_table
+from tests.support import T0, frame, plan_of, stopping, tuples, unreadable, write_table
 
 ODD_USERS = UserSample(modulus=2, remainder=1)
 LIMIT = 6
@@ -52,6 +53,20 @@ def filled(store, tmp_path):
     return store
 
 
+@pytest.fixture
+def log_folder(tmp_path):
+    (tmp_path / "logs").mkdir()
+    return tmp_path / "logs"
+
+
+def deliver(folder, visits):
+    (folder / f"{len(list(folder.iterdir()))}.tsv").write_text("\n".join(as_lines(visits)), encoding="utf-8")
+
+
+def ingest(folder, store, run):
+    ingest_visit_log(stream_lines(store.spark, str(folder)), store, run, ODD_USERS, LIMIT).awaitTermination()
+
+
 def test_a_load_replaces_the_table(spark, filled):
     log = random_visits(1, 60)
     load_visits(log_frame(spark, log), filled, ODD_USERS, LIMIT)
@@ -70,30 +85,50 @@ def test_upserts_are_atomic_and_a_later_log_wins(spark, filled):
     assert cells_of(filled) == expected
 
 
-def test_an_upsert_rewrites_only_days_that_lose_a_cell(spark, store):
+def test_an_upsert_rewrites_only_folders_that_lose_a_cell(spark, store):
     load_visits(log_frame(spark, STORED), store, ODD_USERS)
     before = set(store.snapshot().folders_of(VISIT_STORE))
-    upsert_visits(log_frame(spark, [STORED[0], (7, (T0 + DAY) * 1000, "http://new")]), store, ODD_USERS)
+    upsert_visits(log_frame(spark, [STORED[0], (3, (T0 + 9 * DAY) * 1000, "http://new")]), store, ODD_USERS)
     [rewritten] = before - set(store.snapshot().folders_of(VISIT_STORE))
-    assert rewritten.endswith("2025-03-01")
+    assert tuples(spark.read.parquet(store.locate(rewritten)).select("uid").distinct()) == [(1,)]
 
 
-@pytest.mark.parametrize("trim_every", [1, 100])
-def test_the_stream_does_not_depend_on_how_the_log_is_split(spark, filled, run, tmp_path, trim_every):
-    log, folder = random_visits(3, 60), tmp_path / "logs"
-    folder.mkdir()
+def test_the_stream_does_not_depend_on_how_the_log_is_split(spark, filled, run, log_folder):
+    log = random_visits(3, 60)
+    for part in range(3):
+        deliver(log_folder, log[part * 20 : part * 20 + 20])
+        with stopping(Transaction, "commit", afterwards=part > 0):
+            ingest(log_folder, filled, run)
+        ingest(log_folder, filled, run)
+        assert cells_of(filled) == merged(STORED, log[: part * 20 + 20])
 
-    def ingest():
-        lines = stream_lines(spark, str(folder))
-        ingest_visit_log(lines, filled, run, ODD_USERS, LIMIT, trim_every=trim_every).awaitTermination()
 
+def test_a_stream_after_a_load_equals_an_upsert_after_it(spark, store, run, log_folder, tmp_path):
+    loaded = [(uid, millis, "http://я-old") for uid, millis, _ in STORED]
+    log, batch_store = random_visits(4, 60), Store(spark, str(tmp_path / "batch"))
+    for each in (store, batch_store):
+        load_visits(log_frame(spark, loaded), each, ODD_USERS, LIMIT)
+    upsert_visits(log_frame(spark, log), batch_store, ODD_USERS, LIMIT)
     for part in range(3):
-        (folder / f"{part}.tsv").write_text("\n".join(as_lines(log[part::3])), encoding="utf-8")
-        with stopping(Transaction, "commit", afterwards=part > 0):
-            ingest()
-        ingest()
-    assert tuples(versions.visible_cells(filled.read(VISIT_STORE), LIMIT), *VISIT_CELL.names) == merged(STORED, log)
-    assert trim_every > 1 or cells_of(filled) == merged(STORED, log)
+        deliver(log_folder, log[part::3])
+        ingest(log_folder, store, run)
+    assert cells_of(store) == cells_of(batch_store) == merged(loaded, log)
+
+
+def test_a_small_delivery_reads_only_its_users_buckets(spark, store, run, log_folder, tmp_path):
+    load_visits(log_frame(spark, STORED), store, ODD_USERS, LIMIT)
+    visit = (3, (T0 + 9 * DAY) * 1000, "http://new")
+    deliver(log_folder, [visit])
+    files = (tmp_path / "store").rglob("*.parquet")
+    with unreadable(*[file for file in files if 3 not in pq.ParquetFile(file).read()["uid"].to_pylist()]):
+        ingest(log_folder, store, run)
+    assert cells_of(store) == merged(STORED, [visit])
+
+
+def test_files_are_sorted_by_user(spark, store, tmp_path):
+    load_visits(log_frame(spark, random_visits(5, 900, users=range(1, 400, 2))), store, ODD_USERS)
+    users = [pq.ParquetFile(file).read()["uid"].to_pylist() for file in (tmp_path / "store").rglob("*.parquet")]
+    assert len(users) > 1 and all(of_file == sorted(of_file) for of_file in users)
 
 
 @pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
