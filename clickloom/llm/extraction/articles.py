@@ -50,13 +50,18 @@ def article_text(page: Page, template: Template) -> str:
     with links only. Of the rest, the article is the part that has most text in all the host's pages, with its title.
     """
     furniture = _furniture(page.elements)
-    blocks = [
-        block
-        for block in page.blocks
-        if page.tokens[block.place] not in template and block.element not in furniture and not _is_menu_entry(block)
-    ]
-    inside = _with_descendants({_dominant(page.elements, _weights(page, blocks, template))}, page.elements)
+    slots = nest(page.tokens, template)[0]
+    readable = [block for block in page.blocks if block.element not in furniture and not _is_menu_entry(block)]
+    blocks = [block for block in readable if page.tokens[block.place] not in template]
+    weights = _weights(blocks, slots, template)
+    inside = _with_descendants({_dominant(page.elements, weights)}, page.elements)
     article = [block for block in blocks if block.element in inside]
+
+    # If the article's slots hold more fixed text than varying text, the host's pages are revisions of one article.
+    filled = {slots[block.place] for block in article}
+    fixed = (block for block in readable if slots[block.place] in filled and page.tokens[block.place] in template)
+    if sum(len(block.text) for block in fixed) > sum(weights[element] for element in inside):
+        article = [block for block in readable if block.element in inside]
     if article and all(block.element.tag != "h1" for block in article):
         titles = [block for block in blocks if block.element.tag == "h1" and block.place < article[0].place]
         article = [block for block in titles if block.element is titles[-1].element] + article
@@ -86,9 +91,8 @@ def _with_descendants(chosen: set[Element], elements: Sequence[Element]) -> set[
     return chosen
 
 
-def _weights(page: Page, blocks: Sequence[Block], template: Template) -> Counter[Element]:
+def _weights(blocks: Sequence[Block], slots: Sequence[int], template: Template) -> Counter[Element]:
     """How much slot text each element holds itself. Within a template's slot, it adds up to the host's mean."""
-    slots = nest(page.tokens, template)[0]
     filling, weights = Counter[int](), Counter[Element]()
     for block in blocks:
         filling[slots[block.place]] += len(block.text)

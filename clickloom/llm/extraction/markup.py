@@ -53,6 +53,9 @@ _EMBEDDED = {
 }
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# A number far beyond Unicode, which Python may refuse to even parse.
+_HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+
 
 @dataclass(slots=True, eq=False)
 class Element:
@@ -109,7 +112,7 @@ class Page:
             self._close()
 
     def _add_text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
+        self._pieces.append(unescape(_HUGE_REFERENCE.sub("\ufffd", text)) if "&" in text else text)
         if not self._in_link and not self._has_plain_text:
             self._has_plain_text = any(map(str.isalnum, self._pieces[-1]))
         self._has_link |= self._in_link

@@ -1,9 +1,9 @@
 """Deducing each host's page template from equivalence classes of tokens (Arasu and Garcia-Molina, "ExAlg", 2003).
 
 A token's occurrence vector tells how often it stands in each page of a host. Tokens that a template writes together
-have the same vector, and form a class. Such a class is valid if its tokens always come in the same order, and if it
-lies between two neighbouring tokens of any class that surrounds it. The valid classes, nested like that, are the
-template; the gaps between their tokens are its slots.
+have the same vector, and form a class. Such a class is valid if its tags always come in the same order, and if it
+lies between two neighbouring tags of any class that surrounds it. The valid classes, nested like that, are the
+template; the gaps between their tags are its slots.
 
 A vector is represented by a sum of hashes over its pages. So all steps are partial aggregations, and the pages of a
 host never have to meet.
@@ -44,10 +44,13 @@ class TemplateRules:
 
 
 class Member(NamedTuple):
-    """A token as number ``index`` of the ``size`` tokens of a class, and the mean length of the slot that follows."""
+    """A token as number ``index`` of the ``size`` tags of a class, and the mean length of the slot that follows it.
+
+    A text has no index. It often stands in a paragraph just like those of the article, which are a class of their own.
+    """
 
     class_id: int
-    index: int
+    index: int | None
     size: int
     slot_length: float
 
@@ -94,7 +97,7 @@ def nest(tokens: Sequence[int], template: Template) -> tuple[list[int], set[int]
     open_tokens: list[int] = []
     for token in tokens:
         slots.append(open_tokens[-1] if open_tokens else 0)
-        if (member := template.get(token)) is None:
+        if (member := template.get(token)) is None or member.index is None:
             continue
         if member.index:
             expected = member.class_id, member.index - 1
@@ -140,15 +143,14 @@ def _equivalence_classes(sequences: DataFrame, rules: TemplateRules) -> DataFram
     )
     hosts = Lookup(sequences.groupBy("host").count().where(F.col("count") >= rules.min_pages), "host")
     frequent = hosts.join_to(tokens.where(F.col("pages") >= rules.min_pages), spread_by=["token"])
-    whole_class = Window.partitionBy("host", "class_id")
+    whole_class, is_tag = Window.partitionBy("host", "class_id"), F.col("kind") != TEXT
     members = frequent.where(F.col("pages") >= rules.min_share * F.col("count")).withColumns(
         {
-            "index": F.row_number().over(whole_class.orderBy("order", "token")) - 1,
-            "size": F.count("*").over(whole_class),
-            "has_tag": F.bool_or(F.col("kind") != TEXT).over(whole_class),
+            "index": F.when(is_tag, F.count_if(is_tag).over(whole_class.orderBy("order", "token")) - 1),
+            "size": F.count_if(is_tag).over(whole_class),
         }
     )
-    return members.where("has_tag").select("host", "token", "class_id", "index", "size", "pages")
+    return members.where("size > 0").select("host", "token", "class_id", "index", "size", "pages")
 
 
 def _by_host(members: DataFrame) -> DataFrame:
