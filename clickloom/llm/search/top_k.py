@@ -52,7 +52,7 @@ def search(
 
 def _search_block(index: InvertedIndex, queries: DataFrame, k: int, bm25: Bm25, target: str) -> None:
     context = queries.sparkSession.sparkContext
-    shared = context.broadcast(_with_statistics(queries, index, bm25))
+    shared = context.broadcast(query_block(queries, index, bm25))
 
     def search_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         numbers, block = shared.value
@@ -72,7 +72,7 @@ def _search_block(index: InvertedIndex, queries: DataFrame, k: int, bm25: Bm25,
         shared.destroy()
 
 
-def _with_statistics(queries: DataFrame, index: InvertedIndex, bm25: Bm25) -> tuple[np.ndarray, QueryBlock]:
+def query_block(queries: DataFrame, index: InvertedIndex, bm25: Bm25) -> tuple[np.ndarray, QueryBlock]:
     """The numbers of one block's queries, and the block. Terms that no document has are left out."""
     wanted = queries.select(F.explode("terms").alias("term")).distinct()
     known = index.frequencies.join(wanted, "term").toArrow().sort_by("term")
