@@ -68,7 +68,9 @@ def test_features_follow_the_numbers_of_the_vocabulary(spark):
 def test_the_order_of_the_rows_does_not_change_the_weights(spark):
     random = Random(3)
     rows = [(random.choice("abc"), *random.choices([CARS, YARN, "http://c/"], k=n % 5)) for n in range(60)]
-    fits = [TrainingSet.of(examples_of(spark, *order)).fit(QUICK).regression for order in (rows, rows[::-1])]
+    # Gradients of several tasks are added in the order in which they finish, so only one task is exact to the bit.
+    sets = [TrainingSet.of(examples_of(spark, *order), tasks=1) for order in (rows, rows[::-1])]
+    fits = [each.fit(QUICK).regression for each in sets]
     assert fits[0].coefficientMatrix == fits[1].coefficientMatrix
 
 
