@@ -19,6 +19,12 @@ from clickloom.operators.joins import Lookup
 # right beside it has the other share.
 _DOMINANT_SHARE, _PROSE_SHARE = 0.5, 0.1
 
+# A captioned container with less than this share of the article's text is a box set into it, not a part of it.
+_BOX_SHARE = 0.4
+
+# Tags, and words in a class, id or role, by which a page declares an element to hold its content.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+
 
 def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The pages with ``text``, the article in their whole ``html``, by the templates deduced from these same pages.
@@ -46,42 +52,69 @@ def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules()) -
 def article_text(page: Page, template: Template) -> str:
     """The text in those of a page's slots that make up its article.
 
-    Text that belongs to the template is left out, and so are slots that the page declares to be furniture or fills
-    with links only. Of the rest, the article is the part that has most text in all the host's pages, with its title.
+    Text that belongs to the template is left out, and so are slots that the page declares to be furniture, fills with
+    links only, or repeats as records. Of the rest, the article is the part that has most text in all the host's pages,
+    with its title and without the template's boxes in it.
     """
-    furniture = _furniture(page.elements)
     slots = nest(page.tokens, template)[0]
-    readable = [block for block in page.blocks if block.element not in furniture and not _is_menu_entry(block)]
-    blocks = [block for block in readable if page.tokens[block.place] not in template]
-    weights = _weights(blocks, slots, template)
-    inside = _with_descendants({_dominant(page.elements, weights)}, page.elements)
-    article = [block for block in blocks if block.element in inside]
-
-    # If the article's slots hold more fixed text than varying text, the host's pages are revisions of one article.
-    filled = {slots[block.place] for block in article}
-    fixed = (block for block in readable if slots[block.place] in filled and page.tokens[block.place] in template)
-    if sum(len(block.text) for block in fixed) > sum(weights[element] for element in inside):
-        article = [block for block in readable if block.element in inside]
+    fixed = [block for block in page.blocks if page.tokens[block.place] in template]
+    captions = _captions(fixed)
+    unwanted = _with_descendants(_furniture(page.elements) | _records(page.elements, captions), page.elements)
+    readable = [block for block in page.blocks if block.element not in unwanted and not _is_menu_entry(block)]
+    varying = [block for block in readable if page.tokens[block.place] not in template]
+
+    weights = _weights(page.elements, varying, slots, template)
+    region = _dominant(page.elements, weights)
+    inside = _with_descendants({region}, page.elements)
+    filled = {slots[block.place] for block in varying if block.element in inside}
+    if sum(len(block.text) for block in fixed if slots[block.place] in filled) > weights[region]:
+        # The article's slots hold more fixed than varying text, so the host's pages are revisions of one article.
+        return _titled([block for block in readable if block.element in inside], readable)
+    boxes = {box for box in captions if box in inside and weights[box] < _BOX_SHARE * weights[region]}
+    inside -= _with_descendants(boxes, page.elements)
+    return _titled([block for block in varying if block.element in inside], varying)
+
+
+def _titled(article: Sequence[Block], candidates: Sequence[Block]) -> str:
+    """The article's text, after the nearest main heading before it unless it has one."""
     if article and all(block.element.tag != "h1" for block in article):
-        titles = [block for block in blocks if block.element.tag == "h1" and block.place < article[0].place]
-        article = [block for block in titles if block.element is titles[-1].element] + article
+        titles = [block for block in candidates if block.element.tag == "h1" and block.place < article[0].place]
+        article = [*(block for block in titles if block.element is titles[-1].element), *article]
     return "\n".join(block.text for block in article)
 
 
+def _captions(fixed: Sequence[Block]) -> dict[Element, set[str]]:
+    """The divisions and sections that carry text of the template, such as "Advertisement" or "Reply", with that text."""
+    captions = defaultdict(set)
+    for block in fixed:
+        holder = block.element if block.element.tag in CONTAINERS else block.element.parent
+        if holder and holder.tag in ("div", "section"):
+            captions[holder].add(block.text)
+    return captions
+
+
+def _records(elements: Sequence[Element], captions: Mapping[Element, set[str]]) -> set[Element]:
+    """Series of like siblings that mostly carry the same caption, as reader comments and teasers do."""
+    repeats = Counter((box.parent, box.label, text) for box, texts in captions.items() for text in texts)
+    series = {(parent, label) for (parent, label, _), n in repeats.items() if n >= max(2, 0.75 * parent.children[label])}
+    return {element for element in elements if (element.parent, element.label) in series} if series else set()
+
+
 def _is_menu_entry(block: Block) -> bool:
     return block.linked and block.element.tag != "p" and block.element.tag not in HEADINGS
 
 
 def _furniture(elements: Sequence[Element]) -> set[Element]:
-    """The elements within declared furniture. What wraps the main content, or the first article's title, is none."""
-    in_articles = _with_descendants({element for element in elements if element.tag == "article"}, elements)
-    title = next((element for element in elements if element.tag == "h1" and element in in_articles), None)
+    """The elements that declare themselves furniture. What wraps the main content, or the content's title, is none."""
+    content = {element for element in elements if not _CONTENT_WORDS.isdisjoint(element.label.split())}
+    content = _with_descendants(content, elements)
+    title = next((element for element in elements if element.tag == "h1" and element in content), None)
     declared = {element for element in elements if element.furniture}
     for wrapper in (title, next((element for element in elements if element.tag == "main"), None)):
         while wrapper:
             declared.discard(wrapper)
             wrapper = wrapper.parent
-    return _with_descendants(declared, elements)
+    return declared
 
 
 def _with_descendants(chosen: set[Element], elements: Sequence[Element]) -> set[Element]:
@@ -91,8 +124,10 @@ def _with_descendants(chosen: set[Element], elements: Sequence[Element]) -> set[
     return chosen
 
 
-def _weights(blocks: Sequence[Block], slots: Sequence[int], template: Template) -> Counter[Element]:
-    """How much slot text each element holds itself. Within a template's slot, it adds up to the host's mean."""
+def _weights(
+    elements: Sequence[Element], blocks: Sequence[Block], slots: Sequence[int], template: Template
+) -> Counter[Element]:
+    """How much slot text each element holds in all. Within a template's slot, it adds up to the host's mean."""
     filling, weights = Counter[int](), Counter[Element]()
     for block in blocks:
         filling[slots[block.place]] += len(block.text)
@@ -100,14 +135,15 @@ def _weights(blocks: Sequence[Block], slots: Sequence[int], template: Template)
         slot = slots[block.place]
         usual = template[slot].slot_length if slot in template else 0
         weights[block.element] += len(block.text) * (usual / filling[slot] or 1)
+    for element in reversed(elements[1:]):
+        weights[element.parent] += weights[element]
     return weights
 
 
-def _dominant(elements: Sequence[Element], own_weights: Mapping[Element, float]) -> Element:
+def _dominant(elements: Sequence[Element], weights: Counter[Element]) -> Element:
     """The innermost container of the bulk of the weight. A declared article, or a series of sections, is not cut up."""
-    weights, containers, declared = Counter(own_weights), defaultdict(list), set()
+    containers, declared = defaultdict(list), set()
     for element in reversed(elements[1:]):
-        weights[element.parent] += weights[element]
         if weights[element] and (element.tag in CONTAINERS or element.tag == "tr"):
             containers[element.parent].append(element)
         if weights[element] and element.tag in ("article", "main") or element in declared:

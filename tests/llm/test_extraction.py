@@ -41,6 +41,17 @@ def test_the_template_finds_the_article_where_no_markup_does(spark, monkeypatch,
     assert all(article_text(Page(unmarked_page(n)), {}) != "\n".join(story(n)) for n in range(14))
 
 
+def test_boxes_and_long_comments_inside_the_articles_container_are_left_out(spark):
+    def page(number):
+        title, *paragraphs = story(number)
+        box = f'<div class="k"><h4>From our partners</h4><p>{prose(500 + number, 12)}</p></div>'
+        remarks = (f'<div class="q"><p>{prose(-9 * number - n, 200)}</p><p>Answer</p></div>' for n in range(3))
+        return f"<div><h1>{title}</h1>{box}<p>{'</p><p>'.join(paragraphs)}</p>{''.join(remarks)}</div>"
+
+    pages = table(spark, PAGES, [(n, "http://blog.example/", page(n)) for n in range(8)])
+    assert tuples(extract_articles(pages), "page_id", "text") == [(n, "\n".join(story(n))) for n in range(8)]
+
+
 def test_revisions_of_one_article_do_not_make_it_a_template(spark):
     revisions = [["Title", prose(0, 50), f"{prose(1, 60)} version {n}", prose(2, 50)] for n in range(8)]
     htmls = [f"<div><p>Site</p></div><div><p>{'</p><p>'.join(blocks)}</p></div>" for blocks in revisions]
