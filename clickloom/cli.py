@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from typing import Any, Literal, get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,22 +52,24 @@ _HELP_BY_NAME = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable] = COMMANDS, program: str = "clickloom") -> argparse.ArgumentParser:
     """The parser, with one subcommand per job."""
-    parser = argparse.ArgumentParser("clickloom", description="Web-shop and web-visit analytics on Spark.")
+    parser = argparse.ArgumentParser(program, description="Each command runs one job on Spark.")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for name, function in COMMANDS.items():
+    for name, function in jobs.items():
         description = inspect.getdoc(function).replace("``", "")
         _add_options(commands.add_parser(name, help=description.splitlines()[0], description=description), function)
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(
+    arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable] = COMMANDS, program: str = "clickloom"
+) -> None:
     """Run one command: wait for its stream, or print its result."""
-    options = build_parser().parse_args(arguments)
+    options = build_parser(jobs, program).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("clickloom").setLevel(logging.INFO)
-    result = _call(COMMANDS[options.command], options)
+    result = _call(jobs[options.command], options)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif isinstance(result, DataFrame):
