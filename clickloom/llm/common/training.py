@@ -81,7 +81,7 @@ def improve(weights: Weights, examples: DataFrame, learn: Callable[[Weights, Ite
 
 
 def _summed_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows and the sum of each one's gradients. Those are added in pairs, then pairs of pairs, and so on."""
+    """The distinct rows and the sum of each one's gradients, added in pairs, then in pairs of pairs, and so on."""
     keys = np.sort(rows << 32 | np.arange(len(gradients)), axis=None)
     runs, terms = run_bounds(keys >> 32), gradients.take(keys & 2**32 - 1, axis=0)
     places = np.arange(len(keys))

@@ -22,6 +22,9 @@ _DOMINANT_SHARE, _PROSE_SHARE = 0.5, 0.1
 # A captioned container with less than this share of the article's text is a box set into it, not a part of it.
 _BOX_SHARE = 0.4
 
+# Like siblings are a series of records if this share of them has the same caption.
+_CAPTIONED_SHARE = 0.75
+
 # Tags, and words in a class, id or role, by which a page declares an element to hold its content.
 _CONTENT_WORDS = frozenset("article content entry main post story".split())
 
@@ -84,7 +87,7 @@ def _titled(article: Sequence[Block], candidates: Sequence[Block]) -> str:
 
 
 def _captions(fixed: Sequence[Block]) -> dict[Element, set[str]]:
-    """The divisions and sections that carry text of the template, such as "Advertisement" or "Reply", with that text."""
+    """The text of the template, such as "Advertisement" or "Reply", by the division or section that carries it."""
     captions = defaultdict(set)
     for block in fixed:
         holder = block.element if block.element.tag in CONTAINERS else block.element.parent
@@ -96,7 +99,11 @@ def _captions(fixed: Sequence[Block]) -> dict[Element, set[str]]:
 def _records(elements: Sequence[Element], captions: Mapping[Element, set[str]]) -> set[Element]:
     """Series of like siblings that mostly carry the same caption, as reader comments and teasers do."""
     repeats = Counter((box.parent, box.label, text) for box, texts in captions.items() for text in texts)
-    series = {(parent, label) for (parent, label, _), n in repeats.items() if n >= max(2, 0.75 * parent.children[label])}
+    series = {
+        (parent, label)
+        for (parent, label, _), count in repeats.items()
+        if count >= max(2, _CAPTIONED_SHARE * parent.children[label])
+    }
     return {element for element in elements if (element.parent, element.label) in series} if series else set()
 
 

@@ -60,7 +60,7 @@ class InvertedIndex:
 
 
 def term_counts(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's distinct terms as 64-bit hashes, their counts and the bounds. Terms are caseless letters and digits."""
+    """Each text's distinct terms, hashed runs of caseless letters and digits, with their counts and the bounds."""
     words = Words(texts, caseless_alphabet(digits=True))
     return sorted_sets(words.hashes().view(np.int64), words.bounds)
 

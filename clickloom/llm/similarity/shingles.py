@@ -108,7 +108,7 @@ class _Postings:
 
 
 def shingle_sets(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingle hashes in ascending order, and their bounds. A text of fewer words is one shingle."""
+    """Each text's distinct shingle hashes in ascending order, and their bounds. A shorter text is one shingle."""
     words = Words(texts, spaced_alphabet())
     lengths, hashes = np.diff(words.bounds), words.hashes()
     counts = np.maximum(lengths - width + 1, lengths > 0)
@@ -229,17 +229,19 @@ def _shared_postings(postings: _Postings) -> _Postings:
 
 
 def _linkable(shared: _Postings, settings: JoinSettings) -> Columns:
+    """The rows of ``linkable_sets`` for some sets, from all of their shared postings."""
     needed, whole = settings.similarity.as_integer_ratio()
     sizes = shared.set_ids.view(_SET_ID)["size"].astype(np.int64)
     counts, least_overlaps = np.bincount(shared.holders, minlength=len(sizes)), -(-sizes * needed // whole)
     kept = counts >= least_overlaps
-    sizes, counts, least_overlaps, shared = sizes[kept], counts[kept], least_overlaps[kept], shared[kept[shared.holders]]
+    sizes, counts, least_overlaps = sizes[kept], counts[kept], least_overlaps[kept]
+    shared = shared[kept[shared.holders]]
     shared = shared[np.lexsort((shared.grams, shared.holders))]
     bounds = bounds_of(counts)
     numbers, steps = owners(bounds), np.arange(len(sizes) + 1)
 
     segment_numbers = numbers * settings.fragments + _range_of(shared.grams, settings.fragments)
-    segments = as_lists(shared.grams, bounds_of(np.bincount(segment_numbers, minlength=len(sizes) * settings.fragments)))
+    segment_sizes = np.bincount(segment_numbers, minlength=len(sizes) * settings.fragments)
     probe_counts = counts - least_overlaps + 1
     probes = shared.grams[np.lexsort((shared.commonness, numbers))[ranges(bounds[:-1], probe_counts)]]
     bits = 64 * SKETCH_WORDS
@@ -249,7 +251,7 @@ def _linkable(shared: _Postings, settings: JoinSettings) -> Columns:
         shared.set_ids[kept].view("V16").tolist(),
         sizes,
         sizes - counts,
-        as_lists(segments, steps * settings.fragments),
+        as_lists(as_lists(shared.grams, bounds_of(segment_sizes)), steps * settings.fragments),
         as_lists(probes, bounds_of(probe_counts)),
         as_lists(np.packbits(parities).view(np.int64), steps * SKETCH_WORDS),
     )

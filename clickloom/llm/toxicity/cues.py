@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.common.arrays import GOLDEN, owners, positions_in, sorted_sets
 from clickloom.llm.common.counting import partial_counts
-from clickloom.llm.common.tasks import Columns, freeing_shuffles, map_batches, text_chunks, text_of, with_results
+from clickloom.llm.common.tasks import Columns, freeing_shuffles, map_batches, text_chunks, with_results
 from clickloom.llm.toxicity.tagger import SPANS, find_words, spans_of, word_forms
 from clickloom.sources.workspace import Scratch
 

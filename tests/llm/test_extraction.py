@@ -13,6 +13,7 @@ from tests.support import tuples
 
 PAGES = "page_id long, url string, html string"
 QUOTE = "A saying that many articles repeat."
+SCRAPS = '< > </ <p> </p> <li> <div> </div> <td> <h1> <svg> <script> <!-- =" &# 9 x <main>'.split()
 
 
 def story(number):
@@ -62,7 +63,8 @@ def test_revisions_of_one_article_do_not_make_it_a_template(spark):
 def test_classes_must_keep_their_order_and_must_not_overlap():
     outer, inner = [Member(1, index, 3, 0) for index in range(3)], [Member(2, index, 2, 0) for index in range(2)]
     template = dict(zip((10, 11, 12, 20, 21), outer + inner))
-    assert nest([10, 7, 20, 8, 21, 20, 21, 9, 11, 12, 6], template) == ([0, 10, 10, 20, 20, 10, 20, 10, 10, 11, 0], set())
+    slots = [0, 10, 10, 20, 20, 10, 20, 10, 10, 11, 0]
+    assert nest([10, 7, 20, 8, 21, 20, 21, 9, 11, 12, 6], template) == (slots, set())
     assert nest([10, 20, 11, 21, 12], template)[1] == {2}
     assert nest([10, 12, 11], template)[1] == {1}
 
@@ -75,9 +77,9 @@ def test_classes_must_keep_their_order_and_must_not_overlap():
         ("<nav>menu</nav><header>top</header><p>body</p><aside>side</aside><footer>foot</footer>", "body"),
         ('<article><p>a<div class="adSlot">buy</div><form>mail<button>go</button></form><p>b</article>', "a\nb"),
         ('<article>short</article><div id="comments"><article>a very long remark</article></div>', "short"),
-        ("<article><header><h1>Title</h1></header><p>short</p></article><div>much longer other text</div>", "Title\nshort"),
+        ("<article><header><h1>Title</h1></header><p>short</p></article><div>much longer text</div>", "Title\nshort"),
         ('<form><div class="has-sidebar"><main><p>wrapped</p></main></div></form>', "wrapped"),
-        ('<ul><li><a href="/">Home</a></li></ul><p>See <a href="/x">this</a>.<ul><li>one<li>two</ul>', "See this.\none\ntwo"),
+        ('<ul><li><a href="/">Home</a></ul><p>See <a href=/x>this</a>.<ul><li>one<li>two</ul>', "See this.\none\ntwo"),
         (f"<div><h1>Title</h1></div><div><p>{'long ' * 40}</p></div>", "Title\n" + " ".join(["long"] * 40)),
         ("<section><p>one</p></section><section><p>a longer second</p></section>", "one\na longer second"),
         ('<p hidden>no</p><p>yes<svg><text>no</text></svg></p><div class="cookie-notice">no</div></div></p>', "yes"),
@@ -91,7 +93,7 @@ def test_a_single_page(html, text):
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <div> </div> <td> <h1> <svg> <script> <!-- =\" &# 9 x <main>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_markup_is_accepted(pieces):
     assert all(block == block.strip() for block in article_text(Page("".join(pieces)), {}).split("\n"))
 

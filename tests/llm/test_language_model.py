@@ -50,7 +50,7 @@ def test_skip_features_are_learned_despite_dying_tasks(spark):
 
 def test_odd_rows_get_the_counts_and_baseline_of_plain_python(spark):
     training = [prose(1, 5000), prose(2, 300, "bb").upper(), "twice", "twice", None, ""]
-    rows = [(1, None), (2, " \t"), (3, "TWICE\nÜ ü\xa0x"), (3, "TWICE\nÜ ü\xa0x"), (4, training[1]), (None, prose(3, 60_000))]
+    rows = [(1, None), (2, " \t"), *[(3, "TWICE\nÜ ü\xa0x")] * 2, (4, training[1]), (None, prose(3, 60_000))]
     model = train_language_model(with_clashes(documents(spark, training), "key", "count"), SMALL)
     counts = Counter(token for text in training for token in tokens(text))
     assert (model.lexicon.tokens, model.lexicon.distinct) == (counts.total(), len(counts))

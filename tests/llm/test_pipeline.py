@@ -19,7 +19,9 @@ REJECTED = {
 
 def write_data(spark, folder, texts):
     def language(number):
-        return None if number in REJECTED["language_id"] or number == 7 else "bb" if number in range(0, 100, 2) else "aa"
+        if number in REJECTED["language_id"] or number == 7:
+            return None
+        return "bb" if number in range(0, 100, 2) else "aa"
 
     rows = [(number, text, language(number), None, None) for number, text in texts]
     labels = [(number, int(number >= 300)) for number, _ in texts if number < 90 or number in range(300, 312)]

@@ -27,7 +27,7 @@ def exhaustive(texts, queries, k, bm25=Bm25()):
 
     for query_id, text in queries:
         terms = set(re.findall(r"\w+", text.lower()))
-        hits = sorted((-score(bag, terms & bag.keys()), doc_id) for doc_id, bag in enumerate(bags) if terms & bag.keys())
+        hits = sorted((-score(bag, terms & bag.keys()), n) for n, bag in enumerate(bags) if terms & bag.keys())
         for rank, (loss, doc_id) in enumerate(hits[:k], start=1):
             yield query_id, rank, doc_id, pytest.approx(-loss, abs=1e-5)
 

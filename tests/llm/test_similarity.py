@@ -36,7 +36,8 @@ def test_families_chains_and_borderline_pairs_despite_dying_tasks(spark):
     borderline = [" ".join(counted[::-1][:length]) for length in (103, 88, 75)]
     texts = [*families, *chain, *borderline, *(f"{passage} {prose(seed, seed)}" for seed in range(1, 30))]
     Random(0).shuffle(texts)
-    assert tuples(similar_groups(dying_once(documents(spark, texts).coalesce(2)), settings)) == all_pairs(texts, settings)
+    docs = dying_once(documents(spark, texts).coalesce(2))
+    assert tuples(similar_groups(docs, settings)) == all_pairs(texts, settings)
 
 
 def test_no_link_is_lost_to_hot_shingles_small_tiles_or_the_allowance(spark, monkeypatch):
@@ -52,15 +53,21 @@ def test_no_link_is_lost_to_hot_shingles_small_tiles_or_the_allowance(spark, mon
 
 def test_a_large_group_of_near_copies_needs_about_a_pair_per_member(spark, monkeypatch):
     count, checked = join.summed_overlaps, []
-    monkeypatch.setattr(join, "summed_overlaps", lambda pairs, *rest: checked.append(pairs.count()) or count(pairs, *rest))
+
+    def watched_count(pairs, *rest):
+        checked.append(pairs.count())
+        return count(pairs, *rest)
+
+    monkeypatch.setattr(join, "summed_overlaps", watched_count)
     groups = similar_groups(documents(spark, [edited(prose(0, 150), seed, 1) for seed in range(2000)]))
     assert tuples(groups.groupBy("component_id").count()) == [(0, 2000)] and sum(checked) < 4000
 
 
 def test_odd_rows(spark):
     long = prose(0, 50_000)
-    rows = [(1, None), (2, " \n"), (2, " \n"), (3, "Two Words"), (4, "two\twords"), (None, "two words"), (5, "two Wörds")]
-    rows += [(6, "TWO WÖRDS"), (6, "same id, other text"), (7, long), (7, long), (8, edited(long, 0, 99))]
+    rows = [(1, None), (2, " \n"), (2, " \n"), (3, "Two Words"), (4, "two\twords"), (None, "two words")]
+    rows += [(5, "two Wörds"), (6, "TWO WÖRDS"), (6, "same id, other text")]
+    rows += [(7, long), (7, long), (8, edited(long, 0, 99))]
     docs = with_clashes(documents(spark, rows), "set_id", "component_id", "salt", "key", "stays")
     groups = [(1, 1), (2, 2), (2, 2), (3, 3), (4, 3), (5, 5), (6, 6), (6, 6), (7, 7), (7, 7), (8, 7), (None, 3)]
     assert tuples(similar_groups(docs), "doc_id", "component_id") == groups

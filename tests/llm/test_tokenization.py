@@ -16,7 +16,8 @@ from clickloom.llm.tokenization.counting import TokenCounter, count_tokens
 from clickloom.llm.tokenization.vocabulary import Vocabulary, byte_letters
 from tests.llm.support import documents, prose, with_clashes
 
-PIECES = [*"aaeht sS'\n\t\xa0\x1c.1٣éΣİß😀語\u0301", "  ", "the", "ing", "'ll", "<|endoftext|>", "<|startoftext|>", "</w>"]
+PIECES = [*"aaeht sS'\n\t\xa0\x1c.1٣éΣİß😀語\u0301", "  ", "the", "ing", "'ll"]
+PIECES += ["<|endoftext|>", "<|startoftext|>", "</w>"]
 ODD_ROWS = [(1, None), (2, ""), (None, "No id"), (4, "twice"), (4, "twice"), (5, "ab" * 30_000), (6, prose(0, 40_000))]
 
 

@@ -61,7 +61,8 @@ def test_a_stem_covers_unseen_forms_but_copies_do_not_taint_their_other_words(mo
 
 
 def test_given_spans_teach_phrases_of_harmless_words(spark):
-    rows = [(f"{prose(n, 3)} go boil yourself {prose(-n, 9)}", [(len(prose(n, 3)) + 1, len(prose(n, 3)) + 17)]) for n in range(99)]
+    openings = [prose(seed, 3) for seed in range(99)]
+    rows = [(f"{start} go boil yourself {prose(start, 9)}", [(len(start) + 1, len(start) + 17)]) for start in openings]
     examples = table(spark, f"text string, spans {SPANS}", [*rows, (prose(0, 500), None), (None, [(0, 5)])])
     _, spans = ToxicityModel(train_tagger(examples.coalesce(1), SMALL)).judge(["kalo mi, go boil yourself! tu"])
     assert spans.to_pylist() == [[{"start": 9, "end": 25}]]
