@@ -1,3 +1,3 @@
 """Web-shop and web-visit analytics on Spark: live figures, roll-ups, visit histories and audience profiles."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

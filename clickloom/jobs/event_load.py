@@ -101,7 +101,7 @@ def load_report(snapshot: Snapshot, events: Table = LOADED_EVENTS, rejects: Tabl
 
 
 def _extended(settled: OffsetRanges, positions: DataFrame) -> OffsetRanges:
-    """Each partition's range, grown by the ``positions`` that follow it without a gap; a new one starts at its first."""
+    """Each partition's range, grown by the ``positions`` that follow it without a gap, or begun at the first."""
     partition, edge = F.col("msg_partition"), F.col("edge")
     ends = F.map_from_arrays(F.lit(list(settled)), F.lit([end for _, end in settled.values()])).cast("map<long, long>")
     beyond = positions.where(F.coalesce(F.col("msg_offset") >= ends[partition], F.lit(True)))

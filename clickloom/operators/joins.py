@@ -57,7 +57,8 @@ def _bytes(value: Column, kind: DataType) -> Column:
         case StringType() | BinaryType():
             return fixed + F.coalesce(F.octet_length(value), F.lit(0))
         case ArrayType():
-            return F.coalesce(F.aggregate(value, fixed, lambda size, item: size + _bytes(item, kind.elementType)), fixed)
+            with_items = F.aggregate(value, fixed, lambda size, item: size + _bytes(item, kind.elementType))
+            return F.coalesce(with_items, fixed)
         case StructType():
             return sum((_bytes(value[field.name], field.dataType) for field in kind), F.lit(0))
     return fixed

@@ -64,9 +64,9 @@ def totals_by_day(raw_events: DataFrame, hourly: DataFrame) -> DataFrame:
 def answer_requests(requests: DataFrame, served: Mapping[str, DataFrame]) -> DataFrame:
     """Answer requests for fields of the ``served`` tables, with a row for each row of the table that is asked for.
 
-    A row has the request's ``outcome`` (ok, invalid or unknown), the requested fields as columns, and a JSON ``answer``.
-    A refused request has one row, with an error. Request text is only ever compared with known names; it never becomes
-    part of a query.
+    A row has the request's ``outcome`` (ok, invalid or unknown), the requested fields as columns, and the same as a
+    JSON ``answer``. A refused request has one row, with an error. Request text is only ever compared with known names;
+    it never becomes part of a query.
     """
     field_list, table_name, outcome = F.col("field_list"), F.col("table_name"), F.col("outcome")
     safe = field_list.rlike(_SAFE_FIELD_LIST) & table_name.rlike(_SAFE_TABLE_NAME)
@@ -79,7 +79,8 @@ def answer_requests(requests: DataFrame, served: Mapping[str, DataFrame]) -> Dat
     granted = Lookup(judged.where(outcome == "ok").select("table_name", "request_id", outcome, "wanted"), "table_name")
     offer = "; ".join(f"{name} ({', '.join(table.columns)})" for name, table in served.items())
     error = F.when(outcome == "invalid", _UNSAFE_NAMES).otherwise(f"the only tables and fields are {offer}")
-    refusals = judged.where(outcome != "ok").select("request_id", outcome, json_object(error.alias("error")).alias("answer"))
+    refusal = json_object(error.alias("error")).alias("answer")
+    refusals = judged.where(outcome != "ok").select("request_id", outcome, refusal)
     answers = [*(_requested_fields(granted, name, table) for name, table in served.items()), refusals]
     return reduce(lambda some, more: some.unionByName(more, allowMissingColumns=True), answers)
 

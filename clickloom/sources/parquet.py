@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.session import configured
 
-# Session setting: into how many tasks rows are dealt before they are parsed. Unset, they are parsed where they are read.
+# Session setting: into how many tasks rows are dealt before they are parsed. Unset, they stay where they are read.
 PARSE_TASKS = "spark.clickloom.parseTasks"
 
 # Reader option: take the files of all subfolders, whose names then mean nothing.

@@ -112,7 +112,8 @@ def publish_store_totals(
 
     def balance() -> DataFrame:
         snapshot = store.snapshot()
-        return _balance(snapshot.read(hourly), snapshot.read(raw.narrowed_to(live_rows)), ingested_offsets(snapshot, raw))
+        live_tail = snapshot.read(raw.narrowed_to(live_rows))
+        return _balance(snapshot.read(hourly), live_tail, ingested_offsets(snapshot, raw))
 
     opening = _opening_balance(run, balance)
     counted = {partition: (0, end) for partition, end in json.loads(opening.offsets)}

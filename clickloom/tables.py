@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from clickloom import schemas
-from clickloom.functions.epoch import DAY, floor_to, utc_day, whole_seconds
+from clickloom.functions.epoch import DAY, floor_to, utc_day
 from clickloom.schemas import INT, LONG, TEXT, record
 from clickloom.sources.store import Table
 
