@@ -18,8 +18,9 @@ from clickloom.llm.language_model.lexicon import SMOOTHING, Lexicon, count_corpu
 from clickloom.llm.language_model.maxent import FactoredSoftmax
 from clickloom.sources.workspace import checkpointed, temporary_table
 
-# A training task sends a table of changes, so it should see at least this many tokens per weight in the table.
-_TOKENS_PER_WEIGHT = 1
+# Every training task sends a whole table of changes. So there are at most this many per core, and more than one per
+# core only if each still sees a token for every weight.
+_MAX_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -67,10 +68,11 @@ def train_language_model(docs: DataFrame, settings: ModelSettings = ModelSetting
             keys, bounds = token_keys(chunk["text"].to_pylist())
             softmax.learn(local, shared.value.look_up(keys)[0], bounds, settings.rate, settings.damping)
 
-    worthwhile = lexicon.tokens // (settings.mixes * _TOKENS_PER_WEIGHT * weights.values.size)
+    cores, worthwhile = context.defaultParallelism, lexicon.tokens // (settings.mixes * weights.values.size)
+    tasks = min(max(worthwhile, cores), _MAX_TASKS_PER_CORE * cores)
     for part in range(settings.mixes):
         texts = docs.where(F.pmod(F.xxhash64("text"), F.lit(settings.mixes)) == part).select(text_of())
-        improve(weights, texts.coalesce(max(worthwhile, context.defaultParallelism)), learn)
+        improve(weights, texts.coalesce(tasks), learn)
     shared.destroy()
     return LanguageModel(counts, lexicon, softmax, weights)
 
