@@ -57,10 +57,16 @@ def drop_near_copies(docs: DataFrame, settings: JoinSettings = JoinSettings()) -
 
 def summed_overlaps(pairs: DataFrame, sets: DataFrame, settings: JoinSettings) -> DataFrame:
     """The pairs (``set_id``, ``other``) with the exact size of their ``overlap`` and their ``summed_sizes``."""
-    segments = sets.select("set_id", "size", F.posexplode("segments").alias("fragment", "grams"))
-    others = segments.toDF("other", "other_size", "fragment", "other_grams")
+
+    def segments_of(side: str) -> DataFrame:
+        needed = Lookup(pairs.select(F.col(side).alias("set_id")).distinct(), "set_id")
+        chosen = needed.join_to(sets, spread_by=["set_id"], how="semi")
+        return chosen.select("set_id", "size", F.posexplode("segments").alias("fragment", "grams"))
+
+    others = segments_of("other").toDF("other", "other_size", "fragment", "other_grams")
     by_fragment = pairs.select("set_id", "other", F.explode(F.lit(list(range(settings.fragments)))).alias("fragment"))
-    both = salted_join(by_fragment, others, ["other", "fragment"], "set_id").join(segments, ["set_id", "fragment"])
+    halves = salted_join(by_fragment, others, ["other", "fragment"], "set_id")
+    both = halves.join(segments_of("set_id"), ["set_id", "fragment"])
     partial = F.size(F.array_intersect("grams", "other_grams"))
     by_pair = both.groupBy("set_id", "other", (F.col("size") + F.col("other_size")).alias("summed_sizes"))
     return by_pair.agg(F.sum(partial).alias("overlap"))

@@ -8,7 +8,7 @@ similar to no other. Postings cross the shuffles packed into arrays, since a row
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
 from itertools import pairwise
@@ -151,15 +151,18 @@ def linkable_sets(docs: DataFrame, postings: int, settings: JoinSettings) -> Dat
         shared = _shared_postings(_Postings.unpacked(rows))
         return shared.packed(shared.parts_by_set(parts))
 
-    counted = _per_part(map_batches(texts, by_slice, _PACKED), by_set, _PACKED)
-    return _per_part(counted, lambda rows: iter([_linkable(_Postings.unpacked(rows), settings)]), _LINKABLE)
+    counted = _per_part(map_batches(texts, by_slice, _PACKED), parts, by_set, _PACKED)
+    return _per_part(counted, parts, lambda rows: [_linkable(_Postings.unpacked(rows), settings)], _LINKABLE)
 
 
-def _per_part(packed: DataFrame, work: Callable[[pa.Table], Iterator[Columns]], schema: str) -> DataFrame:
+def _per_part(packed: DataFrame, parts: int, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
+    """Each part gets a task of its own; dealt by their hashes, several would share one."""
     layout = arrow_layout(schema)
-    return packed.groupBy("part").applyInArrow(
-        lambda rows: pa.Table.from_batches([as_batch(columns, layout) for columns in work(rows)], layout), schema
-    )
+
+    def as_table(rows: pa.Table) -> pa.Table:
+        return pa.Table.from_batches([as_batch(columns, layout) for columns in work(rows)], layout)
+
+    return packed.repartitionById(parts, "part").groupBy("part").applyInArrow(as_table, schema)
 
 
 def _set_ids(grams: np.ndarray, bounds: np.ndarray) -> list[bytes]:
