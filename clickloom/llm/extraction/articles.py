@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,15 +19,12 @@ from clickloom.operators.joins import Lookup
 # right beside it has the other share.
 _DOMINANT_SHARE, _PROSE_SHARE = 0.5, 0.1
 
-# A captioned container with less than this share of the article's text is a box set into it, not a part of it.
-_BOX_SHARE = 0.4
+# A captioned division is a box set into the article, unless it has this share of the article's text in one run.
+_BODY_SHARE = 0.4
 
 # Like siblings are a series of records if this share of them has the same caption.
 _CAPTIONED_SHARE = 0.75
 
-# Tags, and words in a class, id or role, by which a page declares an element to hold its content.
-_CONTENT_WORDS = frozenset("article content entry main post story".split())
-
 
 def extract_articles(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The pages with ``text``, the article in their whole ``html``, by the templates deduced from these same pages.
@@ -67,13 +64,15 @@ def article_text(page: Page, template: Template) -> str:
     varying = [block for block in readable if page.tokens[block.place] not in template]
 
     weights = _weights(page.elements, varying, slots, template)
-    region = _dominant(page.elements, weights)
+    prose = _own_prose(page.elements, weights)
+    region = _dominant(page.elements, weights, prose)
     inside = _with_descendants({region}, page.elements)
     filled = {slots[block.place] for block in varying if block.element in inside}
     if sum(len(block.text) for block in fixed if slots[block.place] in filled) > weights[region]:
         # The article's slots hold more fixed than varying text, so the host's pages are revisions of one article.
         return _titled([block for block in readable if block.element in inside], readable)
-    boxes = {box for box in captions if box in inside and weights[box] < _BOX_SHARE * weights[region]}
+    body = _with_ancestors([region, *(part for part in prose if prose[part] >= _BODY_SHARE * weights[region])])
+    boxes = {box for box in captions if box.tag == "div" and box not in body}
     inside -= _with_descendants(boxes, page.elements)
     return _titled([block for block in varying if block.element in inside], varying)
 
@@ -113,15 +112,19 @@ def _is_menu_entry(block: Block) -> bool:
 
 def _furniture(elements: Sequence[Element]) -> set[Element]:
     """The elements that declare themselves furniture. What wraps the main content, or the content's title, is none."""
-    content = {element for element in elements if not _CONTENT_WORDS.isdisjoint(element.label.split())}
-    content = _with_descendants(content, elements)
+    content = _with_descendants({element for element in elements if element.content}, elements)
     title = next((element for element in elements if element.tag == "h1" and element in content), None)
-    declared = {element for element in elements if element.furniture}
-    for wrapper in (title, next((element for element in elements if element.tag == "main"), None)):
-        while wrapper:
-            declared.discard(wrapper)
-            wrapper = wrapper.parent
-    return declared
+    main = next((element for element in elements if element.tag == "main"), None)
+    return {element for element in elements if element.furniture} - _with_ancestors([title, main])
+
+
+def _with_ancestors(chosen: Iterable[Element | None]) -> set[Element]:
+    found = set()
+    for element in chosen:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found
 
 
 def _with_descendants(chosen: set[Element], elements: Sequence[Element]) -> set[Element]:
@@ -147,23 +150,44 @@ def _weights(
     return weights
 
 
-def _dominant(elements: Sequence[Element], weights: Counter[Element]) -> Element:
-    """The innermost container of the bulk of the weight. A declared article, or a series of sections, is not cut up."""
-    containers, declared = defaultdict(list), set()
-    for element in reversed(elements[1:]):
+def _own_prose(elements: Sequence[Element], weights: Counter[Element]) -> Counter[Element]:
+    """For the page and each container with any weight, the part of it that is in no container further down."""
+    prose = Counter({elements[0]: weights[elements[0]]})
+    for element in elements:
         if weights[element] and (element.tag in CONTAINERS or element.tag == "tr"):
-            containers[element.parent].append(element)
-        if weights[element] and element.tag in ("article", "main") or element in declared:
-            declared.update((element, element.parent))
+            prose[element] += weights[element]
+            if element.parent in prose:
+                prose[element.parent] -= weights[element]
+    return prose
+
+
+def _dominant(elements: Sequence[Element], weights: Counter[Element], prose: Counter[Element]) -> Element:
+    """The container of the article, found by going down from the whole page.
+
+    The way leads into what is declared as the article, else into what has both the title and the longest run of prose,
+    else into what has the bulk of the weight. It ends before a series of like parts would be cut up.
+    """
+    containers = defaultdict(list)
+    for container in prose:
+        containers[container.parent].append(container)
+    weighty = [element for element in elements if weights[element]]
+    title = next((element for element in weighty if element.tag == "h1"), None)
+    declared = _with_ancestors(element for element in weighty if element.tag in ("article", "main"))
+    anchored = _with_ancestors([title]) & _with_ancestors([max(prose, key=prose.get)])
 
     region = elements[0]
     while region.tag != "article" and (children := containers.get(region)):
-        marked = [child for child in children if child in declared]
-        best = max(marked or children, key=weights.get)
-        prose = weights[region] - sum(map(weights.get, children))
-        dominant = weights[best] > _DOMINANT_SHARE * weights[region] and prose < _PROSE_SHARE * weights[region]
-        in_series = region.children[best.label] > 1 and best.label not in ("div", "td", "tr")
-        if len(marked) != 1 and (in_series or not dominant):
+        best = max(children, key=lambda child: (child in declared, child in anchored, weights[child]))
+        dominant = best in anchored or weights[best] > _DOMINANT_SHARE * weights[region]
+        alone = prose[region] < _PROSE_SHARE * weights[region] and not _in_series(best, children, title)
+        if sum(child in declared for child in children) != 1 and not (dominant and alone):
             break
         region = best
     return region
+
+
+def _in_series(part: Element, siblings: Sequence[Element], title: Element | None) -> bool:
+    """Whether the part is one of several that look alike. Plain boxes all do, so they count only below a title."""
+    is_plain = part.label in ("div", "table", "td", "tr")
+    below_title = title is not None and title.parent is part.parent
+    return sum(sibling.label == part.label for sibling in siblings) > 1 and (below_title or not is_plain)

@@ -38,6 +38,9 @@ _FURNITURE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar widget".split()
 )
 
+# Tags and words by which it declares one to hold its content.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
     r"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?"
@@ -53,17 +56,21 @@ _EMBEDDED = {
 }
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 
+# A name such as ``x7ad3``, in which any word is an accident.
+_GENERATED_NAME = re.compile(r"(?<![^\W_])(?=[^\W_]*?\d[^\W\d_])[^\W_]++")
+
 # A number far beyond Unicode, which Python may refuse to even parse.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """A block-level element. Its ``label`` is its tag with the words of its class, id and role."""
+    """A block-level element, and what it declares itself to be. Elements that look alike have the same ``label``."""
 
     tag: str
     label: str
     furniture: bool
+    content: bool
     parent: Element | None
     role: int
     children: dict[str, int] = field(default_factory=dict)
@@ -89,7 +96,7 @@ class Page:
         self.tokens: list[int] = []
         self.kinds: list[int] = []
         self.blocks: list[Block] = []
-        self.elements = [Element("", "", False, None, 0)]
+        self.elements = [Element("", "", False, False, None, 0)]
         self._current, self._open_tags = self.elements[0], Counter[str]()
         self._pieces: list[str] = []
         self._in_link = self._has_link = self._has_plain_text = False
@@ -134,11 +141,11 @@ class Page:
     def _open(self, tag: str, attributes: str) -> None:
         while self._current.tag == "p" or self._current.tag in _IMPLIED_ENDS.get(tag, ()):
             self._close()
-        parent, (label, furniture) = self._current, _described(tag, attributes)
+        parent, (label, *declared) = self._current, _described(tag, attributes)
         number = parent.children[label] = parent.children.get(label, 0) + 1
         # Containers that look alike are told apart by their order; paragraphs and items just repeat.
         role = _role(parent, f"<{label} {number}" if tag in CONTAINERS else f"<{label}")
-        self._current = Element(tag, label, furniture, parent, role)
+        self._current = Element(tag, label, *declared, parent, role)
         self._open_tags[tag] += 1
         self.elements.append(self._current)
         self._add_token(role, OPEN)
@@ -167,14 +174,16 @@ def _role(parent: Element, spelling: str) -> int:
 
 
 @lru_cache(2**12)
-def _described(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's label, and whether it declares itself furniture or is hidden.
+def _described(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's label, whether it is hidden or declares itself furniture, and whether it declares itself content.
 
-    Digits are left out, since they differ from page to page, and so are names like ``has-sidebar``.
+    The label is the tag with its classes, but without numbers as in ``post-17``, which differ from page to page. Names
+    like ``has-sidebar`` or ``tag-cookies`` declare nothing.
     """
     values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    names = re.sub(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*", "", names)
-    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", names)]
+    classes = re.sub(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*|[-_]\d+\b|\d{4,}", "", values.get("class", ""))
+    names = " ".join([classes, values.get("id", ""), values.get("role", "")])
+    words = [word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+(?![a-z])", _GENERATED_NAME.sub("", names))]
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return " ".join([tag, *words]), hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    furniture = hidden or tag in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(words)
+    return " ".join([tag, *classes.split()]), furniture, not _CONTENT_WORDS.isdisjoint([tag, *words])

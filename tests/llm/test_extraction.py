@@ -84,6 +84,10 @@ def test_classes_must_keep_their_order_and_must_not_overlap():
         ("<section><p>one</p></section><section><p>a longer second</p></section>", "one\na longer second"),
         ('<p hidden>no</p><p>yes<svg><text>no</text></svg></p><div class="cookie-notice">no</div></div></p>', "yes"),
         (f"a&#{'9' * 5000};b", "a\ufffdb"),
+        (f"<div><h1>T</h1><div>one</div><div>{'x' * 99}</div></div><div>side</div>", f"T\none\n{'x' * 99}"),
+        ('<div class="c1">side</div><div class="c2 x7ad3"><p>the longer story</p></div>', "the longer story"),
+        ("<table><tr><td>side<td>the longer<br>story<tr><td>foot</table>", "the longer\nstory"),
+        (f"<div><h1>T</h1><p>the story</p></div><div>{'<div>remark</div>' * 9}</div>", "T\nthe story"),
         ("<nav>only furniture</nav>", ""),
         ('plain text, cut <a href="x', "plain text, cut"),
     ],
