@@ -28,7 +28,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType, spread: boo
     costly to parse, and are therefore shuffled first if the session sets ``PARSE_TASKS``.
     """
     rows = spark.read.schema(schema).options(**options).parquet(path)
-    return _spread(rows) if spread else rows
+    return spread_rows(rows) if spread else rows
 
 
 def stream_parquet(
@@ -36,7 +36,7 @@ def stream_parquet(
 ) -> DataFrame:
     """Like ``read_parquet``, but picking up files at any depth as they appear."""
     rows = spark.readStream.schema(schema).options(**(ANY_DEPTH | options)).parquet(path)
-    return _spread(rows) if spread else rows
+    return spread_rows(rows) if spread else rows
 
 
 def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
@@ -45,7 +45,7 @@ def write_parquet(rows: DataFrame, path: str, *partition_by: str) -> None:
         rows.write.parquet(path, partitionBy=list(partition_by))
 
 
-def _spread(rows: DataFrame) -> DataFrame:
-    """Rows are dealt by their place in their file, so a retried task deals them the same way."""
+def spread_rows(rows: DataFrame) -> DataFrame:
+    """A scan's rows in ``PARSE_TASKS`` parts, if that is set. Their place in the file decides, also on a retry."""
     tasks = rows.sparkSession.conf.get(PARSE_TASKS, None)
     return rows.repartition(int(tasks), "_metadata.row_index") if tasks else rows

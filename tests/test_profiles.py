@@ -87,7 +87,7 @@ def test_a_fit_runs_in_several_tasks_and_agrees_with_one_in_a_single_task(spark)
     random = Random(3)
     rows = [(random.choice("abc"), *random.choices([CARS, YARN, "http://c/"], k=n % 5)) for n in range(200)]
     spread, single = (TrainingSet.of(examples_of(spark, *rows), tasks) for tasks in (None, 1))
-    assert spread.vectors.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    assert spread.vectors.select(F.spark_partition_id()).distinct().count() == spread.tasks > 1
     weights = [each.fit(QUICK).regression.coefficientMatrix.toArray() for each in (spread, single)]
     assert weights[0] == pytest.approx(weights[1], abs=1e-9)
 
