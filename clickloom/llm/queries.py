@@ -25,6 +25,7 @@ from clickloom.llm.tokenization.counting import count_tokens
 from clickloom.llm.toxicity.scoring import learn_toxicity, score_toxicity
 from clickloom.llm.url_filter import judge_urls
 from clickloom.sources.literals import literal_rows
+from clickloom.sources.parquet import spread_rows
 
 CONTEXT_TOKENS = 512
 
@@ -39,8 +40,9 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of the data set."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """One table of the data set. Documents are costly to work on, and spread if the session asks for that."""
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return spread_rows(rows) if name == "documents" else rows
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
