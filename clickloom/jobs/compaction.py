@@ -32,11 +32,13 @@ class Backlog:
 
     def __init__(self, transaction: Transaction, raw: Table) -> None:
         self._transaction, self._raw = transaction, raw
-        last = transaction.marks.get(_cutoff_mark(raw))
+        last, unmarked = transaction.marks.get(_cutoff_mark(raw)), F.col("is_deleted") != 1
+        # The condition lets Parquet skip adopted files that hold only deleted rows.
+        scope = (raw, F.lit(True)) if last is None else (raw.narrowed_to(live_rows), unmarked)
         self._folders = transaction.summarize(
-            raw if last is None else raw.narrowed_to(live_rows),
+            *scope,
             hour_start(F.max("ts")).alias("newest"),
-            hour_start(F.min(F.when(F.col("is_deleted") != 1, F.col("ts")))).alias("oldest_unmarked"),
+            hour_start(F.min(F.when(unmarked, F.col("ts")))).alias("oldest_unmarked"),
             hour_start(F.min(F.when(is_live() & is_clean(), F.col("ts")))).alias("oldest_countable"),
         )
         hours = [last, *(folder.newest for folder in self._folders.values())]

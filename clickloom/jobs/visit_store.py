@@ -45,9 +45,7 @@ def upsert_visits(
         stage_upsert(transaction, table, lines, sample, max_versions)
 
 
-def export_visits(
-    store: Store, output: Output, max_versions: int = MAX_VERSIONS, table: Table = VISIT_STORE
-) -> None:
+def export_visits(store: Store, output: Output, max_versions: int = MAX_VERSIONS, table: Table = VISIT_STORE) -> None:
     """Publish the visible cells of the versioned visit table as a plain Parquet folder, in place of the last export."""
     output.replace_table(visible_cells(store.read(table).select(*VISIT_CELL.names), max_versions))
 
@@ -79,8 +77,9 @@ def stage_upsert(
         limit, key = VersionLimit(at_risk.unionByName(cells), max_versions), ["uid", "ts_ms"]
 
         def losing(stored: DataFrame) -> DataFrame:
-            replaced = stored.where(F.col("ts_ms").between(first_ms, last_ms)).join(cells, key, "semi")
-            return replaced.unionByName(limit.surplus(stored))
+            suspects = limit.flagged(stored).where(F.col("is_surplus") | F.col("ts_ms").between(first_ms, last_ms))
+            matched = suspects.join(cells.select(*key, F.lit(True).alias("is_replaced")), key, "left")
+            return matched.where(F.col("is_surplus") | F.col("is_replaced"))
 
         def merged(stored: DataFrame) -> DataFrame:
             of_this_log = F.col("writer").eqNullSafe(stream) if stream else F.lit(False)

@@ -38,13 +38,10 @@ class VersionLimit:
 
     def visible(self, cells: DataFrame) -> DataFrame:
         """The cells within the limit."""
-        return self._flagged(cells).where(~F.col("is_surplus")).select(*cells.columns)
+        return self.flagged(cells).where(~F.col("is_surplus")).select(*cells.columns)
 
-    def surplus(self, cells: DataFrame) -> DataFrame:
-        """The cells beyond the limit."""
-        return self._flagged(cells).where(F.col("is_surplus")).select(*cells.columns)
-
-    def _flagged(self, cells: DataFrame) -> DataFrame:
+    def flagged(self, cells: DataFrame) -> DataFrame:
+        """The cells with ``is_surplus``, which tells whether they lie beyond the limit."""
         if self._newest_surplus is None:
             return cells.withColumn("is_surplus", F.lit(False))
         located = self._newest_surplus.join_to(cells, spread_by=["ts_ms"], how="left")

@@ -130,7 +130,7 @@ class Store:
         transaction.commit()
 
     def adopt(self, table: Table, path: str) -> None:
-        """Start a table from existing Parquet data. That data is neither copied nor ever changed."""
+        """Start a table from the Parquet files that are at a path now. That data is neither copied nor ever changed."""
         with self.transaction() as transaction:
             transaction.adopt(table, path)
 
@@ -178,10 +178,10 @@ class Snapshot:
         """A table's rows. Later commits do not change them."""
         return self._scan(table, self.folders_to_read(table)).drop("_origin")
 
-    def summarize(self, table: Table, *aggregates: Column) -> dict[str, Row]:
-        """Some aggregates for each of a table's folders that has rows, from one scan."""
+    def summarize(self, table: Table, condition: Column, *aggregates: Column) -> dict[str, Row]:
+        """Some aggregates of the rows that meet a condition, for each folder that has any, from one scan."""
         folders = self.folders_to_read(table)
-        rows = self._scan(table, folders).groupBy("_origin").agg(*aggregates).collect() if folders else []
+        rows = self._scan(table, folders).where(condition).groupBy("_origin").agg(*aggregates).collect() if folders else []
         return {_listed_name(row["_origin"]): row for row in rows}
 
     def folders_to_read(self, table: Table) -> list[str]:
