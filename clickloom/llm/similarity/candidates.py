@@ -14,6 +14,7 @@ from clickloom.llm.common.arrays import bounds_of
 from clickloom.llm.common.skew import salted_join, with_group_value
 from clickloom.llm.common.tasks import Columns, map_batches
 from clickloom.llm.similarity.shingles import SKETCH_WORDS, JoinSettings
+from clickloom.operators.joins import Lookup
 
 # A bucket is searched in tiles of about so many sets by so many.
 TILE_SETS = 400
@@ -32,17 +33,25 @@ def central_pairs(sets: DataFrame, settings: JoinSettings) -> DataFrame:
     return followers.groupBy("set_id").agg(F.min("leader")["set_id"].alias("other"))
 
 
-def crossing_pairs(sets: DataFrame, components: DataFrame, allowance: int, settings: JoinSettings) -> DataFrame:
+def crossing_pairs(
+    sets: DataFrame, components: DataFrame, allowance: int, settings: JoinSettings, unfinished: DataFrame | None = None
+) -> DataFrame:
     """For each set, the ``allowance`` most promising partners in other components, with their ``rank`` from 1.
 
-    If no rank reaches the allowance, every link between two components is among the pairs.
+    If no rank reaches the allowance, every link between two components is among the pairs. Else the missing links
+    are in the buckets of the sets that reach it, so giving those as ``unfinished`` spares the next search all others.
     """
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for batch in batches:
             yield _search_tiles(batch["members"], allowance, settings)
 
-    found = map_batches(_tiles(sets, components), search, "set_id binary, other binary, distance long").distinct()
+    placed = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+    probes = _probes(placed).select("gram", "set_id", "rest", F.coalesce("component", "set_id").alias("component"))
+    if unfinished is not None:
+        buckets = Lookup(_probes(sets.join(unfinished, "set_id", "semi")).select("gram").distinct(), "gram")
+        probes = buckets.join_to(probes, spread_by=["set_id"], how="semi")
+    found = map_batches(_tiles(probes, sets), search, "set_id binary, other binary, distance long").distinct()
     rank = F.row_number().over(Window.partitionBy("set_id").orderBy("distance", "other"))
     return found.select("set_id", "other", rank.alias("rank")).where(F.col("rank") <= allowance)
 
@@ -53,14 +62,12 @@ def _probes(sets: DataFrame) -> DataFrame:
     return probes.withColumn("rest", F.col("size") - F.col("alone") - F.col("place"))
 
 
-def _tiles(sets: DataFrame, components: DataFrame) -> DataFrame:
+def _tiles(probes: DataFrame, sets: DataFrame) -> DataFrame:
     """The buckets that span several components, cut into tiles of bounded size.
 
     A bucket's largest component need not be searched against itself. So the rows of the tiles are the other sets,
     the strays, and their columns are all sets.
     """
-    placed = sets.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-    probes = _probes(placed).select("gram", "set_id", "rest", F.coalesce("component", "set_id").alias("component"))
     sizes = probes.groupBy("gram", "component").count().groupBy("gram")
     buckets = sizes.agg(F.sum("count").alias("sets"), F.max(F.struct("count", "component")).alias("largest"))
     strays = F.col("sets") - F.col("largest.count")

@@ -76,7 +76,8 @@ def _grouped(docs: DataFrame, settings: JoinSettings, scratch: Scratch) -> DataF
     """Each row with its ``own`` place in the order of documents, and that of the ``first`` of its group."""
     rows = scratch.table(identified_sets(docs, settings.width), "rows")
     postings = rows.agg(F.sum("n_shingles")).first()[0] or 0
-    components = _components(scratch.table(linkable_sets(docs, postings, settings), "sets"), settings, scratch)
+    linkable = scratch.table(linkable_sets(docs, postings, settings, scratch), "sets")
+    components = _components(linkable, settings, scratch)
 
     rows = rows.withColumn("own", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash"))
     sets = rows.groupBy("set_id").agg(F.min("own").alias("own"))
@@ -93,12 +94,12 @@ def _components(sets: DataFrame, settings: JoinSettings, scratch: Scratch) -> Da
         return scratch.table(links.select("set_id", "other"), "links")
 
     components = connected_components(links_among(scratch.table(central_pairs(sets, settings), "pairs")), scratch)
-    allowance = _FIRST_ALLOWANCE
+    allowance, unfinished = _FIRST_ALLOWANCE, None
     while True:
-        pairs = scratch.table(crossing_pairs(sets, components, allowance, settings), "pairs")
+        pairs = scratch.table(crossing_pairs(sets, components, allowance, settings, unfinished), "pairs")
         most_partners = pairs.agg(F.max("rank")).first()[0] or 0
         if most_partners and not (links := links_among(pairs)).isEmpty():
             components = connected_components(components.union(links), scratch)
         if most_partners < allowance:
             return components
-        allowance *= _ALLOWANCE_GROWTH
+        allowance, unfinished = allowance * _ALLOWANCE_GROWTH, pairs.where(F.col("rank") == allowance)

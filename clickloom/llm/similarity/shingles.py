@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,7 @@ from clickloom.llm.common.arrays import (
 from clickloom.llm.common.counting import partial_counts
 from clickloom.llm.common.tasks import Columns, arrow_layout, as_batch, map_batches, text_chunks, text_of, with_results
 from clickloom.llm.common.words import Words, spaced_alphabet
+from clickloom.sources.workspace import Scratch
 
 POSTINGS_PER_TASK = 2**21
 
@@ -51,16 +53,18 @@ _LINKABLE = "set_id binary, size long, alone long, segments array<array<long>>,
 class JoinSettings:
     """Sets of ``width``-word shingles link from a Jaccard similarity of ``threshold`` on, taken as an exact decimal.
 
-    Overlaps are counted in ``fragments`` equal parts of the global order.
+    Overlaps are counted in ``fragments`` equal parts of the global order. Shingles are counted in so many ``turns``,
+    each of which reads all texts but has only its share of the postings, 9 to 25 bytes each, on disk.
     """
 
     width: int = 5
     threshold: float = 0.8
     fragments: int = 8
+    turns: int = 2
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and self.width >= 1 and self.fragments >= 1):
-            raise ValueError("the threshold must be in (0, 1], and width and fragments at least 1")
+        if not (0 < self.threshold <= 1 and min(self.width, self.fragments, self.turns) >= 1):
+            raise ValueError("the threshold must be in (0, 1], and width, fragments and turns at least 1")
 
     @property
     def similarity(self) -> Fraction:
@@ -131,7 +135,7 @@ def identified_sets(docs: DataFrame, width: int) -> DataFrame:
     return with_results(rows, [text_of()], identify, "set_id binary, n_shingles long").drop("text")
 
 
-def linkable_sets(docs: DataFrame, postings: int, settings: JoinSettings) -> DataFrame:
+def linkable_sets(docs: DataFrame, postings: int, settings: JoinSettings, scratch: Scratch) -> DataFrame:
     """The distinct sets that share enough shingles with others to have a link. ``postings`` is their summed size.
 
     Of a set's ``size`` shingles, ``alone`` are in no other set. The rest are listed in ``segments``, one for each
@@ -139,20 +143,27 @@ def linkable_sets(docs: DataFrame, postings: int, settings: JoinSettings) -> Dat
     always have one in common.
     """
     spark, texts = docs.sparkSession, docs.select(text_of())
-    parts = max(math.ceil(postings / POSTINGS_PER_TASK), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    parts = max(math.ceil(postings / POSTINGS_PER_TASK), spark.sparkContext.defaultParallelism)
+    parts_per_turn = math.ceil(parts / settings.turns)
     hot = spark.sparkContext.broadcast(_hot_shingles(texts, settings.width))
 
-    def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def by_slice(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for held in _read_postings(batches, settings.width, *hot.value):
             # A hot shingle needs no counting, so its postings are spread by their sets instead of meeting in a slice.
-            yield from held.packed(np.where(held.commonness, held.parts_by_set(parts), _range_of(held.grams, parts)))
+            slices = np.where(held.commonness, held.parts_by_set(parts), _range_of(held.grams, parts))
+            due = slices // parts_per_turn == turn
+            yield from held[due].packed(slices[due])
 
     def by_set(rows: pa.Table) -> Iterator[Columns]:
-        shared = _shared_postings(_Postings.unpacked(rows))
-        return shared.packed(shared.parts_by_set(parts))
+        kept = _shared_postings(_Postings.unpacked(rows))
+        return kept.packed(kept.parts_by_set(parts))
 
-    counted = _per_part(map_batches(texts, by_slice, _PACKED), parts, by_set, _PACKED)
-    return _per_part(counted, parts, lambda rows: [_linkable(_Postings.unpacked(rows), settings)], _LINKABLE)
+    def counted(turn: int) -> DataFrame:
+        sliced = map_batches(texts, partial(by_slice, turn), _PACKED)
+        return scratch.table(_per_part(sliced, parts_per_turn, by_set, _PACKED), "shared")
+
+    shared = reduce(lambda some, more: some.union(more), map(counted, range(settings.turns)))
+    return _per_part(shared, parts, lambda rows: [_linkable(_Postings.unpacked(rows), settings)], _LINKABLE)
 
 
 def _per_part(packed: DataFrame, parts: int, work: Callable[[pa.Table], Iterable[Columns]], schema: str) -> DataFrame:
