@@ -76,7 +76,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     items = Lookup(_item_windows(benchmark, rules), "window_hash")
     widths = sorted(row.item_width for row in items.rows.select("item_width").distinct().collect())
     windows = _windows(_templates(docs.select("doc_id", text_of())), F.explode(_integers(widths)))
-    hits = items.join_to(windows, spread_by=["doc_id", "start"]).where(F.col("template") == F.col("item_template"))
+    hits = items.join_to(windows, spread_by=["doc_id", "start"])
 
     by_item = _passages(hits).groupBy("doc_id", "item_id", "item_hash", "item_tokens")
     leaks = by_item.agg(F.size(_union("covered")).alias("matched_tokens"), F.max("changed").alias("changed_slots"))
@@ -155,7 +155,9 @@ def _passages(hits: DataFrame) -> DataFrame:
     is_copy = F.col("values") == F.col("item_values")
     aligned = F.arrays_zip("template", "item_values", "values")
     hits = hits.withColumn("slots", F.filter(aligned, lambda token: token["template"].isin(*PLACEHOLDERS)))
-    hits = hits.where(is_copy | (4 * F.size("slots") <= 3 * F.col("width")))
+    # As a filter of its own, the comparison of the templates would become a costly second key of the join.
+    is_variant = (F.col("template") == F.col("item_template")) & (4 * F.size("slots") <= 3 * F.col("width"))
+    hits = hits.where(is_copy | is_variant)
 
     tokens = F.sequence("item_start", F.col("item_start") + F.col("width") - 1)
     offset = F.col("start") - F.col("item_start")
