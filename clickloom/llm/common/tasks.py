@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import io
+import platform
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
+from functools import lru_cache
 from itertools import pairwise
 from pathlib import Path
 from typing import Any
@@ -20,7 +24,7 @@ from pyspark.sql.types import StructType
 import clickloom
 from clickloom.llm.common.arrays import cuts_by_size
 from clickloom.session import configured
-from clickloom.sources.files import Files
+from clickloom.sources.files import Files, unique_name
 from clickloom.sources.workspace import application_folder
 
 # Texts are worked on in chunks of about this size, so that the arrays made from them stay in the processor's cache.
@@ -43,8 +47,13 @@ def map_batches(
 ) -> DataFrame:
     """The rows that ``work`` makes from each partition's batches, which it yields as one array per column."""
     prepare_workers(rows.sparkSession)
-    layout = arrow_layout(schema)
-    return rows.mapInArrow(lambda batches: (as_batch(columns, layout) for columns in work(batches)), schema)
+    layout, step = arrow_layout(schema), unique_name()
+
+    def transform(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _begin(step)
+        return (as_batch(columns, layout) for columns in work(batches))
+
+    return rows.mapInArrow(transform, schema)
 
 
 def with_results(rows: DataFrame, inputs: Sequence[Column], work: Callable[..., Columns], schema: str) -> DataFrame:
@@ -54,9 +63,10 @@ def with_results(rows: DataFrame, inputs: Sequence[Column], work: Callable[...,
     array of that length per column.
     """
     prepare_workers(rows.sparkSession)
-    layout = arrow_layout(schema)
+    layout, step = arrow_layout(schema), unique_name()
 
     def describe(values: pa.Array) -> pa.Array:
+        _begin(step)
         batch = pa.RecordBatch.from_struct_array(values)
         chunks = (chunk.columns for chunk in text_chunks([batch], batch.schema.names[0]))
         parts = (work(texts.to_pylist(), *others) for texts, *others in chunks)
@@ -124,3 +134,15 @@ def prepare_workers(spark: SparkSession) -> None:
     path = files.qualified(f"{application_folder(spark)}/{_ARCHIVE}")
     files.create_bytes(path, content.getvalue())
     context.addPyFile(path)
+
+
+@lru_cache(maxsize=1)
+def _begin(step: str) -> None:
+    """When a Python worker turns to another step, give the memory that the earlier ones left back to the machine.
+
+    Spark reuses its workers, and would otherwise run each step on top of the others' memos and freed arrays.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
