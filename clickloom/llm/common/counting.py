@@ -7,6 +7,8 @@ from collections.abc import Hashable, Iterable, Iterator
 
 import numpy as np
 
+from clickloom.llm.common.arrays import run_bounds
+
 # A task holds about so many keys before it passes their counts on.
 KEYS_IN_MEMORY = 2**22
 
@@ -30,4 +32,11 @@ def partial_counts[G: Hashable](parts: Iterable[tuple[G, np.ndarray]]) -> Iterat
 
 def _emptied[G: Hashable](held: dict[G, list[np.ndarray]]) -> Iterator[tuple[G, np.ndarray, np.ndarray]]:
     for group in list(held):
-        yield group, *np.unique(np.concatenate(held.pop(group)).view(np.int64), return_counts=True)
+        yield group, *_counted(np.concatenate(held.pop(group)).view(np.int64))
+
+
+def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique``, but sorting in place instead of in a copy."""
+    keys.sort()
+    runs = run_bounds(keys)
+    return keys[runs[:-1]], np.diff(runs)

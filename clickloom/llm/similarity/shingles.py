@@ -35,7 +35,8 @@ from clickloom.llm.common.tasks import Columns, arrow_layout, as_batch, map_batc
 from clickloom.llm.common.words import Words, spaced_alphabet
 from clickloom.sources.workspace import Scratch
 
-POSTINGS_PER_TASK = 2**21
+# A slice has about so many postings, and a reading task deals out so many at a time.
+POSTINGS_PER_TASK, _POSTINGS_AT_ONCE = 2**21, 2**20
 
 # A set's sketch has so many 64-bit words. Each bit is the parity of the set's size in one part of all shingles.
 SKETCH_WORDS = 16
@@ -208,7 +209,7 @@ def _hot_shingles(texts: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]
 def _read_postings(
     batches: Iterator[pa.RecordBatch], width: int, hot: np.ndarray, hot_commonness: np.ndarray
 ) -> Iterator[_Postings]:
-    """The postings of a partition's sets, as many at a time as fit in a task, and each set of those once."""
+    """The postings of a partition's sets, a bounded number at a time, and each set of those once."""
 
     def postings_of(sets: dict[bytes, np.ndarray]) -> _Postings:
         grams = np.concatenate(list(sets.values()))
@@ -223,7 +224,7 @@ def _read_postings(
         grams, bounds = shingle_sets(chunk["text"].to_pylist(), width)
         held.update(zip(_set_ids(grams, bounds), np.split(grams, bounds[1:-1])))
         size += len(grams)
-        if size >= POSTINGS_PER_TASK:
+        if size >= _POSTINGS_AT_ONCE:
             yield postings_of(held)
             held, size = {}, 0
     if size:

@@ -24,7 +24,7 @@ from clickloom.llm.common.tasks import Columns, prepare_workers, text_of, with_r
 from clickloom.llm.tokenization.vocabulary import Vocabulary, WordResults, byte_letters
 
 # A task remembers for so many pairs of tokens whether they are compatible.
-_MEMO_PAIRS = 2**17
+_MEMO_PAIRS = 2**16
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:

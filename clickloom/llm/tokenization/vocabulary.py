@@ -10,7 +10,7 @@ from pathlib import Path
 from clickloom.llm.tokenization.splitting import WordSplitter
 
 # A task remembers the results of so many distinct words, each of at most so many characters.
-MEMO_WORDS, MEMO_WORD_LENGTH = 650_000, 64
+MEMO_WORDS, MEMO_WORD_LENGTH = 340_000, 64
 
 
 class Vocabulary:
