@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.common.arrays import as_lists, bounds_of
 from clickloom.llm.common.tasks import Columns, prepare_workers, text_of, with_results
-from clickloom.llm.tokenization.vocabulary import Vocabulary, WordResults, byte_letters
+from clickloom.llm.tokenization.vocabulary import MEMO_WORDS, Vocabulary, WordResults, byte_letters
 
-# A task remembers for so many pairs of tokens whether they are compatible.
-_MEMO_PAIRS = 2**16
+# For every so many remembered words, a task remembers whether one pair of tokens is compatible.
+_WORDS_PER_MEMO_PAIR = 5
 
 
 def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -50,10 +50,13 @@ def decode(rows: DataFrame, tokenizer_path: str) -> DataFrame:
     return rows.withColumn("decoded", text("token_ids"))
 
 
-def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """Equal to ``decode(encode(docs))``, which shows what a model will see, in one pass through Python."""
+def encode_and_decode(docs: DataFrame, tokenizer_path: str, memo_words: int = MEMO_WORDS) -> DataFrame:
+    """Equal to ``decode(encode(docs))``, which shows what a model will see, in one pass through Python.
+
+    Each task remembers the ids of ``memo_words`` words. Fewer save memory and cost time; the result is the same.
+    """
     vocabulary = Vocabulary(tokenizer_path)
-    coders = docs.sparkSession.sparkContext.broadcast((PrefixEncoder(vocabulary), Decoder(vocabulary)))
+    coders = docs.sparkSession.sparkContext.broadcast((PrefixEncoder(vocabulary, memo_words), Decoder(vocabulary)))
 
     def there_and_back(texts: list[str]) -> Columns:
         encoder, decoder = coders.value
@@ -66,8 +69,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 class PrefixEncoder:
     """Finds the last token of every prefix of a word, and follows those back from its end."""
 
-    def __init__(self, vocabulary: Vocabulary) -> None:
-        self._vocabulary = vocabulary
+    def __init__(self, vocabulary: Vocabulary, memo_words: int = MEMO_WORDS) -> None:
+        self._vocabulary, self._memo_words = vocabulary, memo_words
         self._ranks = vocabulary.ranks
 
         # A word's last byte is a symbol of its own if the vocabulary marks word ends; it then gets another letter.
@@ -95,11 +98,13 @@ class PrefixEncoder:
 
     @cached_property
     def _packed_ids(self) -> WordResults[bytes]:
-        return WordResults(self._vocabulary, self._encode_word, lambda token: array("i", [token]).tobytes())
+        return WordResults(
+            self._vocabulary, self._encode_word, lambda token: array("i", [token]).tobytes(), self._memo_words
+        )
 
     @cached_property
     def _known_compatible(self) -> Callable[[int, int], bool]:
-        return lru_cache(_MEMO_PAIRS)(self._compatible)
+        return lru_cache(self._memo_words // _WORDS_PER_MEMO_PAIR)(self._compatible)
 
     @cached_property
     def _suffixes(self) -> ahocorasick.Automaton:

@@ -9,8 +9,8 @@ from pathlib import Path
 
 from clickloom.llm.tokenization.splitting import WordSplitter
 
-# A task remembers the results of so many distinct words, each of at most so many characters.
-MEMO_WORDS, MEMO_WORD_LENGTH = 340_000, 64
+# By default a task remembers the results of so many distinct words, each of at most so many characters.
+MEMO_WORDS, MEMO_WORD_LENGTH = 650_000, 64
 
 
 class Vocabulary:
@@ -44,9 +44,15 @@ class Vocabulary:
 class WordResults[R](dict[str, R]):
     """Applies a function to the UTF-8 bytes of each word of a text, and remembers its recent results."""
 
-    def __init__(self, vocabulary: Vocabulary, of_word: Callable[[bytes], R], of_added: Callable[[int], R]) -> None:
+    def __init__(
+        self,
+        vocabulary: Vocabulary,
+        of_word: Callable[[bytes], R],
+        of_added: Callable[[int], R],
+        capacity: int = MEMO_WORDS,
+    ) -> None:
         super().__init__()
-        self._splitter, self._of_word = vocabulary.splitter, of_word
+        self._splitter, self._of_word, self._capacity = vocabulary.splitter, of_word, capacity
         self._added = {content: of_added(token) for content, token in vocabulary.added.items()}
         longest_first = map(re.escape, sorted(vocabulary.added, key=len, reverse=True))
         self._added_pattern = re.compile(f"({'|'.join(longest_first) or '(?!)'})")
@@ -59,7 +65,7 @@ class WordResults[R](dict[str, R]):
     def __missing__(self, word: str) -> R:
         result = self._of_word(word.encode())
         if len(word) <= MEMO_WORD_LENGTH:
-            if len(self) >= MEMO_WORDS:
+            if len(self) >= self._capacity:
                 self.clear()
             self[word] = result
         return result
