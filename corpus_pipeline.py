@@ -25,6 +25,9 @@ MAX_TOXICITY = 0.5
 NEAR_COPIES = JoinSettings(width=5, threshold=0.8)
 TOKENIZER = "word_bpe_49k.json"
 
+# The earlier stages leave the executors' heaps grown, so the encoder gets a smaller memo than it takes by itself.
+ENCODER_MEMO_WORDS = 340_000
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents of which at least half fits one of the languages learned from ``lang``.
@@ -55,7 +58,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per document: its ``token_ids``, their number and the ``decoded`` text. A null text has no tokens."""
-    coded = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(TOKENIZER))
+    coded = encode_and_decode(docs.select("doc_id", "text"), tokenizer_file(TOKENIZER), ENCODER_MEMO_WORDS)
     return coded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded")
 
 
