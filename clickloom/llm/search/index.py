@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -18,10 +20,19 @@ from clickloom.llm.common.words import Words, caseless_alphabet
 from clickloom.sources.workspace import checkpointed
 
 # A segment has at most so many documents and, but for its last document, fewer than so many postings.
-SEGMENT_DOCUMENTS, SEGMENT_POSTINGS = 512, 2**18
+SEGMENT_DOCUMENTS, SEGMENT_POSTINGS = 2**14, 2**21
 
-# Documents with so many postings in all are put in order together before they are cut into segments.
-_POSTINGS_IN_MEMORY = 2**22
+# Documents with so many distinct terms are long, and share no segment with shorter ones.
+LONG_DOCUMENT_TERMS = 640
+
+# Documents with so many postings in all wait for others like them before they are cut into segments.
+_POSTINGS_IN_MEMORY = 2**23
+
+# Like documents with so many postings in all get segments of their own.
+_POSTINGS_APART = 2**18
+
+# A task indexes up to so many partitions of the input, so that it has enough like documents to fill its segments.
+_PARTITIONS_PER_TASK = 32
 
 _SEGMENT = (
     "doc_ids array<long>, lengths array<int>, "
@@ -73,16 +84,14 @@ def build_index(docs: DataFrame, segment_documents: int = SEGMENT_DOCUMENTS) ->
     """
 
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for documents in _read_documents(batches):
-            # Neighbours with the same commonest term, so mostly the same language, and of like length get tight bounds.
-            documents.sort(key=lambda document: (document.terms[document.counts.argmax()], -document.counts.sum()))
-            sizes = np.maximum([len(document.terms) for document in documents], SEGMENT_POSTINGS // segment_documents)
-            for start, end in pairwise(cuts_by_size(sizes, SEGMENT_POSTINGS)):
-                yield [as_lists(column, np.array([0, len(column)])) for column in _inverted(documents[start:end])]
+        for segment in _segments(_read_documents(batches), segment_documents):
+            yield [as_lists(column, np.array([0, len(column)])) for column in segment]
 
     texts = docs.where(F.isnotnull("doc_id")).select(F.col("doc_id").cast("long"), text_of())
     with freeing_shuffles(docs.sparkSession):
-        segments = checkpointed(map_batches(texts, invert, _SEGMENT))
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        tasks = cores * max(1, math.ceil(texts.rdd.getNumPartitions() / (cores * _PARTITIONS_PER_TASK)))
+        segments = checkpointed(map_batches(texts.coalesce(tasks), invert, _SEGMENT))
         lists = segments.select("list_sizes", F.posexplode("terms").alias("place", "term"))
         frequencies = lists.groupBy("term").agg(F.sum(F.get("list_sizes", F.col("place"))).alias("documents"))
         lengths = segments.select(F.explode("lengths").alias("length"))
@@ -97,20 +106,49 @@ def read_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[Segment]:
             yield Segment(*(batch[name][row].values.to_numpy() for name in Segment._fields))
 
 
-def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[list[_Document]]:
-    held, size = [], 0
+def _read_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[_Document]:
     for chunk in text_chunks(batches):
         terms, counts, bounds = term_counts(chunk["text"].to_pylist())
-        counts = counts.astype(np.int32)
         for doc_id, (start, end) in zip(chunk["doc_id"].to_pylist(), pairwise(bounds)):
             if end > start:
-                held.append(_Document(doc_id, terms[start:end], counts[start:end]))
-        size += len(terms) + 32 * len(chunk)
-        if size >= _POSTINGS_IN_MEMORY:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
+                yield _Document(doc_id, terms[start:end].copy(), counts[start:end].astype(np.int32))
+
+
+def _segments(documents: Iterator[_Document], segment_documents: int) -> Iterator[Segment]:
+    for members in _like_documents(documents):
+        members.sort(key=lambda document: -len(document.terms))
+        sizes = np.maximum([len(document.terms) for document in members], SEGMENT_POSTINGS // segment_documents)
+        even_size = math.ceil(sizes.sum() / math.ceil(sizes.sum() / SEGMENT_POSTINGS))
+        for start, end in pairwise(cuts_by_size(sizes, even_size)):
+            yield _inverted(members[start:end])
+
+
+def _like_documents(documents: Iterator[_Document]) -> Iterator[list[_Document]]:
+    """Groups of long or of short documents with the same commonest term, so mostly of one language.
+
+    Such groups get tight bounds. Whenever memory is full the largest leaves; kinds with few documents leave together.
+    """
+    waiting, sizes, held = defaultdict(list), Counter(), 0
+
+    def largest_group() -> list[_Document]:
+        groups = defaultdict(list)
+        for (long, term), size in sizes.items():
+            groups[long, term if size >= _POSTINGS_APART else None].append((long, term))
+        kinds = max(groups.values(), key=lambda kinds: sum(map(sizes.get, kinds)))
+        for kind in kinds:
+            del sizes[kind]
+        return [document for kind in kinds for document in waiting.pop(kind)]
+
+    for document in documents:
+        kind = len(document.terms) >= LONG_DOCUMENT_TERMS, document.terms[document.counts.argmax()]
+        size = len(document.terms) + 32
+        waiting[kind].append(document)
+        sizes[kind], held = sizes[kind] + size, held + size
+        if held >= _POSTINGS_IN_MEMORY:
+            yield largest_group()
+            held = sizes.total()
+    while waiting:
+        yield largest_group()
 
 
 def _inverted(documents: Sequence[_Document]) -> Segment:

@@ -16,8 +16,8 @@ from clickloom.llm.search.index import InvertedIndex, read_segments, term_counts
 from clickloom.llm.search.wand import Bm25, QueryBlock, ShardSearch
 from clickloom.sources.workspace import Scratch, checkpointed
 
-# Queries are searched in blocks of about so many terms, which take some 16 MB to broadcast.
-BLOCK_TERMS = 2**21
+# Queries are searched in blocks of about so many terms, which take some 30 MB to broadcast.
+BLOCK_TERMS = 2**22
 
 # A shard has at most about so many words, so that a lost task costs minutes.
 _SHARD_WORDS = 2**28
@@ -66,7 +66,7 @@ def _search_block(index: InvertedIndex, queries: DataFrame, k: int, bm25: Bm25,
         yield numbers[places], doc_ids, scores
 
     # Thresholds rise as a shard is read, so a few large shards prune more than many small ones.
-    shards = index.segments.coalesce(max(2 * context.defaultParallelism, index.words // _SHARD_WORDS))
+    shards = index.segments.coalesce(max(context.defaultParallelism, index.words // _SHARD_WORDS))
     hits = map_batches(shards, search_shard, "query long, doc_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
     try:

@@ -4,12 +4,13 @@ Every query keeps its k best documents so far, and the worst of those is its thr
 visited in order, and a document is scored only if upper bounds let it reach the threshold:
 
 1. A query skips a segment if the maxima of its posting lists there add up to less.
-2. A document is a pivot if the maxima of the blocks in which it has the query's terms add up to enough.
+2. It skips a block of documents if the lists' maxima in that block add up to less. The other documents are pivots.
 3. Pivots are scored in full, the likeliest first. Their scores raise the threshold, which drops further pivots.
 
 Where the papers move one cursor per list, each step here is an array operation over a segment and a batch of queries.
-Term scores are whole multiples of ``SCORE_UNIT``, so their sums are exact in any order, and equal documents tie
-exactly in whatever shard they lie.
+All lists are cut at the same documents and block maxima are rounded up to small integers (Dimopoulos et al., 2013),
+so the second step adds up rows of bytes. Term scores are whole multiples of ``SCORE_UNIT``, so their sums are exact in
+any order, and equal documents tie exactly in whatever shard they lie.
 """
 
 from __future__ import annotations
@@ -20,22 +21,22 @@ from itertools import pairwise
 import numpy as np
 
 from clickloom.llm.common.arrays import bounds_of, cuts_by_size, owners, positions_in, ranges, reduced, run_bounds
-from clickloom.llm.search.index import Segment
+from clickloom.llm.search.index import LONG_DOCUMENT_TERMS, Segment
 
 SCORE_UNIT = 2.0**-28
 
-# The posting lists are cut into blocks at every so many documents.
-BLOCK_DOCUMENTS = 4
+# A segment is cut into at most so many blocks with about equally many postings: one long document, or some short ones.
+SEGMENT_BLOCKS = 10_240
 
-# A list is long if it takes part in this share of a segment's (query, document) pairs. Long lists are laid out as a
-# matrix, which gives direct access to any document and adds up their bounds in one product.
-_LONG_LIST_SHARE = 1 / 300
+# A list is long if it has postings for this share of a segment's blocks. It then gets a line with a maximum for every
+# block. Short lists are kept in pieces of a few postings, which are fetched whole.
+_LONG_LIST_SHARE, _PIECE_POSTINGS = 1 / 16, 8
 
-# Bounds are added in single precision, and made so much larger that rounding cannot put them below a score.
-_ROUNDING_MARGIN = 1.002
+# Block maxima are so small that this many add up in their own integer type. Only those sums need a wider one.
+_LINES_PER_SUM = 8
 
-# About so many query terms, and so many look-ups for pivots, are worked on at once.
-_TERMS_AT_ONCE, _LOOKUPS_AT_ONCE = 2**16, 2**17
+# About so many query terms, and so many lines of block maxima, are worked on at once.
+_TERMS_AT_ONCE, _LINES_AT_ONCE = 2**14, 2**6
 
 
 @dataclass(frozen=True)
@@ -66,7 +67,6 @@ class ShardSearch:
 
     def __init__(self, queries: QueryBlock, k: int) -> None:
         self._queries, self._k = queries, k
-        self._uses = np.bincount(queries.term_numbers, minlength=len(queries.terms))
         self._scores = np.zeros((len(queries.bounds) - 1, k))
         self._doc_ids = np.zeros(self._scores.shape, np.int64)
         self.fully_scored = 0
@@ -75,17 +75,13 @@ class ShardSearch:
         """Bring the results up to date with one more segment."""
         queries = self._queries
         lists = _ScoredLists(segment, queries)
-        wanted = lists.of_term.take(queries.term_numbers)
-        ceilings = reduced(np.add, lists.maxima.take(wanted), queries.bounds)
-        live = np.flatnonzero(ceilings >= self._thresholds(slice(None)))
-        if not len(live):
-            return
-        lists.lay_out(np.minimum(self._uses[lists.term_numbers] / len(live), 1))
-        sizes = np.diff(queries.bounds)[live]
-        for start, end in pairwise(cuts_by_size(sizes + 64, _TERMS_AT_ONCE)):
-            batch = live[start:end]
-            rows, numbers = owners(bounds_of(sizes[start:end])), wanted[ranges(queries.bounds[batch], sizes[start:end])]
-            self._search(batch, _Cursors(lists, len(batch), rows[numbers >= 0], numbers[numbers >= 0]), segment.doc_ids)
+        for start, end in pairwise(cuts_by_size(np.diff(queries.bounds) + 64, _TERMS_AT_ONCE)):
+            numbers = lists.of_term.take(queries.term_numbers[queries.bounds[start] : queries.bounds[end]])
+            bounds = queries.bounds[start : end + 1] - queries.bounds[start]
+            live = reduced(np.add, lists.maxima.take(numbers), bounds) >= self._thresholds(slice(start, end))
+            if live.any():
+                cursors = _Cursors(lists, numbers[live.repeat(np.diff(bounds))], bounds_of(np.diff(bounds)[live]))
+                self._search(start + np.flatnonzero(live), lists, cursors)
 
     def results(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The query number, document id and score of every hit."""
@@ -96,14 +92,22 @@ class ShardSearch:
         """What a document must reach. A tie may still win by its id, and one without any of the terms is no hit."""
         return np.maximum(self._scores[queries, -1], 1)
 
-    def _search(self, batch: np.ndarray, cursors: _Cursors, doc_ids: np.ndarray) -> None:
-        bounds = cursors.block_max_sums()
-        likeliest = max(len(doc_ids) - 2 * self._k, 0)
-        for floor in (np.partition(bounds, likeliest, axis=1)[:, likeliest], 0):
-            pivots = np.flatnonzero(bounds >= np.maximum(self._thresholds(batch), floor).astype(np.float32)[:, None])
-            bounds.flat[pivots] = 0
-            rows, places = np.divmod(pivots, len(doc_ids))
-            self._offer(batch[rows], doc_ids[places], cursors.scores(rows, places))
+    def _search(self, batch: np.ndarray, lists: _ScoredLists, cursors: _Cursors) -> None:
+        rows, sums = np.arange(len(batch)), cursors.block_max_sums()
+        for likeliest in (min(self._k + 2, lists.blocks), lists.blocks):
+            floors = self._thresholds(batch[rows]) // lists.level
+            hopeful = sums.max(axis=1) >= floors
+            if not hopeful.any():
+                return
+            rows, sums, floors = rows[hopeful], sums[hopeful], np.maximum(floors[hopeful], 1).astype(sums.dtype)
+            crowded = np.count_nonzero(sums >= floors[:, None], axis=1) > likeliest
+            floors[crowded] = np.partition(sums[crowded], -likeliest, axis=1)[:, -likeliest]
+            cells = np.flatnonzero(sums >= floors[:, None])
+            sums.flat[cells] = 0
+            askers, blocks = np.divmod(cells, lists.blocks)
+            sizes = np.diff(lists.block_bounds)[blocks]
+            askers, pivots = rows[askers].repeat(sizes), ranges(lists.block_bounds[blocks], sizes)
+            self._offer(batch[askers], lists.doc_ids[pivots], cursors.scores(askers, pivots))
             self.fully_scored += len(pivots)
 
     def _offer(self, queries: np.ndarray, doc_ids: np.ndarray, scores: np.ndarray) -> None:
@@ -118,74 +122,105 @@ class ShardSearch:
 
 
 class _ScoredLists:
-    """The posting lists of a segment that some query wants, with their scores and their list and block maxima."""
+    """The posting lists of a segment that some query wants, with their scores and their list and block maxima.
+
+    The last list is empty, and stands for all terms that the segment lacks. Block maxima are multiples of ``level``.
+    """
 
     def __init__(self, segment: Segment, queries: QueryBlock) -> None:
-        wanted, self.term_numbers = positions_in(queries.terms, segment.terms)
-        self.of_term = np.full(len(queries.terms), -1, np.int32)
-        self.of_term[self.term_numbers] = np.arange(len(self.term_numbers))
-        self.documents, self.sizes = len(segment.doc_ids), segment.list_sizes[wanted].astype(np.int64)
-        self.bounds = bounds_of(self.sizes)
-        kept = wanted.repeat(segment.list_sizes)
-        self.places, counts, self._lists = segment.postings[kept], segment.counts[kept], owners(self.bounds)
+        wanted, term_numbers = positions_in(queries.terms, segment.terms)
+        self.doc_ids, self.of_term = segment.doc_ids, np.full(len(queries.terms), len(term_numbers))
+        self.of_term[term_numbers] = np.arange(len(term_numbers))
+        sizes, kept = np.append(segment.list_sizes[wanted].astype(np.int64), 0), wanted.repeat(segment.list_sizes)
+        bounds, places, counts = bounds_of(sizes), segment.postings[kept], segment.counts[kept]
 
         k1, b = queries.bm25.k1, queries.bm25.b
-        damping = (k1 * (1 - b + b * segment.lengths / queries.mean_length)).take(self.places)
-        weights = (queries.idf[self.term_numbers] * (k1 + 1) / SCORE_UNIT).repeat(self.sizes)
-        self.scores = np.ceil(weights * counts / (counts + damping))
-
-        # The last maximum is that of a term without a list.
-        self.maxima = np.append(reduced(np.maximum, self.scores, self.bounds), 0)
-        blocks = run_bounds(self._lists, self.places // BLOCK_DOCUMENTS)
-        block_maxima = reduced(np.maximum, self.scores, blocks) * _ROUNDING_MARGIN
-        self.block_maxima = block_maxima.astype(np.float32).repeat(np.diff(blocks))
-
-    def lay_out(self, query_shares: np.ndarray) -> None:
-        """Give each long list a line in the matrices ``long_scores`` and ``long_maxima``; the others have line -1."""
-        long = query_shares * self.sizes >= _LONG_LIST_SHARE * self.documents
-        self.lines = np.where(long, long.cumsum() - 1, -1)
-        chosen = np.flatnonzero(long.repeat(self.sizes))
-        cells = self.lines[self._lists[chosen]], self.places[chosen]
-        self.long_scores = np.zeros((long.sum(), self.documents))
-        self.long_maxima = np.zeros(self.long_scores.shape, np.float32)
-        self.long_scores[cells], self.long_maxima[cells] = self.scores[chosen], self.block_maxima[chosen]
+        damping = k1 * (1 - b + b * segment.lengths / queries.mean_length)
+        weights = queries.idf[term_numbers] * (k1 + 1) / SCORE_UNIT
+        scores = np.ceil(weights.repeat(sizes[:-1]) * counts / (counts + damping.take(places)))
+        self.maxima = reduced(np.maximum, scores, bounds)
+
+        by_document = np.argsort(places, stable=True)
+        self.document_lists, self.document_scores = owners(bounds).take(by_document), scores.take(by_document)
+        self.document_bounds = bounds_of(np.bincount(places, minlength=len(self.doc_ids)))
+
+        block_postings = len(segment.postings) // SEGMENT_BLOCKS + 1
+        self.block_bounds = np.array(cuts_by_size(np.bincount(segment.postings), block_postings))
+        self.blocks = len(self.block_bounds) - 1
+        long = sizes >= _LONG_LIST_SHARE * self.blocks
+
+        # Long documents match many terms with small scores, whose rounding adds up, so they need finer levels.
+        long_documents = len(segment.postings) >= LONG_DOCUMENT_TERMS * len(self.doc_ids)
+        self._line_type, self.sum_type = (np.uint16, np.uint32) if long_documents else (np.uint8, np.uint16)
+        highest = np.iinfo(self._line_type).max // _LINES_PER_SUM
+        fullest = reduced(np.add, self.document_scores, self.document_bounds[self.block_bounds]).max()
+        self.level = max(self.maxima[long].max(initial=0) // highest, self.maxima.max() // 0xFFFF, fullest // 2**31) + 1
+        levels = np.ceil(scores / self.level).astype(np.uint32)
+        blocks = owners(self.block_bounds).astype(np.uint16).take(places)
+        self._lay_out_lines(bounds[:-1], sizes * long, blocks, levels)
+        self._lay_out_pieces(bounds[:-1], sizes * ~long, blocks, levels)
+
+    def _lay_out_lines(self, starts: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, levels: np.ndarray) -> None:
+        """Give the long lists their ``lines`` in ``line_maxima``. The others have the empty line 0."""
+        self.lines = np.cumsum(sizes > 0, dtype=np.int32) * (sizes > 0)
+        self.line_maxima = np.zeros((self.lines.max() + 1, self.blocks), self._line_type)
+        postings = ranges(starts, sizes)
+        cells = (self.lines * np.intp(self.blocks)).repeat(sizes) + blocks.take(postings)
+        np.maximum.at(self.line_maxima.reshape(-1), cells, levels.take(postings).astype(self._line_type))
+
+    def _lay_out_pieces(self, starts: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, levels: np.ndarray) -> None:
+        """Cut the short lists into ``pieces``, with 16 bits for a posting's level and 16 for its block.
+
+        A list's last piece is filled up with zeros, which add nothing.
+        """
+        counts = -(-sizes // _PIECE_POSTINGS)
+        bounds = bounds_of(counts)
+        self.piece_spans = np.column_stack([bounds[:-1], counts]).astype(np.int32)
+        self.pieces = np.zeros((bounds[-1], _PIECE_POSTINGS), np.uint32)
+        postings = (levels << 16 | blocks).take(ranges(starts, sizes))
+        self.pieces.reshape(-1)[ranges(bounds[:-1] * _PIECE_POSTINGS, sizes)] = postings
 
 
 class _Cursors:
-    """The lists of a batch of queries: that of row ``rows[i]`` has the list ``numbers[i]``, in ascending rows."""
-
-    def __init__(self, lists: _ScoredLists, queries: int, rows: np.ndarray, numbers: np.ndarray) -> None:
-        self._lists, self._shape = lists, (queries, lists.documents)
-        lines = lists.lines.take(numbers)
-        long = lines >= 0
-        self._long_rows, self._long_lines = rows[long], lines[long]
-        self._long_bounds = np.searchsorted(self._long_rows, np.arange(queries + 1))
+    """The lists of a batch of queries: that of row ``i`` has the lists ``numbers[bounds[i]:bounds[i + 1]]``."""
 
-        sizes = lists.sizes.take(numbers[~long])
-        self._postings = ranges(lists.bounds.take(numbers[~long]), sizes)
-        self._cells = (rows[~long] * lists.documents).repeat(sizes) + lists.places.take(self._postings)
+    def __init__(self, lists: _ScoredLists, numbers: np.ndarray, bounds: np.ndarray) -> None:
+        self._lists, self._numbers, self._bounds = lists, numbers, bounds
 
     def block_max_sums(self) -> np.ndarray:
-        """For each query and document, the sum of the maxima of the blocks in which the document has a posting."""
-        uses = np.zeros((self._shape[0], len(self._lists.long_maxima)), np.float32)
-        uses[self._long_rows, self._long_lines] = 1
-        sums = uses @ self._lists.long_maxima
-        np.add.at(sums.reshape(-1), self._cells, self._lists.block_maxima.take(self._postings))
+        """For each query and block, in levels, a score that no document of the block exceeds."""
+        lists, (lines, line_bounds) = self._lists, self._lines()
+        sums = np.zeros((len(self._bounds) - 1, lists.blocks), np.uint32)
+        for total, (first, end) in zip(sums, pairwise(line_bounds.tolist())):
+            for start in range(first, end, _LINES_AT_ONCE):
+                maxima = lists.line_maxima.take(lines[start : min(start + _LINES_AT_ONCE, end)], axis=0)
+                narrow = np.add.reduce(maxima.reshape(_LINES_PER_SUM, -1), dtype=maxima.dtype)
+                total += np.add.reduce(narrow.reshape(-1, lists.blocks), dtype=lists.sum_type)
+        starts, sizes = lists.piece_spans.take(self._numbers, axis=0).T
+        pieces = ranges(starts, sizes)
+        for total, (start, end) in zip(sums, pairwise(bounds_of(sizes)[self._bounds].tolist())):
+            postings = lists.pieces.take(pieces[start:end], axis=0).ravel()
+            np.add.at(total, postings & 0xFFFF, postings >> 16)
         return sums
 
     def scores(self, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """The exact scores of some pairs of a query and a document."""
-        lists = self._lists
-        numbering = np.zeros(self._shape, np.int32)
-        numbering[rows, places] = np.arange(1, len(rows) + 1)
-        pairs = numbering.take(self._cells)
-        hits = np.flatnonzero(pairs > 0)
-        scores = np.zeros(len(rows))
-        np.add.at(scores, pairs[hits] - 1, lists.scores.take(self._postings[hits]))
-
-        sizes, offsets = np.diff(self._long_bounds)[rows], self._long_lines * lists.documents
-        for start, end in pairwise(cuts_by_size(sizes, _LOOKUPS_AT_ONCE)):
-            part = slice(start, end)
-            cells = offsets.take(ranges(self._long_bounds[rows[part]], sizes[part])) + places[part].repeat(sizes[part])
-            scores[part] += reduced(np.add, lists.long_scores.take(cells), bounds_of(sizes[part]))
-        return scores
+        """The exact scores of some pairs of a query and a document, in ascending rows."""
+        lists, scores = self._lists, []
+        spans = list(map(slice, lists.document_bounds[places].tolist(), lists.document_bounds[places + 1].tolist()))
+        asked = np.zeros(len(lists.maxima), bool)
+        for start, end in pairwise(run_bounds(rows).tolist()):
+            own = self._numbers[self._bounds[rows[start]] : self._bounds[rows[start] + 1]]
+            asked[own] = True
+            scores += [lists.document_scores[span].dot(asked[lists.document_lists[span]]) for span in spans[start:end]]
+            asked[own] = False
+        return np.array(scores)
+
+    def _lines(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each query's lines, filled up with empty ones to a multiple of ``_LINES_PER_SUM``, and their bounds."""
+        lines = self._lists.lines.take(self._numbers)
+        long = np.flatnonzero(lines > 0)
+        sizes = np.diff(np.searchsorted(long, self._bounds))
+        bounds = bounds_of(sizes + -sizes % _LINES_PER_SUM)
+        filled = np.zeros(bounds[-1], np.intp)
+        filled[ranges(bounds[:-1], sizes)] = lines.take(long)
+        return filled, bounds

@@ -4,8 +4,11 @@ import math
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
+from clickloom.llm.search import index as indexing
+from clickloom.llm.search import wand
 from clickloom.llm.search.index import build_index, read_segments, term_counts
 from clickloom.llm.search.top_k import query_block, search
 from clickloom.llm.search.wand import Bm25, ShardSearch
@@ -54,6 +57,43 @@ def test_most_documents_are_never_scored(spark, index):
     assert shard.fully_scored < 0.05 * len(queries) * len(TEXTS)
 
 
+def skewed_texts(lengths):
+    """Texts made up for the test, of numbered words with a natural language's spread of frequencies."""
+    random = np.random.default_rng(0)
+    return [" ".join(f"w{rank}" for rank in (20_000 ** random.random(length)).astype(int)) for length in lengths]
+
+
+def searched_shard(spark, texts, asked, k):
+    index = build_index(documents(spark, texts).coalesce(1))
+    queries = [(number, term_counts([text])[0].tolist()) for number, text in enumerate(asked)]
+    shard = ShardSearch(query_block(table(spark, "query long, terms array<long>", queries), index, Bm25())[1], k)
+    for segment in read_segments(index.segments.toArrow().to_batches()):
+        shard.visit(segment)
+    return shard
+
+
+def test_long_documents_are_pruned_although_they_share_many_terms(spark):
+    texts = skewed_texts([2000] * 300)
+    assert searched_shard(spark, texts, texts[:10], k=5).fully_scored < 0.05 * 10 * len(texts)
+
+
+def test_the_ranking_is_exact_where_documents_share_blocks(spark, monkeypatch):
+    monkeypatch.setattr(wand, "SEGMENT_BLOCKS", 64)
+    texts = skewed_texts([3, 30, 2000, *[5, 20, 60, 200] * 60, *[2000] * 20]) * 2
+    numbers, doc_ids, scores = searched_shard(spark, texts, texts[:7], k=5).results()
+    expected = [(query, doc_id, score) for query, _, doc_id, score in exhaustive(texts, enumerate(texts[:7]), 5)]
+    assert list(zip(numbers, doc_ids, scores)) == expected
+
+
+def test_like_documents_stay_together_when_memory_is_full(spark, monkeypatch):
+    monkeypatch.setattr(indexing, "_POSTINGS_IN_MEMORY", 1000)
+    monkeypatch.setattr(indexing, "_POSTINGS_APART", 1)
+    rows = documents(spark, [f"kind{n % 3} kind{n % 3} word{n}" for n in range(200)])
+    segments = list(indexing._segments(indexing._read_documents(rows.toArrow().to_batches()), 64))
+    assert sorted(doc_id for segment in segments for doc_id in segment.doc_ids) == list(range(200))
+    assert len(segments) > 3 and all(len(set(segment.doc_ids % 3)) == 1 for segment in segments)
+
+
 def test_odd_rows(spark):
     long = f"{prose(0, 60_000)} needle"
     rows = [(1, None), (2, "?"), (None, "needle"), (4, "Pin"), (4, "Pin"), (3, "pin"), (-5, long)]
