@@ -4,14 +4,11 @@ from __future__ import annotations
 
 import ctypes
 import gc
-import io
 import platform
-import zipfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from functools import lru_cache
 from itertools import pairwise
-from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
@@ -21,18 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import clickloom
 from clickloom.llm.common.arrays import cuts_by_size
 from clickloom.session import configured
-from clickloom.sources.files import Files, unique_name
-from clickloom.sources.workspace import application_folder
+from clickloom.sources.files import unique_name
+from clickloom.workers import ship_package
 
 # Texts are worked on in chunks of about this size, so that the arrays made from them stay in the processor's cache.
 # A longer text is never cut; its chunk is just larger.
 CHUNK_BYTES = 2**17
 
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * 2**20
-_ARCHIVE = "clickloom-tasks.zip"
 
 type Columns = Sequence[Any]
 
@@ -123,17 +118,7 @@ def prepare_workers(spark: SparkSession) -> None:
     """Send this package to the executors once, and keep Arrow batches small unless the session says otherwise."""
     if spark.conf.get(_BATCH_SETTING, None) is None:
         spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
-    package, context = Path(clickloom.__file__).parent, spark.sparkContext
-    if not package.is_dir() or any(name.endswith(_ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    files = Files(spark)
-    path = files.qualified(f"{application_folder(spark)}/{_ARCHIVE}")
-    files.create_bytes(path, content.getvalue())
-    context.addPyFile(path)
+    ship_package(spark)
 
 
 @lru_cache(maxsize=1)

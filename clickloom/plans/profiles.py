@@ -128,13 +128,13 @@ def profile_converged_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     examples = CONVERGED_MODEL.examples(data)
     model = train(examples, CONVERGED_MODEL.model_path(data), CONVERGED)
-    fit, share = model.regression.summary, F.col("row_share")
+    share = F.col("row_share")
     return rank_labels(examples).agg(
         F.sum("row_count").alias("train_rows"),
         F.lit(len(model.vocabulary)).alias("vocabulary_size"),
         F.sum(-share * F.log(share)).alias("start_loss"),
-        F.lit(fit.objectiveHistory[-1]).alias("final_loss"),
-        F.lit(fit.totalIterations).alias("iterations"),
+        F.lit(model.losses[-1]).alias("final_loss"),
+        F.lit(len(model.losses) - 1).alias("iterations"),
     )
 
 

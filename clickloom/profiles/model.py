@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -30,17 +30,25 @@ class Settings:
 
 @dataclass(frozen=True)
 class ProfileModel:
-    """Vocabulary, weights and label names as one ordinary Spark ML pipeline."""
+    """Vocabulary, weights and label names as one ordinary Spark ML pipeline.
+
+    A model that was just fitted also has its ``losses``, at the start and after every iteration.
+    """
 
     pipeline: PipelineModel
+    losses: tuple[float, ...] = ()
 
     @classmethod
     def assemble(
-        cls, vectorizer: CountVectorizerModel, regression: LogisticRegressionModel, labels: list[str]
+        cls,
+        vectorizer: CountVectorizerModel,
+        regression: LogisticRegressionModel,
+        labels: list[str],
+        losses: Sequence[float] = (),
     ) -> ProfileModel:
         """The model made of fitted parts; ``labels`` are the class names in the order of their numbers."""
         names = IndexToString(inputCol=regression.getPredictionCol(), outputCol="predicted_label", labels=labels)
-        return cls(PipelineModel([vectorizer, regression, names]))
+        return cls(PipelineModel([vectorizer, regression, names]), tuple(losses))
 
     @classmethod
     def load(cls, spark: SparkSession, model_path: str) -> ProfileModel:

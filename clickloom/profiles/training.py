@@ -6,14 +6,18 @@ import logging
 import math
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.common import _py2java
 from pyspark.ml.feature import CountVectorizerModel, StringIndexerModel
+from pyspark.ml.linalg import DenseMatrix, DenseVector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.operators.histories import merge_labels
 from clickloom.profiles.features import build_vocabulary, rank_labels, training_examples
 from clickloom.profiles.model import NO_DOMAIN, ProfileModel, Settings
+from clickloom.profiles.sharded import ShardedExamples, ShardedFit
 from clickloom.schemas import DOUBLE, INT, record
 from clickloom.sources.literals import literal_rows
 from clickloom.sources.workspace import checkpointed
@@ -31,6 +35,9 @@ _MIN_FEATURES_PER_TERM = 4
 _MAX_FEATURES_PER_TASK = 20_000_000
 _GRADIENTS_PER_MERGE = 16
 
+# Spark ML collects a gradient in every iteration. Up to 1 MB, so many weights, that is cheaper than two shuffles.
+_MAX_COLLECTED_WEIGHTS = 2**17
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -68,6 +75,15 @@ class TrainingSet:
         # Without its lineage and per-feature metadata, the vocabulary is not sent along with every iteration.
         return cls(vectorizer, labels, checkpointed(vectors.withMetadata("features", {})), len(terms), tasks)
 
+    @property
+    def wide(self) -> bool:
+        """Whether the weights are so many that they are fitted in shards. A single class needs no iteration at all."""
+        return len(self.labels) > 1 and len(self.labels) * self.terms > _MAX_COLLECTED_WEIGHTS
+
+    def sharded(self, vectors: DataFrame | None = None) -> ShardedExamples:
+        """These vectors, or others under the same vocabulary and labels, made ready for weights that lie in shards."""
+        return ShardedExamples(self.vectors if vectors is None else vectors, self.terms, len(self.labels))
+
     def fit(self, settings: Settings) -> ProfileModel:
         """A model fitted to these vectors."""
         regression = LogisticRegression(
@@ -78,7 +94,14 @@ class TrainingSet:
             tol=settings.tolerance,
             aggregationDepth=max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_MERGE))),
         )
-        return ProfileModel.assemble(self.vectorizer, regression.fit(self.vectors), self.labels)
+        if self.wide:
+            with self.sharded() as examples, ShardedFit(examples, settings) as fit:
+                losses = fit.descend()
+                fitted = _regression_model(self.vectors.sparkSession, regression, *fit.coefficients())
+        else:
+            fitted = regression.fit(self.vectors)
+            losses = fitted.summary.objectiveHistory
+        return ProfileModel.assemble(self.vectorizer, fitted, self.labels, losses)
 
 
 def prepare_examples(histories: DataFrame, panel: DataFrame | None = None) -> DataFrame:
@@ -98,7 +121,7 @@ def train(
     """Fit a model and save it, with its loss after every iteration, in place of the earlier one."""
     spark = examples.sparkSession
     model = TrainingSet.of(examples, tasks).fit(settings)
-    history = list(model.regression.summary.objectiveHistory)
+    history = model.losses
     logger.info("The loss fell from %.6f to %.6f in %d iterations", history[0], history[-1], len(history) - 1)
     losses = literal_rows(spark, record(iteration=INT, loss=DOUBLE), enumerate(history)).coalesce(1)
     model.save(spark, model_path, {LOSS_HISTORY: losses})
@@ -111,6 +134,17 @@ def task_count(features: int, terms: int, cores: int) -> int:
     return max(1, min(cores, worthwhile), math.ceil(features / _MAX_FEATURES_PER_TASK))
 
 
+def _regression_model(
+    spark: SparkSession, regression: LogisticRegression, weights: np.ndarray, intercepts: np.ndarray
+) -> LogisticRegressionModel:
+    """An ordinary Spark ML model with these weights, by class and term, and the settings of ``regression``."""
+    context = spark.sparkContext
+    matrix = _py2java(context, DenseMatrix(*weights.shape, weights.ravel(), isTransposed=True)).compressed()
+    parts = regression.uid, matrix, _py2java(context, DenseVector(intercepts)), len(intercepts), True
+    model = LogisticRegressionModel(context._jvm.org.apache.spark.ml.classification.LogisticRegressionModel(*parts))
+    return regression._copyValues(model)
+
+
 def _vectorizer(spark: SparkSession, terms: list[str]) -> CountVectorizerModel:
     """Like ``CountVectorizerModel.from_vocabulary``, which would make a call to the JVM for each term."""
     jvm = spark.sparkContext._jvm

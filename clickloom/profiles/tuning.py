@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from itertools import product
 from statistics import fmean
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.profiles.model import ProfileModel, Settings
+from clickloom.profiles.sharded import ShardedFit
 from clickloom.profiles.training import TrainingSet, train
 from clickloom.schemas import BOOLEAN, DOUBLE, INT, LONG, record
 from clickloom.session import side_by_side
@@ -50,8 +51,10 @@ def cross_validate(
 
     def validate(fold: int) -> list[float | None]:
         training_set = TrainingSet.of(dealt.where(F.col("fold") != fold))
-        models = side_by_side(dealt.sparkSession, training_set.fit, grid, _fits_at_once(training_set, folds))
-        return _accuracies(training_set, models, dealt.where(F.col("fold") == fold))
+        held_out, at_once = dealt.where(F.col("fold") == fold), _fits_at_once(training_set, folds)
+        if training_set.wide:
+            return _sharded_accuracies(training_set, grid, held_out, at_once)
+        return _accuracies(training_set, side_by_side(dealt.sparkSession, training_set.fit, grid, at_once), held_out)
 
     scores = side_by_side(dealt.sparkSession, validate, range(folds), folds)
     return {
@@ -84,10 +87,31 @@ def _fits_at_once(training_set: TrainingSet, folds: int) -> int:
 def _accuracies(training_set: TrainingSet, models: Sequence[ProfileModel], held_out: DataFrame) -> list[float | None]:
     """The accuracy of each model, from one pass over the held-out rows; ``None`` if there are none."""
     scored = training_set.vectorizer.transform(held_out).withMetadata("features", {})
-    truth = F.array_position(F.lit(training_set.labels), F.col("gender_age")) - 1
+    truth = _label_index(training_set)
     hits = []
     for index, model in enumerate(models):
         regression = model.regression.setRawPredictionCol("").setProbabilityCol("").setPredictionCol(f"guess{index}")
         scored = regression.transform(scored)
         hits.append(F.avg((F.col(f"guess{index}") == truth).cast("double")))
     return list(scored.agg(*hits).first())
+
+
+def _sharded_accuracies(
+    training_set: TrainingSet, grid: Sequence[Settings], held_out: DataFrame, at_once: int
+) -> list[float | None]:
+    """The accuracy of each candidate, whose weights are fitted and applied without ever leaving the executors."""
+    vectors = training_set.vectorizer.transform(held_out).withMetadata("features", {})
+    vectors = checkpointed(vectors.select(_label_index(training_set).alias("label"), "features"))
+    with training_set.sharded() as examples, training_set.sharded(vectors.coalesce(training_set.tasks)) as others:
+
+        def accuracy(settings: Settings) -> float | None:
+            with ShardedFit(examples, settings) as fit:
+                fit.descend()
+                return fit.accuracy(others)
+
+        return side_by_side(held_out.sparkSession, accuracy, grid, at_once)
+
+
+def _label_index(training_set: TrainingSet) -> Column:
+    """The number of a row's label; -1 if the training rows lack it."""
+    return F.array_position(F.lit(training_set.labels), F.col("gender_age")) - 1
