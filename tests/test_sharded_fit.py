@@ -7,6 +7,7 @@ import pytest
 from pyspark import RDD
 from pyspark.ml.classification import LogisticRegression
 
+from clickloom.plans import profiles
 from clickloom.profiles import training, tuning
 from clickloom.profiles.model import ProfileModel, Settings
 from clickloom.schemas import LABELLED_HISTORY
@@ -84,3 +85,8 @@ def test_candidates_are_validated_where_their_weights_lie(examples, monkeypatch)
     treat_as_wide(monkeypatch)
     monkeypatch.delattr(tuning.ShardedFit, "coefficients")
     assert tuning.cross_validate(examples, grid) == pytest.approx(expected, abs=1e-12)
+
+
+def test_a_wide_model_is_explained(spark, wide_data):
+    old, young = tuples(profiles.profile_domain_weights(spark, wide_data))
+    assert old == ("M:old", 1, "cars.example", pytest.approx(-young[3]), 3) and old[3] > 0.3
