@@ -90,3 +90,10 @@ def test_candidates_are_validated_where_their_weights_lie(examples, monkeypatch)
 def test_a_wide_model_is_explained(spark, wide_data):
     old, young = tuples(profiles.profile_domain_weights(spark, wide_data))
     assert old == ("M:old", 1, "cars.example", pytest.approx(-young[3]), 3) and old[3] > 0.3
+
+
+def test_the_best_wide_candidate_is_saved_with_its_settings(spark, examples, tmp_path, monkeypatch):
+    treat_as_wide(monkeypatch)
+    grid = [Settings(0.9, 1, 10.0), Settings(0.1, 2, 0.001)]
+    assert tuples(tuning.tune(examples, str(tmp_path), grid), "reg_param", "is_best") == [(0.001, True), (10.0, False)]
+    assert ProfileModel.load(spark, str(tmp_path)).settings == grid[1]
