@@ -87,6 +87,11 @@ def test_candidates_are_validated_where_their_weights_lie(examples, monkeypatch)
     assert tuning.cross_validate(examples, grid) == pytest.approx(expected, abs=1e-12)
 
 
+def test_a_wide_model_scores_the_stored_users(spark, wide_data):
+    scored = set(tuples(profiles.profile_score_store(spark, wide_data), "gender_age", "probability"))
+    assert list(scored) == [("M:young", pytest.approx(2 / 3, abs=1e-5))]
+
+
 def test_a_wide_model_is_explained(spark, wide_data):
     old, young = tuples(profiles.profile_domain_weights(spark, wide_data))
     assert old == ("M:old", 1, "cars.example", pytest.approx(-young[3]), 3) and old[3] > 0.3
