@@ -102,3 +102,8 @@ def test_the_best_wide_candidate_is_saved_with_its_settings(spark, examples, tmp
     grid = [Settings(0.9, 1, 10.0), Settings(0.1, 2, 0.001)]
     assert tuples(tuning.tune(examples, str(tmp_path), grid), "reg_param", "is_best") == [(0.001, True), (10.0, False)]
     assert ProfileModel.load(spark, str(tmp_path)).settings == grid[1]
+
+
+def test_a_stream_switches_between_wide_models(spark, wide_data):
+    scored = tuples(profiles.profile_model_rollover(spark, wide_data), "model_version", "gender_age")
+    assert set(scored) == {(1, "M:young"), (2, "M:old")}
