@@ -107,3 +107,7 @@ def test_the_best_wide_candidate_is_saved_with_its_settings(spark, examples, tmp
 def test_a_stream_switches_between_wide_models(spark, wide_data):
     scored = tuples(profiles.profile_model_rollover(spark, wide_data), "model_version", "gender_age")
     assert set(scored) == {(1, "M:young"), (2, "M:old")}
+
+
+def test_a_wide_model_is_retrained_with_the_panel(spark, wide_data):
+    assert tuples(profiles.profile_retrain_merged(spark, wide_data)) == [("M:old", 6, 3, 1, 6), ("M:young", 3, 0, 1, 0)]
