@@ -116,3 +116,7 @@ def test_a_wide_model_is_retrained_with_the_panel(spark, wide_data):
 def test_a_wide_model_gives_the_audience(spark, wide_data):
     audience = tuples(profiles.profile_audience_stream(spark, wide_data), "gender_age", "message_share")
     assert set(audience) == {("M:old", 0.0), ("M:young", 1.0)}
+
+
+def test_a_wide_model_reports_its_classes(spark, wide_data):
+    assert tuples(profiles.profile_train(spark, wide_data)) == [("M:old", 0, 3, 1, 3, 2), ("M:young", 1, 3, 1, 3, 2)]
