@@ -38,6 +38,9 @@ _GRADIENTS_PER_MERGE = 16
 # Spark ML collects a gradient in every iteration. Up to 1 MB, so many weights, that is cheaper than two shuffles.
 _MAX_COLLECTED_WEIGHTS = 2**17
 
+# Small gradients add up too. A fit that has not ended when weights times iterations reach this is done in shards.
+_MAX_COLLECTED_PER_FIT = 2**25
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -94,15 +97,26 @@ class TrainingSet:
             tol=settings.tolerance,
             aggregationDepth=max(2, math.ceil(math.log(self.tasks, _GRADIENTS_PER_MERGE))),
         )
-        if self.wide:
+        fitted = None if self.wide else self._short_fit(regression)
+        if fitted is None:
             with self.sharded() as examples, ShardedFit(examples, settings) as fit:
                 losses = fit.descend()
                 fitted = _regression_model(self.vectors.sparkSession, regression, *fit.coefficients())
         else:
-            fitted = regression.fit(self.vectors)
             losses = fitted.summary.objectiveHistory
         return ProfileModel.assemble(self.vectorizer, fitted, self.labels, losses)
 
+    def _short_fit(self, regression: LogisticRegression) -> LogisticRegressionModel | None:
+        """Spark ML's own fit; ``None`` if it would have to collect too many gradients to reach its end."""
+        wanted = regression.getMaxIter()
+        allowed = min(wanted, _MAX_COLLECTED_PER_FIT // (len(self.labels) * self.terms))
+        fitted = regression.fit(self.vectors, {regression.maxIter: allowed})
+        if allowed < wanted and fitted.summary.totalIterations >= allowed:
+            logger.info("The fit has not ended after %d iterations, and starts again in shards", allowed)
+            return None
+        fitted.set(fitted.maxIter, wanted)
+        return fitted
+
 
 def prepare_examples(histories: DataFrame, panel: DataFrame | None = None) -> DataFrame:
     """The labelled rows as stored examples, so that the many passes of training reduce each URL only once.

@@ -79,6 +79,32 @@ def test_a_wide_model_is_collected_once(spark, tmp_path, monkeypatch):
     assert tuples(scored, "gender_age", "predicted_label") == [(label, label) for label in "abcdefghij"]
 
 
+def test_a_long_fit_of_a_narrow_model_is_finished_in_shards(examples, monkeypatch):
+    training_set, settings = training.TrainingSet.of(examples, tasks=2), Settings(0.5, 8, 0.01)
+    expected, fit, collected = training_set.fit(settings), LogisticRegression.fit, []
+
+    def counted(*arguments):
+        fitted = fit(*arguments)
+        collected.append(fitted.summary.totalIterations)
+        return fitted
+
+    monkeypatch.setattr(LogisticRegression, "fit", counted)
+    three_gradients = 3 * len(training_set.labels) * training_set.terms
+    monkeypatch.setattr(training, "_MAX_COLLECTED_PER_FIT", three_gradients, raising=False)
+    model = training_set.fit(settings)
+    assert collected == [3]
+    assert model.settings == settings and model.losses == pytest.approx(expected.losses, abs=1e-10)
+    ours, theirs = (each.regression.coefficientMatrix.toArray() for each in (model, expected))
+    assert ours == pytest.approx(theirs, abs=1e-8)
+
+
+def test_a_fit_that_ends_early_is_not_repeated_and_keeps_its_settings(spark, examples, tmp_path, monkeypatch):
+    monkeypatch.delattr(training.ShardedFit, "descend")
+    settings = Settings(0.0, 10**9, 0.5, 0.01)
+    training.train(examples, str(tmp_path), settings)
+    assert ProfileModel.load(spark, str(tmp_path)).settings == settings
+
+
 def test_candidates_are_validated_where_their_weights_lie(examples, monkeypatch):
     grid = [Settings(0.5, 3, 0.01)]
     expected = tuning.cross_validate(examples, grid)
