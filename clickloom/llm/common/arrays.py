document_languages: count words before hashing their n-grams

Symptom: Learning the languages hashed and sorted the n-grams of every occurrence of every word, and handed Spark the same n-grams again after each full buffer.
Evidence: On 0.51 GB the counting stage took 37 task seconds, 12 of them JVM CPU; its Python profile is nearly all n-gram hashing and sorting.
Fix: Count the words of a batch, hash each distinct word once and weight its n-grams; partial_counts now takes weights and a limit, and successive counts are added up before they leave Python. The filters are the same bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 305 -> 217 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 2042 -> 1192 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 177 -> 155 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -11,6 +11,9 @@ import pyarrow as pa
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# For Arrow functions between NumPy steps: NumPy can reuse what this pool has freed, whereas the default pool keeps it.
+SHARED_POOL = pa.system_memory_pool()
+
 
 def mixed(values: np.ndarray) -> np.ndarray:
     """Unsigned 64-bit hashes of integers; different integers give different hashes."""

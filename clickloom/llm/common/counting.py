@@ -6,37 +6,49 @@ from collections import defaultdict
 from collections.abc import Hashable, Iterable, Iterator
 
 import numpy as np
+import pyarrow.compute as pc
 
-from clickloom.llm.common.arrays import run_bounds
+from clickloom.llm.common.arrays import SHARED_POOL, run_bounds
 
 # A task holds about so many keys before it passes their counts on.
 KEYS_IN_MEMORY = 2**22
 
 
-def partial_counts[G: Hashable](parts: Iterable[tuple[G, np.ndarray]]) -> Iterator[tuple[G, np.ndarray, np.ndarray]]:
-    """Count the unsigned 64-bit keys of each group.
+def partial_counts[G: Hashable](
+    parts: Iterable[tuple[G, np.ndarray]] | Iterable[tuple[G, np.ndarray, np.ndarray]], limit: int = KEYS_IN_MEMORY
+) -> Iterator[tuple[G, np.ndarray, np.ndarray]]:
+    """Count the 64-bit keys of each group, holding about ``limit`` of them at a time.
 
+    A part is a group and some of its keys. All parts or none also have weights, which say how often each key counts.
     Yields a group, its distinct keys as signed integers and their counts. A group and key can come again, so the
     counts are still to be summed.
     """
-    held: dict[G, list[np.ndarray]] = defaultdict(list)
+    held: dict[G, list[list[np.ndarray]]] = defaultdict(list)
     size = 0
-    for group, keys in parts:
-        held[group].append(keys)
+    for group, keys, *weights in parts:
+        held[group].append([keys.view(np.int64), *weights])
         size += len(keys)
-        if size >= KEYS_IN_MEMORY:
+        if size >= limit:
             yield from _emptied(held)
             size = 0
     yield from _emptied(held)
 
 
-def _emptied[G: Hashable](held: dict[G, list[np.ndarray]]) -> Iterator[tuple[G, np.ndarray, np.ndarray]]:
+def _emptied[G: Hashable](held: dict[G, list[list[np.ndarray]]]) -> Iterator[tuple[G, np.ndarray, np.ndarray]]:
     for group in list(held):
-        yield group, *_counted(np.concatenate(held.pop(group)).view(np.int64))
-
-
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Like ``np.unique``, but sorting in place instead of in a copy."""
-    keys.sort()
-    runs = run_bounds(keys)
-    return keys[runs[:-1]], np.diff(runs)
+        yield group, *_counted(*[np.concatenate(column) for column in zip(*held.pop(group))])
+
+
+def _counted(keys: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``np.unique``, but with weights, and sorting in place instead of in a copy."""
+    if weights is None:
+        keys.sort()
+        runs = run_bounds(keys)
+        return keys[runs[:-1]], np.diff(runs)
+    # Sorting keys alone is many times faster than with their weights. So it counts each once, and the rest is added.
+    heavy = np.flatnonzero(weights != 1)
+    coded = pc.dictionary_encode(keys.take(heavy), memory_pool=SHARED_POOL)
+    distinct, counts = _counted(keys)
+    places = np.searchsorted(distinct, coded.dictionary.to_numpy())
+    np.add.at(counts, places.take(coded.indices.to_numpy()), weights.take(heavy).astype(np.int64) - 1)
+    return distinct, counts

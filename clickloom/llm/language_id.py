@@ -8,17 +8,18 @@ have been taken off.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.llm.common.arrays import GOLDEN, mixed, owners
+from clickloom.llm.common.arrays import GOLDEN, SHARED_POOL, as_lists, bounds_of, cuts_by_size, mixed, owners
 from clickloom.llm.common.counting import partial_counts
 from clickloom.llm.common.tasks import Columns, map_batches, text_chunks, text_of, with_results
 from clickloom.llm.common.words import caseless_alphabet, joined_symbols
@@ -26,6 +27,17 @@ from clickloom.sources.workspace import temporary_table
 
 UNDETERMINED = "und"
 
+# Equal words are looked for within about so many bytes of text. More would find more, but take more memory.
+_LEARNING_BYTES = 2**22
+
+# Words are hashed in lines of about so many characters, whose arrays stay in the processor's cache.
+_LINE_LENGTH = 2**15
+
+# Fewer than ``partial_counts`` holds by itself, which leaves room for their weights and for the words.
+_GRAMS_IN_MEMORY = 2**20
+
+# For UTF-8: ASCII letters become lower case, the rest of ASCII becomes spaces, and all other characters stay.
+_ASCII_WORDS = regex.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _LETTER = regex.compile(r"\p{L}")
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
@@ -60,7 +72,10 @@ class LanguageFilters:
     def shares(self, texts: Sequence[str]) -> np.ndarray:
         """For each text and language, the estimated share of the text's n-grams that the language really contains."""
         hits, grams = np.zeros((len(texts), len(self.planes), 8)), np.zeros(len(texts))
-        for hashes, bounds in _gram_hashes(texts, self.settings.orders):
+        symbols, text_bounds = joined_symbols(texts, caseless_alphabet(digits=False))
+        for hashes, is_gram in _gram_hashes(symbols, self.settings.orders):
+            starts = np.flatnonzero(is_gram)
+            hashes, bounds = hashes.take(starts), np.searchsorted(starts, text_bounds)
             cells, slots = 256 * owners(bounds), list(_slots(hashes, self.settings))
             grams += np.diff(bounds)
             for number, plane in enumerate(self.planes):
@@ -87,14 +102,10 @@ def learn_languages(labelled: DataFrame, settings: FilterSettings = FilterSettin
     Repeated rows count again. A label whose texts have no letters is not learned.
     """
 
-    def grams_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
-        for chunk in text_chunks(batches):
-            for language, rows in groupby(chunk.sort_by("lang").to_pylist(), lambda row: row["lang"]):
-                for hashes, _ in _gram_hashes([row["text"] for row in rows], settings.orders):
-                    yield language, hashes
-
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for language, grams, counts in partial_counts(grams_by_language(batches)):
+        # Successive counts mostly have the same n-grams, so they are added up once more before Spark gets them.
+        counted = partial_counts(_weighted_grams(batches, settings.orders), _GRAMS_IN_MEMORY)
+        for language, grams, counts in partial_counts(counted, _GRAMS_IN_MEMORY // 2):
             yield pa.repeat(language, len(grams)), grams, counts
 
     examples = labelled.where(F.isnotnull("lang")).select(F.col("lang").cast("string"), text_of())
@@ -121,6 +132,23 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     return with_results(docs, [text_of()], lambda texts: shared.value.predict(texts), schema)
 
 
+def _weighted_grams(
+    batches: Iterator[pa.RecordBatch], orders: Sequence[int]
+) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """A language, hashes of its n-grams, and how often each counts.
+
+    No n-gram spans two words, so the words are counted first. A word's n-grams then count as often as it occurs.
+    """
+    for chunk in text_chunks(batches, size=_LEARNING_BYTES):
+        for language, rows in groupby(chunk.sort_by("lang").to_pylist(), lambda row: row["lang"]):
+            words, repeats = _counted_words(row["text"] for row in rows)
+            for part, symbols, bounds in _lines(words):
+                weights = repeats[part].take(owners(bounds))
+                for hashes, is_gram in _gram_hashes(symbols, orders):
+                    starts = np.flatnonzero(is_gram)
+                    yield language, hashes.take(starts), weights.take(starts)
+
+
 def _filled_planes(counts: DataFrame, totals: dict[str, int], settings: FilterSettings) -> np.ndarray:
     """Set the bits of each language's n-grams. At most one 64-bit word is collected per eight slots of a plane."""
     planes = np.zeros(((len(totals) + 7) // 8, 2**settings.slot_bits), np.uint8)
@@ -144,17 +172,42 @@ def _filled_planes(counts: DataFrame, totals: dict[str, int], settings: FilterSe
     return planes
 
 
-def _gram_hashes(texts: Sequence[str], orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per order, the hashes of the texts' n-grams and each text's bounds. Only its ends can lie outside a word."""
-    symbols, bounds = joined_symbols(texts, caseless_alphabet(digits=False))
-    letters, single = symbols != 0, mixed(symbols + 1)
-    hashes, unbroken, has_letter = single, np.ones(len(symbols), bool), letters
-    for order in range(1, max(orders) + 1):
-        if order in orders:
-            starts = np.flatnonzero(unbroken & has_letter)
-            yield hashes.take(starts), np.searchsorted(starts, bounds)
-        unbroken = unbroken[:-1] & (letters[order - 1 : -1] if order > 1 else True)
-        hashes, has_letter = hashes[:-1] * GOLDEN + single[order:], has_letter[:-1] | letters[order:]
+def _split(texts: Iterable[str]) -> pa.ListArray:
+    """Each text's words. Only ASCII is cut at and lower-cased here; the alphabet does the rest, in ``_lines``."""
+    spaced = (text.encode(errors="replace").translate(_ASCII_WORDS) for text in texts)
+    return pc.ascii_split_whitespace(pa.array(spaced, pa.string(), memory_pool=SHARED_POOL), memory_pool=SHARED_POOL)
+
+
+def _counted_words(texts: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+    """The distinct words, and how often each occurs."""
+    words, repeats = pc.value_counts(_split(texts).flatten(), memory_pool=SHARED_POOL).flatten()
+    return words, repeats.to_numpy().astype(np.int32)
+
+
+def _lines(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """The words, a line at a time: which they are, their symbols, and their bounds. A separator begins each word."""
+    lengths = pc.utf8_length(words).to_numpy() + 1
+    for start, end in pairwise(cuts_by_size(lengths, _LINE_LENGTH)):
+        line = pc.binary_join(as_lists(words, np.array([start, end])), " ")
+        symbols, _ = joined_symbols(line.to_pylist(), caseless_alphabet(digits=False))
+        yield slice(start, end), symbols, bounds_of(lengths[start:end])
+
+
+def _gram_hashes(symbols: np.ndarray, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per order, the hash of so many symbols from each place on, and whether they are an n-gram.
+
+    Only the ends of an n-gram can lie outside a word.
+    """
+    places, padded = len(symbols), np.append(symbols, np.zeros(max(orders), symbols.dtype))
+    letters, single = padded != 0, mixed(padded + 1)
+    hashes, unbroken, has_letter = single[:places], np.ones(places, bool), letters[:places]
+    for last in range(max(orders)):
+        if last > 0:
+            hashes, has_letter = hashes * GOLDEN + single[last:][:places], has_letter | letters[last:][:places]
+        if last > 1:
+            unbroken &= letters[last - 1 :][:places]
+        if last + 1 in orders:
+            yield hashes, unbroken & has_letter
 
 
 def _slots(hashes: np.ndarray, settings: FilterSettings) -> Iterator[np.ndarray]:

@@ -1,6 +1,7 @@
 """The array, word and training helpers against plain Python."""
 
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from clickloom.llm.common.arrays import bounds_of, reduced, sorted_sets
+from clickloom.llm.common.counting import partial_counts
 from clickloom.llm.common.tasks import text_of, with_results
 from clickloom.llm.common.training import Weights
 from clickloom.llm.common.words import Words, spaced_alphabet
@@ -33,6 +35,21 @@ def test_lists_are_summed_and_counted_one_by_one(lists):
         assert list(zip(distinct[start:end], counts[start:end])) == [(x, items.count(x)) for x in sorted(set(items))]
 
 
+@pytest.mark.parametrize("limit", [1, 20, 1000])
+@pytest.mark.parametrize("weighted", [False, True])
+def test_partial_counts_add_up_to_the_totals(weighted, limit):
+    random, parts, expected, totals = np.random.default_rng(0), [], Counter(), Counter()
+    for group, size in zip("abacbad", [30, 1, 0, 0, 50, 7, 2]):
+        keys = random.integers(-3, 3, size)
+        weights = random.choice([1, 1, 2, 2**31 - 1] if weighted else [1], size).astype(np.int32)
+        parts.append((group, keys.view(np.uint64), weights) if weighted else (group, keys.view(np.uint64)))
+        for key, weight in zip(keys.tolist(), weights.tolist()):
+            expected[group, key] += weight
+    for group, keys, counts in partial_counts(parts, limit):
+        totals.update({(group, key): count for key, count in zip(keys.tolist(), counts.tolist())})
+    assert totals == expected
+
+
 def test_a_step_adds_up_all_gradients_of_a_row():
     random, weights = np.random.default_rng(0), Weights(bits=4, width=3)
     rows, gradients = random.integers(0, 4, (2, 99)) ** 2, random.normal(size=(99, 3)).astype(np.float32)

@@ -1,9 +1,15 @@
 """Language filters: held-out accuracy, the correction for false positives, and odd rows."""
 
+from collections import Counter, defaultdict
 from random import Random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+import regex
 
+from clickloom.llm import language_id
+from clickloom.llm.common.arrays import GOLDEN, mixed
 from clickloom.llm.language_id import FilterSettings, identify_language, learn_languages
 from tests.llm.support import SYLLABLES, documents, prose, table, with_clashes
 from tests.support import tuples
@@ -11,6 +17,37 @@ from tests.support import tuples
 EXAMPLES = "lang string, text string"
 TRAINING = [(language, prose(seed, 200, language)) for language in SYLLABLES for seed in range(10)]
 
+# Made up for the tests: no words, odd separators, changes of case, marks, other scripts and long unbroken words.
+ODD_TEXTS = [
+    "",
+    " \t\n",
+    "12 + 3",
+    "a",
+    " Kalo,kalo\0KALO1ka_lo ",
+    "Über\xa0über—ÜBER😀ber",
+    "İ e\u0301 \u0301 𐐀𐐨",
+    "山川。川山" * 30,
+    "mi" * 200,
+]
+
+
+def plain_grams(text, orders):
+    """How often each n-gram occurs, taken word by word."""
+    grams = Counter()
+    for word in regex.findall(r"[\p{L}\p{M}]+", text or ""):
+        padded = f" {''.join(letter.lower()[0] for letter in word)} "
+        grams.update(padded[start : start + order] for order in orders for start in range(len(padded) - order + 1))
+    del grams[" "]
+    return grams
+
+
+def plain_slots(gram, settings):
+    key = 0
+    for single in mixed(np.array([ord(letter) + 1 for letter in gram.replace(" ", "\0")])).tolist():
+        key = key * int(GOLDEN) + single
+    keys = (key * int(GOLDEN) ** (probe + 1) % 2**64 for probe in range(settings.probes))
+    return [key >> (64 - settings.slot_bits) for key in keys]
+
 
 @pytest.fixture(scope="module")
 def filters(spark):
@@ -50,6 +87,31 @@ def test_more_languages_than_bits_in_a_byte(spark):
     assert many.predict(["unknown to all, so they tie"])[0] == ["l00"]
 
 
+@pytest.mark.parametrize("orders", [(2, 3, 4), (1, 5)])
+def test_the_filters_hold_what_counting_every_occurrence_gives(spark, orders):
+    odd = [(language, text) for language in ("aa", "bb", "bb", None) for text in [None, *ODD_TEXTS]]
+    rows = [*TRAINING, *TRAINING[:3], *odd, ("cc", prose(0, 20_000, "aa") + prose(0, 20_000, "bb"))]
+    settings, counts = FilterSettings(orders, slot_bits=16, min_frequency=1e-4), defaultdict(Counter)
+    for language, text in rows:
+        if language:
+            counts[language] += plain_grams(text, orders)
+    totals = {language: grams.total() for language, grams in counts.items()}
+    languages, expected = sorted(totals, key=totals.get, reverse=True), np.zeros(2**settings.slot_bits, np.uint8)
+    for bit, language in enumerate(languages):
+        for gram, count in counts[language].items():
+            highest = max(counts[other][gram] / totals[other] for other in languages)
+            if count / totals[language] >= max(settings.min_frequency, settings.min_share * highest):
+                expected[plain_slots(gram, settings)] |= 1 << bit
+    learned = learn_languages(table(spark, EXAMPLES, rows), settings)
+    assert learned.languages == languages and np.array_equal(learned.planes, [expected])
+
+
+def test_learning_hashes_a_repeated_word_once():
+    batch = pa.record_batch({"lang": ["aa"] * 50, "text": ["Kalo kalo, KALO."] * 50})
+    weights = np.concatenate([weights for _, _, weights in language_id._weighted_grams([batch], (2, 3, 4))])
+    assert weights.tolist() == [150] * plain_grams("kalo", (2, 3, 4)).total()
+
+
 def test_odd_rows(spark, filters):
     rows = [(1, None), (2, ""), (3, "12 + 3 = \u0301?"), (4, "kalo"), (4, "kalo"), (None, prose(0, 60_000, "bb"))]
     docs = with_clashes(documents(spark, rows), "lang", "lang_pred", "lang_score")
