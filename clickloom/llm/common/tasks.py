document_languages: look up each distinct word in the filters once

Symptom: Labelling hashed the n-grams of every occurrence of every word and probed the filters three times for each, although most words repeat.
Evidence: On 0.51 GB the scoring stage took 78 task seconds, only 10 of them JVM CPU; its Python profile is led by the filter lookups, slot arithmetic and n-gram hashing.
Fix: Tally the filter hits once per distinct word of about 1 MB of text and add up the tallies per document; with_results now takes the chunk size. Labels and scores are the same bit for bit.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 305 -> 217 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 2042 -> 1192 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 32 -> 19 s, peak JVM execution memory of a task 70 -> 70 MB; with hot keys, at 0.6 GB of input CPU 177 -> 155 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -51,11 +51,13 @@ def map_batches(
     return rows.mapInArrow(transform, schema)
 
 
-def with_results(rows: DataFrame, inputs: Sequence[Column], work: Callable[..., Columns], schema: str) -> DataFrame:
+def with_results(
+    rows: DataFrame, inputs: Sequence[Column], work: Callable[..., Columns], schema: str, size: int = CHUNK_BYTES
+) -> DataFrame:
     """The rows with the columns of ``schema`` added or replaced.
 
-    ``work`` gets a chunk of the first input as a list of texts, and of any others as Arrow arrays. It returns one
-    array of that length per column.
+    ``work`` gets a chunk of the first input as a list of texts with about ``size`` bytes, and of any others as Arrow
+    arrays. It returns one array of that length per column.
     """
     prepare_workers(rows.sparkSession)
     layout, step = arrow_layout(schema), unique_name()
@@ -63,7 +65,7 @@ def with_results(rows: DataFrame, inputs: Sequence[Column], work: Callable[...,
     def describe(values: pa.Array) -> pa.Array:
         _begin(step)
         batch = pa.RecordBatch.from_struct_array(values)
-        chunks = (chunk.columns for chunk in text_chunks([batch], batch.schema.names[0]))
+        chunks = (chunk.columns for chunk in text_chunks([batch], batch.schema.names[0], size))
         parts = (work(texts.to_pylist(), *others) for texts, *others in chunks)
         return pa.concat_arrays([as_batch(part, layout).to_struct_array() for part in parts])
 

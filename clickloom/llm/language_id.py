@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
@@ -19,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickloom.llm.common.arrays import GOLDEN, SHARED_POOL, as_lists, bounds_of, cuts_by_size, mixed, owners
+from clickloom.llm.common.arrays import GOLDEN, SHARED_POOL, as_lists, bounds_of, cuts_by_size, mixed, owners, reduced
 from clickloom.llm.common.counting import partial_counts
 from clickloom.llm.common.tasks import Columns, map_batches, text_chunks, text_of, with_results
 from clickloom.llm.common.words import caseless_alphabet, joined_symbols
@@ -29,6 +30,7 @@ UNDETERMINED = "und"
 
 # Equal words are looked for within about so many bytes of text. More would find more, but take more memory.
 _LEARNING_BYTES = 2**22
+_SCORING_BYTES = 2**20
 
 # Words are hashed in lines of about so many characters, whose arrays stay in the processor's cache.
 _LINE_LENGTH = 2**15
@@ -39,7 +41,6 @@ _GRAMS_IN_MEMORY = 2**20
 # For UTF-8: ASCII letters become lower case, the rest of ASCII becomes spaces, and all other characters stay.
 _ASCII_WORDS = regex.sub(rb"[^a-z\x80-\xff]", b" ", bytes(range(256)).lower())
 _LETTER = regex.compile(r"\p{L}")
-_BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.float64)
 
 
 @dataclass(frozen=True)
@@ -70,21 +71,17 @@ class LanguageFilters:
     false_rates: np.ndarray
 
     def shares(self, texts: Sequence[str]) -> np.ndarray:
-        """For each text and language, the estimated share of the text's n-grams that the language really contains."""
-        hits, grams = np.zeros((len(texts), len(self.planes), 8)), np.zeros(len(texts))
-        symbols, text_bounds = joined_symbols(texts, caseless_alphabet(digits=False))
-        for hashes, is_gram in _gram_hashes(symbols, self.settings.orders):
-            starts = np.flatnonzero(is_gram)
-            hashes, bounds = hashes.take(starts), np.searchsorted(starts, text_bounds)
-            cells, slots = 256 * owners(bounds), list(_slots(hashes, self.settings))
-            grams += np.diff(bounds)
-            for number, plane in enumerate(self.planes):
-                masks = np.bitwise_and.reduce([plane.take(slot) for slot in slots])
-                masks_seen = np.bincount(cells + masks, minlength=256 * len(texts)).reshape(-1, 256)
-                hits[:, number] += masks_seen @ _BITS_OF_BYTE
-        seen = hits.reshape(len(texts), -1)[:, : len(self.languages)] / np.maximum(grams, 1)[:, None]
-        # Of the n-grams that a language lacks, its filter still accepts the false-positive rate.
-        return np.clip((seen - self.false_rates) / np.maximum(1 - self.false_rates, 1e-9), 0, 1)
+        """For each text and language, the estimated share of the text's n-grams that the language really contains.
+
+        No n-gram spans two words, so each distinct word is looked up once, and a text adds up its words' tallies.
+        """
+        words, occurrences, bounds = _distinct_words(texts)
+        totals = (reduced(np.add, tally.astype(np.int64).take(occurrences), bounds) for tally in self._tallies(words))
+        grams, shares = np.maximum(next(totals), 1), np.empty((len(texts), len(self.languages)))
+        for number, (hits, false_rate) in enumerate(zip(totals, self.false_rates)):
+            # Of the n-grams that a language lacks, its filter still accepts the false-positive rate.
+            shares[:, number] = np.clip((hits / grams - false_rate) / max(1 - false_rate, 1e-9), 0, 1)
+        return shares
 
     def predict(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
         """Each text's language and that language's share; of equal shares, the language with more training text."""
@@ -95,6 +92,27 @@ class LanguageFilters:
         names = [self.languages[best] if known else UNDETERMINED for best, known in zip(shares.argmax(1), lettered)]
         return names, shares.max(1) * lettered
 
+    def _tallies(self, words: pa.Array) -> np.ndarray:
+        """A row with each word's number of n-grams, then a row per language with how many its filter accepts."""
+        most = len(self.settings.orders) * (int(pc.binary_length(words).to_numpy().max(initial=0)) + 1)
+        tallies = np.empty((1 + len(self.languages), len(words)), np.min_scalar_type(most))
+        for part, symbols, bounds in _lines(words):
+            for tally, found in zip(tallies, self._found(symbols), strict=True):
+                tally[part] = np.add.reduceat(found.sum(0, tally.dtype), bounds[:-1], dtype=tally.dtype)
+        return tallies
+
+    def _found(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
+        """By order and place: first whether an n-gram starts there, then whether each language's filter accepts it."""
+        starts, masks = [], []
+        for hashes, is_gram in _gram_hashes(symbols, self.settings.orders):
+            probed = (self.planes.take(slot, axis=1) for slot in _slots(hashes, self.settings))
+            starts.append(is_gram)
+            masks.append(is_gram * reduce(np.bitwise_and, probed))
+        yield np.array(starts)
+        for number in range(len(self.languages)):
+            plane, bit = divmod(number, 8)
+            yield np.array([mask[plane] & (1 << bit) for mask in masks], bool)
+
 
 def learn_languages(labelled: DataFrame, settings: FilterSettings = FilterSettings()) -> LanguageFilters:
     """The filters for the values of ``lang``, from the n-gram counts of all whole texts that have one.
@@ -129,7 +147,9 @@ def identify_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(filters)
     schema = "lang_pred string, lang_score double"
-    return with_results(docs, [text_of()], lambda texts: shared.value.predict(texts), schema)
+    # Every word gets a tally per language, so with very many languages less text is taken at a time.
+    size = _SCORING_BYTES // (1 + len(filters.languages) // 128)
+    return with_results(docs, [text_of()], lambda texts: shared.value.predict(texts), schema, size)
 
 
 def _weighted_grams(
@@ -184,11 +204,18 @@ def _counted_words(texts: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
     return words, repeats.to_numpy().astype(np.int32)
 
 
+def _distinct_words(texts: Iterable[str]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, which of them each occurrence is, and each text's bounds among the occurrences."""
+    words = _split(texts)
+    coded = pc.dictionary_encode(words.flatten(), memory_pool=SHARED_POOL)
+    return coded.dictionary, coded.indices.to_numpy().astype(np.intp), bounds_of(words.value_lengths().to_numpy())
+
+
 def _lines(words: pa.Array) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
     """The words, a line at a time: which they are, their symbols, and their bounds. A separator begins each word."""
     lengths = pc.utf8_length(words).to_numpy() + 1
     for start, end in pairwise(cuts_by_size(lengths, _LINE_LENGTH)):
-        line = pc.binary_join(as_lists(words, np.array([start, end])), " ")
+        line = pc.binary_join(as_lists(words, np.array([start, end])), " ", memory_pool=SHARED_POOL)
         symbols, _ = joined_symbols(line.to_pylist(), caseless_alphabet(digits=False))
         yield slice(start, end), symbols, bounds_of(lengths[start:end])
 

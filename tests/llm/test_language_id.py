@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from random import Random
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import regex
 
 from clickloom.llm import language_id
 from clickloom.llm.common.arrays import GOLDEN, mixed
-from clickloom.llm.language_id import FilterSettings, identify_language, learn_languages
+from clickloom.llm.language_id import FilterSettings, LanguageFilters, identify_language, learn_languages
 from tests.llm.support import SYLLABLES, documents, prose, table, with_clashes
 from tests.support import tuples
 
@@ -112,6 +113,30 @@ def test_learning_hashes_a_repeated_word_once():
     assert weights.tolist() == [150] * plain_grams("kalo", (2, 3, 4)).total()
 
 
+@pytest.mark.parametrize("orders", [(2, 3, 4), (1, 5)])
+@pytest.mark.parametrize("languages", [3, 8, 11])
+def test_shares_are_what_probing_every_occurrence_gives(orders, languages):
+    random, settings = np.random.default_rng(0), FilterSettings(orders, slot_bits=10, probes=2)
+    bits, rates = random.random((languages, 2**settings.slot_bits)) < 0.8, random.random(languages) / 10
+    filters = LanguageFilters(settings, list("abcdefghijk"[:languages]), np.packbits(bits, 0, "little"), rates)
+    texts, expected = [*ODD_TEXTS, " ".join(prose(0, 20_000, language) for language in SYLLABLES), *ODD_TEXTS], []
+    for text in texts:
+        grams = plain_grams(text, orders)
+        hits = sum(count * bits[:, plain_slots(gram, settings)].all(1) for gram, count in grams.items())
+        expected.append(np.clip((hits / max(grams.total(), 1) - rates) / (1 - rates), 0, 1))
+    assert np.array_equal(filters.shares(texts), expected)
+    assert np.array_equal([filters.shares([text])[0] for text in texts], expected)
+
+
+def test_scoring_probes_a_repeated_word_once(filters):
+    def hashes_probed(texts):
+        with mock.patch.object(language_id, "_slots", wraps=language_id._slots) as slots:
+            filters.predict(texts)
+        return sum(len(call.args[0]) for call in slots.call_args_list)
+
+    assert hashes_probed(["Kalo kalo, KALO."] * 50) == hashes_probed(["kalo."]) > 0
+
+
 def test_odd_rows(spark, filters):
     rows = [(1, None), (2, ""), (3, "12 + 3 = \u0301?"), (4, "kalo"), (4, "kalo"), (None, prose(0, 60_000, "bb"))]
     docs = with_clashes(documents(spark, rows), "lang", "lang_pred", "lang_score")
